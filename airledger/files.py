@@ -24,6 +24,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_empty(self) -> bool:
+        """Whether it exists and has no visible entries."""
+        return self._system.exists(self._path) and not self.names()
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._system.open(self._new_path(self._path, name))

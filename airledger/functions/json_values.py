@@ -12,28 +12,26 @@ NUMBER_PATTERN = r'^"?(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"?\z
 NUMBER_LIMIT = 1e15
 
 
-def with_json(rows: DataFrame, text: str, name: str, sql_type: str = "variant") -> DataFrame:
-    """Add `name`: the column `text` parsed to `sql_type`, or null unless it is one JSON value.
+def with_json(rows: DataFrame, text: str) -> DataFrame:
+    """Add `document`: the column `text` as a variant, or null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the first element of an array, and the second, its own hash, must come out intact.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = computed_once(rows, _sealed=F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", sql_type))
-    return computed_once(rows, **{name: value}).drop("_sealed")
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    is_intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
+    document = F.expr(f"if({is_intact}, variant_get(_sealed, '$[0]'), null)")
+    return computed_once(computed_once(rows, _sealed=sealed), document=document).drop("_sealed")
 
 
-def with_fields(rows: DataFrame, text: str) -> DataFrame:
-    """Add `fields`: the top-level keys and values of `text`, or null unless it is a JSON object."""
-    return with_json(rows, text, "fields", "map<string,variant>")
+def field(key: str) -> Column:
+    """The value under a top-level key of `document`. An absent key gives SQL null, not JSON's."""
+    return F.expr(f"""variant_get(document, '$["{key}"]')""")
 
 
-def field(key: str) -> Column:
-    """The value under `key` in `fields`. An absent key gives SQL null, which JSON's null is not."""
-    return F.try_element_at("fields", F.lit(key))
+def fields() -> Column:
+    """All top-level keys and values of `document` as a map; null unless it is an object."""
+    return F.expr("try_cast(document as map<string, variant>)")
 
 
 def number_text(value: Column) -> Column:

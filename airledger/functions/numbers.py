@@ -4,9 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_number(number: Column | str) -> Column:
-    """`number` rounded half away from zero, as the store keeps resistances and official values."""
-    return F.round(number).cast("bigint")
+def whole_number(number: str) -> Column:
+    """A double column rounded half away from zero, as the store keeps resistances and values.
+
+    Spark's `round` gives the same, but by way of a decimal string for every value.
+    """
+    return F.expr(f"bigint({number} * 2) - bigint({number})")
 
 
 def is_finite(number: Column | str) -> Column:

@@ -16,8 +16,8 @@ from airledger.functions import json_values as js
 from airledger.functions.evaluation import computed_once
 from airledger.functions.times import from_epoch_millis
 
-KINDS = ("packet", "register", "replace")
 REGISTRY_KINDS = ("register", "replace")
+IS_REQUEST = f"(kind in {REGISTRY_KINDS}) is true"
 
 # The key endings of a channel's values, by the column that stores them.
 CHANNEL_SUFFIXES = {"r1": "_R1", "r2": "_R2", "volt": "_Voltage"}
@@ -28,126 +28,90 @@ HEADER_KEYS = ("timestamp", "node_id", "P", "T", "RH")
 LATEST_EPOCH_MILLIS = 1e14
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add `fields`, `node_name`, the header of a packet, and `reason`.
+def parse_packets(messages: DataFrame) -> DataFrame:
+    """Read every message but the registry's as a packet: `document`, `node_name` and its header.
 
-    `reason` is the first of `unknown_kind`, `bad_json`, `bad_fields` and `bad_coordinates` that
-    applies, and null for a message that is valid in itself.
+    `reason` is the first of `unknown_kind`, `bad_json` and `bad_fields` that applies, or null.
     """
-    kind = F.col("kind")
-    slots = _slots()
-    slots_are_labelled = F.forall(F.map_values(slots), js.is_string)
-    fits_sensors = (F.size(slots) > 0) & slots_are_labelled & js.is_object(js.field("attrs"))
-    description = js.field("description")
-    describes_node = (
-        js.numeric(js.field("lat")).isNotNull()
-        & js.numeric(js.field("lon")).isNotNull()
-        & (js.is_string(description) | js.is_json_null(description))
+    values = {"epoch_millis": "timestamp", "p": "P", "t": "T", "rh": "RH"}
+    packets = js.with_json(messages.where(f"not {IS_REQUEST} and seq is not null"), "body")
+    packets = computed_once(
+        packets,
+        node_name=js.string(js.field("node_id")),
+        **{name: js.any_number(js.field(key)) for name, key in values.items()},
     )
-    is_well_formed = F.col("node_name").isNotNull() & (
-        F.when(kind == "packet", _has_packet_header())
-        .when(kind == "register", describes_node & ((F.size(slots) == 0) | fits_sensors))
-        .otherwise(fits_sensors)
+    has_weather = " and ".join(
+        f"(abs({name}) < {js.NUMBER_LIMIT}d or is_variant_null(variant_get(document, '$.{values[name]}')))"
+        for name in ("p", "t", "rh")
     )
-    is_on_earth = (F.abs(_degrees("lat")) <= 90) & (F.abs(_degrees("lon")) <= 180)
-    reason = (
-        F.when(_fails(kind.isin(*KINDS)), "unknown_kind")
-        .when(F.isnull("fields"), "bad_json")
-        .when(_fails(is_well_formed), "bad_fields")
-        .when((kind == "register") & _fails(is_on_earth), "bad_coordinates")
+    has_time = f"epoch_millis between 0 and {LATEST_EPOCH_MILLIS}d"
+    reason = F.expr(
+        rf"""case
+            when kind is distinct from 'packet' then 'unknown_kind'
+            when document is null or body not rlike r'^\s*\{{' then 'bad_json'
+            when (node_name is not null and {has_time} and {has_weather}) is not true then 'bad_fields'
+        end"""
     )
-    return _with_header(messages).withColumn("reason", reason)
+    sensor_ts = from_epoch_millis(F.expr(f"if({has_time}, epoch_millis, null)"))
+    return packets.withColumns({"sensor_ts": sensor_ts, "reason": reason})
 
 
 def well_formed_packets(messages: DataFrame) -> DataFrame:
-    """The valid packets, registered or not, with `fields`, `node_name` and their header."""
-    packets = _with_header(messages.where("kind = 'packet' and seq is not null"))
-    return packets.where("node_name is not null").where(_has_packet_header())
+    """The rows of `parse_packets` that are valid in themselves, registered or not."""
+    return parse_packets(messages.where("kind = 'packet'")).where("reason is null")
 
 
-def registry_requests(messages: DataFrame) -> DataFrame:
-    """The valid registrations and replacements, each seq once.
+def parse_requests(messages: DataFrame) -> DataFrame:
+    """Read the registrations and replacements: `node_name`, `lat`, `lon` and `description`.
 
-    `slots` maps a slot to its element's label, and `attrs` is what those sensors are to store. A
-    replacement records its arrival there, as `active since`.
+    `slots` maps a slot to its element's label, and `attrs` is what those sensors are to store; a
+    replacement records its arrival there as `active since`. `reason` is the first of `bad_json`,
+    `bad_fields` and `bad_coordinates` that applies, or null.
     """
-    requests = messages.where(F.col("kind").isin(*REGISTRY_KINDS)).where("seq is not null")
-    dated_attrs = F.expr(
-        """map_concat(
-            map_filter(
-                try_cast(fields['attrs'] as map<string, variant>),
-                (key, value) -> key != 'active since'),
-            map('active since', cast(date_format(received_at, 'yyyy-MM-dd HH:mm:ss') as variant)))"""
+    requests = js.with_json(messages.where(f"{IS_REQUEST} and seq is not null"), "body")
+    description = js.field("description")
+    requests = computed_once(
+        requests,
+        node_name=js.string(js.field("node_id")),
+        lat=js.number_text(js.field("lat")),
+        lon=js.number_text(js.field("lon")),
+        description=js.string(description),
+        clears_description=js.is_json_null(description),
+        slots=F.map_filter(js.fields(), lambda key, _: key.startswith("S") & key.endswith("_ID")),
+        attrs=js.field("attrs").try_cast("map<string,variant>"),
     )
-    attrs = F.when(F.expr("kind = 'replace'"), F.to_json(dated_attrs))
-    return (
-        parse_messages(requests.dropDuplicates(["seq"]))
-        .where("reason is null")
-        .select(
-            "seq",
-            "received_at",
-            "kind",
-            "node_name",
-            _degrees("lat").try_cast("decimal(6,4)").alias("lat"),
-            _degrees("lon").alias("lon"),
-            js.string(js.field("description")).alias("description"),
-            F.transform_values(_slots(), lambda _, label: label.cast("string")).alias("slots"),
-            attrs.otherwise(F.to_json(js.field("attrs"))).alias("attrs"),
-        )
+    fits_sensors = """size(slots) > 0 and attrs is not null
+        and forall(map_values(slots), label -> schema_of_variant(label) = 'STRING')"""
+    describes_node = f"""(description is not null or clears_description)
+        and abs(try_cast(lat as double)) < {js.NUMBER_LIMIT}d
+        and abs(try_cast(lon as double)) < {js.NUMBER_LIMIT}d"""
+    is_well_formed = f"""node_name is not null and if(
+        kind = 'register', {describes_node} and (size(slots) = 0 or {fits_sensors}), {fits_sensors})"""
+    # Coordinates are rounded from their written digits, which a detour through a double could alter.
+    lat, lon = "try_cast(lat as decimal(6, 4))", "try_cast(lon as decimal(7, 4))"
+    reason = f"""case
+        when slots is null then 'bad_json'
+        when ({is_well_formed}) is not true then 'bad_fields'
+        when kind = 'register' and (abs({lat}) <= 90 and abs({lon}) <= 180) is not true
+        then 'bad_coordinates'
+    end"""
+    dated_attrs = """map_concat(
+        map_filter(attrs, (key, value) -> key != 'active since'),
+        map('active since', cast(date_format(received_at, 'yyyy-MM-dd HH:mm:ss') as variant)))"""
+    return requests.selectExpr(
+        *messages.columns,
+        "node_name",
+        f"{lat} as lat",
+        f"{lon} as lon",
+        "description",
+        "cast(slots as map<string, string>) as slots",
+        f"to_json(if(kind = 'replace', {dated_attrs}, attrs)) as attrs",
+        f"{reason} as reason",
     )
 
 
-def channel_values() -> Column:
-    """A map from each channel key in `fields` to its numeric value, or to null."""
-    channels = F.map_filter("fields", lambda key, _: key.startswith("S") & _has_channel_suffix(key))
-    numbers = F.transform_values(channels, lambda _, value: js.any_number(value))
-    return F.transform_values(numbers, lambda _, number: js.within_limit(number))
-
-
 def packet_attrs() -> Column:
     """The JSON text of the `fields` that belong neither to a packet's header nor to a sensor."""
-
-    def is_attribute(key: Column, _: Column) -> Column:
-        return ~(key.startswith("S") | _has_channel_suffix(key) | key.isin(*HEADER_KEYS))
-
-    return F.to_json(F.map_filter("fields", is_attribute))
-
-
-def _with_header(messages: DataFrame) -> DataFrame:
-    parsed = computed_once(
-        js.with_fields(messages, "body"),
-        node_name=js.string(js.field("node_id")),
-        epoch_millis=js.numeric(js.field("timestamp")),
-        p=js.numeric(js.field("P")),
-        t=js.numeric(js.field("T")),
-        rh=js.numeric(js.field("RH")),
-    )
-    millis = F.expr(f"if(epoch_millis between 0 and {LATEST_EPOCH_MILLIS}d, epoch_millis, null)")
-    return parsed.withColumn("sensor_ts", from_epoch_millis(millis))
-
-
-def _has_packet_header() -> Column:
-    return F.expr(
-        """sensor_ts is not null
-        and (p is not null or is_variant_null(fields['P']))
-        and (t is not null or is_variant_null(fields['T']))
-        and (rh is not null or is_variant_null(fields['RH']))"""
-    )
-
-
-def _has_channel_suffix(key: Column) -> Column:
-    r1, r2, volt = (key.endswith(suffix) for suffix in CHANNEL_SUFFIXES.values())
-    return r1 | r2 | volt
-
-
-def _slots() -> Column:
-    return F.expr("map_filter(fields, (key, value) -> startswith(key, 'S') and endswith(key, '_ID'))")
-
-
-def _degrees(key: str) -> Column:
-    """A coordinate rounded from its written digits, which a detour through a double could alter."""
-    return js.number_text(js.field(key)).try_cast("decimal(7,4)")
-
-
-def _fails(condition: Column) -> Column:
-    return ~F.coalesce(condition, F.lit(False))
+    endings = " or ".join(f"endswith(key, '{suffix}')" for suffix in CHANNEL_SUFFIXES.values())
+    is_placed = f"startswith(key, 'S') or key in {HEADER_KEYS} or {endings}"
+    return F.expr(f"to_json(map_filter(fields, (key, value) -> not ({is_placed})))")

@@ -7,19 +7,27 @@ from a summary that has one row per slice. Group keys must not be null.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.scratch import checkpoint
 
 Aggregates = Mapping[str, Column | str] | None
 
+# Input known to have no more rows than this is not worth slicing.
+MAX_UNSLICED_ROWS = 50_000
 
-def range_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+
+def range_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n_rows: int | None = None
+) -> DataFrame:
     """Add `slice`, which ascends with `order` in each group and cuts the rows into even parts.
 
-    The range boundaries come from a sample, so a checkpoint fixes them for all later readers.
+    The range boundaries come from a sample, so a checkpoint fixes them for all later readers. If the
+    caller has counted the rows and they are few, they are returned as they are.
     """
+    if n_rows is not None and n_rows <= MAX_UNSLICED_ROWS:
+        return rows
     ranged = rows.repartitionByRange(*keys, *order)
     return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
 
@@ -40,33 +48,35 @@ def scan(
     or, where the calendar bounds the rows of a period, a period such as the month.
     """
     sum_before, max_before, group_sum = sum_before or {}, max_before or {}, group_sum or {}
-    piece = [*keys, "slice"]
+    piece = [*keys, "slice"] if "slice" in sliced.columns else list(keys)
     before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*before)
-    all_slices = Window.partitionBy(*keys)
-    earlier_slices = all_slices.orderBy("slice").rowsBetween(*before)
+
+    def aggregates(whole: WindowSpec, earlier: WindowSpec, values: Mapping) -> dict[str, Column]:
+        return {
+            **{name: F.zeroifnull(F.sum(values[name]).over(earlier)) for name in sum_before},
+            **{name: F.max(values[name]).over(earlier) for name in max_before},
+            **{name: F.sum(values[name]).over(whole) for name in group_sum},
+        }
+
+    values = {**sum_before, **max_before, **group_sum}
+    in_piece = Window.partitionBy(*piece)
+    rows = sliced.withColumns(aggregates(in_piece, in_piece.orderBy(*order).rowsBetween(*before), values))
+    if "slice" not in piece:
+        return rows
 
     summary = sliced.groupBy(*piece).agg(
-        *(F.sum(value).alias(name) for name, value in {**sum_before, **group_sum}.items()),
-        *(F.max(value).alias(name) for name, value in max_before.items()),
-    )
-    carried = F.struct(
-        *(F.sum(name).over(earlier_slices).alias(name) for name in sum_before),
-        *(F.max(name).over(earlier_slices).alias(name) for name in max_before),
-        *(F.sum(name).over(all_slices).alias(name) for name in group_sum),
-    )
-    local = sliced.select(
-        "*",
-        *(F.sum(value).over(earlier_rows).alias(name) for name, value in sum_before.items()),
-        *(F.max(value).over(earlier_rows).alias(name) for name, value in max_before.items()),
+        *((F.max if name in max_before else F.sum)(value).alias(name) for name, value in values.items())
     )
+    in_group = Window.partitionBy(*keys)
+    earlier_slices = in_group.orderBy("slice").rowsBetween(*before)
+    carried = aggregates(in_group, earlier_slices, {name: name for name in values})
+    carries = summary.select(*piece, *(value.alias(f"_{name}") for name, value in carried.items()))
     combined = {
-        **{name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sum_before},
-        **{name: F.greatest(name, f"_carried.{name}") for name in max_before},
-        **{name: F.col(f"_carried.{name}") for name in group_sum},
+        **{name: F.expr(f"{name} + _{name}") for name in sum_before},
+        **{name: F.greatest(name, f"_{name}") for name in max_before},
+        **{name: F.col(f"_{name}") for name in group_sum},
     }
-    carries = summary.select(*piece, carried.alias("_carried"))
-    return local.join(carries, piece).withColumns(combined).drop("_carried")
+    return rows.join(carries, piece).withColumns(combined).select(*rows.columns)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -36,11 +36,15 @@ class Registry:
         )
 
     def after(self, requests: DataFrame) -> "Registry":
-        """The registry once the result of `messages.registry_requests` is applied in seq order."""
-        requests = checkpoint(requests)
+        """The registry once the valid rows of `messages.parse_requests` are applied in seq order."""
+        requests, found = checkpoint_measuring(
+            requests.where("reason is null").drop("body").dropDuplicates(["seq"]),
+            n_slots=F.expr("coalesce(sum(size(slots)), 0)"),
+        )
         nodes = _upsert_nodes(self.nodes, requests.where("kind = 'register'"))
         nodes, highest_node_id = _fill_ids(nodes, NODES, "node_id", self.highest_node_id)
-        sensors = _refit_sensors(self.sensors, _fittings(_slot_events(requests, nodes)))
+        fittings = _fittings(_slot_events(requests, nodes), found["n_slots"])
+        sensors = _refit_sensors(self.sensors, fittings)
         sensors, highest_sensor_id = _fill_ids(sensors, SENSORS, "sensor_id", self.highest_sensor_id)
         return Registry(nodes, sensors, highest_node_id, highest_sensor_id)
 
@@ -55,9 +59,9 @@ def sensor_listing(nodes: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every sensor with its node's name, a definite `active`, and `active_since` from its attrs."""
     since = js.string(js.field("active since"))
     return (
-        js.with_fields(sensors, "attrs")
+        js.with_json(sensors, "attrs")
         .withColumns({"active": F.expr("active is true"), "active_since": since})
-        .drop("fields")
+        .drop("document")
         .join(nodes.select("node_id", "node_name"), "node_id", "left")
     )
 
@@ -99,15 +103,14 @@ def _slot_events(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _fittings(events: DataFrame) -> DataFrame:
+def _fittings(events: DataFrame, n_events: int) -> DataFrame:
     """Cut each slot's events at its replacements: one row per stretch that one element was in it.
 
     `swap_seq` is the replacement that began the stretch, and null for the one before the first.
     `last_edit` is the stretch's last word on the element, and `removed_seq` the swap that ended it.
     """
-    events = scan(
-        range_slices(events, SLOT, ["seq"]), SLOT, ["seq"], max_before={"previous_swap": "swap_seq"}
-    )
+    sliced = range_slices(events, SLOT, ["seq"], n_events)
+    events = scan(sliced, SLOT, ["seq"], max_before={"previous_swap": "swap_seq"})
     # Every event edits its own stretch, and a replacement also ends the previous one.
     effects = events.selectExpr(
         *SLOT,

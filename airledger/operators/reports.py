@@ -29,7 +29,7 @@ def with_ambient(packets: DataFrame, *names: str) -> DataFrame:
     for name in names or AMBIENT_VALUES:
         value = js.numeric(js.field(AMBIENT_KEYS[name]))
         values[name] = F.coalesce(name, value) if name in packets.columns else value
-    return js.with_fields(packets, "attrs").withColumns(values).drop("fields")
+    return js.with_json(packets, "attrs").withColumns(values).drop("document")
 
 
 def timed_readings(readings: DataFrame, packets: DataFrame) -> DataFrame:

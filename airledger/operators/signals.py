@@ -26,10 +26,12 @@ def stuck_sensor_runs(readings: DataFrame, packets: DataFrame, min_length: int =
         *SENSOR, "slice", *IN_TIME, "r2", "sensor_ts as end_ts", "1L as n_readings"
     )
     in_slice = Window.partitionBy(*SENSOR, "slice").orderBy(*IN_TIME)
-    runs = _join_equal_neighbours(singles, [*SENSOR, "slice"]).withColumn(
-        "is_closed", _has_neighbours(in_slice, 1)
+    runs = _merge_runs(singles, [*SENSOR, "slice"], continues="r2 = previous.r2")
+    runs = runs.withColumn("is_closed", _has_neighbours(in_slice, 1))
+    # Only a slice's first and last run can go on in another slice.
+    rejoined = _merge_runs(
+        runs.where("not is_closed"), SENSOR, continues="r2 = previous.r2 and slice > previous.slice"
     )
-    rejoined = _join_equal_neighbours(runs.where("not is_closed"), SENSOR)
     return (
         runs.where("is_closed")
         .select(*rejoined.columns)
@@ -171,13 +173,13 @@ def _has_neighbours(window: WindowSpec, count: int) -> Column:
     return F.isnotnull(F.lag("r2", count).over(window)) & F.isnotnull(F.lead("r2", count).over(window))
 
 
-def _join_equal_neighbours(runs: DataFrame, within: list[str]) -> DataFrame:
-    """Merge consecutive runs of equal `r2`. A run is placed by its first reading."""
+def _merge_runs(runs: DataFrame, within: list[str], continues: str) -> DataFrame:
+    """Merge each run that `continues` the `previous` one. A run is placed by its first reading."""
     ordered = Window.partitionBy(*within).orderBy(*IN_TIME)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    marked = runs.withColumn("previous_r2", F.lag("r2").over(ordered))
+    marked = runs.withColumn("previous", F.lag(F.struct("r2", "slice")).over(ordered))
     starts = {
-        name: F.last(F.expr(f"if(r2 = previous_r2, null, {name})"), ignorenulls=True).over(so_far)
+        name: F.last(F.expr(f"if({continues}, null, {name})"), ignorenulls=True).over(so_far)
         for name in IN_TIME
     }
     return (

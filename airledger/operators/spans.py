@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from airledger.scratch import lookup_table
+
 LOWEST = -(2**63)
 HIGHEST = 2**63 - 1
 
 
 def join_spans(
-    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str
+    points: DataFrame, spans: DataFrame, keys: list[str], at: str, start: str, end: str
 ) -> DataFrame:
-    """Pair each point with the spans of its `key` that have `start <= at <= end`.
+    """Pair each point with the spans of its `keys` that have `start <= at <= end`.
 
     The three are bigint columns, and a null bound is open. Joining on the key alone would compare
     every packet of a node with every sensor it ever had. Instead, a span goes on the finest of the
@@ -17,16 +19,18 @@ def join_spans(
     or two cells. A point looks into one cell of each grid that its key uses, and meets at most 18
     spans there for each span that can be open at one time.
     """
-    gridded = spans.selectExpr(
+    bounded = spans.selectExpr(
         "*", f"coalesce({start}, {LOWEST}L) as _start", f"coalesce({end}, {HIGHEST}L) as _end"
-    ).selectExpr("*", "least(4 * length(hex(try_subtract(_end, _start))), 63) as _grid")
+    )
+    grid = "least(4 * length(hex(try_subtract(_end, _start))), 63) as _grid"
+    gridded = lookup_table(bounded.selectExpr("*", grid))
     cells = gridded.selectExpr(
         "*", "explode(sequence(shiftright(_start, _grid), shiftright(_end, _grid))) as _cell"
     )
-    grids = gridded.select(key, "_grid").distinct()
-    probes = points.join(grids, key).selectExpr("*", f"shiftright({at}, _grid) as _cell")
+    grids = gridded.select(*keys, "_grid").distinct()
+    probes = points.join(grids, keys).selectExpr("*", f"shiftright({at}, _grid) as _cell")
     return (
-        probes.join(cells, [key, "_grid", "_cell"])
+        probes.join(cells, [*keys, "_grid", "_cell"])
         .where(f"{at} between _start and _end")
         .drop("_grid", "_cell", "_start", "_end")
     )

@@ -1,80 +1,88 @@
 """From messages to packets and readings, against the registry as it was when each arrived."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions import json_values as js
+from airledger.functions.evaluation import computed_once
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
-from airledger.operators.messages import (
-    CHANNEL_SUFFIXES,
-    channel_values,
-    packet_attrs,
-    parse_messages,
-    registry_requests,
-)
-from airledger.operators.registry import Registry
+from airledger.operators.messages import CHANNEL_SUFFIXES, packet_attrs, parse_packets
+from airledger.operators.registry import SLOT, Registry
 from airledger.operators.spans import LOWEST, join_spans
+from airledger.scratch import lookup_table
+from airledger.tables import REFUSED_MESSAGES
 
-IS_ACCEPTED_PACKET = "kind = 'packet' and reason is null"
-
+IS_UNKNOWN = "node_id is null or created_seq > seq"
 
-def judge_messages(messages: DataFrame, registry: Registry, settled_seq: int = LOWEST) -> DataFrame:
-    """Give each message its verdict: the `reason` for refusing it, or null.
 
-    `messages` holds each seq once, and `registry` already reflects their registrations and
-    replacements. Only refused messages keep their `body`. Beyond the faults of a message in
-    itself, the reasons are:
+def judge_packets(messages: DataFrame, registry: Registry) -> DataFrame:
+    """`parse_packets` with each seq once, and with the faults that only the registry reveals.
 
-    - `out_of_order`: a registry message below `settled_seq`, up to which an earlier run has
-      already written the registry's history.
-    - `unknown_node`: the name is neither imported nor registered by then.
-    - `bad_channel`: a sensor that is active by then lacks one of its three values.
+    `registry` already reflects the registrations and replacements among the messages. The further
+    reasons are `unknown_node`, for a name neither imported nor registered by then, and `bad_channel`,
+    when a sensor active by then lacks one of its three values. Rows gain `node_id`, the map `fields`,
+    `attrs`, and in `channels` the values of each filled slot.
     """
-    parsed = parse_messages(messages).withColumns(
-        {"channels": channel_values(), "attrs": packet_attrs()}
-    )
-    nodes = registry.nodes.select("node_name", "node_id", "created_seq").join(
-        _required_keys(registry.sensors), "node_id", "left"
-    )
+    nodes = registry.nodes.select("node_name", "node_id", "created_seq")
+    nodes = lookup_table(nodes.join(_channel_keys(registry.sensors), "node_id", "left"))
+    packets = parse_packets(messages.dropDuplicates(["seq"])).join(nodes, "node_name", "left")
+
+    def values(slot: Column) -> Column:
+        numbers = (js.any_number(F.col("fields")[slot[name]]).alias(name) for name in CHANNEL_SUFFIXES)
+        return F.struct(slot["name"].alias("name"), *numbers)
+
+    channels = F.transform(F.expr("filter(slots, slot -> slot.since <= seq)"), values)
+    is_numeric = " and ".join(f"abs(channel.{name}) < {js.NUMBER_LIMIT}d" for name in CHANNEL_SUFFIXES)
     reason = F.expr(
         f"""case
             when reason is not null then reason
-            when kind != 'packet' and seq < {settled_seq}L then 'out_of_order'
-            when node_id is null or created_seq > seq then 'unknown_node'
-            when kind = 'packet'
-                and exists(required, need -> need.since <= seq and channels[need.key] is null)
-            then 'bad_channel'
+            when {IS_UNKNOWN} then 'unknown_node'
+            when exists(channels, channel -> ({is_numeric}) is not true) then 'bad_channel'
         end"""
     )
-    return (
-        parsed.drop("fields", "epoch_millis")
-        .join(nodes, "node_name", "left")
-        .withColumn("reason", reason)
-        .withColumn("body", F.expr("if(reason is null, null, body)"))
-        .drop("required", "created_seq")
+    packets = computed_once(computed_once(packets, fields=js.fields()), channels=channels, attrs=packet_attrs())
+    return packets.withColumn("reason", reason).drop("document", "epoch_millis", "created_seq", "slots")
+
+
+def judge_requests(requests: DataFrame, registry: Registry, settled_seq: int = LOWEST) -> DataFrame:
+    """The rows of `parse_requests` with each seq once, and with the faults that the registry reveals.
+
+    The further reasons are `unknown_node`, and `out_of_order` for a request below `settled_seq`, up
+    to which an earlier run has already written the registry's history.
+    """
+    reason = F.expr(
+        f"""case
+            when reason is not null then reason
+            when seq < {settled_seq}L then 'out_of_order'
+            when {IS_UNKNOWN} then 'unknown_node'
+        end"""
     )
+    nodes = registry.nodes.select("node_name", "node_id", "created_seq")
+    return requests.dropDuplicates(["seq"]).join(nodes, "node_name", "left").withColumn("reason", reason)
 
 
-def judge_delivery(messages: DataFrame, registry: Registry) -> tuple[Registry, DataFrame]:
-    """Apply messages as delivered, replays included. Returns the new registry and the verdicts."""
-    registry = registry.after(registry_requests(messages))
-    return registry, judge_messages(messages.where("seq is not null").dropDuplicates(["seq"]), registry)
+def refused_messages(*verdicts: DataFrame) -> DataFrame:
+    """The quarantine rows of the judged messages that have a `reason`."""
+    dated = (rows.withColumn("received_date", F.to_date("received_at")) for rows in verdicts)
+    return reduce(DataFrame.union, map(REFUSED_MESSAGES.conform, dated)).where("reason is not null")
 
 
 def damaged_envelopes(messages: DataFrame) -> DataFrame:
-    """The quarantine rows of landed lines that had no seq or no arrival time."""
-    damaged = messages.where("seq is null").distinct().withColumn("reason", F.lit("bad_envelope"))
-    return refused_messages(damaged)
+    """The landed lines that had no seq or no arrival time, with the reason `bad_envelope`."""
+    return messages.where("seq is null").distinct().withColumn("reason", F.lit("bad_envelope"))
 
 
-def refused_messages(verdicts: DataFrame) -> DataFrame:
-    """The rows for the quarantine."""
-    return verdicts.where("reason is not null").withColumn("received_date", F.to_date("received_at"))
+def without_spent_text(packets: DataFrame) -> DataFrame:
+    """Judged packets at a size worth keeping: only the refused ones still need their body."""
+    return packets.withColumn("body", F.expr("if(reason is null, null, body)")).drop("fields")
 
 
-def accepted_packets(verdicts: DataFrame, id_offset: int = 0) -> DataFrame:
-    """The accepted packets. Their ids, `seq + id_offset`, ascend in order of arrival."""
-    return verdicts.where(IS_ACCEPTED_PACKET).withColumns(
+def accepted_packets(packets: DataFrame, id_offset: int = 0) -> DataFrame:
+    """The judged packets to store. Their ids, `seq + id_offset`, ascend in order of arrival."""
+    return packets.where("reason is null").withColumns(
         {
             "packet_id": F.col("seq") + id_offset,
             "insert_ts": nearest_second("received_at"),
@@ -87,29 +95,21 @@ def packet_readings(packets: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per accepted packet and sensor that was active when it arrived.
 
     Arrival decides, not the packet's clock. Rows keep the packet's columns, and gain `sensor_id`,
-    `sensor_name`, `opened_seq`, `r1`, `r2` and `volt`.
+    `r1`, `r2` and `volt`.
     """
-    fitted = _in_service(sensors).select(
-        "node_id",
-        "sensor_id",
-        F.col("name").alias("sensor_name"),
-        "opened_seq",
-        "retired_seq",
-        *(key.alias(column) for column, key in _channel_keys().items()),
-    )
-    pairs = join_spans(packets, fitted, "node_id", "seq", "opened_seq", "retired_seq")
-    values = {column: F.expr(f"channels[{column}]") for column in CHANNEL_SUFFIXES}
-    values["r2"] = whole_number(values["r2"])
-    return pairs.withColumns(values).drop("channels", "retired_seq")
+    fitted = _in_service(sensors).select(*SLOT, "sensor_id", "opened_seq", "retired_seq")
+    channels = packets.selectExpr("* except (channels)", "inline(channels)")
+    readings = join_spans(channels, fitted, SLOT, "seq", "opened_seq", "retired_seq")
+    return readings.withColumn("r2", whole_number("r2"))
 
 
 def filled_slots(sensors: DataFrame) -> DataFrame:
-    """Each slot (`node_id`, `name`) that holds a sensor, with the seq `since` which it has.
+    """Each slot that holds a sensor, with the seq `since` which it has.
 
     A replacement refills a slot at once, so one that is filled stays filled.
     """
     since = F.expr(f"min(coalesce(opened_seq, {LOWEST}L)) as since")
-    return _in_service(sensors).groupBy("node_id", "name").agg(since)
+    return _in_service(sensors).groupBy(*SLOT).agg(since)
 
 
 def _in_service(sensors: DataFrame) -> DataFrame:
@@ -117,20 +117,12 @@ def _in_service(sensors: DataFrame) -> DataFrame:
     return sensors.where("active or retired_seq is not null")
 
 
-def _channel_keys() -> dict[str, Column]:
-    """The packet keys of the slot in `name`; null where that is no slot's name."""
-    stem = F.expr(
-        "if(startswith(name, 'S') and endswith(name, '_ID'), left(name, length(name) - 3), null)"
-    )
-    return {column: F.concat(stem, F.lit(suffix)) for column, suffix in CHANNEL_SUFFIXES.items()}
-
+def _channel_keys(sensors: DataFrame) -> DataFrame:
+    """Per node, its filled `slots` with their packet keys, which are null under an improper name.
 
-def _required_keys(sensors: DataFrame) -> DataFrame:
-    """Per node, the keys that its packets must have: no more than fit in one packet."""
-    key = F.explode(F.array(*_channel_keys().values())).alias("key")
-    return (
-        filled_slots(sensors)
-        .select("node_id", "since", key)
-        .groupBy("node_id")
-        .agg(F.expr("collect_set(struct(key, since)) as required"))
-    )
+    The array has one entry per channel of the device, however long the slots' history is.
+    """
+    stem = "if(startswith(name, 'S') and endswith(name, '_ID'), left(name, length(name) - 3), null)"
+    keys = ", ".join(f"{stem} || '{suffix}' as {name}" for name, suffix in CHANNEL_SUFFIXES.items())
+    slots = F.expr(f"collect_list(struct(name, since, {keys})) as slots")
+    return filled_slots(sensors).groupBy("node_id").agg(slots)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from airledger.functions import json_values as js
 from airledger.functions.times import floor_to, hour_start
 from airledger.operators import telemetry
-from airledger.operators.messages import registry_requests, well_formed_packets
+from airledger.operators.messages import CHANNEL_SUFFIXES, parse_requests, well_formed_packets
 from airledger.operators.ordered import range_slices, scan
-from airledger.operators.registry import Registry
+from airledger.operators.registry import SLOT, Registry
 from airledger.operators.spans import join_spans
-from airledger.scratch import checkpoint
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -18,8 +18,9 @@ DISTINCT_SKETCH_BITS = 14
 
 def message_key_profile(node_messages: DataFrame) -> DataFrame:
     """Count the keys and value types that messages use, to notice firmware changes early."""
-    objects = js.with_fields(node_messages.dropDuplicates(["seq"]), "body")
-    entries = objects.selectExpr("kind", "sender", "received_at", "explode(fields) as (json_key, value)")
+    entries = js.with_json(node_messages.dropDuplicates(["seq"]), "body").select(
+        "kind", "sender", "received_at", F.explode(js.fields()).alias("json_key", "value")
+    )
     return (
         entries.groupBy("kind", "json_key", js.json_type(F.col("value")).alias("json_type"), "sender")
         .agg(
@@ -39,19 +40,17 @@ def message_key_profile(node_messages: DataFrame) -> DataFrame:
 
 def unregistered_channels(node_messages: DataFrame, nodes: DataFrame, sensors: DataFrame) -> DataFrame:
     """The channels that accepted packets carried but ingestion dropped, for want of a sensor."""
-    registry, verdicts = telemetry.judge_delivery(node_messages, Registry.from_export(nodes, sensors))
-    stems = r"""array_remove(array_distinct(transform(
-        map_keys(channels), key -> regexp_extract(key, r'^(S\d+)_(?:R1|R2|Voltage)\z'))), '')"""
+    registry = Registry.from_export(nodes, sensors).after(parse_requests(node_messages))
+    packets = telemetry.accepted_packets(telemetry.judge_packets(node_messages, registry))
     return (
-        telemetry.accepted_packets(verdicts)
-        .selectExpr("node_id", "node_name", "seq", f"explode_outer({stems}) as stem")
-        .where("stem is not null")
-        .withColumn("name", F.expr("stem || '_ID'"))
-        .join(telemetry.filled_slots(registry.sensors), ["node_id", "name"], "left")
+        packets.selectExpr("node_id", "node_name", "seq", "explode(map_keys(fields)) as key")
+        .where(F.col("key").rlike(rf"^S\d+({'|'.join(CHANNEL_SUFFIXES.values())})\z"))
+        .withColumn("name", F.expr("substring_index(key, '_', 1) || '_ID'"))
+        .join(lookup_table(telemetry.filled_slots(registry.sensors)), SLOT, "left")
         .where("since is null or since > seq")
         .groupBy("node_name", F.col("name").alias("sensor_name"))
         .agg(
-            F.expr("count(*) as n_packets"),
+            F.expr("count(distinct seq) as n_packets"),
             F.expr("min(seq) as first_seq"),
             F.expr("max(seq) as last_seq"),
         )
@@ -62,7 +61,8 @@ def late_readings_across_swaps(
     node_messages: DataFrame, nodes: DataFrame, sensors: DataFrame
 ) -> DataFrame:
     """The replacement sensors credited with readings that were measured before they were fitted."""
-    registry, verdicts = telemetry.judge_delivery(node_messages, Registry.from_export(nodes, sensors))
+    registry = Registry.from_export(nodes, sensors).after(parse_requests(node_messages))
+    packets = telemetry.accepted_packets(telemetry.judge_packets(node_messages, registry))
     swaps = (
         node_messages.where("kind = 'replace'")
         .selectExpr("seq as opened_seq", "received_at as swapped_at")
@@ -71,9 +71,8 @@ def late_readings_across_swaps(
     swapped_in = registry.sensors.join(swaps, "opened_seq").selectExpr(
         "node_id", "name as sensor_name", "opened_seq", "retired_seq", "swapped_at"
     )
-    packets = telemetry.accepted_packets(verdicts).select("node_id", "node_name", "seq", "sensor_ts")
     return (
-        join_spans(packets, swapped_in, "node_id", "seq", "opened_seq", "retired_seq")
+        join_spans(packets, swapped_in, ["node_id"], "seq", "opened_seq", "retired_seq")
         .withColumn("early_ts", F.expr("if(sensor_ts < swapped_at, sensor_ts, null)"))
         .groupBy("opened_seq", "sensor_name", "node_name", "swapped_at")
         .agg(
@@ -88,10 +87,13 @@ def late_readings_across_swaps(
 
 def node_location_history(node_messages: DataFrame, nodes: DataFrame) -> DataFrame:
     """Where each node stood over time, which the registry overwrites, and its packets from there."""
-    registered = registry_requests(node_messages.where("kind = 'register'"))
+    registered = parse_requests(node_messages.where("kind = 'register'")).where("reason is null")
     stored = nodes.where("node_name is not null").withColumn("seq", F.lit(None).cast("bigint"))
     columns, node = ["node_name", "seq", "lat", "lon"], ["node_name"]
-    positions = range_slices(stored.select(*columns).union(registered.select(*columns)), node, ["seq"])
+    positions, found = checkpoint_measuring(
+        stored.select(*columns).union(registered.select(*columns).distinct()), n=F.count("*")
+    )
+    positions = range_slices(positions, node, ["seq"], found["n"])
     moves = scan(positions, node, ["seq"], max_before={"before": F.struct("seq", "lat", "lon")})
     moves = checkpoint(moves.where("before is null or lat != before.lat or lon != before.lon"))
     moves = checkpoint(scan(moves, node, ["seq"], sum_before={"n_before": F.lit(1)}))
@@ -102,7 +104,7 @@ def node_location_history(node_messages: DataFrame, nodes: DataFrame) -> DataFra
     stays = arrivals.join(departures, stay, "left")
     packets = well_formed_packets(node_messages).select("node_name", "seq").distinct()
     counts = (
-        join_spans(packets, stays, "node_name", "seq", "from_seq", "to_seq")
+        join_spans(packets, stays, node, "seq", "from_seq", "to_seq")
         .groupBy(*stay)
         .agg(F.count("*").alias("n_packets"))
     )

@@ -34,8 +34,6 @@ def refresh_hourly(store: Store) -> None:
 def ingest_and_report(store: Store, messages: DataFrame) -> None:
     """Ingest a batch and, in the same commit, update a report that was current before it."""
     batch = plan_ingestion(store, messages)
-    if not batch.changes:
-        return
     days = set(batch.event_dates)
     totals = reports.add_totals(
         store.read(HOURLY_TOTALS, days), packet_totals(batch.packets, batch.registry)

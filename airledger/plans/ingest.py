@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import reports, telemetry
-from airledger.operators.messages import REGISTRY_KINDS, registry_requests
+from airledger.operators.messages import IS_REQUEST, parse_requests
 from airledger.operators.registry import Registry
 from airledger.operators.spans import LOWEST
 from airledger.plans.message_log import MessageLog
 from airledger.plans.setup import highest_ids_note, stored_highest_ids
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint, checkpoint_measuring, measuring
 from airledger.sources.envelopes import MESSAGE_FILES
 from airledger.store import Change, Note, Store, append, partition_names, replace
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
@@ -51,51 +51,43 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
     Sensors record the seqs between which they were active. Packets can therefore be judged in
     parallel after the registry is updated, with the outcome of taking messages one by one.
     """
-    log = MessageLog(store, "ingest")
-    is_request = F.col("kind").isin(*REGISTRY_KINDS)
-    set_aside, extent = checkpoint_measuring(
+    log, settled_seq = MessageLog(store, "ingest"), store.note(SETTLED_SEQ, LOWEST)
+    watched, observation = measuring(
         messages,
-        keep=is_request | F.isnull("seq"),
-        last_request=F.max(F.when(is_request, F.col("seq"))),
-        has_damage=F.bool_or(F.isnull("seq")),
+        last_request=F.expr(f"max(if({IS_REQUEST} and seq > {settled_seq}L, seq, null))"),
+        has_damage=F.expr("bool_or(seq is null)"),
         **log.extent(),
     )
-    changes = [_new_damage(store, set_aside)] if extent["has_damage"] else []
-
-    highest = stored_highest_ids(store)
+    requests = checkpoint(parse_requests(watched))
+    extent, highest, changes = observation.get, stored_highest_ids(store), []
     registry = Registry(
         store.read(NODES), store.read(SENSORS), highest["node_id"], highest["sensor_id"]
     )
-    settled_seq = store.note(SETTLED_SEQ, LOWEST)
-    if extent["last_request"] is not None and extent["last_request"] > settled_seq:
-        registry = registry.after(registry_requests(set_aside.where(F.col("seq") > settled_seq)))
+    if extent["last_request"] is not None:
+        registry = registry.after(requests.where(f"seq > {settled_seq}L"))
         highest.update(node_id=registry.highest_node_id, sensor_id=registry.highest_sensor_id)
-        changes += [
-            replace(NODES, registry.nodes),
-            replace(SENSORS, registry.sensors),
-            Note(SETTLED_SEQ, extent["last_request"]),
-        ]
-
-    unseen = log.unseen(messages.where("seq is not null").dropDuplicates(["seq"]), extent)
-    is_accepted = F.expr(telemetry.IS_ACCEPTED_PACKET)
-    verdicts, found = checkpoint_measuring(
-        telemetry.judge_messages(unseen, registry, settled_seq),
+        changes += [replace(NODES, registry.nodes), replace(SENSORS, registry.sensors)]
+        changes.append(Note(SETTLED_SEQ, extent["last_request"]))
+
+    requests = telemetry.judge_requests(log.unseen(requests, extent), registry, settled_seq)
+    judged = telemetry.judge_packets(log.unseen(messages, extent), registry)
+    judged, found = checkpoint_measuring(
+        telemetry.without_spent_text(judged),
         first_seq=F.min("seq"),
         last_seq=F.max("seq"),
-        event_dates=partition_names("sensor_ts", where=is_accepted),
+        event_dates=partition_names("sensor_ts", where=F.isnull("reason")),
     )
-    if found["first_seq"] is None:
-        return Ingestion(changes, registry, telemetry.accepted_packets(verdicts), [])
-
-    id_offset = highest["packet_id"] + 1 - found["first_seq"]
-    packets = telemetry.accepted_packets(verdicts, id_offset)
+    id_offset = highest["packet_id"] + 1 - (found["first_seq"] or 0)
+    packets = telemetry.accepted_packets(judged, id_offset)
     if found["event_dates"]:
         highest["packet_id"] = found["last_seq"] + id_offset
         readings = telemetry.packet_readings(packets, registry.sensors)
         changes += [append(PACKETS, packets), append(READINGS, readings)]
+    if extent["has_damage"]:
+        changes.append(_new_damage(store, messages))
     changes += [
-        append(REFUSED_MESSAGES, telemetry.refused_messages(verdicts)),
-        log.record(verdicts),
+        append(REFUSED_MESSAGES, telemetry.refused_messages(requests, judged)),
+        log.record(requests, judged),
         highest_ids_note(highest),
     ]
     return Ingestion(changes, registry, packets, found["event_dates"])
@@ -114,24 +106,31 @@ def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: Data
     `refused_messages` in `report` are replaced.
     """
     messages = MESSAGE_FILES.read(report.spark, folder)
-    registry, verdicts = telemetry.judge_delivery(messages, Registry.from_export(nodes, sensors))
-    verdicts = checkpoint(verdicts)
-    totals = packet_totals(telemetry.accepted_packets(verdicts), registry)
+    requests = checkpoint(parse_requests(messages))
+    registry = Registry.from_export(nodes, sensors).after(requests)
+    packets = checkpoint(telemetry.without_spent_text(telemetry.judge_packets(messages, registry)))
+    totals = packet_totals(telemetry.accepted_packets(packets), registry)
+    refused = telemetry.refused_messages(
+        packets, telemetry.judge_requests(requests, registry), telemetry.damaged_envelopes(messages)
+    )
     report.commit(
         replace(HOURLY, reports.hourly_means(totals, registry.sensors, registry.nodes)),
-        replace(REFUSED_MESSAGES, telemetry.refused_messages(verdicts)),
-        append(REFUSED_MESSAGES, telemetry.damaged_envelopes(messages)),
+        replace(REFUSED_MESSAGES, refused),
     )
 
 
 def audit_messages(report: Store, node_messages: DataFrame, nodes: DataFrame, sensors: DataFrame) -> None:
     """Write to `refused_messages` what ingestion would refuse, without ingesting anything."""
-    _, verdicts = telemetry.judge_delivery(node_messages, Registry.from_export(nodes, sensors))
-    report.commit(replace(REFUSED_MESSAGES, telemetry.refused_messages(verdicts)))
+    requests = checkpoint(parse_requests(node_messages))
+    registry = Registry.from_export(nodes, sensors).after(requests)
+    refused = telemetry.refused_messages(
+        telemetry.judge_packets(node_messages, registry), telemetry.judge_requests(requests, registry)
+    )
+    report.commit(replace(REFUSED_MESSAGES, refused))
 
 
 def _new_damage(store: Store, messages: DataFrame) -> Change:
     """Damaged lines have no seq, so a rerun recognizes them by their contents."""
-    damaged = REFUSED_MESSAGES.conform(telemetry.damaged_envelopes(messages))
+    damaged = telemetry.refused_messages(telemetry.damaged_envelopes(messages))
     known = store.read(REFUSED_MESSAGES).where("seq is null")
     return append(REFUSED_MESSAGES, damaged.subtract(known))

@@ -1,5 +1,6 @@
 """The record of which messages a job has processed, so that a replayed seq counts once."""
 
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,7 @@ class MessageLog:
         )
         return self.unseen(messages, found), found
 
-    def record(self, messages: DataFrame) -> Change:
+    def record(self, *messages: DataFrame) -> Change:
         """The change that enters messages in the log."""
-        return append(self._table, messages.withColumn("received_date", F.to_date("received_at")))
+        entries = (rows.selectExpr("seq", "date(received_at) as received_date") for rows in messages)
+        return append(self._table, reduce(DataFrame.union, entries))

@@ -19,7 +19,7 @@ def definitions() -> dict[str, str]:
 def definition(name: str) -> str:
     """One query's SQL, preceded by all that it uses."""
     parts = (f"{part} as (\n{text})" for part, text in _with_dependencies(name).items())
-    return "with recursive " + ",\n".join(parts) + f"\nselect * from {name}"
+    return "with " + ",\n".join(parts) + f"\nselect * from {name}"
 
 
 def _with_dependencies(name: str) -> dict[str, str]:

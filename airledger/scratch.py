@@ -5,6 +5,10 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# The largest lookup table that is broadcast, measured as JSON text.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +36,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(
-    rows: DataFrame, *, keep: Column | None = None, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows`, or those that satisfy `keep`, and aggregate all of them in the same pass."""
+def measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, with named aggregates that are filled in as a side effect of computing them."""
     observation = Observation()
-    rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    saved = checkpoint(rows if keep is None else rows.where(keep))
-    return saved, observation.get
+    named = (value.alias(name) for name, value in measures.items())
+    return rows.observe(observation, *named), observation
+
+
+def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `rows`, and compute named aggregates of them in the same pass."""
+    rows, observation = measuring(rows, **measures)
+    return checkpoint(rows), observation.get
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint the smaller side of a join, and mark it for broadcast if it measures small enough.
+
+    Spark overestimates the size of a derived table, and would shuffle the large side before finding
+    out. Beyond the limit the join stays an ordinary shuffle, whose hot partitions Spark splits.
+    """
+    rows, found = checkpoint_measuring(rows, size=F.expr("sum(octet_length(to_json(struct(*))))"))
+    return F.broadcast(rows) if (found["size"] or 0) <= MAX_BROADCAST_BYTES else rows

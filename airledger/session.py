@@ -15,8 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.legacy.codingErrorAction": "true",
     # Unlike the default INT96, this type carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Nodes, sensors and stations grow with the data, so no join is hinted. Spark broadcasts a side
-    # that it finds to be small; otherwise it shuffles, and splits the partitions of hot keys.
+    # Nodes, sensors and stations grow with the data, so they are broadcast only when measured to be
+    # small. Otherwise the join shuffles, and Spark splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

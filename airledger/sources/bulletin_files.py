@@ -11,6 +11,9 @@ pages. The files are therefore read as bytes, which `operators.bulletins` takes
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.files import Folder
+from airledger.sources.export import BULLETIN_PAGES
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,6 +29,8 @@ def land_bulletins(pages: DataFrame, folder: str) -> None:
 
 def read_bulletins(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of a folder: `seq`, `fetched_at`, `run_id`, `job`, both dates and `body`."""
+    if Folder(spark, folder).is_empty():
+        return BULLETIN_PAGES.without("station_list").empty(spark)
     schema = f"{FILE_SCHEMA}, job string, page string"
     files = spark.read.format("binaryFile").schema(schema).load(folder)
     return files.selectExpr(
