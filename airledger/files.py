@@ -17,17 +17,15 @@ class Folder:
         """Make the folder and its parents, if missing."""
         self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
+    def names(self, missing_ok: bool = True) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
         if not self._system.exists(self._path):
-            return []
+            if missing_ok:
+                return []
+            raise FileNotFoundError(self._path.toString())
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def is_empty(self) -> bool:
-        """Whether it exists and has no visible entries."""
-        return self._system.exists(self._path) and not self.names()
-
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._system.open(self._new_path(self._path, name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.concurrency import side_by_side
 from airledger.functions.pollutants import MEASUREMENT_KEY, SERIES, is_usable
 from airledger.functions.times import hours_between, plus_hours
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint
 
 MIN_ROWS_PER_HOUR = 3
 MIN_HISTORY_ROWS = 72
@@ -42,13 +42,15 @@ def cluster_daily_profiles(measurements: DataFrame, n_clusters: int = 4) -> Data
         .where("size(means) = 24 and level > 0")
         .selectExpr(*SERIES, "transform(means, mean -> mean / level) as profile")
     )
-    profiles, found = checkpoint_measuring(profiles, n=F.count("*"))
-    if found["n"] < 2:
+    profiles = checkpoint(profiles)
+    # K-means fails if its seeding finds fewer distinct points than it is asked for clusters.
+    n_clusters = profiles.select("profile").distinct().limit(n_clusters).count()
+    if n_clusters < 2:
         return profiles.selectExpr("*", "0 as cluster", "0d as distance")
 
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     attempts = [
-        KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
+        KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-6, predictionCol="cluster")
         for seed in KMEANS_SEEDS
     ]
     models = side_by_side(profiles.sparkSession, *(partial(one.fit, vectors) for one in attempts))

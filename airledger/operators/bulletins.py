@@ -1,5 +1,6 @@
 """The CSV feed: pages of hourly values, in Windows-1252 and with Italian headers."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,31 @@ REFRESH_DAYS = 7
 QUOTED_CELL = '"(?:[^"]++|"")*+"'
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """How lines become measurements. The defaults are those that the table has always been kept by.
+
+    They lose something: hour 24 falls on 00:00 of the same day unless `next_midnight` is set, clock
+    times count as UTC unless a `zone` is named, and a missing value is stored as a marker that blocks
+    later values unless `drop_missing` is set.
+    """
+
+    next_midnight: bool = False
+    zone: str = "UTC"
+    drop_missing: bool = False
+
+    def time(self) -> Column:
+        """The instant at which a line's hour ends."""
+        hour = F.expr("hour" if self.next_midnight else "hour % 24")
+        clock = plus_hours(F.expr("timestamp(day)"), hour)
+        return clock if self.zone == "UTC" else F.to_utc_timestamp(clock, self.zone)
+
+    def candidates(self, lines: DataFrame) -> DataFrame:
+        """The rows of `parse_lines` that offer a value, with their `ts`."""
+        offers = "number is not null" if self.drop_missing else "reason is null"
+        return lines.where(offers).withColumn("ts", self.time())
+
+
 def with_data_lines(pages: DataFrame) -> DataFrame:
     """Replace `body` by the cells of the `header` and the non-empty `lines` below it.
 
@@ -95,26 +121,11 @@ def parse_lines(pages: DataFrame) -> DataFrame:
     )
 
 
-def well_formed_lines(pages: DataFrame) -> DataFrame:
-    """The rows of `parse_lines` that can be loaded."""
-    return parse_lines(pages).where("reason is null")
-
-
 def faults(lines: DataFrame) -> DataFrame:
     """The unreadable pages and malformed lines among the rows of `parse_lines`."""
     return lines.where("reason != 'no_lines'")
 
 
-def stored_time() -> Column:
-    """A line's time as the measurements table has always kept it: hour 24 is 00:00 of the same day."""
-    return plus_hours(F.expr("timestamp(day)"), F.expr("hour % 24"))
-
-
-def written_time() -> Column:
-    """A line's time as it is meant, without a zone: hour 24 is the next midnight."""
-    return plus_hours(F.expr("timestamp(day)"), F.col("hour"))
-
-
 def before_first_empty_page(lines: DataFrame) -> DataFrame:
     """Keep each run's rows of `parse_lines` up to its first page without data lines."""
     stops = lines.where("position = 0").groupBy("run_id").agg(F.min("seq").alias("stop_seq"))
@@ -134,9 +145,8 @@ def clean_local_time(bulletin_pages: DataFrame, zone: str = "Europe/Rome") -> Da
     clock times mean the same instant when summer time begins.
     """
     return (
-        well_formed_lines(bulletin_pages)
-        .where("number is not null")
-        .withColumn("ts", F.to_utc_timestamp(written_time(), zone))
+        Conventions(next_midnight=True, zone=zone, drop_missing=True)
+        .candidates(parse_lines(bulletin_pages))
         .groupBy(*MEASUREMENT_KEY)
         .agg(F.expr("min(struct(seq, position, number, unit)) as first"))
         .selectExpr(*MEASUREMENT_KEY, "first.number as value", "first.unit", "first.seq")

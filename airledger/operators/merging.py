@@ -50,8 +50,8 @@ def under_formulas(measurements: DataFrame, renamed: DataFrame | None = None) ->
 
 def marker_repairs(measurements: DataFrame, bulletin_pages: DataFrame) -> DataFrame:
     """For each stored missing marker that the CSV feed has a value for, the last one published."""
-    lines = bulletins.well_formed_lines(bulletin_pages).where("number >= 0")
-    offers = last_offers(lines.withColumns({"pollutant": formula(), "ts": bulletins.stored_time()}))
+    lines = bulletins.Conventions().candidates(bulletins.parse_lines(bulletin_pages))
+    offers = last_offers(lines.where("number >= 0").withColumn("pollutant", formula()))
     markers = measurements.where(F.col("value") == MISSING_VALUE).select(
         "station", formula().alias("pollutant"), "ts", F.col("pollutant").alias("stored_name")
     )
@@ -126,8 +126,8 @@ def _offers(candidates: DataFrame, choice: str) -> DataFrame:
 
 def _aligned_lines(bulletin_pages: DataFrame) -> DataFrame:
     """Well-formed lines under the JSON feed's pollutant names and hours."""
-    lines = bulletins.well_formed_lines(bulletin_pages)
-    return lines.withColumns({"pollutant": formula(), "ts": bulletins.written_time()})
+    lines = bulletins.Conventions(next_midnight=True).candidates(bulletins.parse_lines(bulletin_pages))
+    return lines.withColumn("pollutant", formula())
 
 
 def _catalogued_pairs(observation_pages: DataFrame, datastreams: DataFrame) -> DataFrame:

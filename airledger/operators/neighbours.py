@@ -52,9 +52,7 @@ def calibration_hops(nodes: DataFrame, stations: DataFrame, reach_m: float = NEI
     return active.join(reached, POSITION, "left").selectExpr("node_id", "hops", "label as station_id")
 
 
-def spread_labels(
-    positions: DataFrame, reach_m: float, step: int, max_tile_positions: int = MAX_TILE_POSITIONS
-) -> DataFrame:
+def spread_labels(positions: DataFrame, reach_m: float, step: int) -> DataFrame:
     """Give each position the least (`hops`, `label`) that a chain of neighbours brings to it.
 
     `positions` are distinct, and have both columns null unless a label starts there. Each link of a
@@ -65,7 +63,7 @@ def spread_labels(
             {"id": F.monotonically_increasing_id(), "is_news": F.expr(f"hops < {UNREACHED}")}
         )
     )
-    tiles = checkpoint(_tile_members(points, reach_m, max_tile_positions))
+    tiles = checkpoint(_tile_members(points, reach_m))
     chord = geo.chord_m(reach_m)
 
     def spread(tile: pd.DataFrame) -> pd.DataFrame:
@@ -93,7 +91,7 @@ def spread_labels(
     return points.where(f"hops < {UNREACHED}").select(*POSITION, "hops", "label")
 
 
-def _tile_members(points: DataFrame, reach_m: float, max_positions: int) -> DataFrame:
+def _tile_members(points: DataFrame, reach_m: float) -> DataFrame:
     """Put each point in every tile that is within its reach, so that any two neighbours share one."""
     cells = (
         points.select("id", geo.point().alias("at"))
@@ -101,7 +99,7 @@ def _tile_members(points: DataFrame, reach_m: float, max_positions: int) -> Data
         .selectExpr("*", f"string(transform(cell, index -> floor(index / {TILE_CELLS}))) as block")
     )
     crowded = (
-        cells.groupBy("block").agg(F.count_distinct("id").alias("n")).where(f"n > {max_positions}")
+        cells.groupBy("block").agg(F.count_distinct("id").alias("n")).where(f"n > {MAX_TILE_POSITIONS}")
     )
     return (
         cells.join(crowded, "block", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airledger.functions.pollutants import MEASUREMENT_KEY
 from airledger.functions.times import month_start
 from airledger.operators import bulletins, merging, observations
+from airledger.operators.bulletins import Conventions
 from airledger.scratch import checkpoint_measuring
 from airledger.sources.bulletin_files import read_bulletins
 from airledger.sources.envelopes import OBSERVATION_FILES
@@ -34,21 +35,28 @@ STAGES = (
 NEXT_STAGE = "sync_next_stage"
 
 
-def backfill_bulletins(store: Store, folder: str) -> None:
-    """Load the CSV feed's history, each run up to its first empty page. Stored rows win."""
-    lines, months = _parse_bulletins(store, folder, "backfill")
-    candidates = bulletins.before_first_empty_page(lines).where("reason is null")
+def backfill_bulletins(
+    store: Store, folder: str, conventions: Conventions = Conventions(), stop_at_gap: bool = True
+) -> None:
+    """Load the CSV feed's history, by default each run up to its first empty page. Stored rows win."""
+    lines, months = _parse_bulletins(store, folder, "backfill", conventions)
+    counted = bulletins.before_first_empty_page(lines) if stop_at_gap else lines
     store.commit(
-        _insert_absent(store, candidates, months, "backfill_bulletins"), _bad_lines(store, lines)
+        _insert_absent(store, conventions.candidates(counted), months, "backfill_bulletins"),
+        _bad_lines(store, lines),
     )
 
 
 def refresh_bulletins(
-    store: Store, folder: str, stations: DataFrame, days: int = bulletins.REFRESH_DAYS
+    store: Store,
+    folder: str,
+    stations: DataFrame,
+    days: int = bulletins.REFRESH_DAYS,
+    conventions: Conventions = Conventions(),
 ) -> None:
     """Load the last `days` of the CSV feed for the listed stations. Stored rows win."""
-    lines, months = _parse_bulletins(store, folder, "refresh")
-    candidates = bulletins.recent_lines(lines.where("reason is null"), stations, days)
+    lines, months = _parse_bulletins(store, folder, "refresh", conventions)
+    candidates = bulletins.recent_lines(conventions.candidates(lines), stations, days)
     store.commit(
         _insert_absent(store, candidates, months, "refresh_bulletins"), _bad_lines(store, lines)
     )
@@ -58,9 +66,8 @@ def backfill_observations(store: Store, folder: str, datastreams: DataFrame) ->
     """Load the JSON feed's yearly history. The last value fetched overwrites a stored one."""
     pages = OBSERVATION_FILES.read(store.spark, folder)
     pairs, months = _parse_observations(pages, datastreams, "backfill")
-    offers = _as_measurements(merging.last_offers(pairs.where("reason is null")), "backfill_observations")
-    kept = store.read(MEASUREMENTS, months).join(offers, MEASUREMENT_KEY, "left_anti")
-    store.commit(replace(MEASUREMENTS, kept.unionByName(offers), months), _bad_pairs(store, pairs))
+    offers = merging.last_offers(pairs.where("reason is null"))
+    store.commit(_overwrite(store, offers, months, "backfill_observations"), _bad_pairs(store, pairs))
 
 
 def poll_observations(store: Store, folder: str, datastreams: DataFrame) -> None:
@@ -96,12 +103,11 @@ def normalize_pollutants(store: Store) -> DataFrame:
 
 def repair_missing_markers(store: Store, bulletin_pages: DataFrame) -> None:
     """Replace stored missing markers with the values that the CSV feed published later."""
-    repairs = merging.marker_repairs(store.read(MEASUREMENTS), bulletin_pages)
     repairs, found = checkpoint_measuring(
-        _as_measurements(repairs, "repair_missing_markers"), months=partition_names("event_month")
+        merging.marker_repairs(store.read(MEASUREMENTS), bulletin_pages),
+        months=partition_names(month_start("ts")),
     )
-    kept = store.read(MEASUREMENTS, found["months"]).join(repairs, MEASUREMENT_KEY, "left_anti")
-    store.commit(replace(MEASUREMENTS, kept.unionByName(repairs), found["months"]))
+    store.commit(_overwrite(store, repairs, found["months"], "repair_missing_markers"))
 
 
 def combine_feeds(
@@ -159,10 +165,11 @@ def sync_measurements(store: Store, feeds: FeedInput, stage: str | None = None)
             store.commit(Note(NEXT_STAGE, STAGES[(STAGES.index(name) + 1) % len(STAGES)]))
 
 
-def _parse_bulletins(store: Store, folder: str, job: str) -> tuple[DataFrame, list[str]]:
-    pages = read_bulletins(store.spark, folder).where(F.col("job") == job)
-    lines = bulletins.parse_lines(pages).withColumn("ts", bulletins.stored_time())
-    return _parsed_once(lines.drop("date_from", "date_to", "hour", "unit", "number"), job)
+def _parse_bulletins(
+    store: Store, folder: str, job: str, conventions: Conventions
+) -> tuple[DataFrame, list[str]]:
+    pages = read_bulletins(store.spark, folder, job).drop("date_from", "date_to")
+    return _parsed_once(bulletins.parse_lines(pages).withColumn("ts", conventions.time()), job)
 
 
 def _parse_observations(
@@ -205,6 +212,11 @@ def _insert_absent(store: Store, candidates: DataFrame, months: list[str], sourc
     return append(MEASUREMENTS, _as_measurements(absent, source))
 
 
+def _overwrite(store: Store, offers: DataFrame, months: list[str], source: str) -> Change:
+    kept = store.read(MEASUREMENTS, months).join(offers, MEASUREMENT_KEY, "left_anti")
+    return replace(MEASUREMENTS, kept.unionByName(_as_measurements(offers, source)), months)
+
+
 def _bad_lines(store: Store, lines: DataFrame) -> Change:
     refused = bulletins.faults(lines).withColumnRenamed("line", "content")
     return _quarantine(store, "bulletins", refused)

@@ -11,7 +11,7 @@ from airledger.operators.messages import IS_REQUEST, parse_requests
 from airledger.operators.registry import Registry
 from airledger.operators.spans import LOWEST
 from airledger.plans.message_log import MessageLog
-from airledger.plans.setup import highest_ids_note, stored_highest_ids
+from airledger.plans.setup import reserve_ids, stored_highest_ids
 from airledger.scratch import checkpoint, checkpoint_measuring, measuring
 from airledger.sources.envelopes import MESSAGE_FILES
 from airledger.store import Change, Note, Store, append, partition_names, replace
@@ -88,7 +88,7 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
     changes += [
         append(REFUSED_MESSAGES, telemetry.refused_messages(requests, judged)),
         log.record(requests, judged),
-        highest_ids_note(highest),
+        reserve_ids(store, highest),
     ]
     return Ingestion(changes, registry, packets, found["event_dates"])
 

@@ -1,13 +1,15 @@
 """Corrections and deletions in the stored telemetry. Only the days concerned are rewritten."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.concurrency import side_by_side
 from airledger.operators import integrity
 from airledger.operators.integrity import ID_COLUMNS, READING_KEY
-from airledger.plans.setup import highest_ids_note
+from airledger.plans.setup import reserve_ids
 from airledger.scratch import checkpoint, checkpoint_measuring
 from airledger.store import Change, Store, partition_names, partitions_of, replace
 from airledger.tables import (
@@ -17,8 +19,11 @@ from airledger.tables import (
     REFUSED_STAGED_READINGS,
     SENSORS,
     VALID_STAGED_READINGS,
+    Table,
 )
 
+KEYED_TABLES = {table.name: table for table in (NODES, SENSORS, PACKETS, READINGS)}
+
 
 def validate_staged_readings(
     store: Store, staged_readings: DataFrame, packets: DataFrame, sensors: DataFrame
@@ -58,6 +63,16 @@ def delete_nodes(store: Store, condition: str = "not active") -> None:
     store.commit(replace(NODES, survivors), *_deletion(store, sensors, packets))
 
 
+def delete_sensors(store: Store, condition: str) -> None:
+    """Delete the sensors that satisfy an SQL condition, with their readings."""
+    store.commit(*_deletion(store, sensors=store.read(SENSORS).where(condition)))
+
+
+def delete_packets(store: Store, condition: str) -> None:
+    """Delete the packets that satisfy an SQL condition, with their readings."""
+    store.commit(*_deletion(store, packets=store.read(PACKETS).where(condition)))
+
+
 def purge_telemetry(store: Store, before: datetime) -> None:
     """Delete the packets measured before an instant and all retired sensors, with their readings."""
     sensors = store.read(SENSORS).where("active is not true")
@@ -70,51 +85,78 @@ def drop_resent_packets(store: Store) -> DataFrame:
     packets = store.read(PACKETS)
     kept = checkpoint(integrity.packet_copies(packets, store.read(READINGS)))
     copies = packets.join(kept, "packet_id", "left_anti")
-    store.commit(*_deletion(store, None, copies))
+    store.commit(*_deletion(store, packets=copies))
     return kept
 
 
 def renumber_ids(store: Store) -> DataFrame:
-    """Give nodes, sensors and packets the ids 1, 2, 3 and so on, and carry them into their children.
+    """Give nodes, sensors and packets the ids 1, 2, 3 and so on, in the order of their old ones.
+
+    Returns the old and new ids of every row.
+    """
+    numberings = [
+        partial(integrity.gapless_ids, store.read(KEYED_TABLES[owner]), column)
+        for owner, column in ID_COLUMNS.items()
+    ]
+    return _rekey(store, dict(zip(ID_COLUMNS.values(), side_by_side(store.spark, *numberings))))
+
+
+def change_ids(store: Store, table: Table, changes: DataFrame) -> None:
+    """Give some nodes, sensors or packets other ids; `changes` has `<id column>` and `new_<id column>`."""
+    column = ID_COLUMNS[table.name]
+    new_ids = checkpoint(
+        store.read(table)
+        .join(changes, column, "left")
+        .select(column, F.coalesce(f"new_{column}", column).alias(f"new_{column}"))
+    )
+    for unique in new_ids.columns:
+        if clash := new_ids.groupBy(unique).count().where("count > 1").first():
+            raise ValueError(f"{unique} {clash[unique]} would occur more than once")
+    _rekey(store, {column: new_ids})
+
 
-    A key whose parent is missing becomes null, so that it cannot hit another row. Returns the old
-    and new ids of every row.
+def _rekey(store: Store, new_ids: dict[str, DataFrame]) -> DataFrame:
+    """Carry a new id for every parent into all rows that have or refer to the old one.
+
+    A key whose parent is missing becomes null, so that it cannot hit another row.
     """
-    tables = (NODES, SENSORS, PACKETS, READINGS)
-    old = {table.name: store.read(table) for table in tables}
-    new_ids = {column: integrity.gapless_ids(old[name], column) for name, column in ID_COLUMNS.items()}
-    both = {name: integrity.with_new_ids(rows, new_ids) for name, rows in old.items()}
+    both = {
+        name: integrity.with_new_ids(store.read(table), new_ids)
+        for name, table in KEYED_TABLES.items()
+        if new_ids.keys() & table.columns.keys()
+    }
 
-    def renumbered(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({id_: F.col(f"new_{id_}") for id_ in new_ids if id_ in rows.columns})
+    def rekeyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({old: F.col(f"new_{old}") for old in new_ids if old in rows.columns})
 
     store.commit(
-        *(replace(table, renumbered(both[table.name])) for table in tables),
-        highest_ids_note(integrity.highest_ids(*map(renumbered, new_ids.values()))),
+        *(replace(KEYED_TABLES[name], rekeyed(rows)) for name, rows in both.items()),
+        reserve_ids(store, integrity.highest_ids(*map(rekeyed, new_ids.values()))),
     )
-    return integrity.stack(both, "table_name", *new_ids, *(f"new_{id_}" for id_ in new_ids))
+    return integrity.stack(both, "table_name", *new_ids, *(f"new_{old}" for old in new_ids))
 
 
-def _deletion(store: Store, sensors: DataFrame | None, packets: DataFrame) -> list[Change]:
+def _deletion(
+    store: Store, sensors: DataFrame | None = None, packets: DataFrame | None = None
+) -> list[Change]:
     """The changes that delete some stored sensors and packets, and every reading of either."""
-    packets, found = checkpoint_measuring(
-        packets.select("packet_id", "event_date"), days=partition_names("event_date")
-    )
-    days = found["days"]
-    kept_packets = store.read(PACKETS, days).join(packets, "packet_id", "left_anti")
-    changes = [replace(PACKETS, kept_packets, days)]
-    if sensors is None:
-        sensors = SENSORS.empty(store.spark)
-    else:
+    changes, days, deleted_keys = [], set(), []
+    if sensors is not None:
+        deleted_keys.append(sensors.select("sensor_id"))
         changes.append(replace(SENSORS, store.read(SENSORS).join(sensors, "sensor_id", "left_anti")))
-        of_sensors = store.read(READINGS).join(sensors, "sensor_id", "left_semi")
-        days = sorted({*days, *partitions_of(of_sensors, READINGS)})
-    kept_readings = (
-        store.read(READINGS, days)
-        .join(sensors, "sensor_id", "left_anti")
-        .join(packets, "packet_id", "left_anti")
-    )
-    return [*changes, replace(READINGS, kept_readings, days)]
+        days.update(partitions_of(store.read(READINGS).join(sensors, "sensor_id", "left_semi"), READINGS))
+    if packets is not None:
+        packets, found = checkpoint_measuring(
+            packets.select("packet_id", "event_date"), days=partition_names("event_date")
+        )
+        deleted_keys.append(packets.select("packet_id"))
+        survivors = store.read(PACKETS, found["days"]).join(packets, "packet_id", "left_anti")
+        changes.append(replace(PACKETS, survivors, found["days"]))
+        days.update(found["days"])
+    readings = store.read(READINGS, days)
+    for keys in deleted_keys:
+        readings = readings.join(keys, keys.columns, "left_anti")
+    return [*changes, replace(READINGS, readings, days)]
 
 
 def _quarantine(store: Store, checked: DataFrame) -> Change:

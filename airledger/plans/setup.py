@@ -23,9 +23,10 @@ def stored_highest_ids(store: Store) -> dict[str, int]:
     return dict.fromkeys(ID_COLUMNS.values(), 0) | store.note(HIGHEST_IDS, {})
 
 
-def highest_ids_note(highest: Mapping[str, int]) -> Note:
-    """The note that `stored_highest_ids` reads, which spares each ingestion a scan of the facts."""
-    return Note(HIGHEST_IDS, dict(highest))
+def reserve_ids(store: Store, highest: Mapping[str, int]) -> Note:
+    """The note that raises `stored_highest_ids`, which spares each ingestion a scan of the facts."""
+    before = stored_highest_ids(store)
+    return Note(HIGHEST_IDS, {name: max(before[name], highest[name]) for name in before})
 
 
 def create_tables(store: Store, reset: bool = False) -> None:
@@ -58,8 +59,7 @@ def import_tables(store: Store, export: Mapping[str, DataFrame], keep_orphans: b
     changes += [append(table, table.padded(rows[table.name])) for table in targets]
 
     if keyed := [rows for name, rows in export.items() if name != "measurements"]:
-        before, imported = stored_highest_ids(store), highest_ids(*keyed)
-        changes.append(highest_ids_note({name: max(before[name], imported[name]) for name in before}))
+        changes.append(reserve_ids(store, highest_ids(*keyed)))
     store.commit(*changes)
 
 

@@ -27,6 +27,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column takes most of the time of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of ingestion generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -27,13 +27,14 @@ def land_bulletins(pages: DataFrame, folder: str) -> None:
     files.write.mode("append").partitionBy("job", "page").text(folder, lineSep="\r\n")
 
 
-def read_bulletins(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages of a folder: `seq`, `fetched_at`, `run_id`, `job`, both dates and `body`."""
-    if Folder(spark, folder).is_empty():
+def read_bulletins(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """A folder's pages, or those of one job: `seq`, `fetched_at`, `run_id`, `job`, dates and `body`."""
+    jobs = Folder(spark, folder).names(missing_ok=False)
+    paths = [f"{folder}/{name}" for name in jobs if job is None or name == f"job={job}"]
+    if not paths:
         return BULLETIN_PAGES.without("station_list").empty(spark)
-    schema = f"{FILE_SCHEMA}, job string, page string"
-    files = spark.read.format("binaryFile").schema(schema).load(folder)
-    return files.selectExpr(
+    reader = spark.read.format("binaryFile").schema(f"{FILE_SCHEMA}, job string, page string")
+    return reader.load(paths, basePath=folder).selectExpr(
         "bigint(split_part(page, '_', 1)) as seq",
         "timestamp_micros(bigint(split_part(page, '_', 3))) as fetched_at",
         "bigint(split_part(page, '_', 2)) as run_id",

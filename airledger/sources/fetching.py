@@ -49,7 +49,7 @@ class Downloader:
     ) -> int:
         """Fetch 90-day pages back from `today` until one is empty. The same `today` resumes a run."""
         landed = self._landed(stations, read_bulletins)
-        plan = bulletins.plan_windows(_runs(stations, "backfill", today), landed)
+        plan = bulletins.plan_windows(_runs(stations, "backfill", today), landed, first_day)
         requests = plan.where("to_fetch").select(*BULLETIN_COLUMNS)
         return self._download(requests, BulletinRequest, "run_id", "date_to", landed, land_bulletins)
 

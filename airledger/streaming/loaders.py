@@ -28,6 +28,7 @@ def stream_refresh_hourly(store: Store, folder: str, run: Run) -> StreamingQuery
         refresh_hourly(store)
         ingest_and_report(store, messages)
 
+    store.reload()
     refresh_hourly(store)
     return run.start(MESSAGE_FILES.stream(store.spark, folder, run.max_files), store, apply)
 
