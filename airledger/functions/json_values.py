@@ -13,25 +13,30 @@ NUMBER_LIMIT = 1e15
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the column `text` as a variant, or null unless it is exactly one JSON value.
+    """Parse the column `text` for `at`, `field` and `fields` to read.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of an array, and the second, its own hash, must come out intact.
+    This adds `document`, which is null unless the text is exactly one JSON value. Spark's parser
+    stops after the first value and ignores whatever follows. The text is therefore parsed as the
+    first element of an array, and the second, its own hash, must come out intact.
     """
     sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    is_intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
-    document = F.expr(f"if({is_intact}, variant_get(_sealed, '$[0]'), null)")
+    document = F.expr(f"if(try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text}), _sealed, null)")
     return computed_once(computed_once(rows, _sealed=sealed), document=document).drop("_sealed")
 
 
+def at(path: str, sql_type: str = "variant") -> Column:
+    """The value at a path such as `.items[0]`; null if it is absent or doesn't fit `sql_type`."""
+    return F.expr(f"try_variant_get(document, '$[0]{path}', '{sql_type}')")
+
+
 def field(key: str) -> Column:
-    """The value under a top-level key of `document`. An absent key gives SQL null, not JSON's."""
-    return F.expr(f"""variant_get(document, '$["{key}"]')""")
+    """The value under a top-level key. An absent key gives SQL null, which JSON's null is not."""
+    return at(f'["{key}"]')
 
 
 def fields() -> Column:
-    """All top-level keys and values of `document` as a map; null unless it is an object."""
-    return F.expr("try_cast(document as map<string, variant>)")
+    """All top-level keys and values as a map; null unless the text is an object."""
+    return at("", "map<string, variant>")
 
 
 def number_text(value: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.reports import timed_readings
+from airledger.scratch import lookup_table
 
 MIN_SENSORS = 3
 MIN_SAMPLES = 20
@@ -28,15 +29,18 @@ def sensor_array_components(readings: DataFrame, packets: DataFrame, sensors: Da
     rows = timed_readings(readings.where("r2 > 0"), packets).join(
         sensors.where("active"), ["sensor_id", "node_id"], "left_semi"
     )
-    widths = rows.groupBy("node_id").agg(F.count_distinct("sensor_id").alias("n_sensors"))
+    arrays = (
+        rows.groupBy("node_id", "sensor_id")
+        .count()
+        .groupBy("node_id")
+        .agg(F.expr("count(*) as n_sensors"), F.expr("min(count) as most_samples"))
+        .where(f"n_sensors >= {MIN_SENSORS} and most_samples >= {MIN_SAMPLES}")
+    )
     samples = (
-        rows.groupBy("packet_id", "node_id")
-        .agg(
-            F.expr("count(*) as n_sensors"),
-            F.expr("sort_array(collect_list(struct(sensor_id, ln(r2) as log_r2))).log_r2 as sample"),
-        )
-        .join(widths, ["node_id", "n_sensors"], "left_semi")
-        .where(f"n_sensors >= {MIN_SENSORS}")
+        rows.join(lookup_table(arrays), "node_id")
+        .groupBy("packet_id", "node_id", "n_sensors")
+        .agg(F.expr("sort_array(collect_list(struct(sensor_id, ln(r2) as log_r2))).log_r2 as sample"))
+        .where("size(sample) = n_sensors")
     )
     matrices = (
         samples.selectExpr("*", "posexplode(sample) as (row, a)")

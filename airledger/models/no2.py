@@ -169,14 +169,14 @@ class No2Model:
 
 
 def no2_labels(
-    nodes: DataFrame, stations: DataFrame, measurements: DataFrame, test_from: datetime
+    node_hours: DataFrame, nodes: DataFrame, stations: DataFrame, measurements: DataFrame, test_from: datetime
 ) -> DataFrame:
-    """The `actual` NO2 per hour of the nodes at stations, `split` in time into 'train' and 'test'."""
+    """The `actual` NO2 of the hours of nodes at stations, `split` in time into 'train' and 'test'."""
     official = official_hours(measurements.where("pollutant = 'NO2'"))
     split = F.when(F.col("ts") < test_from, "train").otherwise("test")
     return (
-        colocated_stations(nodes, stations)
-        .join(official, "station")
+        node_hours.join(colocated_stations(nodes, stations), "node_id")
+        .join(official, ["station", "ts"])
         .select(*NODE_HOUR, split.alias("split"), F.col("value").alias("actual"))
     )
 

@@ -7,7 +7,7 @@ from airledger.functions.numbers import correlation
 from airledger.functions.times import hour_start, plus_hours
 from airledger.operators.reports import with_ambient
 from airledger.operators.spatial import colocated_stations
-from airledger.scratch import checkpoint
+from airledger.scratch import lookup_table
 
 FITTED_SENSOR = ["node_id", "sensor_id"]
 
@@ -46,7 +46,7 @@ def colocated_hours(
     measurements: DataFrame,
 ) -> DataFrame:
     """The `sensor_hours` of nodes at stations, once for each pollutant measured in that hour."""
-    sites = checkpoint(colocated_stations(nodes, stations))
+    sites = lookup_table(colocated_stations(nodes, stations))
     hours = sensor_hours(readings, packets.join(sites, "node_id", "left_semi"))
     return hours.join(sites, "node_id").join(official_hours(measurements), ["station", "ts"])
 

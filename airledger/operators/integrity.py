@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.pollutants import MEASUREMENT_KEY, formula
 from airledger.operators.ordered import numbered
-from airledger.scratch import checkpoint
+from airledger.scratch import lookup_table
 
 # The identity column of each table that has one. Rows refer to it under the same name.
 ID_COLUMNS = {"nodes": "node_id", "sensors": "sensor_id", "packets": "packet_id"}
@@ -115,7 +115,7 @@ def packet_copies(packets: DataFrame, readings: DataFrame) -> DataFrame:
 
 def gapless_ids(table: DataFrame, column: str) -> DataFrame:
     """Each id of a table beside `new_<column>`, its rank from 1."""
-    return checkpoint(numbered(table.select(column), [column], f"new_{column}"))
+    return lookup_table(numbered(table.select(column), [column], f"new_{column}"))
 
 
 def with_new_ids(rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:

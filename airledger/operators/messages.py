@@ -23,7 +23,8 @@ IS_REQUEST = f"(kind in {REGISTRY_KINDS}) is true"
 CHANNEL_SUFFIXES = {"r1": "_R1", "r2": "_R2", "volt": "_Voltage"}
 
 # The packet keys that have a column of their own, and so stay out of `attrs`.
-HEADER_KEYS = ("timestamp", "node_id", "P", "T", "RH")
+WEATHER_KEYS = {"p": "P", "t": "T", "rh": "RH"}
+HEADER_KEYS = ("timestamp", "node_id", *WEATHER_KEYS.values())
 
 LATEST_EPOCH_MILLIS = 1e14
 
@@ -33,27 +34,28 @@ def parse_packets(messages: DataFrame) -> DataFrame:
 
     `reason` is the first of `unknown_kind`, `bad_json` and `bad_fields` that applies, or null.
     """
-    values = {"epoch_millis": "timestamp", "p": "P", "t": "T", "rh": "RH"}
     packets = js.with_json(messages.where(f"not {IS_REQUEST} and seq is not null"), "body")
     packets = computed_once(
         packets,
         node_name=js.string(js.field("node_id")),
-        **{name: js.any_number(js.field(key)) for name, key in values.items()},
+        epoch_millis=js.any_number(js.field("timestamp")),
+        **{name: js.any_number(js.field(key)) for name, key in WEATHER_KEYS.items()},
     )
-    has_weather = " and ".join(
-        f"(abs({name}) < {js.NUMBER_LIMIT}d or is_variant_null(variant_get(document, '$.{values[name]}')))"
-        for name in ("p", "t", "rh")
+    p, t, rh = (
+        F.expr(f"abs({name}) < {js.NUMBER_LIMIT}d") | js.is_json_null(js.field(key))
+        for name, key in WEATHER_KEYS.items()
     )
     has_time = f"epoch_millis between 0 and {LATEST_EPOCH_MILLIS}d"
     reason = F.expr(
         rf"""case
             when kind is distinct from 'packet' then 'unknown_kind'
             when document is null or body not rlike r'^\s*\{{' then 'bad_json'
-            when (node_name is not null and {has_time} and {has_weather}) is not true then 'bad_fields'
+            when (node_name is not null and {has_time} and has_weather) is not true then 'bad_fields'
         end"""
     )
     sensor_ts = from_epoch_millis(F.expr(f"if({has_time}, epoch_millis, null)"))
-    return packets.withColumns({"sensor_ts": sensor_ts, "reason": reason})
+    packets = packets.withColumn("has_weather", p & t & rh)
+    return packets.withColumns({"sensor_ts": sensor_ts, "reason": reason}).drop("has_weather")
 
 
 def well_formed_packets(messages: DataFrame) -> DataFrame:
@@ -110,8 +112,7 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def packet_attrs() -> Column:
-    """The JSON text of the `fields` that belong neither to a packet's header nor to a sensor."""
-    endings = " or ".join(f"endswith(key, '{suffix}')" for suffix in CHANNEL_SUFFIXES.values())
-    is_placed = f"startswith(key, 'S') or key in {HEADER_KEYS} or {endings}"
-    return F.expr(f"to_json(map_filter(fields, (key, value) -> not ({is_placed})))")
+def packet_attrs(fields: Column) -> Column:
+    """The JSON text of those of a packet's fields that belong neither to its header nor to a sensor."""
+    placed = rf"^S|({'|'.join(CHANNEL_SUFFIXES.values())})\z|^({'|'.join(HEADER_KEYS)})\z"
+    return F.to_json(F.map_filter(fields, lambda key, _: ~key.rlike(placed)))

@@ -24,7 +24,7 @@ INTERVAL_PATTERN = rf"^{INSTANT}/{INSTANT}\z"
 
 def with_pairs(pages: DataFrame) -> DataFrame:
     """Replace `body` by `is_json`, the array of `pairs` and its size `n_pairs`."""
-    pairs = F.try_variant_get("document", "$.value[0].dataArray", "array<variant>")
+    pairs = js.at(".value[0].dataArray", "array<variant>")
     return computed_once(js.with_json(pages, "body"), pairs=pairs).selectExpr(
         "* except (body, document)",
         "document is not null as is_json",

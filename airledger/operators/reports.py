@@ -4,6 +4,8 @@ Readings are always reduced by ids before labels are joined on, so a busy node o
 aggregated where its rows lie and never becomes a hot join key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def readings_detail(
     """Every reading with its labels and its packet's ambient values, in time order."""
     rows = _labelled(_with_packet(readings, packets), sensors, nodes)
     rows = rows.withColumnsRenamed(CHANNEL_NAMES | {"sensor_ts": "ts"})
-    return in_time_order(rows)
+    return in_time_order(rows, ties=("packet_id", "sensor_id"))
 
 
 def readings_hourly(
@@ -53,9 +55,12 @@ def readings_hourly(
     return in_time_order(hourly_means(stored_totals(readings, packets), sensors, nodes))
 
 
-def in_time_order(report: DataFrame) -> DataFrame:
-    """The columns of a detail or hourly report, ascending by time, with unknown times last."""
-    return report.select(*REPORT_LABELS, "ts", *REPORT_VALUES).orderBy(F.asc_nulls_last("ts"))
+def in_time_order(report: DataFrame, ties: Sequence[str] = REPORT_LABELS) -> DataFrame:
+    """The columns of a detail or hourly report, ascending by time, with unknown times last.
+
+    Ordering by `ties` as well lets the sort split the many rows of one time among its tasks.
+    """
+    return report.orderBy(F.asc_nulls_last("ts"), *ties).select(*REPORT_LABELS, "ts", *REPORT_VALUES)
 
 
 def stored_totals(readings: DataFrame, packets: DataFrame) -> DataFrame:

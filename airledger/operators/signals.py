@@ -139,13 +139,16 @@ def sensor_baseline_drift(
 def twin_sensor_agreement(sensors: DataFrame, readings: DataFrame, min_packets: int = 10) -> DataFrame:
     """Compare equal elements in different slots of one node, over the packets that they share.
 
-    Readings meet only within one packet and one label, so the join is as narrow as a node's slots.
+    The result is itself a list of pairs. Readings meet only within one packet and one label, and only
+    those of sensors that have a twin and enough readings, so the join is as narrow as a node's slots.
     """
     element = ["node_id", "description"]
-    labelled = sensors.where("description != ''")
+    positive = readings.where("r2 > 0")
+    well_read = positive.groupBy(*SENSOR).count().where(f"count >= {min_packets}")
+    labelled = sensors.where("description != ''").join(well_read, SENSOR, "left_semi")
     twinned = labelled.groupBy(*element).agg(F.expr("min(name) != max(name) as has_twins"))
     candidates = labelled.join(twinned.where("has_twins"), element, "left_semi")
-    rows = readings.where("r2 > 0").join(candidates, SENSOR)
+    rows = positive.join(candidates, SENSOR)
 
     def side(name: str) -> DataFrame:
         return rows.selectExpr("packet_id", *element, f"struct(sensor_id, name, r2) as {name}")

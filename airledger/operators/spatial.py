@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions import geo
-from airledger.scratch import checkpoint
+from airledger.scratch import lookup_table
 
 POSITION = ["lat", "lon"]
 
@@ -63,8 +63,8 @@ def nearest_station(nodes: DataFrame, stations: DataFrame) -> DataFrame:
     Each position descends through ever smaller cubes of stations. At every level it drops the cubes
     whose stations all lie farther off than one that it has already seen, which leaves a handful.
     """
-    sites = checkpoint(station_sites(stations).withColumn("site", geo.point()).drop(*POSITION))
-    cubes = checkpoint(_occupied_cubes(sites))
+    sites = station_sites(stations).withColumn("site", geo.point()).drop(*POSITION)
+    cubes = lookup_table(_occupied_cubes(sites))
     octants = "transform(sequence(0, 7), i -> array(-(i div 4), -(i div 2 % 2), -(i % 2)))"
     candidates = (
         nodes.select(*POSITION)

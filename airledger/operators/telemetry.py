@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import json_values as js
-from airledger.functions.evaluation import computed_once
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
 from airledger.operators.messages import CHANNEL_SUFFIXES, packet_attrs, parse_packets
@@ -23,18 +22,15 @@ def judge_packets(messages: DataFrame, registry: Registry) -> DataFrame:
 
     `registry` already reflects the registrations and replacements among the messages. The further
     reasons are `unknown_node`, for a name neither imported nor registered by then, and `bad_channel`,
-    when a sensor active by then lacks one of its three values. Rows gain `node_id`, the map `fields`,
-    `attrs`, and in `channels` the values of each filled slot.
+    when a sensor active by then lacks one of its three values. Rows gain `node_id`, `attrs`, and
+    in `channels` the values of each filled slot.
     """
     nodes = registry.nodes.select("node_name", "node_id", "created_seq")
     nodes = lookup_table(nodes.join(_channel_keys(registry.sensors), "node_id", "left"))
     packets = parse_packets(messages.dropDuplicates(["seq"])).join(nodes, "node_name", "left")
 
-    def values(slot: Column) -> Column:
-        numbers = (js.any_number(F.col("fields")[slot[name]]).alias(name) for name in CHANNEL_SUFFIXES)
-        return F.struct(slot["name"].alias("name"), *numbers)
-
-    channels = F.transform(F.expr("filter(slots, slot -> slot.since <= seq)"), values)
+    # Read inside one expression, the map of fields is never copied into a row.
+    packets = packets.select("*", F.inline(F.transform(F.array(js.fields()), _contents)))
     is_numeric = " and ".join(f"abs(channel.{name}) < {js.NUMBER_LIMIT}d" for name in CHANNEL_SUFFIXES)
     reason = F.expr(
         f"""case
@@ -43,8 +39,7 @@ def judge_packets(messages: DataFrame, registry: Registry) -> DataFrame:
             when exists(channels, channel -> ({is_numeric}) is not true) then 'bad_channel'
         end"""
     )
-    packets = computed_once(computed_once(packets, fields=js.fields()), channels=channels, attrs=packet_attrs())
-    return packets.withColumn("reason", reason).drop("document", "epoch_millis", "created_seq", "slots")
+    return packets.withColumn("reason", reason).drop("epoch_millis", "created_seq", "slots")
 
 
 def judge_requests(requests: DataFrame, registry: Registry, settled_seq: int = LOWEST) -> DataFrame:
@@ -77,7 +72,7 @@ def damaged_envelopes(messages: DataFrame) -> DataFrame:
 
 def without_spent_text(packets: DataFrame) -> DataFrame:
     """Judged packets at a size worth keeping: only the refused ones still need their body."""
-    return packets.withColumn("body", F.expr("if(reason is null, null, body)")).drop("fields")
+    return packets.withColumn("body", F.expr("if(reason is null, null, body)")).drop("document")
 
 
 def accepted_packets(packets: DataFrame, id_offset: int = 0) -> DataFrame:
@@ -112,6 +107,17 @@ def filled_slots(sensors: DataFrame) -> DataFrame:
     return _in_service(sensors).groupBy(*SLOT).agg(since)
 
 
+def _contents(fields: Column) -> Column:
+    """A packet's `attrs`, and the `channels` of those of its node's `slots` that are filled by then."""
+
+    def channel(slot: Column) -> Column:
+        numbers = (js.any_number(fields[slot[name]]).alias(name) for name in CHANNEL_SUFFIXES)
+        return F.struct(slot["name"].alias("name"), *numbers)
+
+    channels = F.transform(F.expr("filter(slots, slot -> slot.since <= seq)"), channel)
+    return F.struct(channels.alias("channels"), packet_attrs(fields).alias("attrs"))
+
+
 def _in_service(sensors: DataFrame) -> DataFrame:
     """The sensors that are active, or were until a message retired them."""
     return sensors.where("active or retired_seq is not null")

@@ -15,6 +15,9 @@ from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 # A sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# Among how many tasks the sketches of a scan are shared out for merging.
+SKETCH_MERGERS = 512
+
 
 def message_key_profile(node_messages: DataFrame) -> DataFrame:
     """Count the keys and value types that messages use, to notice firmware changes early."""
@@ -43,7 +46,7 @@ def unregistered_channels(node_messages: DataFrame, nodes: DataFrame, sensors: D
     registry = Registry.from_export(nodes, sensors).after(parse_requests(node_messages))
     packets = telemetry.accepted_packets(telemetry.judge_packets(node_messages, registry))
     return (
-        packets.selectExpr("node_id", "node_name", "seq", "explode(map_keys(fields)) as key")
+        packets.select("node_id", "node_name", "seq", F.explode(F.map_keys(js.fields())).alias("key"))
         .where(F.col("key").rlike(rf"^S\d+({'|'.join(CHANNEL_SUFFIXES.values())})\z"))
         .withColumn("name", F.expr("substring_index(key, '_', 1) || '_ID'"))
         .join(lookup_table(telemetry.filled_slots(registry.sensors)), SLOT, "left")
@@ -140,16 +143,21 @@ def approx_reporting_nodes(node_messages: DataFrame) -> DataFrame:
 def approx_heavy_senders(node_messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Every sender with at least `share` of the delivered rows, and none with under half of that.
 
-    One pass fills a frequent-items sketch of fixed size, so no shuffle grows with the fleet. Its
-    error stays under a twentieth of `share`, and the cut lies midway between the two promises.
+    One pass fills frequent-items sketches of fixed size, so no shuffle grows with the fleet, and they
+    are merged in two steps. Their error stays under a twentieth of `share`, and the cut lies midway
+    between the two promises.
     """
-    cut = 0.75 * share
-    top = f"approx_top_k(sender, {round(2 / share)}, {round(80 / share)})"
+    tracked, listed = round(80 / share), round(2 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
         node_messages.where("sender is not null")
-        .selectExpr(f"{top} as top", "count(*) as total")
+        .select("sender", (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(sender, {tracked}) as sketch"), F.expr("count(*) as n"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{top} as top"), F.expr("sum(n) as total"))
         .selectExpr("inline(top)", "total")
-        .where(f"count >= {cut} * total")
+        .where(f"count >= {0.75 * share} * total")
         .selectExpr("item as sender", "count as n_rows")
     )
 

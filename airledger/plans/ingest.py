@@ -69,7 +69,7 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         changes += [replace(NODES, registry.nodes), replace(SENSORS, registry.sensors)]
         changes.append(Note(SETTLED_SEQ, extent["last_request"]))
 
-    requests = telemetry.judge_requests(log.unseen(requests, extent), registry, settled_seq)
+    requests = log.unseen(requests, extent)
     judged = telemetry.judge_packets(log.unseen(messages, extent), registry)
     judged, found = checkpoint_measuring(
         telemetry.without_spent_text(judged),
@@ -85,11 +85,8 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         changes += [append(PACKETS, packets), append(READINGS, readings)]
     if extent["has_damage"]:
         changes.append(_new_damage(store, messages))
-    changes += [
-        append(REFUSED_MESSAGES, telemetry.refused_messages(requests, judged)),
-        log.record(requests, judged),
-        reserve_ids(store, highest),
-    ]
+    refused = telemetry.refused_messages(telemetry.judge_requests(requests, registry, settled_seq), judged)
+    changes += [append(REFUSED_MESSAGES, refused), log.record(requests, judged), reserve_ids(store, highest)]
     return Ingestion(changes, registry, packets, found["event_dates"])
 
 

@@ -70,8 +70,7 @@ def train_no2_model(
 ) -> None:
     """Train the NO2 model on the hours before `test_from`; save it, its estimates and its error."""
     telemetry = HourlyTelemetry.of(packets, readings, sensors)
-    labels = no2_labels(nodes, stations, measurements, test_from)
-    labels = checkpoint(labels.join(telemetry.ambient, NODE_HOUR, "left_semi"))
+    labels = checkpoint(no2_labels(telemetry.ambient, nodes, stations, measurements, test_from))
     model = No2Model.train(telemetry, labels.where("split = 'train'"))
     estimates = model.predict(telemetry).join(labels, NODE_HOUR, "left").fillna({"split": "unlabelled"})
     estimates, error = _evaluated(estimates, "split = 'test'", NO2_TEST_ERROR)

@@ -31,6 +31,9 @@ from airledger.tables import Table
 # Spark's name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The rows of one partition are shared among this many tasks, before Spark merges or splits them by size.
+WRITERS_PER_PARTITION = 16
+
 # Partitions by name, which is their date as text. None stands for the whole table.
 Partitions = Collection[str] | None
 
@@ -187,8 +190,9 @@ class Store:
         if table.partition is None:
             rows.write.parquet(f"{base}/{write}")
             return [write]
-        # Rebalancing gathers a small date into one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", table.partition)
+        # Rebalancing gathers a small date into a few files and splits a large one over many tasks.
+        salt = F.pmod(F.hash(*list(table.columns)[:3]), WRITERS_PER_PARTITION)
+        rows = rows.withColumn("_salt", salt).hint("rebalance", table.partition, "_salt").drop("_salt")
         rows.write.partitionBy(table.partition).parquet(f"{base}/{write}")
         return self._partition_folders(base, write)
 

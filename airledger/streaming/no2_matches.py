@@ -9,7 +9,7 @@ from airledger.functions.times import hour_start, plus_hours
 from airledger.operators.messages import well_formed_packets
 from airledger.operators.observations import parse_pairs
 from airledger.operators.spatial import colocated_stations
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint_measuring, lookup_table
 from airledger.sources.envelopes import MESSAGE_FILES, OBSERVATION_FILES
 from airledger.store import Store, append, partition_names
 from airledger.streaming.run import Run
@@ -60,11 +60,11 @@ def stream_packets_with_no2(
     Either side may come first, and however late: both are kept, and each batch's new rows are
     joined to the other side's days.
     """
-    sites = checkpoint(colocated_stations(nodes, stations).join(nodes, "node_id"))
+    sites = colocated_stations(nodes, stations).join(nodes, "node_id")
     messages = MESSAGE_FILES.stream(store.spark, message_folder, run.max_files)
     packets = (
         well_formed_packets(messages)
-        .join(sites.select("node_name", "station"), "node_name")
+        .join(lookup_table(sites.select("node_name", "station")), "node_name")
         .select(
             "seq",
             "node_name",
