@@ -1,11 +1,11 @@
-"""Running independent Spark actions at the same time, so that a small one leaves no core idle."""
+"""Keeping the cluster's cores busy where Spark, judging by bytes, would leave them idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -13,3 +13,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def on_every_core(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out by `keys` rows that are few but laborious, which Spark would merge into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

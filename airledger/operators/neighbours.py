@@ -7,10 +7,11 @@ thus costs one pass per tile that it crosses, not one per step.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.concurrency import on_every_core
 from airledger.functions import geo
 from airledger.operators.spatial import COLOCATION_M, POSITION, pairs_within, station_sites
 from airledger.scratch import checkpoint, checkpoint_measuring
@@ -66,16 +67,17 @@ def spread_labels(positions: DataFrame, reach_m: float, step: int) -> DataFrame:
     tiles = checkpoint(_tile_members(points, reach_m))
     chord = geo.chord_m(reach_m)
 
-    def spread(tile: pd.DataFrame) -> pd.DataFrame:
+    def spread(tile: pa.Table) -> pa.Table:
         return _spread_in_tile(tile, chord, step)
 
     has_news = True
     while has_news:
         members = tiles.join(points.drop(*POSITION), "id")
         offers = (
-            members.join(members.where("is_news"), "tile", "left_semi")
+            on_every_core(members, "tile")
+            .join(members.where("is_news"), "tile", "left_semi")
             .groupBy("tile")
-            .applyInPandas(spread, "id bigint, is_shared boolean, hops int, label bigint")
+            .applyInArrow(spread, "id bigint, is_shared boolean, hops int, label bigint")
             .groupBy("id", "is_shared")
             .agg(F.expr("min(struct(hops, label)) as offer"))
         )
@@ -109,11 +111,10 @@ def _tile_members(points: DataFrame, reach_m: float) -> DataFrame:
     )
 
 
-def _spread_in_tile(tile: pd.DataFrame, chord: float, step: int) -> pd.DataFrame:
+def _spread_in_tile(tile: pa.Table, chord: float, step: int) -> pa.Table:
     """Spread the new labels of one tile, the least first. Returns the points that improve."""
-    points = tile[list(geo.AXES)].to_numpy()
-    hops, labels = tile["hops"].to_numpy(copy=True), tile["label"].to_numpy(copy=True)
-    pending = tile["is_news"].to_numpy(copy=True)
+    points = np.column_stack([tile[axis].to_numpy() for axis in geo.AXES])
+    hops, labels, pending = (tile[name].to_numpy().copy() for name in ("hops", "label", "is_news"))
     improved = np.zeros(len(tile), dtype=bool)
     while pending.any():
         nearest = pending & (hops == hops[pending].min())
@@ -125,7 +126,8 @@ def _spread_in_tile(tile: pd.DataFrame, chord: float, step: int) -> pd.DataFrame
         reached = _within(points, worse, front, chord)
         hops[reached], labels[reached] = offer, label
         pending[reached] = improved[reached] = True
-    return tile[["id", "is_shared"]].assign(hops=hops, label=labels)[improved]
+    result = pa.table({"id": tile["id"], "is_shared": tile["is_shared"], "hops": hops, "label": labels})
+    return result.filter(improved)
 
 
 def _within(points: np.ndarray, candidates: np.ndarray, front: np.ndarray, chord: float) -> np.ndarray:

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.concurrency import on_every_core
 from airledger.functions import geo
 from airledger.scratch import lookup_table
 
@@ -67,8 +68,7 @@ def nearest_station(nodes: DataFrame, stations: DataFrame) -> DataFrame:
     cubes = lookup_table(_occupied_cubes(sites))
     octants = "transform(sequence(0, 7), i -> array(-(i div 4), -(i div 2 % 2), -(i % 2)))"
     candidates = (
-        nodes.select(*POSITION)
-        .distinct()
+        on_every_core(nodes.select(*POSITION).distinct(), *POSITION)
         .select("*", geo.point().alias("here"), F.expr(f"explode({octants}) as parent"))
         .withColumn("level", F.lit(0))
     )
@@ -105,7 +105,7 @@ def interpolate_at_nodes(
     It is computed once per position of nodes and of stations, whatever number of them share it.
     """
     placed = stations.dropna(subset=POSITION).groupBy("station", *POSITION).count()
-    values = (
+    values = lookup_table(
         measurements.where((F.col("pollutant") == pollutant) & F.expr("value >= 0"))
         .join(placed, "station")
         .groupBy(F.expr("lat as site_lat"), F.expr("lon as site_lon"), "ts")
@@ -119,7 +119,8 @@ def interpolate_at_nodes(
         "pow(greatest(distance_m, 1), -2) as weight",
     )
     estimates = (
-        weights.join(values, ["site_lat", "site_lon"])
+        on_every_core(weights, *POSITION)
+        .join(values, ["site_lat", "site_lon"])
         .groupBy(*POSITION, "ts")
         .agg(F.expr("sum(n) as n_stations"), F.expr("sum(weight * total) / sum(weight * n) as estimate"))
     )

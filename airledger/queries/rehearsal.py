@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.concurrency import side_by_side
+from airledger.concurrency import on_every_core, side_by_side
 from airledger.plans.setup import import_tables
 from airledger.scratch import new_folder
 from airledger.sources.bulletin_files import land_bulletins
@@ -59,4 +59,4 @@ class Rehearsal:
         shares = [part / STREAM_BATCHES for part in range(1, STREAM_BATCHES)]
         cuts = rows.agg(F.percentile_approx("seq", shares, 100)).first()[0] or [0] * len(shares)
         reached = [F.lit(True), *(F.col("seq") > cut for cut in cuts), F.lit(False)]
-        return [rows.where(start & ~end) for start, end in pairwise(reached)]
+        return [on_every_core(rows.where(start & ~end), "seq") for start, end in pairwise(reached)]

@@ -11,13 +11,13 @@ from airledger.sources.export import Export, write_export
 
 def readings_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report every reading with its labels and ambient values, in time order."""
-    tables = Export(spark, sf_dir).tables("readings", "packets", "sensors", "nodes")
+    tables = Export(spark, sf_dir, parsed=["packets"]).tables("readings", "packets", "sensors", "nodes")
     return reports.readings_detail(**tables)
 
 
 def readings_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report 14 hourly averages per node and sensor label: the main report."""
-    tables = Export(spark, sf_dir).tables("readings", "packets", "sensors", "nodes")
+    tables = Export(spark, sf_dir, parsed=["packets"]).tables("readings", "packets", "sensors", "nodes")
     return reports.readings_hourly(**tables)
 
 
@@ -28,8 +28,8 @@ def readings_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def node_hourly_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export one row per node and hour, with the eight slots' mean resistances side by side."""
-    rows = reports.node_hourly_wide(**Export(spark, sf_dir).tables("packets", "readings", "sensors"))
-    return write_export(rows, new_folder(spark, "export"), "node_hourly_wide")
+    tables = Export(spark, sf_dir, parsed=["packets"]).tables("packets", "readings", "sensors")
+    return write_export(reports.node_hourly_wide(**tables), new_folder(spark, "export"), "node_hourly_wide")
 
 
 def active_sensor_status(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """An export: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.concurrency import on_every_core
 from airledger.session import configure
 from airledger.tables import (
     MEASUREMENTS,
@@ -79,20 +82,28 @@ EXPORT_TABLES = {
     )
 }
 
-# Tables of raw bodies, which compress well and take long to parse.
+# The tables that are always parsed when read.
 RAW_TABLES = ("node_messages", "bulletin_pages", "observation_pages")
 
 
 class Export:
-    """The tables of an export, as `export["packets"]`."""
+    """The tables of an export, as `export["packets"]`.
+
+    Text compresses well and takes long to parse. A raw table, or one named in `parsed`, is therefore
+    spread over the cluster if its files have too few splits to occupy it. Large ones are not shuffled.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, parsed: Collection[str] = ()):
         self.spark = configure(spark)
         self.folder = folder
+        self._parsed = {*RAW_TABLES, *parsed}
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(EXPORT_TABLES[name].schema).parquet(self._path(name))
-        return _on_every_core(rows) if name in RAW_TABLES else rows
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in self._parsed and 2 * rows.rdd.getNumPartitions() <= cores:
+            return on_every_core(rows, rows.columns[0])
+        return rows
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name, ready to be passed as keyword arguments."""
@@ -111,9 +122,3 @@ def write_export(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.parquet"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _on_every_core(rows: DataFrame) -> DataFrame:
-    """Spread a file that has too few splits to occupy the cluster. Large input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "seq") if 2 * rows.rdd.getNumPartitions() <= cores else rows
