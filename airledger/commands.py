@@ -63,6 +63,12 @@ def ingest(store: Store, messages: str, *, kinds: str | None = None) -> None:
     ingestion.ingest_folder(store, messages, kinds.split(",") if kinds else None)
 
 
+@command
+def recover_packets(store: Store) -> None:
+    """Store the quarantined packets whose node has been registered since."""
+    ingestion.recover_early_packets(store)
+
+
 @command
 def ingest_to_hourly(messages: str, report: Store, *, registry: Export) -> None:
     """Go from a folder of messages to an hourly report, given an export of nodes and sensors."""

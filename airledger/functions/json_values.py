@@ -69,11 +69,6 @@ def is_json_null(value: Column) -> Column:
     return F.is_variant_null(value)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a value is a JSON object."""
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
 def string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
     return F.when(is_string(value), value.cast("string"))

@@ -1,14 +1,12 @@
 """Linear calibrations from resistance, temperature and humidity to NO2."""
 
-from collections.abc import Mapping, Sequence
-from itertools import count, product
+from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import is_finite
+from airledger.models.regression import least_squares
 from airledger.operators.colocation import (
     FITTED_SENSOR,
     MIN_HOURS,
@@ -18,16 +16,13 @@ from airledger.operators.colocation import (
 )
 from airledger.operators.neighbours import NEIGHBOUR_M
 from airledger.operators.reports import with_ambient
-from airledger.operators.spatial import POSITION, colocated_stations, pairs_within
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.operators.spatial import POSITION, SITE, colocated_stations, pairs_within
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 
 # Each coefficient, and the term of a sensor hour that it multiplies.
 TERMS = {"coef_log_r2": "ln(mean_r2)", "coef_t": "t", "coef_rh": "rh"}
 PREDICTION = " + ".join(["intercept", *(f"{name} * {term}" for name, term in TERMS.items())])
 
-# Variation this far below a term's size is rounding error, and the term is constant.
-NEGLIGIBLE = 1e-12
-
 # Official values are whole numbers, so no calibration is trusted beyond this error.
 LEAST_UNCERTAINTY = 0.5
 
@@ -59,12 +54,14 @@ def transfer_calibrations(
     reach, the more certain ones weighing more. Its `uncertainty` adds its own error to theirs.
 
     Returns the calibrations, null for sensors that no chain reaches, and the hourly concentrations.
+    An hour far outside its sensor's working range, as in saturation, is not fitted and has no `no2`.
     """
-    hours = checkpoint(
+    all_hours = _with_range_check(
         _with_weather(sensor_hours(readings, with_ambient(packets, "t", "rh")))
         .join(sensors, "sensor_id", "left_semi")
         .join(nodes.select("node_id", *POSITION), "node_id")
     )
+    hours = all_hours.where("is_in_range")
     official = official_hours(measurements.where("pollutant = 'NO2'"))
     lessons = (
         hours.join(colocated_stations(nodes, stations), "node_id")
@@ -79,65 +76,40 @@ def transfer_calibrations(
         calibrations, found = checkpoint_measuring(
             fitted if calibrations is None else calibrations.union(fitted), farthest=F.max("hops")
         )
-        concentrations = hours.join(calibrations, FITTED_SENSOR).withColumn(
-            "no2", F.expr(f"greatest({PREDICTION}, 0)")
-        )
+        concentrations = _concentrations(all_hours, calibrations)
         if found["farthest"] != hops:
             break
         waiting = hours.join(calibrations, FITTED_SENSOR, "left_anti")
         lessons = waiting.join(_neighbour_estimates(waiting, concentrations, reach_m), [*POSITION, "ts"])
 
-    reporting = hours.select(*FITTED_SENSOR).distinct()
-    return (
-        reporting.join(calibrations, FITTED_SENSOR, "left"),
-        concentrations.select(*FITTED_SENSOR, "ts", "no2", "uncertainty", "hops"),
-    )
+    reporting = all_hours.select(*FITTED_SENSOR).distinct()
+    return reporting.join(calibrations, FITTED_SENSOR, "left"), concentrations.drop(*POSITION)
 
 
-def least_squares(
-    rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str], target: str, min_rows: int
-) -> DataFrame:
-    """Per group of at least `min_rows`, the `intercept` and named coefficients that fit `target` best.
-
-    Spark aggregates means and covariances, so a group may have any size; only its small system of
-    equations is solved in NumPy. Constant or dependent terms get the smallest solution.
-    """
-    variables = [*terms.values(), target]
-    means = ", ".join(f"avg({variable})" for variable in variables)
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in product(terms.values(), variables))
+def node_concentrations(concentrations: DataFrame) -> DataFrame:
+    """Each node's hourly `no2`, pooled from its calibrated sensors, with their typical `uncertainty`."""
+    return _pooled(_weighted(concentrations, "node_id", "ts"), "node_id", "ts")
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in ["intercept", *terms]))
-    def solve(mean: pd.Series, covariance: pd.Series) -> pd.DataFrame:
-        shape = (len(mean), len(terms), len(variables))
-        return pd.DataFrame(_solve(np.stack(mean), np.stack(covariance).reshape(shape)))
 
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.expr("count(*) as n"),
-            F.expr(f"array({means}) as mean"),
-            F.expr(f"array({covariances}) as covariance"),
-        )
-        .where(f"n >= {min_rows}")
-        .select(*keys, solve("mean", "covariance").alias("fit"))
-        .select(*keys, "fit.*")
-    )
+def _with_weather(hours: DataFrame) -> DataFrame:
+    return hours.where(is_finite("t") & is_finite("rh"))
 
 
-def _solve(means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
-    """Solve a stack of normal equations, on the scale of correlations. The target comes last."""
-    among_terms, with_target = covariances[:, :, :-1], covariances[:, :, -1]
-    spread = np.sqrt(np.einsum("gii->gi", among_terms))
-    varies = spread > NEGLIGIBLE * np.abs(means[:, :-1])
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies)
-    correlations = np.nan_to_num(among_terms * scale[:, :, None] * scale[:, None, :])
-    inverse = np.linalg.pinv(correlations, rcond=NEGLIGIBLE, hermitian=True)
-    slopes = np.einsum("gij,gj->gi", inverse, with_target * scale) * scale
-    return np.column_stack([means[:, -1] - (slopes * means[:, :-1]).sum(axis=1), slopes])
+def _with_range_check(hours: DataFrame) -> DataFrame:
+    """Add `is_in_range`: whether the log resistance is within the sensor's outer Tukey fences."""
+    hours = checkpoint(hours)
+    quartiles = hours.groupBy(*FITTED_SENSOR).agg(
+        F.expr("percentile_approx(ln(mean_r2), array(0.25, 0.75), 1000) as q")
+    )
+    is_in_range = "ln(mean_r2) between q[0] - 3 * (q[1] - q[0]) and q[1] + 3 * (q[1] - q[0])"
+    checked = hours.join(lookup_table(quartiles), FITTED_SENSOR)
+    return checked.selectExpr("* except (q)", f"{is_in_range} as is_in_range")
 
 
-def _with_weather(hours: DataFrame) -> DataFrame:
-    return hours.where(is_finite("t") & is_finite("rh"))
+def _concentrations(hours: DataFrame, calibrations: DataFrame) -> DataFrame:
+    no2 = f"if(is_in_range, greatest({PREDICTION}, 0), null) as no2"
+    calibrated = hours.join(calibrations, FITTED_SENSOR)
+    return calibrated.selectExpr(*FITTED_SENSOR, *POSITION, "ts", no2, "uncertainty", "hops")
 
 
 def _calibrate(hours: DataFrame, *extras: Column) -> DataFrame:
@@ -157,20 +129,28 @@ def _calibrate(hours: DataFrame, *extras: Column) -> DataFrame:
 
 def _neighbour_estimates(waiting: DataFrame, concentrations: DataFrame, reach_m: float) -> DataFrame:
     """Per waiting position and hour, the calibrated neighbours' `value` and `inherited` uncertainty."""
-    site = ["site_lat", "site_lon"]
-    offered = concentrations.groupBy(F.expr("lat as site_lat"), F.expr("lon as site_lon"), "ts").agg(
+    offered = _weighted(concentrations, *POSITION, "ts").withColumnsRenamed(dict(zip(POSITION, SITE)))
+    links = pairs_within(
+        waiting.select(*POSITION).distinct(), concentrations.select(*POSITION).distinct(), reach_m
+    )
+    pooled = _pooled(links.join(offered, SITE), *POSITION, "ts")
+    return pooled.selectExpr(*POSITION, "ts", "no2 as value", "uncertainty as inherited")
+
+
+def _weighted(concentrations: DataFrame, *keys: str) -> DataFrame:
+    """Sum estimates with inverse-variance weights, so that a poor or faulty sensor counts little."""
+    estimates = concentrations.where("no2 is not null")
+    return estimates.groupBy(*keys).agg(
+        F.expr("count(*) as n"),
         F.expr("sum(1 / pow(uncertainty, 2)) as weight"),
         F.expr("sum(no2 / pow(uncertainty, 2)) as weighted_no2"),
         F.expr("sum(1 / uncertainty) as weighted_uncertainty"),
     )
-    links = pairs_within(
-        waiting.select(*POSITION).distinct(), concentrations.select(*POSITION).distinct(), reach_m
-    ).selectExpr(*POSITION, "site.lat as site_lat", "site.lon as site_lon")
-    return (
-        links.join(offered, site)
-        .groupBy(*POSITION, "ts")
-        .agg(
-            F.expr("sum(weighted_no2) / sum(weight) as value"),
-            F.expr("sum(weighted_uncertainty) / sum(weight) as inherited"),
-        )
+
+
+def _pooled(weighted: DataFrame, *keys: str) -> DataFrame:
+    return weighted.groupBy(*keys).agg(
+        F.expr("sum(n) as n_sensors"),
+        F.expr("sum(weighted_no2) / sum(weight) as no2"),
+        F.expr("sum(weighted_uncertainty) / sum(weight) as uncertainty"),
     )

@@ -1,35 +1,51 @@
 """Sensors that behave unlike their peers, ranked for replacement."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.elements import material
+from airledger.functions.numbers import is_finite
 from airledger.functions.times import hour_start
+from airledger.models.regression import least_squares
 from airledger.operators.ordered import numbered
+from airledger.operators.reports import with_ambient
 from airledger.scratch import checkpoint
 
-# Each fault, and the symptom that grows with it. Logarithms make the spreads comparable.
+
+class Symptom(NamedTuple):
+    """SQL for a measure that grows with a fault, and the least spread it has among healthy sensors."""
+
+    measure: str
+    least_spread: float
+
+
 SYMPTOMS = {
-    "noisy": "ln(noise + 1e-4)",
-    "drifting": "abs(drift_per_day)",
-    "unresponsive": "-ln(response + 1e-4)",
-    "dead": "dead_share",
+    "noisy": Symptom("ln(noise + 1e-4)", 0.3),
+    "drifting": Symptom("abs(drift_per_day)", 0.03),
+    "unresponsive": Symptom("-ln(response + 1e-4)", 0.3),
+    "stuck": Symptom("stuck_share", 0.02),
 }
 
-# The least spread that a symptom is taken to have among healthy sensors.
-LEAST_SPREADS = {"noisy": 0.3, "drifting": 0.03, "unresponsive": 0.3, "dead": 0.02}
-
-# The usual cut for a robust z-score.
+# The usual cut for a robust z-score, and the interquartile range of a standard normal distribution.
 FAULT_SCORE = 3.5
+NORMAL_IQR = 1.349
 
 # A sensor needs this many hours to show drift or response, and a material this many sensors to be
 # its own standard. Rarer materials are compared with the whole fleet.
-MIN_TREND_HOURS = 12
+MIN_TREND_HOURS = 24
 MIN_PEERS = 20
 
-# A packet timed this far from its arrival has a wrong clock.
+# This many readings of one hour are not all equal by chance.
+MIN_FLAT_READINGS = 10
+
+# A packet timed this far from its arrival has a wrong clock, and is placed by its arrival instead.
 MAX_CLOCK_ERROR_DAYS = 30
 
+# What the node itself reports about the air that its sensors respond to.
+AIR = {"air": "ln(iaq)", "t": "t", "rh": "rh"}
+
 
 def detect_faulty_sensors(readings: DataFrame, packets: DataFrame, sensors: DataFrame) -> DataFrame:
     """Rank the active sensors that have readings, the most suspect first.
@@ -38,74 +54,93 @@ def detect_faulty_sensors(readings: DataFrame, packets: DataFrame, sensors: Data
     material say what healthy means. `score` is a sensor's largest excess over that, in robust
     standard deviations, and `fault` names the symptom if the excess is beyond chance.
     """
-    behaviour = checkpoint(
-        _behaviour(readings, packets)
-        .join(sensors.where("active"), "sensor_id")
-        .withColumn("material", material())
-    )
-    quartiles = F.expr(
-        "struct({})".format(
-            ", ".join(
-                f"percentile_approx({sql}, array(0.25, 0.5, 0.75)) as {fault}"
-                for fault, sql in SYMPTOMS.items()
-            )
+    behaviour = _behaviour(_sensor_hours(readings, packets))
+    labels = sensors.where("active").select("sensor_id", "node_id", "name", "description")
+    fleet = checkpoint(labels.join(behaviour, "sensor_id").withColumn("material", material()))
+    quartiles = F.struct(
+        *(
+            F.expr(f"percentile_approx({symptom.measure}, array(0.25, 0.5, 0.75), 1000) as {fault}")
+            for fault, symptom in SYMPTOMS.items()
         )
     )
-    peers = behaviour.groupBy("material").agg(F.count("*").alias("n_peers"), quartiles.alias("norm"))
-    fleet = behaviour.agg(quartiles).scalar()
-    excesses = ", ".join(
+    peers = fleet.groupBy("material").agg(F.count("*").alias("n_peers"), quartiles.alias("norm"))
+    excesses = (
         f"""struct(
-            ({sql} - norm.{fault}[1])
-            / greatest((norm.{fault}[2] - norm.{fault}[0]) / 1.349, {LEAST_SPREADS[fault]}) as score,
+            ({measure} - norm.{fault}[1])
+            / greatest((norm.{fault}[2] - norm.{fault}[0]) / {NORMAL_IQR}, {least_spread}) as score,
             '{fault}' as fault)"""
-        for fault, sql in SYMPTOMS.items()
+        for fault, (measure, least_spread) in SYMPTOMS.items()
     )
     scored = (
-        behaviour.join(peers.where(f"n_peers >= {MIN_PEERS}"), "material", "left")
-        .withColumn("norm", F.coalesce("norm", fleet))
-        .withColumn("worst", F.expr(f"greatest({excesses})"))
+        fleet.join(peers.where(f"n_peers >= {MIN_PEERS}"), "material", "left")
+        .withColumn("norm", F.coalesce("norm", fleet.agg(quartiles).scalar()))
+        .withColumn("worst", F.greatest(*map(F.expr, excesses)))
         .selectExpr(
-            "sensor_id",
-            "node_id",
-            "name",
-            "description",
-            "n_readings",
-            "noise",
-            "drift_per_day",
-            "response",
-            "dead_share",
+            "* except (material, n_peers, norm, worst)",
             "worst.score",
             f"if(worst.score > {FAULT_SCORE}, worst.fault, null) as fault",
         )
     )
-    return numbered(scored, [F.desc("score"), "sensor_id"], "rank").selectExpr("rank", "* except (rank)")
-
+    ranked = numbered(scored, [F.desc("score"), "sensor_id"], "rank")
+    return ranked.select("rank", *scored.columns).orderBy("rank")
 
-def _behaviour(readings: DataFrame, packets: DataFrame) -> DataFrame:
-    """Per sensor, from its log resistance:
 
-    - `noise`: its typical deviation within an hour, which single spikes hardly move.
-    - `drift_per_day`: the trend of its hourly means.
-    - `response`: the spread of those means, which follow the air.
-    - `dead_share`: the share of readings that are not positive, or lie in an hour of equal values.
-    """
-    has_sound_clock = F.expr(f"abs(datediff(sensor_ts, insert_ts)) <= {MAX_CLOCK_ERROR_DAYS}")
-    time = F.when(has_sound_clock, F.col("sensor_ts")).otherwise(F.col("insert_ts"))
-    hours = (
-        readings.join(packets.select("packet_id", time.alias("time")), "packet_id")
-        .groupBy("sensor_id", hour_start("time").alias("ts"))
+def _sensor_hours(readings: DataFrame, packets: DataFrame) -> DataFrame:
+    """Per sensor and hour: the median resistance, its scatter, and the air."""
+    has_sound_clock = f"abs(datediff(sensor_ts, insert_ts)) <= {MAX_CLOCK_ERROR_DAYS}"
+    headers = with_ambient(packets, "iaq", "t", "rh").select(
+        "packet_id",
+        hour_start(F.expr(f"if({has_sound_clock}, sensor_ts, insert_ts)")).alias("ts"),
+        *(F.expr(f"{sql} as {name}") for name, sql in AIR.items()),
+    )
+    return checkpoint(
+        readings.join(headers, "packet_id")
+        .groupBy("sensor_id", "ts")
         .agg(
             F.expr("count(*) as n"),
-            F.expr("if(count(*) >= 5 and min(r2) = max(r2), count(*), count_if(r2 <= 0)) as n_dead"),
-            F.expr("avg(ln(r2)) as level"),
-            F.expr("stddev_samp(ln(r2)) as jitter"),
+            F.expr("count_if(r2 <= 0) as n_zero"),
+            F.expr(f"count(*) >= {MIN_FLAT_READINGS} and min(r2) = max(r2) as is_flat"),
+            F.expr("percentile_approx(if(r2 > 0, r2, null), 0.5, 100) as median_r2"),
+            F.expr("stddev_samp(ln(r2)) as scatter"),
+            *(F.avg(name).alias(name) for name in AIR),
         )
     )
+
+
+def _behaviour(hours: DataFrame) -> DataFrame:
+    """Per sensor, on the scale of log resistance:
+
+    - `stuck_share`: the share of readings that are zero, or lie in an hour that is flat or pinned to
+      the top of the sensor's range. Those hours are kept out of the other measures.
+    - `noise`: the typical scatter within an hour.
+    - `response`: the spread of the hourly medians, which follow the air.
+    - `drift_per_day`: their trend, less what the air explains where the node reports on it.
+    """
+    tops = (
+        hours.groupBy("sensor_id", "median_r2")
+        .count()
+        .groupBy("sensor_id")
+        .agg(F.expr("max(median_r2) as top"), F.expr("max_by(count, median_r2) > 2 as is_pinned"))
+    )
+    hours = hours.join(tops, "sensor_id").selectExpr(
+        "*",
+        "unix_seconds(ts) / 86400 as day",
+        "if(is_flat or (is_pinned and median_r2 = top), n, n_zero) as n_stuck",
+        "if(is_flat or median_r2 = top, null, ln(median_r2)) as level",
+    )
+    has_air = is_finite(F.expr(" + ".join(["level", *AIR])))
+    terms = {"own_drift": "day"} | {f"by_{name}": name for name in AIR}
+    fits = least_squares(hours.where(has_air), ["sensor_id"], terms, "level", MIN_TREND_HOURS)
     has_trend = f"count(level) >= {MIN_TREND_HOURS}"
-    return hours.groupBy("sensor_id").agg(
-        F.expr("sum(n) as n_readings"),
-        F.expr("percentile_approx(jitter, 0.5) as noise"),
-        F.expr(f"if({has_trend}, regr_slope(level, unix_seconds(ts) / 86400), null) as drift_per_day"),
-        F.expr(f"if({has_trend}, stddev_samp(level), null) as response"),
-        F.expr("sum(n_dead) / sum(n) as dead_share"),
+    return (
+        hours.groupBy("sensor_id")
+        .agg(
+            F.expr("sum(n) as n_readings"),
+            F.expr("sum(n_stuck) / sum(n) as stuck_share"),
+            F.expr("percentile_approx(if(level is null, null, scatter), 0.5, 100) as noise"),
+            F.expr(f"if({has_trend}, stddev_samp(level), null) as response"),
+            F.expr(f"if({has_trend}, regr_slope(level, day), null) as trend"),
+        )
+        .join(fits.select("sensor_id", "own_drift"), "sensor_id", "left")
+        .selectExpr("* except (trend, own_drift)", "coalesce(own_drift, trend) as drift_per_day")
     )

@@ -1,4 +1,4 @@
-"""What node messages say, judged each on its own.
+"""What node messages say, each read on its own.
 
 A message's `body` is a JSON object whose `node_id` is the node's *name*. There are three kinds:
 

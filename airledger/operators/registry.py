@@ -1,6 +1,6 @@
 """The registry of nodes and sensors, and how registrations and replacements change it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,15 @@ class Registry:
         sensors, highest_sensor_id = _fill_ids(sensors, SENSORS, "sensor_id", self.highest_sensor_id)
         return Registry(nodes, sensors, highest_node_id, highest_sensor_id)
 
+    def backdated(self) -> "Registry":
+        """The registry as if each node's first registration had come before all its packets."""
+        sensors = self.sensors.join(self.nodes.select("node_id", "created_seq"), "node_id", "left")
+        return replace(
+            self,
+            nodes=NODES.padded(self.nodes.drop("created_seq")),
+            sensors=SENSORS.conform(sensors.withColumn("opened_seq", F.nullif("opened_seq", "created_seq"))),
+        )
+
 
 def node_listing(nodes: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every node with `n_slots`, the number of its slots that hold an active sensor."""

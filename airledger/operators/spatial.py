@@ -14,6 +14,7 @@ from airledger.functions import geo
 from airledger.scratch import lookup_table
 
 POSITION = ["lat", "lon"]
+SITE = ["site_lat", "site_lon"]
 
 # A node this close to a station breathes the same air.
 COLOCATION_M = 100.0
@@ -25,7 +26,7 @@ SEARCH_SIDES_M = [8**power for power in range(8, 1, -1)]
 def pairs_within(rows: DataFrame, sites: DataFrame, reach_m: float) -> DataFrame:
     """Pair rows with the sites at most `reach_m` away, adding `distance_m`.
 
-    Both have `lat` and `lon`; the site's become the point column `site`. Sites should be distinct
+    Both have `lat` and `lon`; the site's become `site_lat` and `site_lon`. Sites should be distinct
     positions.
     """
     spread = (
@@ -39,7 +40,7 @@ def pairs_within(rows: DataFrame, sites: DataFrame, reach_m: float) -> DataFrame
         .join(spread, "_cell")
         .withColumn("distance_m", geo.distance_m("_here", "site"))
         .where(f"distance_m <= {reach_m}")
-        .drop("_here", "_cell")
+        .selectExpr("* except (_here, _cell, site)", "site.lat as site_lat", "site.lon as site_lon")
     )
 
 
@@ -113,14 +114,11 @@ def interpolate_at_nodes(
     )
     positions, sites = nodes.select(*POSITION).distinct(), placed.select(*POSITION).distinct()
     weights = pairs_within(positions, sites, reach_m).selectExpr(
-        *POSITION,
-        "site.lat as site_lat",
-        "site.lon as site_lon",
-        "pow(greatest(distance_m, 1), -2) as weight",
+        *POSITION, *SITE, "pow(greatest(distance_m, 1), -2) as weight"
     )
     estimates = (
         on_every_core(weights, *POSITION)
-        .join(values, ["site_lat", "site_lon"])
+        .join(values, SITE)
         .groupBy(*POSITION, "ts")
         .agg(F.expr("sum(n) as n_stations"), F.expr("sum(weight * total) / sum(weight * n) as estimate"))
     )

@@ -17,7 +17,7 @@ from airledger.tables import REFUSED_MESSAGES
 IS_UNKNOWN = "node_id is null or created_seq > seq"
 
 
-def judge_packets(messages: DataFrame, registry: Registry) -> DataFrame:
+def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     """`parse_packets` with each seq once, and with the faults that only the registry reveals.
 
     `registry` already reflects the registrations and replacements among the messages. The further
@@ -42,7 +42,7 @@ def judge_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     return packets.withColumn("reason", reason).drop("epoch_millis", "created_seq", "slots")
 
 
-def judge_requests(requests: DataFrame, registry: Registry, settled_seq: int = LOWEST) -> DataFrame:
+def screen_requests(requests: DataFrame, registry: Registry, settled_seq: int = LOWEST) -> DataFrame:
     """The rows of `parse_requests` with each seq once, and with the faults that the registry reveals.
 
     The further reasons are `unknown_node`, and `out_of_order` for a request below `settled_seq`, up
@@ -59,9 +59,9 @@ def judge_requests(requests: DataFrame, registry: Registry, settled_seq: int = L
     return requests.dropDuplicates(["seq"]).join(nodes, "node_name", "left").withColumn("reason", reason)
 
 
-def refused_messages(*verdicts: DataFrame) -> DataFrame:
-    """The quarantine rows of the judged messages that have a `reason`."""
-    dated = (rows.withColumn("received_date", F.to_date("received_at")) for rows in verdicts)
+def refused_messages(*screened: DataFrame) -> DataFrame:
+    """The quarantine rows of the screened messages that have a `reason`."""
+    dated = (rows.withColumn("received_date", F.to_date("received_at")) for rows in screened)
     return reduce(DataFrame.union, map(REFUSED_MESSAGES.conform, dated)).where("reason is not null")
 
 
@@ -71,12 +71,12 @@ def damaged_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def without_spent_text(packets: DataFrame) -> DataFrame:
-    """Judged packets at a size worth keeping: only the refused ones still need their body."""
+    """Screened packets at a size worth keeping: only the refused ones still need their body."""
     return packets.withColumn("body", F.expr("if(reason is null, null, body)")).drop("document")
 
 
 def accepted_packets(packets: DataFrame, id_offset: int = 0) -> DataFrame:
-    """The judged packets to store. Their ids, `seq + id_offset`, ascend in order of arrival."""
+    """The screened packets to store. Their ids, `seq + id_offset`, ascend in order of arrival."""
     return packets.where("reason is null").withColumns(
         {
             "packet_id": F.col("seq") + id_offset,

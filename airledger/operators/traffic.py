@@ -44,7 +44,7 @@ def message_key_profile(node_messages: DataFrame) -> DataFrame:
 def unregistered_channels(node_messages: DataFrame, nodes: DataFrame, sensors: DataFrame) -> DataFrame:
     """The channels that accepted packets carried but ingestion dropped, for want of a sensor."""
     registry = Registry.from_export(nodes, sensors).after(parse_requests(node_messages))
-    packets = telemetry.accepted_packets(telemetry.judge_packets(node_messages, registry))
+    packets = telemetry.accepted_packets(telemetry.screen_packets(node_messages, registry))
     return (
         packets.select("node_id", "node_name", "seq", F.explode(F.map_keys(js.fields())).alias("key"))
         .where(F.col("key").rlike(rf"^S\d+({'|'.join(CHANNEL_SUFFIXES.values())})\z"))
@@ -65,7 +65,7 @@ def late_readings_across_swaps(
 ) -> DataFrame:
     """The replacement sensors credited with readings that were measured before they were fitted."""
     registry = Registry.from_export(nodes, sensors).after(parse_requests(node_messages))
-    packets = telemetry.accepted_packets(telemetry.judge_packets(node_messages, registry))
+    packets = telemetry.accepted_packets(telemetry.screen_packets(node_messages, registry))
     swaps = (
         node_messages.where("kind = 'replace'")
         .selectExpr("seq as opened_seq", "received_at as swapped_at")

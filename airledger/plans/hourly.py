@@ -36,7 +36,7 @@ def ingest_and_report(store: Store, messages: DataFrame) -> None:
     batch = plan_ingestion(store, messages)
     days = set(batch.event_dates)
     totals = reports.add_totals(
-        store.read(HOURLY_TOTALS, days), packet_totals(batch.packets, batch.registry)
+        store.read(HOURLY_TOTALS, days), packet_totals(batch.screened, batch.registry)
     )
     labels = batch.registry.sensors, batch.registry.nodes
     report = _report_changes(store, totals, days, _relabelled_days(store, batch), *labels)

@@ -14,7 +14,7 @@ from airledger.plans.message_log import MessageLog
 from airledger.plans.setup import reserve_ids, stored_highest_ids
 from airledger.scratch import checkpoint, checkpoint_measuring, measuring
 from airledger.sources.envelopes import MESSAGE_FILES
-from airledger.store import Change, Note, Store, append, partition_names, replace
+from airledger.store import Change, Note, Store, append, partition_names, partitions_of, replace
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
 
 # The note that holds the seq of the last registry message processed.
@@ -23,11 +23,14 @@ SETTLED_SEQ = "registry_settled_seq"
 
 @dataclass(frozen=True)
 class Ingestion:
-    """What a batch of messages does to a store, worked out but not yet committed."""
+    """What a batch of messages does to a store, worked out but not yet committed.
+
+    `screened` are its packets, accepted or not, and `event_dates` the days that the accepted ones lie on.
+    """
 
     changes: list[Change | Note]
     registry: Registry
-    packets: DataFrame
+    screened: DataFrame
     event_dates: list[str]
 
 
@@ -46,9 +49,9 @@ def ingest(store: Store, messages: DataFrame) -> None:
 
 
 def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
-    """Work out a batch in two passes: one for its few registry messages, one to judge them all.
+    """Work out a batch in two passes: one for its few registry messages, one for the packets.
 
-    Sensors record the seqs between which they were active. Packets can therefore be judged in
+    Sensors record the seqs between which they were active. Packets can therefore be screened in
     parallel after the registry is updated, with the outcome of taking messages one by one.
     """
     log, settled_seq = MessageLog(store, "ingest"), store.note(SETTLED_SEQ, LOWEST)
@@ -59,41 +62,48 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         **log.extent(),
     )
     requests = checkpoint(parse_requests(watched))
-    extent, highest, changes = observation.get, stored_highest_ids(store), []
-    registry = Registry(
-        store.read(NODES), store.read(SENSORS), highest["node_id"], highest["sensor_id"]
-    )
+    extent, registry, changes = observation.get, stored_registry(store), []
     if extent["last_request"] is not None:
         registry = registry.after(requests.where(f"seq > {settled_seq}L"))
-        highest.update(node_id=registry.highest_node_id, sensor_id=registry.highest_sensor_id)
         changes += [replace(NODES, registry.nodes), replace(SENSORS, registry.sensors)]
         changes.append(Note(SETTLED_SEQ, extent["last_request"]))
-
-    requests = log.unseen(requests, extent)
-    judged = telemetry.judge_packets(log.unseen(messages, extent), registry)
-    judged, found = checkpoint_measuring(
-        telemetry.without_spent_text(judged),
-        first_seq=F.min("seq"),
-        last_seq=F.max("seq"),
-        event_dates=partition_names("sensor_ts", where=F.isnull("reason")),
-    )
-    id_offset = highest["packet_id"] + 1 - (found["first_seq"] or 0)
-    packets = telemetry.accepted_packets(judged, id_offset)
-    if found["event_dates"]:
-        highest["packet_id"] = found["last_seq"] + id_offset
-        readings = telemetry.packet_readings(packets, registry.sensors)
-        changes += [append(PACKETS, packets), append(READINGS, readings)]
     if extent["has_damage"]:
         changes.append(_new_damage(store, messages))
-    refused = telemetry.refused_messages(telemetry.judge_requests(requests, registry, settled_seq), judged)
-    changes += [append(REFUSED_MESSAGES, refused), log.record(requests, judged), reserve_ids(store, highest)]
-    return Ingestion(changes, registry, packets, found["event_dates"])
 
+    batch = _plan_packets(store, log.unseen(messages, extent), registry)
+    requests = log.unseen(requests, extent)
+    screened = batch.screened, telemetry.screen_requests(requests, registry, settled_seq)
+    changes += [
+        *batch.changes,
+        append(REFUSED_MESSAGES, telemetry.refused_messages(*screened)),
+        log.record(batch.screened, requests),
+    ]
+    return Ingestion(changes, registry, batch.screened, batch.event_dates)
+
+
+def stored_registry(store: Store) -> Registry:
+    """The registry as a store holds it."""
+    highest = stored_highest_ids(store)
+    return Registry(store.read(NODES), store.read(SENSORS), highest["node_id"], highest["sensor_id"])
 
-def packet_totals(packets: DataFrame, registry: Registry) -> DataFrame:
-    """The hourly totals of accepted packets. Readings inherit their values, so nothing is rejoined."""
-    readings = telemetry.packet_readings(reports.with_ambient(packets), registry.sensors)
-    return reports.hourly_totals(readings)
+
+def recover_early_packets(store: Store) -> None:
+    """Store the quarantined packets that merely arrived before their node's first registration.
+
+    They are credited to the sensors that this registration lists, and leave the quarantine.
+    """
+    early = store.read(REFUSED_MESSAGES).where("reason = 'unknown_node'").drop("reason")
+    batch = _plan_packets(store, early, stored_registry(store).backdated())
+    recovered = batch.screened.where("reason is null")
+    days = partitions_of(recovered, REFUSED_MESSAGES)
+    still_refused = store.read(REFUSED_MESSAGES, days).join(recovered, "seq", "left_anti")
+    store.commit(*batch.changes, replace(REFUSED_MESSAGES, still_refused, days))
+
+
+def packet_totals(screened: DataFrame, registry: Registry) -> DataFrame:
+    """The hourly totals of the accepted packets, whose readings inherit their values without a join."""
+    packets = reports.with_ambient(telemetry.accepted_packets(screened))
+    return reports.hourly_totals(telemetry.packet_readings(packets, registry.sensors))
 
 
 def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: DataFrame) -> None:
@@ -105,10 +115,10 @@ def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: Data
     messages = MESSAGE_FILES.read(report.spark, folder)
     requests = checkpoint(parse_requests(messages))
     registry = Registry.from_export(nodes, sensors).after(requests)
-    packets = checkpoint(telemetry.without_spent_text(telemetry.judge_packets(messages, registry)))
-    totals = packet_totals(telemetry.accepted_packets(packets), registry)
+    packets = checkpoint(telemetry.without_spent_text(telemetry.screen_packets(messages, registry)))
+    totals = packet_totals(packets, registry)
     refused = telemetry.refused_messages(
-        packets, telemetry.judge_requests(requests, registry), telemetry.damaged_envelopes(messages)
+        packets, telemetry.screen_requests(requests, registry), telemetry.damaged_envelopes(messages)
     )
     report.commit(
         replace(HOURLY, reports.hourly_means(totals, registry.sensors, registry.nodes)),
@@ -121,11 +131,30 @@ def audit_messages(report: Store, node_messages: DataFrame, nodes: DataFrame, se
     requests = checkpoint(parse_requests(node_messages))
     registry = Registry.from_export(nodes, sensors).after(requests)
     refused = telemetry.refused_messages(
-        telemetry.judge_packets(node_messages, registry), telemetry.judge_requests(requests, registry)
+        telemetry.screen_packets(node_messages, registry), telemetry.screen_requests(requests, registry)
     )
     report.commit(replace(REFUSED_MESSAGES, refused))
 
 
+def _plan_packets(store: Store, messages: DataFrame, registry: Registry) -> Ingestion:
+    """Screen the packets among some messages, and store the accepted ones under unused ids."""
+    screened, found = checkpoint_measuring(
+        telemetry.without_spent_text(telemetry.screen_packets(messages, registry)),
+        first_seq=F.min("seq"),
+        last_seq=F.max("seq"),
+        event_dates=partition_names("sensor_ts", where=F.isnull("reason")),
+    )
+    changes, highest = [], stored_highest_ids(store)
+    highest.update(node_id=registry.highest_node_id, sensor_id=registry.highest_sensor_id)
+    if found["event_dates"]:
+        id_offset = highest["packet_id"] + 1 - found["first_seq"]
+        highest["packet_id"] = found["last_seq"] + id_offset
+        packets = telemetry.accepted_packets(screened, id_offset)
+        readings = telemetry.packet_readings(packets, registry.sensors)
+        changes += [append(PACKETS, packets), append(READINGS, readings)]
+    return Ingestion([*changes, reserve_ids(store, highest)], registry, screened, found["event_dates"])
+
+
 def _new_damage(store: Store, messages: DataFrame) -> Change:
     """Damaged lines have no seq, so a rerun recognizes them by their contents."""
     damaged = telemetry.refused_messages(telemetry.damaged_envelopes(messages))

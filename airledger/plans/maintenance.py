@@ -160,7 +160,7 @@ def _deletion(
 
 
 def _quarantine(store: Store, checked: DataFrame) -> Change:
-    """Enter a batch's refused rows. Its verdicts supersede those of earlier runs on the same seqs."""
+    """Enter a batch's refused rows. Its findings supersede those of earlier runs on the same seqs."""
     earlier = store.read(REFUSED_STAGED_READINGS).join(checked, "seq", "left_anti")
     refused = REFUSED_STAGED_READINGS.conform(checked.where("faults != ''"))
     return replace(REFUSED_STAGED_READINGS, earlier.unionByName(refused))

@@ -19,24 +19,17 @@ STORED_SENSOR_ID = "if(opened_seq is null, sensor_id, null) as stored_sensor_id"
 
 def ingest_packets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest all messages, and list each stored packet header with its number of readings."""
-    store = _ingested(spark, sf_dir)
-    counts = store.read(READINGS).groupBy("packet_id").count()
-    return (
-        store.read(PACKETS)
-        .join(counts, "packet_id", "left")
-        .join(store.read(NODES).select("node_id", "node_name"), "node_id")
-        .selectExpr(
-            "seq",
-            "node_name",
-            "insert_ts",
-            "sensor_ts",
-            "p",
-            "t",
-            "rh",
-            "attrs",
-            "array_join(sort_array(json_object_keys(attrs)), ',') as attr_keys",
-            "coalesce(count, 0) as n_readings",
-        )
+    return _stored_packets(_ingested(spark, sf_dir)).selectExpr(
+        "seq",
+        "node_name",
+        "insert_ts",
+        "sensor_ts",
+        "p",
+        "t",
+        "rh",
+        "attrs",
+        "array_join(sort_array(json_object_keys(attrs)), ',') as attr_keys",
+        "n_readings",
     )
 
 
@@ -93,6 +86,15 @@ def quarantine_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rehearsal.store.read(REFUSED_MESSAGES).drop("received_date")
 
 
+def recover_early_packets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest all messages, then recover and list the packets sent before their node was registered."""
+    store = _ingested(spark, sf_dir)
+    refused = store.read(REFUSED_MESSAGES)
+    ingest.recover_early_packets(store)
+    recovered = _stored_packets(store).join(refused, "seq", "left_semi")
+    return recovered.select("seq", "node_name", "created_seq", "sensor_ts", "n_readings")
+
+
 def ingest_to_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from raw messages to the hourly report in one run."""
     rehearsal = Rehearsal(spark, sf_dir, "node_messages")
@@ -137,3 +139,13 @@ def _ingested(spark: SparkSession, sf_dir: str, kinds: Collection[str] | None =
     rehearsal = Rehearsal(spark, sf_dir, "node_messages", "nodes", "sensors")
     ingest.ingest_folder(rehearsal.store, rehearsal.folder("node_messages"), kinds)
     return rehearsal.store
+
+
+def _stored_packets(store: Store) -> DataFrame:
+    counts = store.read(READINGS).groupBy("packet_id").agg(F.count("*").alias("n_readings"))
+    return (
+        store.read(PACKETS)
+        .join(counts, "packet_id", "left")
+        .fillna({"n_readings": 0})
+        .join(store.read(NODES).select("node_id", "node_name", "created_seq"), "node_id")
+    )

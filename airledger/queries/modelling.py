@@ -11,6 +11,7 @@ from airledger.plans import modelling
 from airledger.queries.places import COLOCATION_TABLES
 from airledger.queries.rehearsal import Rehearsal
 from airledger.sources.export import Export
+from airledger.store import Store
 
 HELD_OUT_FROM = datetime(2024, 3, 28, tzinfo=UTC)
 
@@ -72,13 +73,23 @@ def predict_no2_from_nodes(
 
 def transfer_calibrations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass calibrations along chains of neighbours; list each sensor's, and what it yields."""
-    rehearsal = Rehearsal(spark, sf_dir)
-    store = rehearsal.store
-    modelling.transfer_calibrations(store, **rehearsal.export.tables(*COLOCATION_TABLES, "sensors"))
+    store = _calibrated(spark, sf_dir)
     yields = (
         store.read(modelling.CONCENTRATIONS)
         .groupBy(*FITTED_SENSOR)
-        .agg(F.count("*").alias("n_concentrations"), F.avg("no2").alias("mean_no2"))
+        .agg(F.count("no2").alias("n_concentrations"), F.avg("no2").alias("mean_no2"))
     )
     calibrations = store.read(modelling.CALIBRATIONS).join(yields, FITTED_SENSOR, "left")
     return calibrations.fillna({"n_concentrations": 0})
+
+
+def calibrated_node_no2(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pool the calibrated sensors of each node into one hourly NO2 value with its uncertainty."""
+    return calibration.node_concentrations(_calibrated(spark, sf_dir).read(modelling.CONCENTRATIONS))
+
+
+def _calibrated(spark: SparkSession, sf_dir: str) -> Store:
+    rehearsal = Rehearsal(spark, sf_dir)
+    tables = rehearsal.export.tables(*COLOCATION_TABLES, "sensors")
+    modelling.transfer_calibrations(rehearsal.store, **tables)
+    return rehearsal.store

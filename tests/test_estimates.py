@@ -40,12 +40,13 @@ def test_resistance_quantiles(values):
 
 def test_distinct_nodes_and_samples():
     chance = random.Random(7)
-    samples = [(chance.choice([0, 1, 30]), chance.randrange(3000), chance.randrange(3)) for _ in range(12_000)]
-    messages = [
-        message(seq, "packet", packet_body(f"n{name}", timestamp=[millis, f"{millis}.0"][seq % 2]), received_at=at(hour))
-        for seq, (hour, name, millis) in enumerate(samples)
-    ]
-    found = traffic.approx_reporting_nodes(table("node_messages", [*messages, message(10**6, "packet", "{}")]))
+    samples, messages = [], [message(-1, "packet", "{}")]
+    for seq in range(12_000):
+        hour, name, millis = chance.choice([0, 1, 30]), f"n{chance.randrange(3000)}", chance.randrange(3)
+        samples.append((hour, name, millis))
+        body = packet_body(name, timestamp=chance.choice([millis, f"{millis}.0"]))
+        messages.append(message(seq, "packet", body, received_at=at(hour)))
+    found = traffic.approx_reporting_nodes(table("node_messages", messages))
     periods = {("hour", at(hour)): {hour} for hour in (0, 1, 30)}
     periods |= {("day", at(0)): {0, 1}, ("day", at(24)): {30}, ("all", None): {0, 1, 30}}
     for row in records(found):

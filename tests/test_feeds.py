@@ -128,7 +128,8 @@ def test_each_page_and_pair_gets_the_first_fault_that_applies():
         observation_page(5, body='{"value": [{}, {"dataArray": [[1, 2]]}]}'),
         observation_page(6, body='{"value": [{"dataArray": "[[1, 2]]"}]}'),
     ]
-    parsed = observations.parse_catalogued(*tables(observation_pages=pages, datastreams=[(1, "A", "O3")]).values())
+    catalog = table("datastreams", [(1, "A", "O3")])
+    parsed = observations.parse_catalogued(table("observation_pages", pages), catalog)
     assert [reason for _, _, reason in tuples(parsed, "seq", "position", "reason")] == [
         *(reason for _, reason in pairs),
         *("unknown_datastream", "bad_json", "no_data", "no_data", "no_data"),
@@ -145,8 +146,8 @@ def test_a_repeated_interval_takes_two_of_a_polls_places():
 def test_strict_bounds_and_the_row_limit_lose_observations():
     pairs = [pair(hour, 1) for hour in (5, 4, 3, 2, 1)]
     page = observation_page(1, *pairs, job="backfill", range_start=at(0), range_end=at(5))
-    judged = observations.observations_in_range(table("observation_pages", [page]), limit=2)
-    outcomes = [outcome for _, outcome in tuples(judged, "end_ts", "outcome")]
+    screened = observations.observations_in_range(table("observation_pages", [page]), limit=2)
+    outcomes = [outcome for _, outcome in tuples(screened, "end_ts", "outcome")]
     assert outcomes == ["outside", "kept", "kept", "over_limit", "outside"]
 
 

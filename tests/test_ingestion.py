@@ -151,6 +151,24 @@ def test_a_request_older_than_the_written_history_is_quarantined(registered):
     assert tuples(registered.read(SENSORS).where("opened_seq > 0"), "description") == [("from 20",)]
 
 
+def test_early_packets_are_recovered_for_the_first_sensors_of_their_node(store):
+    messages = [
+        message(1, "packet", packet_body()),
+        message(2, "packet", packet_body(channels=[2])),
+        message(3, "packet", packet_body("never registered")),
+        message(4, "register", registration_body(S1_ID="first")),
+        message(5, "replace", replacement_body(S1_ID="second", S2_ID="added")),
+        message(6, "packet", packet_body(channels=[1, 2])),
+    ]
+    ingest.ingest(store, table("node_messages", messages))
+    for _ in range(2):
+        ingest.recover_early_packets(store)
+    stored = store.read(READINGS).join(store.read(PACKETS), "packet_id")
+    credited = tuples(stored.join(store.read(SENSORS), "sensor_id"), "seq", "description")
+    assert credited == [(1, "first"), (6, "added"), (6, "second")]
+    assert tuples(store.read(REFUSED_MESSAGES), "seq") == [(2,), (3,)]
+
+
 def test_damaged_lines_are_quarantined_once_and_stop_nothing(registered, tmp_path):
     good = message(1, "packet", packet_body("node-4"), received_at=at().isoformat())
     lines = [json.dumps(good), '{"seq": 2, "recei', '{"seq": 3, "body": "no arrival time"}']
@@ -180,8 +198,8 @@ def test_only_strict_json_is_accepted():
         "null",
     ]
     messages = [message(seq, "packet", body) for seq, body in enumerate([valid, *invalid])]
-    reasons = [reason for _, reason in tuples(parse_packets(table("node_messages", messages)), "seq", "reason")]
-    assert reasons == [None] + ["bad_json"] * len(invalid)
+    parsed = tuples(parse_packets(table("node_messages", messages)), "seq", "reason")
+    assert [reason for _, reason in parsed] == [None] + ["bad_json"] * len(invalid)
 
 
 def test_half_a_second_rounds_into_the_next_hour():

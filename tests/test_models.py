@@ -1,5 +1,6 @@
 """Models against NumPy, against a known truth, or on held-out data."""
 
+import json
 from datetime import UTC, datetime
 from fractions import Fraction
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger import Store
 from airledger.models import baselines, calibration, components, faults, profiles, response
+from airledger.models.no2 import no2_labels
 from airledger.plans import modelling
 from tests.builders import at, frame, node, packet, reading, records, sensor, station, table, tables, tuples
 
@@ -31,8 +33,9 @@ def clip_exactly(values):
 def test_clipping_matches_exact_arithmetic(limit):
     exactly_three_deviations = [10**9 - 1, *[10**9] * 17, 10**9 + 1]
     peeled_one_by_one = [*range(100, 140), 10**3, 10**5, 10**7, 10**9]
-    groups = [[7], [10**17 + 1] * 30, [0] * 10 + [5], [0] * 9 + [5], exactly_three_deviations, peeled_one_by_one]
-    readings = [reading(n, sensor_id, r2) for sensor_id, group in enumerate(groups) for n, r2 in enumerate(group)]
+    groups = [[7], [10**17 + 1] * 30, [0] * 10 + [5], [0] * 9 + [5]]
+    groups += [exactly_three_deviations, peeled_one_by_one]
+    readings = [reading(n, key, r2) for key, group in enumerate(groups) for n, r2 in enumerate(group)]
     found = baselines.clipped_sensor_baseline(table("readings", readings), max_local_values=limit)
     assert tuples(found) == [(sensor_id, *clip_exactly(group)) for sensor_id, group in enumerate(groups)]
 
@@ -91,7 +94,8 @@ def test_the_robust_fit_reaches_the_least_loss(limit):
         5: (x[:11], spiked[:11]),
     }
     points = [(1, n, *point) for n, case in cases.items() for point in zip(*case)]
-    fits = tuples(response.huber_lines(frame("node_id int, sensor_id int, x double, y double", points), limit))
+    points = frame("node_id int, sensor_id int, x double, y double", points)
+    fits = tuples(response.huber_lines(points, limit))
     assert [fit[1:3] for fit in fits] == [(1, 40), (2, 40), (3, 40), (4, 20)]
     assert fits[0][4] == pytest.approx(-0.5, abs=0.02)
     for _, n, _, intercept, exponent, loss in fits:
@@ -128,9 +132,10 @@ def test_calibrations_travel_down_a_street_and_no_farther():
     no2 = chance.integers(10, 80, 24)
     nodes = [node(n, lat=46 + 0.004 * n) for n in (0, 1, 2, 3, 9)]
     cells = [(100 * row["node_id"] + hour, row["node_id"], hour) for row in nodes for hour in range(24)]
+    resistance = {key: int(np.exp(12 + n + (-1) ** n * no2[hour] / 50)) for key, n, hour in cells}
     stored = tables(
-        readings=[reading(key, n, int(np.exp(12 + n + (-1) ** n * no2[hour] / 50))) for key, n, hour in cells],
-        packets=[packet(key, n, at(hour), t=chance.uniform(5, 20), attrs='{"RH": 50}') for key, n, hour in cells],
+        readings=[reading(key, n, resistance[key]) for key, n, _ in cells],
+        packets=[packet(key, n, at(hour), t=key % 7, attrs='{"RH": 50}') for key, n, hour in cells],
         sensors=[sensor(row["node_id"], row["node_id"]) for row in nodes],
         nodes=nodes,
         stations=[station(1)],
@@ -138,30 +143,44 @@ def test_calibrations_travel_down_a_street_and_no_farther():
     )
     fitted, concentrations = calibration.transfer_calibrations(**stored)
     assert tuples(fitted, "node_id", "hops") == [(0, 0), (1, 1), (2, 2), (3, 3), (9, None)]
-    at_the_far_end = [value for _, value in tuples(concentrations.where("node_id = 3"), "ts", "no2")]
-    assert at_the_far_end == pytest.approx(no2, abs=0.01)
+    at_the_far_end = calibration.node_concentrations(concentrations).where("node_id = 3")
+    assert [value for _, value in tuples(at_the_far_end, "ts", "no2")] == pytest.approx(no2, abs=0.01)
 
 
-def test_planted_faults_rank_first_under_their_names():
+def test_calibrated_nodes_beat_the_mean_on_held_out_hours(export):
+    inputs = export.tables(*NO2_INPUT)
+    earlier = inputs["measurements"].where(F.col("ts") <= CUTOFF)
+    _, concentrations = calibration.transfer_calibrations(**inputs | {"measurements": earlier})
+    estimates = calibration.node_concentrations(concentrations)
+    labels = no2_labels(estimates, **export.tables(*NO2_INPUT[3:]), test_from=CUTOFF).where("split = 'test'")
+    [(rmse, naive)] = tuples(
+        estimates.join(labels, ["node_id", "ts"]), "sqrt(avg(pow(no2 - actual, 2)))", "stddev(actual)"
+    )
+    assert rmse <= 0.5 * naive
+
+
+def test_planted_faults_rank_first_but_worsening_air_is_no_drift():
     chance, hours = np.random.default_rng(13), np.arange(0, 48, 1 / 6)
     air = 0.2 * np.cos(hours * np.pi / 6)
     planted = {
         "noisy": air + chance.normal(0, 0.3, len(hours)),
         "drifting": air + hours / 24,
         "unresponsive": 0 * air,
-        "dead": np.where(hours % 1 < 0.5, air, -99),
+        "stuck": np.where(hours < 40, air, 99),
     }
-    signals = [*planted.values(), *(air * chance.uniform(0.8, 1.2) for _ in range(30))]
-    stored = tables(
-        readings=[
-            reading(n, sensor_id, int(np.exp(12 + sensor_id / 9 + level + chance.normal(0, 0.01))))
-            for sensor_id, signal in enumerate(signals)
-            for n, level in enumerate(signal)
-        ],
-        packets=[packet(n, ts=at(hour if n else -470_000), insert_ts=at(hour)) for n, hour in enumerate(hours)],
-        sensors=[sensor(n, description="rare" if n == 1 else "ZnO_lot01") for n in range(len(signals))],
-    )
-    ranking = tuples(faults.detect_faulty_sensors(**stored), "rank", "sensor_id", "fault")
+    worsening = air + hours / 24
+    signals = [*planted.values(), worsening, *(air * chance.uniform(0.8, 1.2) for _ in range(29))]
+    readings, packets = [], []
+    for sensor_id, signal in enumerate(signals):
+        resistance = np.exp(12 + sensor_id / 9 + signal + chance.normal(0, 0.01, len(hours))).clip(max=6.4e8)
+        iaq = 50 * np.exp(worsening if signal is worsening else air)
+        for n, hour in enumerate(hours):
+            clock, attrs = at(hour if n else -470_000), json.dumps({"IAQ": iaq[n], "T": 20, "RH": 50})
+            readings.append(reading(len(packets), sensor_id, int(resistance[n])))
+            packets.append(packet(len(packets), sensor_id, clock, insert_ts=at(hour), attrs=attrs))
+    sensors = [sensor(n, n, description="rare" if n == 1 else "ZnO_lot01") for n in range(len(signals))]
+    found = faults.detect_faulty_sensors(**tables(readings=readings, packets=packets, sensors=sensors))
+    ranking = [(row["rank"], row["sensor_id"], row["fault"]) for row in records(found)]
     assert sorted(row[1:] for row in ranking[:4]) == list(enumerate(planted))
     assert [(rank, fault) for rank, _, fault in ranking[4:]] == [(rank, None) for rank in range(5, 35)]
 
@@ -178,7 +197,7 @@ def test_profiles_fall_into_tight_clusters(export):
 
 @pytest.mark.parametrize("peaks", [[], [1], [1, 1], [1, 2, 3, 3], [1] * 50 + [2, 3, 4]])
 def test_no_more_shapes_than_clusters(peaks):
-    rows = [(str(n), "O3", at(hour), 5 + (hour == peak)) for n, peak in enumerate(peaks) for hour in range(72)]
+    rows = [(str(n), "O3", at(hour), 5 + (hour == top)) for n, top in enumerate(peaks) for hour in range(72)]
     rows += [("all zero", "O3", at(hour), 0) for hour in range(72)]
     rows += [("an hour short", "O3", at(hour), 5) for hour in range(71)]
     found = profiles.cluster_daily_profiles(table("measurements", rows))

@@ -59,7 +59,8 @@ def test_coverage_ignores_resends_and_lists_silent_days():
     coverage = node_health.node_daily_coverage(
         table("nodes", [node(1)]), table("packets", packets), date(2024, 3, 26), date(2024, 3, 27)
     )
-    assert tuples(coverage, "day(event_date)", "n_packets", "n_ticks", "n_hours") == [(26, 5, 3, 2), (27, 0, 0, 0)]
+    days = tuples(coverage, "day(event_date)", "n_packets", "n_ticks", "n_hours")
+    assert days == [(26, 5, 3, 2), (27, 0, 0, 0)]
 
 
 def test_gaps_cross_months_and_count_only_their_own_markers():
@@ -70,7 +71,8 @@ def test_gaps_cross_months_and_count_only_their_own_markers():
 
 def test_only_short_gaps_are_filled_also_across_a_months_end():
     filled = series.fill_short_gaps(table("measurements", hours("O3", {142: 0, 144: -1, 146: 2, 151: 9})))
-    assert tuples(filled.where("is_filled"), "ts", "value") == [(at(143), 0.5), (at(144), 1.0), (at(145), 1.5)]
+    added = tuples(filled.where("is_filled"), "ts", "value")
+    assert added == [(at(143), 0.5), (at(144), 1.0), (at(145), 1.5)]
 
 
 def test_an_incomplete_day_ends_a_run_of_exceedances():

@@ -15,7 +15,8 @@ def distances(rows, others):
         for side in (rows, others)
     )
     across = np.cos(lat)[:, None] * np.cos(other_lat) * np.sin((lon[:, None] - other_lon) / 2) ** 2
-    return 2 * 6_371_000 * np.arcsin(np.sqrt((np.sin((lat[:, None] - other_lat) / 2) ** 2 + across).clip(0, 1)))
+    along = np.sin((lat[:, None] - other_lat) / 2) ** 2
+    return 2 * 6_371_000 * np.arcsin(np.sqrt((along + across).clip(0, 1)))
 
 
 def scattered(chance, count):
@@ -55,7 +56,8 @@ def test_nearest_station_anywhere_on_earth(nodes, stations):
     unplaced = station(0) | {"lon": None}
     found = spatial.nearest_station(**tables(nodes=nodes, stations=[*stations, unplaced]))
     ids = [row["station_id"] for row in stations]
-    expected = {row["node_id"]: min(zip(far.round(6), ids)) for row, far in zip(nodes, distances(nodes, stations))}
+    metres = distances(nodes, stations).round(6)
+    expected = {row["node_id"]: min(zip(away, ids)) for row, away in zip(nodes, metres)}
     found = tuples(found, "node_id", "distance_m", "station_id")
     assert len(found) == len(nodes)
     for node_id, *nearest in found:
@@ -98,5 +100,6 @@ def test_interpolation_counts_every_station_row_and_floors_the_distance():
     values = [("station-1", 10), ("station-3", 40), ("station-4", 1000)]
     measurements = [(name, "NO2", at(), value) for name, value in values] + [("station-1", "NO2", at(1), -1)]
     weight = distances([node(1)], [stations[2]])[0, 0] ** -2
-    found = spatial.interpolate_at_nodes(**tables(nodes=[node(1)], stations=stations, measurements=measurements))
+    stored = tables(nodes=[node(1)], stations=stations, measurements=measurements)
+    found = spatial.interpolate_at_nodes(**stored)
     assert tuples(found) == [(1, at(), 3, pytest.approx((20 + 40 * weight) / (2 + weight)))]

@@ -114,7 +114,8 @@ def test_sessions_span_batches_and_midnight_and_a_late_message_joins_two(store,
 def test_a_late_packet_undoes_the_alerts_of_its_windows(store, deliver):
     high = [sample(seq, at(seconds=seq), IAQ=160) for seq in (1, 2, 3)]
     deliver(monitors.stream_iaq_alerts, high, [high[0], sample(4, at(seconds=-1), IAQ=120)])
-    assert tuples(store.read(monitors.IAQ_ALERTS), "window_start", "n_packets", "mean_iaq") == [(at(), 3, 160.0)]
+    alerts = store.read(monitors.IAQ_ALERTS)
+    assert tuples(alerts, "window_start", "n_packets", "mean_iaq") == [(at(), 3, 160.0)]
 
 
 def test_packets_meet_the_first_polled_value_whichever_comes_first(store, tmp_path):
