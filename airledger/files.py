@@ -1,6 +1,8 @@
 """Small-file access on whatever file system a Spark path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,14 +36,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def write(self, name: str, text: str) -> None:
         """Add a new file, which appears whole or not at all."""
-        target = self._new_path(self._path, name)
-        draft = self._new_path(self._path, f"_{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with self.drafting(name) as draft:
+            stream = self._system.create(self._new_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden path to write a file or folder to, which then becomes the new entry `name`."""
+        draft, target = (self._new_path(self._path, entry) for entry in (f"_{uuid.uuid4().hex}", name))
+        yield draft.toString()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())

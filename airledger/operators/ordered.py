@@ -6,6 +6,7 @@ from a summary that has one row per slice. Group keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -80,9 +81,16 @@ def scan(
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add `name`, which numbers all rows 1, 2, 3 and so on in `order`."""
-    counted = scan(range_slices(rows, [], order), [], order, sum_before={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop("slice")
+    """Add `name`, which numbers all rows 1, 2, 3 and so on in `order`.
+
+    Only the size of each slice is collected, which is one number per shuffle partition.
+    """
+    sliced = range_slices(rows, [], order)
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[slice]")
+    place = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
+    return sliced.withColumn(name, offset + place).drop("slice")
 
 
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: str) -> DataFrame:

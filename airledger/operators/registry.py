@@ -58,6 +58,13 @@ class Registry:
         )
 
 
+def node_directory(nodes: DataFrame) -> DataFrame:
+    """The `node_id` and `created_seq` behind each name. If an export repeats one, the lowest id has it."""
+    return nodes.groupBy("node_name").agg(
+        F.min("node_id").alias("node_id"), F.min_by("created_seq", "node_id").alias("created_seq")
+    )
+
+
 def node_listing(nodes: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every node with `n_slots`, the number of its slots that hold an active sensor."""
     slots = sensors.where("active").groupBy("node_id").agg(F.count_distinct("name").alias("n_slots"))
@@ -100,7 +107,7 @@ def _upsert_nodes(nodes: DataFrame, registrations: DataFrame) -> DataFrame:
 def _slot_events(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per slot that a request lists, for nodes that were known when it arrived."""
     return (
-        requests.join(nodes.select("node_name", "node_id", "created_seq"), "node_name")
+        requests.join(node_directory(nodes), "node_name")
         .where("created_seq is null or created_seq <= seq")
         .selectExpr(
             "node_id",

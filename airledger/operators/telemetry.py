@@ -9,7 +9,7 @@ from airledger.functions import json_values as js
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
 from airledger.operators.messages import CHANNEL_SUFFIXES, packet_attrs, parse_packets
-from airledger.operators.registry import SLOT, Registry
+from airledger.operators.registry import SLOT, Registry, node_directory
 from airledger.operators.spans import LOWEST, join_spans
 from airledger.scratch import lookup_table
 from airledger.tables import REFUSED_MESSAGES
@@ -25,7 +25,7 @@ def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     when a sensor active by then lacks one of its three values. Rows gain `node_id`, `attrs`, and
     in `channels` the values of each filled slot.
     """
-    nodes = registry.nodes.select("node_name", "node_id", "created_seq")
+    nodes = node_directory(registry.nodes)
     nodes = lookup_table(nodes.join(_channel_keys(registry.sensors), "node_id", "left"))
     packets = parse_packets(messages.dropDuplicates(["seq"])).join(nodes, "node_name", "left")
 
@@ -55,7 +55,7 @@ def screen_requests(requests: DataFrame, registry: Registry, settled_seq: int =
             when {IS_UNKNOWN} then 'unknown_node'
         end"""
     )
-    nodes = registry.nodes.select("node_name", "node_id", "created_seq")
+    nodes = node_directory(registry.nodes)
     return requests.dropDuplicates(["seq"]).join(nodes, "node_name", "left").withColumn("reason", reason)
 
 

@@ -34,12 +34,9 @@ class MessageLog:
         seen = self._store.read(self._table, extent["received_dates"])
         return messages.join(seen.where(F.col("seq") >= extent["lowest_seq"]), "seq", "left_anti")
 
-    def admit(self, messages: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Read a batch once. Returns each of its new seqs once, and `measures` of all its rows."""
-        messages, found = checkpoint_measuring(
-            messages.dropDuplicates(["seq"]), **self.extent(), **measures
-        )
-        return self.unseen(messages, found), found
+    def admit(self, messages: DataFrame) -> DataFrame:
+        """Read a batch once, and return each of its unseen seqs once."""
+        return self.unseen(*checkpoint_measuring(messages.dropDuplicates(["seq"]), **self.extent()))
 
     def record(self, *messages: DataFrame) -> Change:
         """The change that enters messages in the log."""

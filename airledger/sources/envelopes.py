@@ -4,6 +4,7 @@ Each line is an envelope: the original text as `body`, its arrival number `seq`,
 its arrival. Bodies are small, so one file holds many.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -30,9 +31,10 @@ class EnvelopeFiles:
     arrival: str
 
     def land(self, envelopes: DataFrame, folder: str) -> None:
-        """Add envelopes to a folder."""
-        writer = envelopes.write.mode("append").option("maxRecordsPerFile", LINES_PER_FILE)
-        writer.json(folder, timestampFormat=TIMESTAMP_FORMAT, compression="lz4")
+        """Add envelopes to a folder as one subfolder, so that a running stream sees all or none."""
+        writer = envelopes.write.option("maxRecordsPerFile", LINES_PER_FILE)
+        with Folder(envelopes.sparkSession, folder).drafting(f"delivery-{uuid.uuid4().hex}") as draft:
+            writer.json(draft, timestampFormat=TIMESTAMP_FORMAT, compression="lz4")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Every envelope in a folder and its subfolders."""

@@ -200,7 +200,7 @@ class Store:
         version = self.version + 1
         state = {"tables": tables, "folders": folders, "notes": notes}
         try:
-            self._versions.publish(f"{version:010}.json", json.dumps(state))
+            self._versions.write(f"{version:010}.json", json.dumps(state))
         except FileExistsError as error:
             raise RuntimeError(f"another job has changed {self.root}; run again") from error
         self.version, self._state = version, state

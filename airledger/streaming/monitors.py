@@ -89,7 +89,7 @@ def stream_node_status(store: Store, folder: str, run: Run) -> StreamingQuery:
 
     def apply(store: Store, batch: DataFrame) -> None:
         log = MessageLog(store, NODE_STATUS.name)
-        packets, _ = log.admit(batch)
+        packets = log.admit(batch)
         news = packets.selectExpr(
             "node_name", "1L as n_packets", "received_at as last_received_at", *newest
         )
@@ -134,12 +134,13 @@ def stream_sender_sessions(
 
     def apply(store: Store, batch: DataFrame) -> None:
         log = MessageLog(store, SENDER_SESSIONS.name)
-        reach = F.expr(f"string(date(min(received_at) - interval {gap_seconds} seconds))")
-        messages, found = log.admit(batch, first_day=reach)
-        if found["first_day"] is None:
+        messages = log.admit(batch)
+        reach = f"string(date(min(received_at) - interval {gap_seconds} seconds))"
+        [first_day] = messages.selectExpr(reach).first()
+        if first_day is None:
             return
         # Sessions that ended on an earlier day are out of the batch's reach.
-        days = [day for day in store.partitions(SENDER_SESSIONS) if day >= found["first_day"]]
+        days = [day for day in store.partitions(SENDER_SESSIONS) if day >= first_day]
         news = messages.selectExpr(
             "sender",
             "received_at as session_start",
@@ -162,7 +163,7 @@ def stream_iaq_alerts(
 
     def apply(store: Store, batch: DataFrame) -> None:
         log = MessageLog(store, IAQ_ALERTS.name)
-        packets, _ = log.admit(batch)
+        packets = log.admit(batch)
         news = packets.withColumn("window", F.window("sensor_ts", "15 minutes", "5 minutes")).selectExpr(
             "node_name",
             "window.start as window_start",

@@ -6,6 +6,7 @@ import pytest
 
 from airledger import Store
 from airledger.plans.setup import import_tables
+from airledger.session import REQUIRED_SETTINGS
 from airledger.sources.envelopes import MESSAGE_FILES, OBSERVATION_FILES
 from airledger.streaming import loaders, monitors, no2_matches
 from airledger.streaming.run import Run
@@ -149,3 +150,16 @@ def test_a_running_poll_stream_survives_a_bad_response(store, tmp_path):
         query.stop()
     assert tuples(store.read(MEASUREMENTS), "ts", "value") == [(at(1), 5), (at(2), 7)]
     assert tuples(store.read(REFUSED_FEED_ROWS), "seq", "reason") == [(1, "bad_json")]
+
+
+def test_batches_run_with_the_settings_that_split_hot_keys(store, tmp_path):
+    folder, seen = str(tmp_path / "messages"), []
+    for seq in (1, 2):
+        MESSAGE_FILES.land(table("node_messages", [sample(seq, at())]).coalesce(1), folder)
+
+    def note_settings(_, batch):
+        seen.append({key: batch.sparkSession.conf.get(key) for key in REQUIRED_SETTINGS})
+
+    stream = MESSAGE_FILES.stream(store.spark, folder, max_files=1)
+    Run(str(tmp_path / "progress")).start(stream, store, note_settings).awaitTermination()
+    assert seen == [REQUIRED_SETTINGS] * 2
