@@ -28,6 +28,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of this name."""
+        return self._system.exists(self._new_path(self._path, name))
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._system.open(self._new_path(self._path, name))
@@ -50,5 +54,5 @@ class Folder:
         """A hidden path to write a file or folder to, which then becomes the new entry `name`."""
         draft, target = (self._new_path(self._path, entry) for entry in (f"_{uuid.uuid4().hex}", name))
         yield draft.toString()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())

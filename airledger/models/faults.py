@@ -11,7 +11,7 @@ from airledger.functions.times import hour_start
 from airledger.models.regression import least_squares
 from airledger.operators.ordered import numbered
 from airledger.operators.reports import with_ambient
-from airledger.scratch import checkpoint
+from airledger.scratch import checkpoint, lookup_table
 
 
 class Symptom(NamedTuple):
@@ -72,7 +72,7 @@ def detect_faulty_sensors(readings: DataFrame, packets: DataFrame, sensors: Data
         for fault, (measure, least_spread) in SYMPTOMS.items()
     )
     scored = (
-        fleet.join(peers.where(f"n_peers >= {MIN_PEERS}"), "material", "left")
+        fleet.join(lookup_table(peers.where(f"n_peers >= {MIN_PEERS}")), "material", "left")
         .withColumn("norm", F.coalesce("norm", fleet.agg(quartiles).scalar()))
         .withColumn("worst", F.greatest(*map(F.expr, excesses)))
         .selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.concurrency import side_by_side
 from airledger.functions.pollutants import MEASUREMENT_KEY, SERIES, is_usable
 from airledger.functions.times import hours_between, plus_hours
-from airledger.scratch import checkpoint
+from airledger.scratch import checkpoint, lookup_table
 
 MIN_ROWS_PER_HOUR = 3
 MIN_HISTORY_ROWS = 72
@@ -59,7 +59,7 @@ def cluster_daily_profiles(measurements: DataFrame, n_clusters: int = 4) -> Data
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
     squares = "zip_with(profile, centre, (a, b) -> pow(a - b, 2))"
-    return members.join(centres, "cluster").selectExpr(
+    return members.join(lookup_table(centres), "cluster").selectExpr(
         *SERIES, "profile", "cluster", f"sqrt(reduce({squares}, 0d, (a, b) -> a + b)) as distance"
     )
 

@@ -110,4 +110,5 @@ def _fit_across_cluster(points: DataFrame) -> DataFrame:
         F.expr("0d as next_exponent"),
         F.expr("double('inf') as mean_loss"),
     )
-    return until_settled(advance(start), advance).drop("next_intercept", "next_exponent", "is_settled")
+    fits = until_settled(advance(checkpoint(start)), advance)
+    return fits.drop("next_intercept", "next_exponent", "is_settled")

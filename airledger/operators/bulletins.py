@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airledger.functions.evaluation import computed_once
 from airledger.functions.pollutants import MEASUREMENT_KEY, MISSING_VALUE
 from airledger.functions.times import plus_hours
+from airledger.scratch import lookup_table
 
 ENCODING = "windows-1252"
 
@@ -129,7 +130,8 @@ def faults(lines: DataFrame) -> DataFrame:
 def before_first_empty_page(lines: DataFrame) -> DataFrame:
     """Keep each run's rows of `parse_lines` up to its first page without data lines."""
     stops = lines.where("position = 0").groupBy("run_id").agg(F.min("seq").alias("stop_seq"))
-    return lines.join(stops, "run_id", "left").where("(seq >= stop_seq) is not true").drop("stop_seq")
+    with_stops = lines.join(lookup_table(stops), "run_id", "left")
+    return with_stops.where("stop_seq is null or seq < stop_seq").drop("stop_seq")
 
 
 def recent_lines(lines: DataFrame, stations: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger.concurrency import on_every_core
 from airledger.functions import geo
 from airledger.operators.spatial import COLOCATION_M, POSITION, pairs_within, station_sites
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 
 NEIGHBOUR_M = 500.0
 
@@ -37,7 +37,7 @@ def node_site_clusters(nodes: DataFrame, reach_m: float = NEIGHBOUR_M) -> DataFr
         "node_id", "label as site_id"
     )
     sizes = members.groupBy("site_id").agg(F.count("*").alias("site_size"))
-    return members.join(sizes, "site_id").select("node_id", "site_id", "site_size")
+    return members.join(lookup_table(sizes), "site_id").select("node_id", "site_id", "site_size")
 
 
 def calibration_hops(nodes: DataFrame, stations: DataFrame, reach_m: float = NEIGHBOUR_M) -> DataFrame:

@@ -45,8 +45,8 @@ def scan(
     """Add named aggregates over each row's group.
 
     `sum_before` and `max_before` cover the rows that precede it, giving 0 and null for the first.
-    `group_sum` covers the whole group. `sliced` has a `slice` column, either from `range_slices`
-    or, where the calendar bounds the rows of a period, a period such as the month.
+    `group_sum` covers the whole group. `sliced` comes from `range_slices` or, where the calendar
+    bounds the rows of a period, has a period such as the month as its `slice`.
     """
     sum_before, max_before, group_sum = sum_before or {}, max_before or {}, group_sum or {}
     piece = [*keys, "slice"] if "slice" in sliced.columns else list(keys)

@@ -9,7 +9,7 @@ from airledger.functions import json_values as js
 from airledger.functions.geo import point_text
 from airledger.operators.integrity import highest_ids
 from airledger.operators.ordered import range_slices, scan
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 from airledger.tables import NODES, SENSORS, Table
 
 SLOT = ["node_id", "name"]
@@ -107,7 +107,7 @@ def _upsert_nodes(nodes: DataFrame, registrations: DataFrame) -> DataFrame:
 def _slot_events(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per slot that a request lists, for nodes that were known when it arrived."""
     return (
-        requests.join(node_directory(nodes), "node_name")
+        requests.join(lookup_table(node_directory(nodes)), "node_name")
         .where("created_seq is null or created_seq <= seq")
         .selectExpr(
             "node_id",

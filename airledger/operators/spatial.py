@@ -89,7 +89,7 @@ def nearest_station(nodes: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy(*POSITION)
         .agg(_nearest())
     )
-    return nodes.join(nearest, POSITION, "left").select(
+    return nodes.join(lookup_table(nearest), POSITION, "left").select(
         "node_id", "node_name", "nearest.station_id", "nearest.station", "nearest.distance_m"
     )
 
@@ -122,7 +122,8 @@ def interpolate_at_nodes(
         .groupBy(*POSITION, "ts")
         .agg(F.expr("sum(n) as n_stations"), F.expr("sum(weight * total) / sum(weight * n) as estimate"))
     )
-    return nodes.join(estimates, POSITION).select("node_id", "ts", "n_stations", "estimate")
+    at_nodes = on_every_core(nodes, "node_id").join(lookup_table(estimates), POSITION)
+    return at_nodes.select("node_id", "ts", "n_stations", "estimate")
 
 
 def _nearest() -> Column:

@@ -55,7 +55,7 @@ def screen_requests(requests: DataFrame, registry: Registry, settled_seq: int =
             when {IS_UNKNOWN} then 'unknown_node'
         end"""
     )
-    nodes = node_directory(registry.nodes)
+    nodes = lookup_table(node_directory(registry.nodes))
     return requests.dropDuplicates(["seq"]).join(nodes, "node_name", "left").withColumn("reason", reason)
 
 

@@ -53,7 +53,10 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and mark it for broadcast if it measures small enough.
 
     Spark overestimates the size of a derived table, and would shuffle the large side before finding
-    out. Beyond the limit the join stays an ordinary shuffle, whose hot partitions Spark splits.
+    out. Beyond the limit, or where broadcasts are switched off, the join stays an ordinary shuffle.
+    The checkpoint matters then too: Spark cannot split a hot key while the other side of the join is
+    an aggregation on that same key.
     """
     rows, found = checkpoint_measuring(rows, size=F.expr("sum(octet_length(to_json(struct(*))))"))
-    return F.broadcast(rows) if (found["size"] or 0) <= MAX_BROADCAST_BYTES else rows
+    is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if is_allowed and (found["size"] or 0) <= MAX_BROADCAST_BYTES else rows

@@ -83,12 +83,18 @@ class Store:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
+        self.version = 0
         self.reload()
 
     def reload(self) -> None:
         """Catch up with the commits that other jobs have made since the store was opened."""
-        versions = [int(name.removesuffix(".json")) for name in self._versions.names()]
-        self.version = max(versions, default=0)
+        # Versions have no gaps, so the last is found in a few probes however many a stream has made.
+        step = 1
+        while step:
+            if self._versions.has(_version_file(self.version + step)):
+                self.version, step = self.version + step, step * 2
+            else:
+                step //= 2
         self._state = self._state_at(self.version)
 
     @property
@@ -174,7 +180,7 @@ class Store:
     def _state_at(self, version: int) -> dict[str, dict]:
         if version == 0:
             return {"tables": {}, "folders": {}, "notes": {}}
-        return json.loads(self._versions.read(f"{version:010}.json"))
+        return json.loads(self._versions.read(_version_file(version)))
 
     def _folders(self, table: Table) -> list[str]:
         return self._state["folders"].get(table.name, [])
@@ -200,12 +206,16 @@ class Store:
         version = self.version + 1
         state = {"tables": tables, "folders": folders, "notes": notes}
         try:
-            self._versions.write(f"{version:010}.json", json.dumps(state))
+            self._versions.write(_version_file(version), json.dumps(state))
         except FileExistsError as error:
             raise RuntimeError(f"another job has changed {self.root}; run again") from error
         self.version, self._state = version, state
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010}.json"
+
+
 def _partition(folder: str) -> str:
     """The partition that `write=<id>/<column>=<name>` holds; empty for an unpartitioned table."""
     return folder.partition("/")[2].partition("=")[2]

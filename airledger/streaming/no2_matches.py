@@ -9,7 +9,7 @@ from airledger.functions.times import hour_start, plus_hours
 from airledger.operators.messages import well_formed_packets
 from airledger.operators.observations import parse_pairs
 from airledger.operators.spatial import colocated_stations
-from airledger.scratch import checkpoint_measuring, lookup_table
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 from airledger.sources.envelopes import MESSAGE_FILES, OBSERVATION_FILES
 from airledger.store import Store, append, partition_names
 from airledger.streaming.run import Run
@@ -95,7 +95,7 @@ def _match(store: Store, batch: DataFrame) -> None:
     new_packets = STATION_PACKETS.conform(
         batch.where("offer is null").dropDuplicates(["seq"]).join(old_packets, "seq", "left_anti")
     )
-    new_values = (
+    new_values = checkpoint(
         batch.where("offer is not null")
         .groupBy(*STATION_HOUR)
         .agg(F.expr("min(offer).result as no2"))

@@ -44,7 +44,6 @@ def store(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large data: no broadcasts, and no shortcuts for few rows."""
     monkeypatch.setattr(ordered, "MAX_UNSLICED_ROWS", -1)
-    monkeypatch.setattr("airledger.scratch.MAX_BROADCAST_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

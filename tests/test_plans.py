@@ -45,9 +45,7 @@ def test_spatial_joins_need_neither_a_broadcast_nor_a_product(plan, spark, expor
 
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (1000, False)])
-def test_a_lookup_table_is_broadcast_only_below_the_limit(
-    plan, spark, as_if_large, monkeypatch, n_rows, is_broadcast
-):
+def test_a_lookup_table_is_broadcast_only_below_the_limit(plan, spark, monkeypatch, n_rows, is_broadcast):
     monkeypatch.setattr("airledger.scratch.MAX_BROADCAST_BYTES", 1000)
     joined = spark.range(5000).join(lookup_table(spark.range(n_rows)), "id")
-    assert ("BroadcastHashJoin" in plan(joined)) == is_broadcast
+    assert ("strategy=broadcast" in plan(joined, "extended")) == is_broadcast
