@@ -154,6 +154,7 @@ def approx_heavy_senders(node_messages: DataFrame, share: float = 0.01) -> DataF
         .select("sender", (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(sender, {tracked}) as sketch"), F.expr("count(*) as n"))
+        # A constant key, unlike none, gives no row when there is no sketch to merge.
         .groupBy(F.lit("all"))
         .agg(F.expr(f"{top} as top"), F.expr("sum(n) as total"))
         .selectExpr("inline(top)", "total")

@@ -1,6 +1,7 @@
 """The two official feeds on their way into the measurements table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.functions.pollutants import MEASUREMENT_KEY, MISSING_VALUE
 from airledger.operators import bulletins, merging, observations
@@ -12,33 +13,30 @@ from airledger.tables import COMBINED_MEASUREMENTS, MEASUREMENTS, REFUSED_FEED_R
 
 def backfill_bulletins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV feed's history; stored rows win. `seq` is the page that added a row."""
-    rehearsal = Rehearsal(spark, sf_dir, "bulletin_pages", "measurements")
-    feeds.backfill_bulletins(rehearsal.store, rehearsal.folder("bulletin_pages"))
+    rehearsal, folder = _landed(spark, sf_dir, "bulletin_pages", "backfill")
+    feeds.backfill_bulletins(rehearsal.store, folder)
     return _measurements(rehearsal, "seq")
 
 
 def refresh_bulletins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV feed's last week for the listed stations; stored rows win."""
-    rehearsal = Rehearsal(spark, sf_dir, "bulletin_pages", "measurements")
-    stations = rehearsal.export["stations"]
-    feeds.refresh_bulletins(rehearsal.store, rehearsal.folder("bulletin_pages"), stations)
+    rehearsal, folder = _landed(spark, sf_dir, "bulletin_pages", "refresh")
+    feeds.refresh_bulletins(rehearsal.store, folder, rehearsal.export["stations"])
     return _measurements(rehearsal, "seq")
 
 
 def backfill_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the JSON feed's history; new values win, and `old_value` is what was stored before."""
-    rehearsal = Rehearsal(spark, sf_dir, "observation_pages", "measurements")
+    rehearsal, folder = _landed(spark, sf_dir, "observation_pages", "backfill")
     before = _measurements(rehearsal).withColumnRenamed("value", "old_value")
-    catalog = rehearsal.export["datastreams"]
-    feeds.backfill_observations(rehearsal.store, rehearsal.folder("observation_pages"), catalog)
+    feeds.backfill_observations(rehearsal.store, folder, rehearsal.export["datastreams"])
     return _measurements(rehearsal, "seq").join(before, MEASUREMENT_KEY, "left")
 
 
 def poll_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the ten newest observations of each poll; stored rows win."""
-    rehearsal = Rehearsal(spark, sf_dir, "observation_pages", "measurements")
-    catalog = rehearsal.export["datastreams"]
-    feeds.poll_observations(rehearsal.store, rehearsal.folder("observation_pages"), catalog)
+    rehearsal, folder = _landed(spark, sf_dir, "observation_pages", "poll")
+    feeds.poll_observations(rehearsal.store, folder, rehearsal.export["datastreams"])
     return _measurements(rehearsal, "seq")
 
 
@@ -127,5 +125,10 @@ def feed_disagreements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merging.feed_disagreements(**tables)
 
 
+def _landed(spark: SparkSession, sf_dir: str, pages: str, job: str) -> tuple[Rehearsal, str]:
+    rehearsal = Rehearsal(spark, sf_dir, pages, "measurements", landing={pages: F.col("job") == job})
+    return rehearsal, rehearsal.folder(pages)
+
+
 def _measurements(rehearsal: Rehearsal, *lineage: str) -> DataFrame:
     return rehearsal.store.read(MEASUREMENTS).select(*MEASUREMENT_KEY, "value", *lineage)

@@ -137,8 +137,9 @@ def approx_heavy_senders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, sf_dir: str, kinds: Collection[str] | None = None) -> Store:
-    rehearsal = Rehearsal(spark, sf_dir, "node_messages", "nodes", "sensors")
-    ingest.ingest_folder(rehearsal.store, rehearsal.folder("node_messages"), kinds)
+    landing = {"node_messages": F.col("kind").isin(*kinds)} if kinds else {}
+    rehearsal = Rehearsal(spark, sf_dir, "node_messages", "nodes", "sensors", landing=landing)
+    ingest.ingest_folder(rehearsal.store, rehearsal.folder("node_messages"))
     return rehearsal.store
 
 

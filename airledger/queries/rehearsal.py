@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,13 +27,19 @@ STREAM_BATCHES = 3
 
 
 class Rehearsal:
-    """Lays out the named tables of an export: raw input as landed files, the others in `store`."""
+    """Lays out the named tables of an export: raw input as landed files, the others in `store`.
 
-    def __init__(self, spark: SparkSession, export_folder: str, *tables: str):
+    `landing` maps a raw table to a condition for the kind of rows that the job reads, so that the
+    others are not landed for nothing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, export_folder: str, *tables: str, landing: dict[str, Column] | None = None
+    ):
         self.export = Export(spark, export_folder)
-        self._root = new_folder(spark, "rehearsal")
+        self._root, self._landing = new_folder(spark, "rehearsal"), landing or {}
         self.store = Store(spark, self.folder("store"))
-        steps = [partial(self._land, name, self.export[name]) for name in tables if name in LANDERS]
+        steps = [partial(self._land, name, self._raw(name)) for name in tables if name in LANDERS]
         if stored := self.export.tables(*(name for name in tables if name not in LANDERS)):
             steps.append(partial(import_tables, self.store, stored, keep_orphans=True))
         side_by_side(spark, *steps)
@@ -51,11 +57,14 @@ class Rehearsal:
             job(self.store, *folders, run=run, **arguments).awaitTermination()
         return self.store
 
+    def _raw(self, name: str) -> DataFrame:
+        return self.export[name].where(self._landing.get(name, "true"))
+
     def _land(self, name: str, rows: DataFrame) -> None:
         LANDERS[name](rows, self.folder(name))
 
     def _batches(self, name: str) -> list[DataFrame]:
-        rows = self.export[name]
+        rows = self._raw(name)
         shares = [part / STREAM_BATCHES for part in range(1, STREAM_BATCHES)]
         cuts = rows.agg(F.percentile_approx("seq", shares, 100)).first()[0] or [0] * len(shares)
         reached = [F.lit(True), *(F.col("seq") > cut for cut in cuts), F.lit(False)]

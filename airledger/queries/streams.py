@@ -1,6 +1,6 @@
 """The streaming jobs, each fed an export's input in several batches and restarted between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.pollutants import MEASUREMENT_KEY
@@ -42,7 +42,7 @@ def stream_refresh_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the stream of polls, and list the measurements that it added."""
-    rehearsal = Rehearsal(spark, sf_dir, "measurements")
+    rehearsal = Rehearsal(spark, sf_dir, "measurements", landing=_polls())
     catalog = rehearsal.export.tables("datastreams")
     store = rehearsal.replay(loaders.stream_observations, "observation_pages", **catalog)
     return store.read(MEASUREMENTS).where("seq is not null").select(*MEASUREMENT_KEY, "value", "seq")
@@ -74,9 +74,13 @@ def stream_iaq_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_packets_with_no2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match live packets from nodes at stations with the NO2 value polled for their hour."""
-    rehearsal = Rehearsal(spark, sf_dir)
+    rehearsal = Rehearsal(spark, sf_dir, landing=_polls())
     catalogs = rehearsal.export.tables("nodes", "stations", "datastreams")
     store = rehearsal.replay(
         no2_matches.stream_packets_with_no2, "node_messages", "observation_pages", **catalogs
     )
     return store.read(no2_matches.PACKETS_WITH_NO2).drop("event_date")
+
+
+def _polls() -> dict[str, Column]:
+    return {"observation_pages": F.col("job") == "poll"}

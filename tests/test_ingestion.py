@@ -120,11 +120,12 @@ def test_overlapping_batches_without_broadcasts_equal_it_too(registered, as_if_l
     assert_store_equals_loop(registered, messages)
 
 
-def test_the_registry_may_be_ingested_ahead_of_the_packets(registered):
-    messages = random_messages(900, seed=3)
-    rows = table("node_messages", messages)
-    ingest.ingest(registered, rows.where("kind in ('register', 'replace')"))
-    ingest.ingest(registered, rows)
+def test_the_registry_may_be_ingested_ahead_of_the_packets(registered, tmp_path):
+    messages, folder = random_messages(900, seed=3), str(tmp_path / "messages")
+    MESSAGE_FILES.land(table("node_messages", messages), folder)
+    ingest.ingest_folder(registered, folder, kinds=["register", "replace"])
+    assert registered.is_empty(PACKETS)
+    ingest.ingest_folder(registered, folder)
     assert_store_equals_loop(registered, messages)
 
 
