@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import floor_to, hour_start, month_start, whole_seconds_between
-from airledger.operators.ordered import range_slices, scan, values_at_ranks
+from airledger.operators.ordered import has_hot_group, range_slices, scan, values_at_ranks
 
 # A node sends one packet every ten seconds.
 CADENCE_SECONDS = 10
@@ -70,11 +70,12 @@ def packet_lateness(packets: DataFrame) -> DataFrame:
     delays = packets.select(
         *node, *arrival, "sensor_ts", whole_seconds_between("sensor_ts", "insert_ts").alias("delay")
     )
-    quantiles = values_at_ranks(
-        delays, node, "delay", median_delay="(n + 1) div 2", p95_delay="(95 * n + 99) div 100"
-    )
+    is_skewed = has_hot_group(packets, node)
+    ranks = {"median_delay": "(n + 1) div 2", "p95_delay": "(95 * n + 99) div 100"}
+    quantiles = values_at_ranks(delays, node, "delay", ranks, is_skewed)
+    by_arrival = range_slices(delays, node, arrival, is_skewed)
     disorder = (
-        scan(range_slices(delays, node, arrival), node, arrival, max_before={"newest": "sensor_ts"})
+        scan(by_arrival, node, arrival, max_before={"newest": "sensor_ts"})
         .groupBy(*node)
         .agg(
             F.expr("max(delay) as max_delay"),

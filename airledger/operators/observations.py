@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.functions import json_values as js
 from airledger.functions.evaluation import computed_once
 from airledger.functions.numbers import whole_number
-from airledger.operators.ordered import range_slices, scan
+from airledger.operators.ordered import has_hot_group, range_slices, scan
 from airledger.scratch import checkpoint
 
 # The feed's first year, and the number of observations that a poll and a yearly request ask for.
@@ -141,11 +141,10 @@ def observation_revisions(observation_pages: DataFrame) -> DataFrame:
     """Every change of a published value from one response to the next, which polling would hide."""
     key, order = ["datastream_id", "ts"], ["seq", "position"]
     pairs = parse_pairs(observation_pages).where("reason is null")
-    # Range slicing reads its input twice, and parsing costs more than a checkpoint.
+    # Counting and slicing read the pairs again, and parsing costs more than a checkpoint.
     pairs = checkpoint(pairs.select(*key, *order, "fetched_at", "result"))
-    compared = scan(
-        range_slices(pairs, key, order), key, order, max_before={"old": F.struct(*order, "result")}
-    )
+    sliced = range_slices(pairs, key, order, needed=has_hot_group(pairs, key))
+    compared = scan(sliced, key, order, max_before={"old": F.struct(*order, "result")})
     changes = checkpoint(compared.where("result != old.result"))
     return scan(changes, key, order, sum_before={"n_before": F.lit(1)}).selectExpr(
         *key,

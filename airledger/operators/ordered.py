@@ -1,6 +1,6 @@
 """Ordered computations over groups of any size.
 
-A window partitioned by sensor gives all of a busy sensor's rows to one task. Here a group is cut
+A window partitioned by sensor gives all of a busy sensor's rows to one task. Here a hot group is cut
 into consecutive *slices*. Windows run within a slice, and what the earlier slices contribute comes
 from a summary that has one row per slice. Group keys must not be null.
 """
@@ -15,24 +15,44 @@ from airledger.scratch import checkpoint
 
 Aggregates = Mapping[str, Column | str] | None
 
-# Input known to have no more rows than this is not worth slicing.
-MAX_UNSLICED_ROWS = 50_000
+# A group of this many rows is no burden to one task, whatever its share of the whole.
+MAX_UNSLICED_ROWS = 20_000
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group needs slicing, being larger than an even share of a shuffle.
+
+    This reads only the keys and shuffles only counts. If no group is hot, it saves a shuffle and a
+    checkpoint of all the rows.
+    """
+    largest, total = rows.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return total is not None and is_many(largest) and largest > total / n_tasks
+
+
+def is_many(n_rows: int) -> bool:
+    """Whether one task should not be left alone with this many rows."""
+    return n_rows > MAX_UNSLICED_ROWS
 
 
 def range_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n_rows: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], needed: bool = True
 ) -> DataFrame:
-    """Add `slice`, which ascends with `order` in each group and cuts the rows into even parts.
+    """If `needed`, add `slice`, which ascends with `order` in each group and cuts the rows evenly.
 
-    The range boundaries come from a sample, so a checkpoint fixes them for all later readers. If the
-    caller has counted the rows and they are few, they are returned as they are.
+    The range boundaries come from a sample, so a checkpoint fixes them for all later readers.
     """
-    if n_rows is not None and n_rows <= MAX_UNSLICED_ROWS:
+    if not needed:
         return rows
     ranged = rows.repartitionByRange(*keys, *order)
     return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
 
 
+def piece_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """What a window over `rows` is partitioned by: the group and, if they have one, the slice."""
+    return [*keys, "slice"] if "slice" in rows.columns else list(keys)
+
+
 def scan(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -49,7 +69,7 @@ def scan(
     bounds the rows of a period, has a period such as the month as its `slice`.
     """
     sum_before, max_before, group_sum = sum_before or {}, max_before or {}, group_sum or {}
-    piece = [*keys, "slice"] if "slice" in sliced.columns else list(keys)
+    piece = piece_keys(sliced, keys)
     before = (Window.unboundedPreceding, -1)
 
     def aggregates(whole: WindowSpec, earlier: WindowSpec, values: Mapping) -> dict[str, Column]:
@@ -93,14 +113,16 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return sliced.withColumn(name, offset + place).drop("slice")
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: str) -> DataFrame:
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], in_slices: bool = True
+) -> DataFrame:
     """Exact order statistics: per group, its size `n` and the `value` at each named rank.
 
     A rank is an SQL expression of `n` that counts from 1, such as `(n + 1) div 2`.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = scan(
-        range_slices(histogram, keys, [value]),
+        range_slices(histogram, keys, [value], in_slices),
         keys,
         [value],
         sum_before={"below": "copies"},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions import json_values as js
 from airledger.functions.geo import point_text
 from airledger.operators.integrity import highest_ids
-from airledger.operators.ordered import range_slices, scan
+from airledger.operators.ordered import is_many, range_slices, scan
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 from airledger.tables import NODES, SENSORS, Table
 
@@ -125,7 +125,7 @@ def _fittings(events: DataFrame, n_events: int) -> DataFrame:
     `swap_seq` is the replacement that began the stretch, and null for the one before the first.
     `last_edit` is the stretch's last word on the element, and `removed_seq` the swap that ended it.
     """
-    sliced = range_slices(events, SLOT, ["seq"], n_events)
+    sliced = range_slices(events, SLOT, ["seq"], needed=is_many(n_events))
     events = scan(sliced, SLOT, ["seq"], max_before={"previous_swap": "swap_seq"})
     # Every event edits its own stretch, and a replacement also ends the previous one.
     effects = events.selectExpr(

@@ -1,7 +1,8 @@
 """Each sensor's resistance `r2` as a time series.
 
-A sensor's readings are ordered by `sensor_ts` and then `packet_id`. They are processed in slices
-(see `ordered`), and only the few rows at the ends of a slice ever meet those of another.
+A sensor's readings are ordered by `sensor_ts` and then `packet_id`. If one sensor has too many for a
+task, they are processed in slices (see `ordered`), and only the few rows at the ends of a slice ever
+meet those of another.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numbers import correlation
 from airledger.functions.times import MICROS_PER_HOUR
-from airledger.operators.ordered import range_slices, scan, values_at_ranks
+from airledger.operators.ordered import has_hot_group, piece_keys, range_slices, scan, values_at_ranks
 from airledger.operators.reports import timed_readings
 
 SENSOR = ["sensor_id"]
@@ -22,24 +23,18 @@ HALF_LIVES_PER_ERA = 256
 
 def stuck_sensor_runs(readings: DataFrame, packets: DataFrame, min_length: int = 10) -> DataFrame:
     """The stretches in which a sensor repeats one resistance, a sign of saturation or failure."""
-    singles = _sliced(readings, packets).selectExpr(
-        *SENSOR, "slice", *IN_TIME, "r2", "sensor_ts as end_ts", "1L as n_readings"
-    )
-    in_slice = Window.partitionBy(*SENSOR, "slice").orderBy(*IN_TIME)
-    runs = _merge_runs(singles, [*SENSOR, "slice"], continues="r2 = previous.r2")
-    runs = runs.withColumn("is_closed", _has_neighbours(in_slice, 1))
-    # Only a slice's first and last run can go on in another slice.
-    rejoined = _merge_runs(
-        runs.where("not is_closed"), SENSOR, continues="r2 = previous.r2 and slice > previous.slice"
-    )
-    return (
-        runs.where("is_closed")
-        .select(*rejoined.columns)
-        .union(rejoined)
-        .where(f"n_readings >= {min_length}")
-        .selectExpr(
-            *SENSOR, "packet_id as first_packet_id", "sensor_ts as start_ts", "end_ts", "r2", "n_readings"
+    rows = _sliced(readings, packets)
+    singles = rows.selectExpr("*", "sensor_ts as end_ts", "1L as n_readings")
+    runs = _merge_runs(singles, piece_keys(rows, SENSOR), continues="r2 = previous.r2")
+    if "slice" in rows.columns:
+        # Only a slice's first and last run can go on in another slice.
+        runs = runs.withColumn("is_closed", _has_neighbours(_in_time(*SENSOR, "slice"), 1))
+        rejoined = _merge_runs(
+            runs.where("not is_closed"), SENSOR, continues="r2 = previous.r2 and slice > previous.slice"
         )
+        runs = runs.where("is_closed").select(*rejoined.columns).union(rejoined)
+    return runs.where(f"n_readings >= {min_length}").selectExpr(
+        *SENSOR, "packet_id as first_packet_id", "sensor_ts as start_ts", "end_ts", "r2", "n_readings"
     )
 
 
@@ -47,28 +42,25 @@ def reading_spikes(
     readings: DataFrame, packets: DataFrame, reach: int = 3, factor: int = 3
 ) -> DataFrame:
     """The readings over `factor` times above or below the median of `reach` neighbours each side."""
-    in_slice = Window.partitionBy(*SENSOR, "slice").orderBy(*IN_TIME)
-    across_slices = Window.partitionBy(*SENSOR).orderBy(*IN_TIME)
 
     def median(window: WindowSpec) -> Column:
         around = (F.lag("r2", offset).over(window) for offset in range(-reach, reach + 1))
         return F.when(_has_neighbours(window, reach), F.get(F.sort_array(F.array(*around)), reach))
 
-    rows = _sliced(readings, packets).withColumns(
-        {"median_r2": median(in_slice), "is_central": _has_neighbours(in_slice, 2 * reach)}
-    )
-    # A row within `reach` of a slice's end finds all its neighbours within twice that of some end.
-    near_ends = (
-        rows.where("not is_central")
-        .withColumn("median_r2", F.when(F.isnull("median_r2"), median(across_slices)))
-    )
+    rows = _sliced(readings, packets)
+    in_piece = _in_time(*piece_keys(rows, SENSOR))
+    rows = rows.withColumn("median_r2", median(in_piece))
+    if "slice" in rows.columns:
+        # A row within `reach` of a slice's end finds all its neighbours within twice that of some end.
+        near_ends = rows.withColumn("is_near", ~_has_neighbours(in_piece, 2 * reach)).where("is_near")
+        missed = F.when(F.isnull("median_r2"), median(_in_time(*SENSOR)))
+        rows = rows.union(near_ends.withColumn("median_r2", missed).drop("is_near"))
     direction = f"""case
         when r2 > {factor} * cast(median_r2 as decimal(19)) then 'up'
         when median_r2 > {factor} * cast(r2 as decimal(19)) then 'down'
     end as direction"""
     return (
-        rows.union(near_ends)
-        .where("median_r2 > 0")
+        rows.where("median_r2 > 0")
         .selectExpr("packet_id", "sensor_id", "sensor_ts", "r2", "median_r2", direction)
         .where("direction is not null")
     )
@@ -96,8 +88,8 @@ def smooth_sensor_signal(
         )
         .drop("at", "previous_at")
     )
-    piece = [*SENSOR, "slice", "era"]
-    same_era = Window.partitionBy(*SENSOR, "era").orderBy("slice")
+    piece = piece_keys(sliced, [*SENSOR, "era"])
+    same_era = Window.partitionBy(*SENSOR, "era").orderBy(*piece)
     earlier_slices = F.sum("total").over(same_era.rowsBetween(Window.unboundedPreceding, -1))
     previous_era = F.sum("total").over(Window.partitionBy(*SENSOR).orderBy("era").rangeBetween(-1, -1))
     carried = F.zeroifnull(earlier_slices) + F.zeroifnull(previous_era) * 0.5**HALF_LIVES_PER_ERA
@@ -119,8 +111,9 @@ def sensor_baseline_drift(
     rows = timed_readings(readings.where("r2 > 0"), packets).withColumn(
         "event_date", F.to_date("sensor_ts")
     )
+    middle = {"low": "(n + 1) div 2", "high": "n div 2 + 1"}
     days = (
-        values_at_ranks(rows, [*SENSOR, "event_date"], "r2", low="(n + 1) div 2", high="n div 2 + 1")
+        values_at_ranks(rows, [*SENSOR, "event_date"], "r2", middle, has_hot_group(readings, SENSOR))
         .where(f"n >= {min_readings}")
         .selectExpr(*SENSOR, "event_date", "n as n_readings", "low / 2 + high / 2 as median_r2")
     )
@@ -168,7 +161,12 @@ def twin_sensor_agreement(sensors: DataFrame, readings: DataFrame, min_packets:
 
 
 def _sliced(readings: DataFrame, packets: DataFrame) -> DataFrame:
-    return range_slices(timed_readings(readings, packets).select(*SENSOR, *IN_TIME, "r2"), SENSOR, IN_TIME)
+    rows = timed_readings(readings, packets).select(*SENSOR, *IN_TIME, "r2")
+    return range_slices(rows, SENSOR, IN_TIME, needed=has_hot_group(readings, SENSOR))
+
+
+def _in_time(*partition: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*IN_TIME)
 
 
 def _has_neighbours(window: WindowSpec, count: int) -> Column:
@@ -178,9 +176,9 @@ def _has_neighbours(window: WindowSpec, count: int) -> Column:
 
 def _merge_runs(runs: DataFrame, within: list[str], continues: str) -> DataFrame:
     """Merge each run that `continues` the `previous` one. A run is placed by its first reading."""
-    ordered = Window.partitionBy(*within).orderBy(*IN_TIME)
+    ordered = _in_time(*within)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    marked = runs.withColumn("previous", F.lag(F.struct("r2", "slice")).over(ordered))
+    marked = runs.withColumn("previous", F.lag(F.struct(*piece_keys(runs, ["r2"]))).over(ordered))
     starts = {
         name: F.last(F.expr(f"if({continues}, null, {name})"), ignorenulls=True).over(so_far)
         for name in IN_TIME

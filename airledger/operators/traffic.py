@@ -7,7 +7,7 @@ from airledger.functions import json_values as js
 from airledger.functions.times import floor_to, hour_start
 from airledger.operators import telemetry
 from airledger.operators.messages import CHANNEL_SUFFIXES, parse_requests, well_formed_packets
-from airledger.operators.ordered import range_slices, scan
+from airledger.operators.ordered import is_many, range_slices, scan
 from airledger.operators.registry import SLOT, Registry
 from airledger.operators.spans import join_spans
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
@@ -96,7 +96,7 @@ def node_location_history(node_messages: DataFrame, nodes: DataFrame) -> DataFra
     positions, found = checkpoint_measuring(
         stored.select(*columns).union(registered.select(*columns).distinct()), n=F.count("*")
     )
-    positions = range_slices(positions, node, ["seq"], found["n"])
+    positions = range_slices(positions, node, ["seq"], needed=is_many(found["n"]))
     moves = scan(positions, node, ["seq"], max_before={"before": F.struct("seq", "lat", "lon")})
     moves = checkpoint(moves.where("before is null or lat != before.lat or lon != before.lon"))
     moves = checkpoint(scan(moves, node, ["seq"], sum_before={"n_before": F.lit(1)}))

@@ -197,8 +197,11 @@ class Store:
             rows.write.parquet(f"{base}/{write}")
             return [write]
         # Rebalancing gathers a small date into a few files and splits a large one over many tasks.
-        salt = F.pmod(F.hash(*list(table.columns)[:3]), WRITERS_PER_PARTITION)
+        leading = list(table.columns)[:3]
+        salt = F.pmod(F.hash(*leading), WRITERS_PER_PARTITION)
         rows = rows.withColumn("_salt", salt).hint("rebalance", table.partition, "_salt").drop("_salt")
+        # The writer sorts by date anyway. Sorting on lets later filters on ids skip row groups.
+        rows = rows.sortWithinPartitions(table.partition, *leading)
         rows.write.partitionBy(table.partition).parquet(f"{base}/{write}")
         return self._partition_folders(base, write)
 

@@ -151,7 +151,7 @@ def test_strict_bounds_and_the_row_limit_lose_observations():
     assert outcomes == ["outside", "kept", "kept", "over_limit", "outside"]
 
 
-def test_revisions_are_numbered_across_slices_of_one_hot_hour():
+def test_revisions_are_numbered_across_slices_of_one_hot_hour(as_if_large):
     pages = [observation_page(seq, pair(1, seq // 3 % 2)) for seq in range(60)]
     revisions = observations.observation_revisions(table("observation_pages", pages))
     assert tuples(revisions, "revision_no", "seq") == [(number, 3 * number) for number in range(1, 20)]

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from airledger.operators.ordered import numbered, range_slices, scan, values_at_ranks
+from airledger.operators.ordered import has_hot_group, numbered, range_slices, scan, values_at_ranks
 from airledger.operators.spans import HIGHEST, LOWEST, join_spans
 from tests.builders import frame, in_order, tuples
 
@@ -18,6 +18,14 @@ def skewed():
     return [(chance.choice([0, 1, 1, 1, 1, place]), place, chance.randrange(-9, 9)) for place in range(600)]
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "key", "is_hot"),
+    [(300_000, "if(id % 3 = 0, 0, id)", True), (300_000, "id % 5", False), (9, "0", False), (0, "0", False)],
+)
+def test_a_group_is_hot_if_it_is_large_and_over_its_share(spark, n_rows, key, is_hot):
+    assert has_hot_group(spark.range(n_rows).selectExpr(f"{key} as key"), ["key"]) == is_hot
+
+
 def test_a_hot_key_is_cut_into_even_slices(skewed):
     sliced = range_slices(frame(SCHEMA, skewed), ["key"], ["place"])
     sizes = [size for (size,) in tuples(sliced.where("key = 1").groupBy("slice").count(), "count")]
@@ -25,9 +33,9 @@ def test_a_hot_key_is_cut_into_even_slices(skewed):
     assert max(sizes) < len(skewed) / 3
 
 
-@pytest.mark.parametrize("n_rows", [None, 600])
-def test_a_scan_sees_the_whole_group_whether_sliced_or_not(skewed, n_rows):
-    sliced = range_slices(frame(SCHEMA, skewed), ["key"], ["place"], n_rows)
+@pytest.mark.parametrize("needed", [True, False])
+def test_a_scan_sees_the_whole_group_whether_sliced_or_not(skewed, needed):
+    sliced = range_slices(frame(SCHEMA, skewed), ["key"], ["place"], needed)
     scanned = scan(
         sliced,
         ["key"],
@@ -50,7 +58,7 @@ def test_numbers_have_no_gaps(skewed):
 
 
 def test_ranks_are_exact_among_repeated_values(skewed):
-    found = values_at_ranks(frame(SCHEMA, skewed), ["key"], "value", low="1", middle="(n + 1) div 2")
+    found = values_at_ranks(frame(SCHEMA, skewed), ["key"], "value", {"low": "1", "middle": "(n + 1) div 2"})
     for key, n, low, middle in tuples(found):
         values = sorted(value for other, _, value in skewed if other == key)
         assert (n, low, middle) == (len(values), values[0], values[(n - 1) // 2])

@@ -48,7 +48,7 @@ def test_an_outage_is_strictly_longer_than_an_hour_and_may_span_years():
     assert tuples(outages, "gap_seconds", "missed_packets") == [(3600, 359), (1_799_999_999, 179_999_998)]
 
 
-def test_delays_round_down_and_disorder_looks_at_all_earlier_packets():
+def test_delays_round_down_and_disorder_looks_at_all_earlier_packets(as_if_large):
     clocks = [9, 1, 2, 9, 10.5]
     packets = [packet(n, ts=at(seconds=clock), insert_ts=at(seconds=10)) for n, clock in enumerate(clocks)]
     assert tuples(node_health.packet_lateness(table("packets", packets))) == [(1, 5, 1, 9, 9, 1, 2)]

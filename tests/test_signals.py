@@ -22,8 +22,8 @@ def history():
     return rows
 
 
-@pytest.fixture(params=[4, 150], ids=["long slices", "slices of a few rows"])
-def stored(request, spark, history):
+@pytest.fixture(params=[1, 4, 150], ids=["unsliced", "long slices", "slices of a few rows"])
+def stored(request, spark, history, as_if_large):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", request.param)
     strays = [reading(-1), reading(0, sensor_id=0), reading(0, sensor_id=2)]
@@ -61,7 +61,7 @@ def test_smoothing(history, stored):
     assert dict(tuples(smoothed, "packet_id", "smoothed")) == pytest.approx(expected, rel=1e-9)
 
 
-def test_drift_starts_at_the_first_well_covered_day():
+def test_drift_starts_at_the_first_well_covered_day(as_if_large):
     days = [[5] * 9 + [0], list(range(1, 11)), [], [11] * 11]
     rows = [(day * 100 + n, day, r2) for day, values in enumerate(days) for n, r2 in enumerate(values)]
     stored = tables(
