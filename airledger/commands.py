@@ -49,7 +49,10 @@ def command(function: Callable) -> Callable:
 def init(
     store: Store, *, reset: bool = False, export: Export | None = None, keep_orphans: bool = False
 ) -> None:
-    """Create a store's tables if missing, or reset them, and optionally import an export."""
+    """Create a store's tables if missing, or reset them, and optionally import an export.
+
+    After a reset, streams need a new progress folder to read their files again.
+    """
     tables = {table.name: export.as_written(table.name) for table in CORE_TABLES} if export else {}
     setup.create_tables(store, reset)
     if tables:

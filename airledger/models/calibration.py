@@ -17,7 +17,7 @@ from airledger.operators.colocation import (
 from airledger.operators.neighbours import NEIGHBOUR_M
 from airledger.operators.reports import with_ambient
 from airledger.operators.spatial import POSITION, SITE, colocated_stations, pairs_within
-from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
+from airledger.scratch import checkpoint, lookup_table, loop_state
 
 # Each coefficient, and the term of a sensor hour that it multiplies.
 TERMS = {"coef_log_r2": "ln(mean_r2)", "coef_t": "t", "coef_rh": "rh"}
@@ -73,7 +73,7 @@ def transfer_calibrations(
         fitted = _calibrate(checkpoint(lessons), F.avg("inherited").alias("inherited")).selectExpr(
             "* except (inherited)", "hypot(rmse, inherited) as uncertainty", f"{hops} as hops"
         )
-        calibrations, found = checkpoint_measuring(
+        calibrations, found = loop_state(
             fitted if calibrations is None else calibrations.union(fitted), farthest=F.max("hops")
         )
         concentrations = _concentrations(all_hours, calibrations)

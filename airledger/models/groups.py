@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.scratch import checkpoint_measuring
+from airledger.scratch import checkpoint_measuring, loop_state
 
 # The most values of one group that a task is given.
 MAX_LOCAL_VALUES = 50_000
@@ -25,7 +25,7 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
 def until_settled(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Advance the rows of `state`, one per group, until `is_settled` holds for all of them."""
     while True:
-        state, found = checkpoint_measuring(state, n_open=F.expr("count_if(not is_settled)"))
+        state, found = loop_state(state, n_open=F.expr("count_if(not is_settled)"))
         if not found["n_open"]:
             return state
         state = state.where("is_settled").unionByName(advance(state.where("not is_settled")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger.concurrency import on_every_core
 from airledger.functions import geo
 from airledger.operators.spatial import COLOCATION_M, POSITION, pairs_within, station_sites
-from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
+from airledger.scratch import checkpoint, lookup_table, loop_state
 
 NEIGHBOUR_M = 500.0
 
@@ -88,7 +88,7 @@ def spread_labels(positions: DataFrame, reach_m: float, step: int) -> DataFrame:
             "coalesce(offer.label, label) as label",
             "is_shared is true as is_news",
         )
-        points, found = checkpoint_measuring(improved, has_news=F.bool_or("is_news"))
+        points, found = loop_state(improved, has_news=F.bool_or("is_news"))
         has_news = found["has_news"]
     return points.where(f"hops < {UNREACHED}").select(*POSITION, "hops", "label")
 

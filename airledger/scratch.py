@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# The largest lookup table that is broadcast, measured as JSON text.
+# The largest lookup table that is broadcast.
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -49,6 +49,18 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(rows), observation.get
 
 
+def loop_state(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """As `checkpoint_measuring`, for rows from which the next pass of a loop derives its own.
+
+    They are written as a table, whose size Spark knows. A checkpoint would hand on an estimate that
+    every join multiplies, and after twenty passes that number alone takes minutes to compute.
+    """
+    path = new_folder(rows.sparkSession, "state")
+    rows, observation = measuring(rows, **measures)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and mark it for broadcast if it measures small enough.
 
@@ -57,6 +69,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The checkpoint matters then too: Spark cannot split a hot key while the other side of the join is
     an aggregation on that same key.
     """
-    rows, found = checkpoint_measuring(rows, size=F.expr("sum(octet_length(to_json(struct(*))))"))
+    row_bytes = " + ".join(_bytes(name, sql_type) for name, sql_type in rows.dtypes)
+    rows, found = checkpoint_measuring(rows, size=F.expr(f"sum({row_bytes})"))
     is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return F.broadcast(rows) if is_allowed and (found["size"] or 0) <= MAX_BROADCAST_BYTES else rows
+
+
+def _bytes(column: str, sql_type: str) -> str:
+    """SQL for roughly the bytes that a value takes in a row."""
+    if sql_type.startswith(("array", "map", "struct")):
+        return f"8 + coalesce(octet_length(to_json({column})), 0)"
+    return f"8 + coalesce(octet_length({column}), 0)" if sql_type in ("string", "binary") else "8"

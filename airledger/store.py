@@ -151,7 +151,7 @@ class Store:
             declared[name] = asdict(change.table)
         self._publish(declared, folders, self._state["notes"] | notes)
 
-    def compact(self, max_folders: int = 32) -> None:
+    def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition that appends have scattered over more than `max_folders`."""
         changes = []
         for table in self.tables.values():
@@ -200,7 +200,7 @@ class Store:
         leading = list(table.columns)[:3]
         salt = F.pmod(F.hash(*leading), WRITERS_PER_PARTITION)
         rows = rows.withColumn("_salt", salt).hint("rebalance", table.partition, "_salt").drop("_salt")
-        # The writer sorts by date anyway. Sorting on lets later filters on ids skip row groups.
+        # The writer sorts by date anyway. Sorting further lets filters on ids skip row groups.
         rows = rows.sortWithinPartitions(table.partition, *leading)
         rows.write.partitionBy(table.partition).parquet(f"{base}/{write}")
         return self._partition_folders(base, write)

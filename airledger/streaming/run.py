@@ -15,12 +15,13 @@ class Run:
 
     `progress` is the folder in which Spark records the files already read. The job looks for new
     ones at the interval `every`, such as "6 hours"; without one, it takes what has landed and stops.
-    `max_files` limits the size of a batch.
+    `max_files` limits the size of a batch, and a date is compacted once it lies in over `max_folders`.
     """
 
     progress: str
     every: str | None = None
     max_files: int | None = None
+    max_folders: int = 256
 
     def start(
         self, stream: DataFrame, store: Store, apply: Callable[[Store, DataFrame], None]
@@ -30,7 +31,7 @@ class Run:
         def on_batch(batch: DataFrame, _: int) -> None:
             store.reload()
             apply(store, batch)
-            store.compact()
+            store.compact(self.max_folders)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

@@ -130,9 +130,9 @@ def test_components_match_numpy_on_complete_samples():
 def test_calibrations_travel_down_a_street_and_no_farther():
     chance = np.random.default_rng(12)
     no2 = chance.integers(10, 80, 24)
-    nodes = [node(n, lat=46 + 0.004 * n) for n in (0, 1, 2, 3, 9)]
+    nodes = [node(n, lat=46 + 0.004 * n) for n in (*range(15), 20)]
     cells = [(100 * row["node_id"] + hour, row["node_id"], hour) for row in nodes for hour in range(24)]
-    resistance = {key: int(np.exp(12 + n + (-1) ** n * no2[hour] / 50)) for key, n, hour in cells}
+    resistance = {key: int(np.exp(12 + n / 4 + (-1) ** n * no2[hour] / 50)) for key, n, hour in cells}
     stored = tables(
         readings=[reading(key, n, resistance[key]) for key, n, _ in cells],
         packets=[packet(key, n, at(hour), t=key % 7, attrs='{"RH": 50}') for key, n, hour in cells],
@@ -142,8 +142,8 @@ def test_calibrations_travel_down_a_street_and_no_farther():
         measurements=[("station-1", "NO2", at(hour + 1), int(no2[hour])) for hour in range(16)],
     )
     fitted, concentrations = calibration.transfer_calibrations(**stored)
-    assert tuples(fitted, "node_id", "hops") == [(0, 0), (1, 1), (2, 2), (3, 3), (9, None)]
-    at_the_far_end = calibration.node_concentrations(concentrations).where("node_id = 3")
+    assert tuples(fitted, "node_id", "hops") == [*((n, n) for n in range(15)), (20, None)]
+    at_the_far_end = calibration.node_concentrations(concentrations).where("node_id = 14")
     assert [value for _, value in tuples(at_the_far_end, "ts", "no2")] == pytest.approx(no2, abs=0.01)
 
 

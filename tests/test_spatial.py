@@ -95,6 +95,12 @@ def test_hops_are_those_of_a_breadth_first_search(nodes, stations, tile_limit):
     )
 
 
+def test_a_chain_may_cross_dozens_of_tiles():
+    road = [node(step, lat=0.004 * step, lon=0) for step in range(2400)]
+    found = neighbours.calibration_hops(**tables(nodes=road, stations=[station(1, 0, 0)]))
+    assert tuples(found) == [(step, step, 1) for step in range(2400)]
+
+
 def test_interpolation_counts_every_station_row_and_floors_the_distance():
     stations = [station(1), station(2, station="station-1"), station(3, 46.0001), station(4, 47)]
     values = [("station-1", 10), ("station-3", 40), ("station-4", 1000)]
