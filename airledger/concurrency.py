@@ -16,5 +16,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def on_every_core(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out by `keys` rows that are few but laborious, which Spark would merge into one task."""
+    """Share out rows that are few but laborious, by `keys` or else in turn, among all cores."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -44,6 +44,16 @@ def with_match(rows: DataFrame, parents: DataFrame, key: list[str], flag: str) -
     return rows.join(keys, key, "left").fillna({flag: False})
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a batch, in which `key` is unique, that a much larger stored table lacks.
+
+    A plain anti-join would shuffle the stored table. A small batch is instead sent to its scan, and only
+    the keys found there come back.
+    """
+    found = stored.join(lookup_table(rows.select(*key)), key, "left_semi")
+    return rows.join(found, key, "left_anti")
+
+
 def find_orphans(
     nodes: DataFrame, sensors: DataFrame, packets: DataFrame, readings: DataFrame
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from airledger.functions.pollutants import MEASUREMENT_KEY
 from airledger.functions.times import month_start
 from airledger.operators import bulletins, merging, observations
 from airledger.operators.bulletins import Conventions
-from airledger.scratch import checkpoint_measuring
+from airledger.operators.integrity import absent_from
+from airledger.scratch import checkpoint_measuring, lookup_table
 from airledger.sources.bulletin_files import read_bulletins
 from airledger.sources.envelopes import OBSERVATION_FILES
 from airledger.store import Change, Note, Store, append, partition_names, replace
@@ -207,13 +208,13 @@ def _as_measurements(offers: DataFrame, source: str) -> DataFrame:
 
 
 def _insert_absent(store: Store, candidates: DataFrame, months: list[str], source: str) -> Change:
-    stored = store.read(MEASUREMENTS, months)
-    absent = merging.first_offers(candidates).join(stored, MEASUREMENT_KEY, "left_anti")
+    absent = absent_from(merging.first_offers(candidates), store.read(MEASUREMENTS, months), MEASUREMENT_KEY)
     return append(MEASUREMENTS, _as_measurements(absent, source))
 
 
 def _overwrite(store: Store, offers: DataFrame, months: list[str], source: str) -> Change:
-    kept = store.read(MEASUREMENTS, months).join(offers, MEASUREMENT_KEY, "left_anti")
+    keys = lookup_table(offers.select(*MEASUREMENT_KEY))
+    kept = store.read(MEASUREMENTS, months).join(keys, MEASUREMENT_KEY, "left_anti")
     return replace(MEASUREMENTS, kept.unionByName(_as_measurements(offers, source)), months)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import reports
-from airledger.plans.ingest import Ingestion, packet_totals, plan_ingestion
-from airledger.scratch import checkpoint
+from airledger.operators.registry import Registry
+from airledger.plans.ingest import packet_totals, plan_ingestion
+from airledger.scratch import checkpoint, lookup_table
 from airledger.store import Change, Note, Store, partitions_of, replace
 from airledger.tables import HOURLY, HOURLY_TOTALS, NODES, PACKETS, READINGS, SENSORS
 
@@ -39,20 +40,20 @@ def ingest_and_report(store: Store, messages: DataFrame) -> None:
         store.read(HOURLY_TOTALS, days), packet_totals(batch.screened, batch.registry)
     )
     labels = batch.registry.sensors, batch.registry.nodes
-    report = _report_changes(store, totals, days, _relabelled_days(store, batch), *labels)
-    store.commit(*batch.changes, *report)
+    relabelled_days = _relabelled_days(store, batch.registry) if batch.changes_registry else set()
+    store.commit(*batch.changes, *_report_changes(store, totals, days, relabelled_days, *labels))
 
 
-def _relabelled_days(store: Store, batch: Ingestion) -> set[str]:
-    """The reported days on which a node or sensor appears whose description the batch changes."""
+def _relabelled_days(store: Store, registry: Registry) -> set[str]:
+    """The reported days on which a node or sensor appears whose description `registry` changes."""
     totals = store.read(HOURLY_TOTALS)
 
     def affected(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         relabelled = before.select(key, "description").subtract(after.select(key, "description"))
-        return totals.join(relabelled, key, "left_semi").select("event_date")
+        return totals.join(lookup_table(relabelled), key, "left_semi").select("event_date")
 
-    by_node = affected(store.read(NODES), batch.registry.nodes, "node_id")
-    by_sensor = affected(store.read(SENSORS), batch.registry.sensors, "sensor_id")
+    by_node = affected(store.read(NODES), registry.nodes, "node_id")
+    by_sensor = affected(store.read(SENSORS), registry.sensors, "sensor_id")
     return set(partitions_of(by_node.union(by_sensor), HOURLY_TOTALS))
 
 

@@ -32,6 +32,7 @@ class Ingestion:
     registry: Registry
     screened: DataFrame
     event_dates: list[str]
+    changes_registry: bool = False
 
 
 def ingest_folder(store: Store, folder: str, kinds: Collection[str] | None = None) -> None:
@@ -63,7 +64,7 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
     )
     requests = checkpoint(parse_requests(watched))
     extent, registry, changes = observation.get, stored_registry(store), []
-    if extent["last_request"] is not None:
+    if changes_registry := extent["last_request"] is not None:
         registry = registry.after(requests.where(f"seq > {settled_seq}L"))
         changes += [replace(NODES, registry.nodes), replace(SENSORS, registry.sensors)]
         changes.append(Note(SETTLED_SEQ, extent["last_request"]))
@@ -78,7 +79,7 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         append(REFUSED_MESSAGES, telemetry.refused_messages(*screened)),
         log.record(batch.screened, requests),
     ]
-    return Ingestion(changes, registry, batch.screened, batch.event_dates)
+    return Ingestion(changes, registry, batch.screened, batch.event_dates, changes_registry)
 
 
 def stored_registry(store: Store) -> Registry:

@@ -10,7 +10,7 @@ from airledger.concurrency import side_by_side
 from airledger.operators import integrity
 from airledger.operators.integrity import ID_COLUMNS, READING_KEY
 from airledger.plans.setup import reserve_ids
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 from airledger.store import Change, Store, partition_names, partitions_of, replace
 from airledger.tables import (
     NODES,
@@ -46,7 +46,8 @@ def upsert_readings(store: Store, staged_readings: DataFrame) -> DataFrame:
     )
     winners = integrity.last_corrections(checked.where("faults = ''"))
     stored = store.read(READINGS, found["days"])
-    merged = stored.join(winners, READING_KEY, "left_anti").unionByName(winners.drop("seq"))
+    untouched = stored.join(lookup_table(winners.select(*READING_KEY)), READING_KEY, "left_anti")
+    merged = untouched.unionByName(winners.drop("seq"))
     store.commit(replace(READINGS, merged, found["days"]), _quarantine(store, checked))
     return integrity.with_match(winners, stored, READING_KEY, "was_stored").selectExpr(
         *READING_KEY, "seq", "if(was_stored, 'updated', 'inserted') as outcome"
@@ -142,14 +143,16 @@ def _deletion(
     """The changes that delete some stored sensors and packets, and every reading of either."""
     changes, days, deleted_keys = [], set(), []
     if sensors is not None:
-        deleted_keys.append(sensors.select("sensor_id"))
+        sensors = lookup_table(sensors.select("sensor_id"))
+        deleted_keys.append(sensors)
         changes.append(replace(SENSORS, store.read(SENSORS).join(sensors, "sensor_id", "left_anti")))
         days.update(partitions_of(store.read(READINGS).join(sensors, "sensor_id", "left_semi"), READINGS))
     if packets is not None:
         packets, found = checkpoint_measuring(
             packets.select("packet_id", "event_date"), days=partition_names("event_date")
         )
-        deleted_keys.append(packets.select("packet_id"))
+        packets = lookup_table(packets.select("packet_id"))
+        deleted_keys.append(packets)
         survivors = store.read(PACKETS, found["days"]).join(packets, "packet_id", "left_anti")
         changes.append(replace(PACKETS, survivors, found["days"]))
         days.update(found["days"])

@@ -68,4 +68,4 @@ class Rehearsal:
         shares = [part / STREAM_BATCHES for part in range(1, STREAM_BATCHES)]
         cuts = rows.agg(F.percentile_approx("seq", shares, 100)).first()[0] or [0] * len(shares)
         reached = [F.lit(True), *(F.col("seq") > cut for cut in cuts), F.lit(False)]
-        return [on_every_core(rows.where(start & ~end), "seq") for start, end in pairwise(reached)]
+        return [on_every_core(rows.where(start & ~end)) for start, end in pairwise(reached)]

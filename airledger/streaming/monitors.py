@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions import json_values as js
+from airledger.operators.integrity import absent_from
 from airledger.operators.messages import well_formed_packets
 from airledger.operators.traffic import merge_sessions
 from airledger.plans.message_log import MessageLog
@@ -121,7 +122,7 @@ def stream_drop_resent(store: Store, folder: str, run: Run) -> StreamingQuery:
         )
         firsts, found = checkpoint_measuring(firsts, days=partition_names("event_date"))
         passed_on = store.read(SAMPLES, found["days"])
-        store.commit(append(SAMPLES, firsts.join(passed_on, sample, "left_anti")))
+        store.commit(append(SAMPLES, absent_from(firsts, passed_on, sample)))
 
     packets = _packets(store, folder, run).select(*sample, "sensor_ts", "seq", "received_at", "body")
     return run.start(packets, store, apply)

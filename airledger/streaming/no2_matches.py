@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions import json_values as js
 from airledger.functions.times import hour_start, plus_hours
+from airledger.operators.integrity import absent_from
 from airledger.operators.messages import well_formed_packets
 from airledger.operators.observations import parse_pairs
 from airledger.operators.spatial import colocated_stations
@@ -93,7 +94,7 @@ def _match(store: Store, batch: DataFrame) -> None:
     old_packets = store.read(STATION_PACKETS, found["days"])
     old_values = store.read(POLLED_NO2, found["days"])
     new_packets = STATION_PACKETS.conform(
-        batch.where("offer is null").dropDuplicates(["seq"]).join(old_packets, "seq", "left_anti")
+        absent_from(batch.where("offer is null").dropDuplicates(["seq"]), old_packets, ["seq"])
     )
     new_values = checkpoint(
         batch.where("offer is not null")
@@ -102,7 +103,7 @@ def _match(store: Store, batch: DataFrame) -> None:
         .join(old_values, STATION_HOUR, "left_anti")
     )
     matches = new_packets.join(old_values.unionByName(new_values), STATION_HOUR).unionByName(
-        old_packets.join(new_values, STATION_HOUR)
+        old_packets.join(lookup_table(new_values), STATION_HOUR)
     )
     store.commit(
         append(STATION_PACKETS, new_packets),
