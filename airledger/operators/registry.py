@@ -1,6 +1,7 @@
 """The registry of nodes and sensors, and how registrations and replacements change it."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from airledger.functions import json_values as js
 from airledger.functions.geo import point_text
 from airledger.operators.integrity import highest_ids
+from airledger.operators.messages import CHANNEL_SUFFIXES
 from airledger.operators.ordered import is_many, range_slices, scan
+from airledger.operators.spans import LOWEST
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 from airledger.tables import NODES, SENSORS, Table
 
@@ -35,6 +38,11 @@ class Registry:
             highest["sensor_id"],
         )
 
+    @cached_property
+    def directory(self) -> DataFrame:
+        """The lookup table from a `node_name` to its `node_id`, `created_seq` and filled `slots`."""
+        return lookup_table(_ids_by_name(self.nodes).join(_channel_keys(self.sensors), "node_id", "left"))
+
     def after(self, requests: DataFrame) -> "Registry":
         """The registry once the valid rows of `messages.parse_requests` are applied in seq order."""
         requests, found = checkpoint_measuring(
@@ -58,11 +66,18 @@ class Registry:
         )
 
 
-def node_directory(nodes: DataFrame) -> DataFrame:
-    """The `node_id` and `created_seq` behind each name. If an export repeats one, the lowest id has it."""
-    return nodes.groupBy("node_name").agg(
-        F.min("node_id").alias("node_id"), F.min_by("created_seq", "node_id").alias("created_seq")
-    )
+def in_service(sensors: DataFrame) -> DataFrame:
+    """The sensors that are active, or were until a message retired them."""
+    return sensors.where("active or retired_seq is not null")
+
+
+def filled_slots(sensors: DataFrame) -> DataFrame:
+    """Each slot that holds a sensor, with the seq `since` which it has.
+
+    A replacement refills a slot at once, so one that is filled stays filled.
+    """
+    since = F.expr(f"min(coalesce(opened_seq, {LOWEST}L)) as since")
+    return in_service(sensors).groupBy(*SLOT).agg(since)
 
 
 def node_listing(nodes: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -82,6 +97,24 @@ def sensor_listing(nodes: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def _ids_by_name(nodes: DataFrame) -> DataFrame:
+    """The `node_id` and `created_seq` behind each name. If an export repeats one, the lowest id has it."""
+    return nodes.groupBy("node_name").agg(
+        F.min("node_id").alias("node_id"), F.min_by("created_seq", "node_id").alias("created_seq")
+    )
+
+
+def _channel_keys(sensors: DataFrame) -> DataFrame:
+    """Per node, its filled `slots` with their packet keys, which are null under an improper name.
+
+    The array has one entry per channel of the device, however long the slots' history is.
+    """
+    stem = "if(startswith(name, 'S') and endswith(name, '_ID'), left(name, length(name) - 3), null)"
+    keys = ", ".join(f"{stem} || '{suffix}' as {name}" for name, suffix in CHANNEL_SUFFIXES.items())
+    slots = F.expr(f"collect_list(struct(name, since, {keys})) as slots")
+    return filled_slots(sensors).groupBy("node_id").agg(slots)
+
+
 def _upsert_nodes(nodes: DataFrame, registrations: DataFrame) -> DataFrame:
     """The last registration of a name sets position and description. New nodes lack an id."""
     latest = registrations.groupBy("node_name").agg(
@@ -107,7 +140,7 @@ def _upsert_nodes(nodes: DataFrame, registrations: DataFrame) -> DataFrame:
 def _slot_events(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per slot that a request lists, for nodes that were known when it arrived."""
     return (
-        requests.join(lookup_table(node_directory(nodes)), "node_name")
+        requests.join(lookup_table(_ids_by_name(nodes)), "node_name")
         .where("created_seq is null or created_seq <= seq")
         .selectExpr(
             "node_id",

@@ -9,9 +9,8 @@ from airledger.functions import json_values as js
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
 from airledger.operators.messages import CHANNEL_SUFFIXES, packet_attrs, parse_packets
-from airledger.operators.registry import SLOT, Registry, node_directory
+from airledger.operators.registry import SLOT, Registry, in_service
 from airledger.operators.spans import LOWEST, join_spans
-from airledger.scratch import lookup_table
 from airledger.tables import REFUSED_MESSAGES
 
 IS_UNKNOWN = "node_id is null or created_seq > seq"
@@ -25,10 +24,7 @@ def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     when a sensor active by then lacks one of its three values. Rows gain `node_id`, `attrs`, and
     in `channels` the values of each filled slot.
     """
-    nodes = node_directory(registry.nodes)
-    nodes = lookup_table(nodes.join(_channel_keys(registry.sensors), "node_id", "left"))
-    packets = parse_packets(messages.dropDuplicates(["seq"])).join(nodes, "node_name", "left")
-
+    packets = parse_packets(messages.dropDuplicates(["seq"])).join(registry.directory, "node_name", "left")
     # Read inside one expression, the map of fields is never copied into a row.
     packets = packets.select("*", F.inline(F.transform(F.array(js.fields()), _contents)))
     is_numeric = " and ".join(f"abs(channel.{name}) < {js.NUMBER_LIMIT}d" for name in CHANNEL_SUFFIXES)
@@ -55,7 +51,7 @@ def screen_requests(requests: DataFrame, registry: Registry, settled_seq: int =
             when {IS_UNKNOWN} then 'unknown_node'
         end"""
     )
-    nodes = lookup_table(node_directory(registry.nodes))
+    nodes = registry.directory.drop("slots")
     return requests.dropDuplicates(["seq"]).join(nodes, "node_name", "left").withColumn("reason", reason)
 
 
@@ -92,21 +88,12 @@ def packet_readings(packets: DataFrame, sensors: DataFrame) -> DataFrame:
     Arrival decides, not the packet's clock. Rows keep the packet's columns, and gain `sensor_id`,
     `r1`, `r2` and `volt`.
     """
-    fitted = _in_service(sensors).select(*SLOT, "sensor_id", "opened_seq", "retired_seq")
+    fitted = in_service(sensors).select(*SLOT, "sensor_id", "opened_seq", "retired_seq")
     channels = packets.selectExpr("* except (channels)", "inline(channels)")
     readings = join_spans(channels, fitted, SLOT, "seq", "opened_seq", "retired_seq")
     return readings.withColumn("r2", whole_number("r2"))
 
 
-def filled_slots(sensors: DataFrame) -> DataFrame:
-    """Each slot that holds a sensor, with the seq `since` which it has.
-
-    A replacement refills a slot at once, so one that is filled stays filled.
-    """
-    since = F.expr(f"min(coalesce(opened_seq, {LOWEST}L)) as since")
-    return _in_service(sensors).groupBy(*SLOT).agg(since)
-
-
 def _contents(fields: Column) -> Column:
     """A packet's `attrs`, and the `channels` of those of its node's `slots` that are filled by then."""
 
@@ -116,19 +103,3 @@ def _contents(fields: Column) -> Column:
 
     channels = F.transform(F.expr("filter(slots, slot -> slot.since <= seq)"), channel)
     return F.struct(channels.alias("channels"), packet_attrs(fields).alias("attrs"))
-
-
-def _in_service(sensors: DataFrame) -> DataFrame:
-    """The sensors that are active, or were until a message retired them."""
-    return sensors.where("active or retired_seq is not null")
-
-
-def _channel_keys(sensors: DataFrame) -> DataFrame:
-    """Per node, its filled `slots` with their packet keys, which are null under an improper name.
-
-    The array has one entry per channel of the device, however long the slots' history is.
-    """
-    stem = "if(startswith(name, 'S') and endswith(name, '_ID'), left(name, length(name) - 3), null)"
-    keys = ", ".join(f"{stem} || '{suffix}' as {name}" for name, suffix in CHANNEL_SUFFIXES.items())
-    slots = F.expr(f"collect_list(struct(name, since, {keys})) as slots")
-    return filled_slots(sensors).groupBy("node_id").agg(slots)

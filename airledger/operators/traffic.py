@@ -8,7 +8,7 @@ from airledger.functions.times import floor_to, hour_start
 from airledger.operators import telemetry
 from airledger.operators.messages import CHANNEL_SUFFIXES, parse_requests, well_formed_packets
 from airledger.operators.ordered import is_many, range_slices, scan
-from airledger.operators.registry import SLOT, Registry
+from airledger.operators.registry import SLOT, Registry, filled_slots
 from airledger.operators.spans import join_spans
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 
@@ -49,7 +49,7 @@ def unregistered_channels(node_messages: DataFrame, nodes: DataFrame, sensors: D
         packets.select("node_id", "node_name", "seq", F.explode(F.map_keys(js.fields())).alias("key"))
         .where(F.col("key").rlike(rf"^S\d+({'|'.join(CHANNEL_SUFFIXES.values())})\z"))
         .withColumn("name", F.expr("substring_index(key, '_', 1) || '_ID'"))
-        .join(lookup_table(telemetry.filled_slots(registry.sensors)), SLOT, "left")
+        .join(lookup_table(filled_slots(registry.sensors)), SLOT, "left")
         .where("since is null or since > seq")
         .groupBy("node_name", F.col("name").alias("sensor_name"))
         .agg(

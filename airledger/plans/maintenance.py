@@ -1,6 +1,6 @@
 """Corrections and deletions in the stored telemetry. Only the days concerned are rewritten."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from airledger.operators import integrity
 from airledger.operators.integrity import ID_COLUMNS, READING_KEY
 from airledger.plans.setup import reserve_ids
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
-from airledger.store import Change, Store, partition_names, partitions_of, replace
+from airledger.store import Change, Partitions, Store, partition_names, partitions_of, replace
 from airledger.tables import (
     NODES,
     PACKETS,
@@ -75,10 +75,18 @@ def delete_packets(store: Store, condition: str) -> None:
 
 
 def purge_telemetry(store: Store, before: datetime) -> None:
-    """Delete the packets measured before an instant and all retired sensors, with their readings."""
+    """Delete the packets measured before an instant and all retired sensors, with their readings.
+
+    Days that have wholly expired are dropped without being read.
+    """
+    last_day = str(before.astimezone(UTC).date())
+    expired = {day for day in store.partitions(PACKETS) if day < last_day}
     sensors = store.read(SENSORS).where("active is not true")
-    packets = store.read(PACKETS).where(F.col("sensor_ts") < before)
-    store.commit(*_deletion(store, sensors, packets))
+    packets = store.read(PACKETS, [last_day]).where(F.col("sensor_ts") < before)
+    store.commit(
+        *(replace(table, table.empty(store.spark), expired) for table in (PACKETS, READINGS)),
+        *_deletion(store, sensors, packets, within=store.partitions(READINGS) - expired),
+    )
 
 
 def drop_resent_packets(store: Store) -> DataFrame:
@@ -138,15 +146,19 @@ def _rekey(store: Store, new_ids: dict[str, DataFrame]) -> DataFrame:
 
 
 def _deletion(
-    store: Store, sensors: DataFrame | None = None, packets: DataFrame | None = None
+    store: Store,
+    sensors: DataFrame | None = None,
+    packets: DataFrame | None = None,
+    within: Partitions = None,
 ) -> list[Change]:
-    """The changes that delete some stored sensors and packets, and every reading of either."""
+    """The changes that delete some stored sensors and packets, and their readings `within` some days."""
     changes, days, deleted_keys = [], set(), []
     if sensors is not None:
         sensors = lookup_table(sensors.select("sensor_id"))
         deleted_keys.append(sensors)
         changes.append(replace(SENSORS, store.read(SENSORS).join(sensors, "sensor_id", "left_anti")))
-        days.update(partitions_of(store.read(READINGS).join(sensors, "sensor_id", "left_semi"), READINGS))
+        of_sensors = store.read(READINGS, within).join(sensors, "sensor_id", "left_semi")
+        days.update(partitions_of(of_sensors, READINGS))
     if packets is not None:
         packets, found = checkpoint_measuring(
             packets.select("packet_id", "event_date"), days=partition_names("event_date")

@@ -21,9 +21,13 @@ class BulletinRequest:
         """The address below the feed's base URL."""
         return f"{self.date_from},{self.date_to}/{self.station_list}"
 
-    def is_last(self, body: bytes) -> bool:
-        """Whether an answer has nothing below its first line, so that no older page is needed."""
-        return sum(1 for line in body.splitlines() if line) < 2
+    def is_last(self, body: bytes | None) -> bool:
+        """Whether no older page is to follow.
+
+        An answer with nothing below its first line ends the history. After a failure the older pages
+        must wait, because the loader takes a run's pages in the order in which they landed.
+        """
+        return body is None or sum(1 for line in body.splitlines() if line) < 2
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,8 @@ class ObservationRequest:
         encoded = urlencode(query, safe="$,:", quote_via=quote)
         return f"Datastreams({self.datastream_id})/Observations?{encoded}"
 
-    def is_last(self, body: bytes) -> bool:
-        """Never: a year without data says nothing about the others."""
+    def is_last(self, body: bytes | None) -> bool:
+        """Never: a year that fails or has no data says nothing about the others."""
         return False
 
 

@@ -128,7 +128,7 @@ class Downloader:
     def _answers(
         self, batches: Iterator[pa.RecordBatch], kind: type[Request], chain: str
     ) -> Iterator[pa.RecordBatch]:
-        """Fill in `fetched_at` and `body`. A chain ends at its last page, or at a failure."""
+        """Fill in `fetched_at` and `body`. The requests after a chain's last are left out."""
         ended = None
         for batch in batches:
             for row in batch.to_pylist():
@@ -136,7 +136,7 @@ class Downloader:
                     continue
                 request = kind(*(row[field.name] for field in fields(kind)))
                 body = self._answer(request)
-                if body is None or request.is_last(body):
+                if request.is_last(body):
                     ended = row[chain]
                 page = row | {"fetched_at": datetime.now(UTC), "body": body}
                 yield pa.RecordBatch.from_pylist([page], batch.schema)

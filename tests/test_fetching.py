@@ -62,6 +62,17 @@ def test_only_missing_years_are_fetched_but_every_poll_is(spark, tmp_path):
     ]
 
 
+def test_a_failing_year_does_not_hold_back_the_others(spark, tmp_path):
+    def fetch(request):
+        if request.range_start.year == 2019:
+            raise TimeoutError("made-up outage")
+        return b"{}"
+
+    downloader = Downloader(fetch, str(tmp_path), attempts=1)
+    assert downloader.observation_history(table("datastreams", [(1, "A", "O3")]), last_year=2020) == 1
+    assert tuples(OBSERVATION_FILES.read(spark, str(tmp_path)), "year(range_start)") == [(2018,), (2020,)]
+
+
 def test_the_url_fetcher_asks_for_the_last_week_below_its_base(spark, tmp_path):
     answer = tmp_path / "feed" / "2024-03-19,2024-03-26" / "1,2"
     answer.parent.mkdir(parents=True)

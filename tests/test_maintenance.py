@@ -58,6 +58,12 @@ def test_a_purge_removes_whole_days(filled):
     assert "2024-03-26" not in filled.partitions(PACKETS) | filled.partitions(READINGS)
 
 
+def test_a_purge_may_cut_within_a_day(filled):
+    maintenance.purge_telemetry(filled, before=at(24, seconds=1))
+    assert keys(filled) == [(40, 11), (99, 12), (99, 99)]
+    assert tuples(filled.read(PACKETS), "packet_id") == [(40,)]
+
+
 def test_only_the_first_copy_of_a_packet_stays(filled):
     kept = maintenance.drop_resent_packets(filled)
     assert tuples(kept, "packet_id", "n_copies", "n_readings_dropped") == [(10, 2, 1), (30, 1, 0), (40, 1, 0)]
