@@ -6,13 +6,13 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.catalog import REPORTS, run_report
 from airledger.operators.bulletins import REFRESH_DAYS, Conventions
 from airledger.plans import feeds, hourly, maintenance, modelling, setup
 from airledger.plans import ingest as ingestion
 from airledger.queries.index import QUERIES
+from airledger.reporting import REPORTS, run_report
 from airledger.sources.bulletin_files import read_bulletins
-from airledger.sources.envelopes import OBSERVATION_FILES
+from airledger.sources.envelopes import MESSAGE_FILES, OBSERVATION_FILES
 from airledger.sources.export import Export, write_export
 from airledger.sources.feed_requests import UrlFetcher
 from airledger.sources.fetching import Downloader
@@ -223,8 +223,8 @@ def repair_markers(store: Store, pages: str) -> None:
 @command
 def combine_feeds(store: Store, *, bulletins: str, observations: str, catalog: Export) -> None:
     """Rebuild the table that combines both feeds, with names and hours aligned."""
-    pages = read_bulletins(store.spark, bulletins), OBSERVATION_FILES.read(store.spark, observations)
-    feeds.combine_feeds(store, *pages, catalog["datastreams"])
+    json_pages = OBSERVATION_FILES.read(store.spark, observations).dropna(subset="seq")
+    feeds.combine_feeds(store, read_bulletins(store.spark, bulletins), json_pages, catalog["datastreams"])
 
 
 @command
@@ -275,14 +275,22 @@ def report(
     store: Store,
     *,
     catalog: Export | None = None,
+    messages: str | None = None,
+    bulletins: str | None = None,
+    observations: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
     output: str | None = None,
 ) -> None:
     """Compute a report, and preview it or write it to an export folder."""
-    stations = catalog["stations"] if catalog else None
-    rows = run_report(store, name, stations=stations, first_day=first_day, last_day=last_day)
-    _deliver(rows, name, output)
+    inputs = catalog.tables("stations", "datastreams") if catalog else {}
+    if messages:
+        inputs["node_messages"] = MESSAGE_FILES.read(store.spark, messages).dropna(subset="seq")
+    if bulletins:
+        inputs["bulletin_pages"] = read_bulletins(store.spark, bulletins)
+    if observations:
+        inputs["observation_pages"] = OBSERVATION_FILES.read(store.spark, observations).dropna(subset="seq")
+    _deliver(run_report(store, name, **inputs, first_day=first_day, last_day=last_day), name, output)
 
 
 @command

@@ -1,4 +1,4 @@
-"""The reports that can be computed on a store, by name."""
+"""The reports that can be computed on a store and on landed input, by name."""
 
 import inspect
 from typing import Any
@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 
 from airledger.models import baselines, calibration, components, faults, profiles, response
 from airledger.operators import (
+    bulletins,
     colocation,
     integrity,
+    merging,
     neighbours,
     node_health,
+    observations,
     reports,
     series,
     signals,
     spatial,
+    traffic,
 )
 from airledger.store import Store
 from airledger.tables import CORE_TABLES
@@ -56,6 +60,13 @@ REPORTS = {
         components.sensor_array_components,
         faults.detect_faulty_sensors,
         profiles.cluster_daily_profiles,
+        traffic.message_key_profile,
+        traffic.approx_reporting_nodes,
+        traffic.approx_heavy_senders,
+        bulletins.clean_local_time,
+        observations.observations_in_range,
+        observations.observation_revisions,
+        merging.feed_disagreements,
     )
 }
 

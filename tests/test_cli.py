@@ -1,15 +1,18 @@
 """The command line, from an import to reports on the store."""
 
 from datetime import date
+from inspect import signature
 
 import pytest
 
 from airledger import Store
-from airledger.catalog import REPORTS, run_report
 from airledger.cli import build_parser, main
 from airledger.concurrency import side_by_side
 from airledger.queries.sql import definition
-from tests.builders import at
+from airledger.reporting import REPORTS, run_report
+from airledger.sources.envelopes import MESSAGE_FILES
+from airledger.sources.export import RAW_TABLES
+from tests.builders import at, message, table
 from tests.comparison import assert_same_rows, export_connection
 
 
@@ -39,6 +42,12 @@ def test_sql_sees_the_tables_by_name(root, capsys):
     assert "SRID=4326;POINT(" in capsys.readouterr().out
 
 
+def test_a_report_may_read_landed_messages(root, tmp_path, capsys):
+    MESSAGE_FILES.land(table("node_messages", [message(1, "packet", {"firmware": "2"})]), str(tmp_path))
+    main(["report", "message_key_profile", root, "--messages", str(tmp_path)])
+    assert "firmware" in capsys.readouterr().out
+
+
 def test_a_report_names_the_input_that_it_lacks(root):
     with pytest.raises(ValueError, match="nearest_station needs stations"):
         main(["report", "nearest_station", root])
@@ -47,10 +56,11 @@ def test_a_report_names_the_input_that_it_lacks(root):
 def test_every_report_takes_the_wider_tables_of_a_store(spark, root, small_export):
     store = Store(spark, root)
     given = {"stations": small_export["stations"], "first_day": at().date(), "last_day": date(2024, 4, 3)}
+    on_store = [name for name in REPORTS if not set(RAW_TABLES) & set(signature(REPORTS[name]).parameters)]
 
     def columns(name):
         return lambda: run_report(store, name, **given).toArrow().column_names
 
-    for name, found in zip(REPORTS, side_by_side(spark, *map(columns, REPORTS))):
+    for name, found in zip(on_store, side_by_side(spark, *map(columns, on_store))):
         assert len(found) == len(set(found)), name
         assert not {"source", "geog", "opened_seq", "event_month", "seq"} & set(found), name
