@@ -28,6 +28,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether it has an entry of this name."""
         return self._system.exists(self._new_path(self._path, name))

@@ -49,16 +49,21 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(rows), observation.get
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now into a table, which unlike a checkpoint is compressed and read by column."""
+    path = new_folder(rows.sparkSession, "state")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def loop_state(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As `checkpoint_measuring`, for rows from which the next pass of a loop derives its own.
 
     They are written as a table, whose size Spark knows. A checkpoint would hand on an estimate that
     every join multiplies, and after twenty passes that number alone takes minutes to compute.
     """
-    path = new_folder(rows.sparkSession, "state")
     rows, observation = measuring(rows, **measures)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+    return written(rows), observation.get
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
