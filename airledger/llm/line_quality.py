@@ -6,7 +6,6 @@ that one number says all that a transition matrix could. Forward-backward gives
 probability of being good, and a document's score is their mean, weighted by the lines' lengths.
 """
 
-import math
 import operator
 import string
 import zlib
@@ -30,12 +29,14 @@ BYTE_KINDS = (
     b"!?",
     b"#$%&*+=@\\^_`~",
     b"|/<>[]{}",
-    b" \t",
 )
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(BYTE_KINDS) if byte in members), 255) for byte in range(256)
 )
-N_FEATURES = len(BYTE_KINDS) + 8
+N_FEATURES = len(BYTE_KINDS) + 7
+
+# Shares are taken as if each line had this many more plain words, so that a short one shows no extremes.
+PLAIN_WORDS = 5
 
 # Training lays the sample end to end, and cuts it into chains of this many lines.
 CHAIN_LINES = 64
@@ -102,8 +103,11 @@ def train_line_model(
     n_lines = pc.list_value_length(table["features"]).to_numpy() // N_FEATURES
     owner = np.repeat(np.arange(len(table)), n_lines)
     features = _with_neighbours(pc.list_flatten(table["features"]).to_numpy().reshape(-1, N_FEATURES), owner)
-    is_good = table["quality"].to_numpy()[owner] == 1
-    chain = np.arange(len(owner)) // CHAIN_LINES
+    return _fit(features, table["quality"].to_numpy()[owner] == 1, penalty)
+
+
+def _fit(features: np.ndarray, is_good: np.ndarray, penalty: float) -> LineModel:
+    chain = np.arange(len(is_good)) // CHAIN_LINES
     n_agreeing = np.sum((is_good[1:] == is_good[:-1]) & (chain[1:] == chain[:-1]))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -148,21 +152,21 @@ def _lines(text: bytes) -> list[bytes]:
 
 
 def _features(lines: list[bytes]) -> np.ndarray:
-    """A row of numbers from 0 to about 1 for each line. None of them depends on a vocabulary."""
+    """A row of numbers from 0 to 1 for each line. None depends on a vocabulary, or faults a short line."""
     features, seen = np.empty((len(lines), N_FEATURES), np.float32), set()
     for row, line in zip(features, lines):
         words, kinds = line.split(), line.translate(_KIND_OF_BYTE)
         n_triples = max(len(words) - 2, 0)
+        n_words, n_bytes = len(words) + PLAIN_WORDS, len(line) + 6 * PLAIN_WORDS
         row[:] = (
             1,
-            math.log(len(line)) ** 2 / 100,
-            sum(map(operator.eq, words, words[1:])) / len(words),
-            (n_triples - len(set(zip(words, words[1:], words[2:])))) / len(words),
-            sum(map(bytes.isupper, words)) / len(words),
+            sum(map(operator.eq, words, words[1:])) / n_words,
+            (n_triples - len(set(zip(words, words[1:], words[2:])))) / n_words,
+            sum(map(bytes.isupper, words)) / n_words,
             line[:1].islower(),
             line[-1] in b".?!\"'",
             line in seen,
-            *(kinds.count(kind) / len(line) for kind in range(len(BYTE_KINDS))),
+            *(kinds.count(kind) / n_bytes for kind in range(len(BYTE_KINDS))),
         )
         seen.add(line)
     # The root spreads out the small shares at which prose and junk part ways.
@@ -170,9 +174,7 @@ def _features(lines: list[bytes]) -> np.ndarray:
 
 
 def _with_neighbours(features: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Each line's features between those of the lines around it, which are 0 at its document's ends."""
-    window = np.zeros((len(features), 3, N_FEATURES))
-    window[:, 1] = features
-    upper = np.flatnonzero(owner[1:] == owner[:-1])
-    window[upper + 1, 0], window[upper, 2] = features[upper], features[upper + 1]
-    return window.reshape(-1, 3 * N_FEATURES)
+    """Each line's features between those of the lines around it; at a document's ends, its own again."""
+    line = np.arange(len(owner))
+    above, below = line - (np.diff(owner, prepend=-1) == 0), line + (np.diff(owner, append=-1) == 0)
+    return np.hstack([features[above], features, features[below]], dtype=float)
