@@ -4,8 +4,8 @@ The categories are predicted in order, and each model sees the probabilities of
 the text's features. In training those probabilities are out of fold: they come from models that never
 saw the row, so a later model trusts an earlier one no more than it deserves on new text.
 
-Features say which *stems* a text has. A word's stems are its first eight bytes and its prefixes of four
-and six, which catch inflected forms. Each is packed into one integer, so no two are ever confused.
+Features say how densely a text uses certain *stems*. A word's stems are its first eight bytes and its
+prefixes of four to seven, which catch inflected forms. Each is packed into one integer without hashing.
 """
 
 import string
@@ -30,11 +30,18 @@ CATEGORY_SEEDS = {
     "threat": ("beat", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
-PREFIX_BYTES = (4, 6)
+PREFIX_BYTES = range(4, 8)
 
-# A stem is a feature if its G statistic against some category reaches this: one in a million by chance.
+# A stem is a feature if the texts of some category have it this many times as often as the others do,
+# with a G statistic that chance reaches once in a million.
+MIN_LIFT = 3
 MIN_ASSOCIATION = 24.0
 
+# A feature is the root of a stem's uses per this many words, which are also added to the text's own so
+# that one word does not decide a very short text.
+DENSITY_WORDS = 100
+MAX_FEATURE = 2.0
+
 _LETTERS_ONLY = bytes(byte * (byte > 127 or chr(byte) in string.ascii_lowercase) for byte in range(256))
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64).view(np.int64)
 
@@ -57,11 +64,11 @@ class ToxicityChain:
         return toxicity(F.make_valid_utf8(text_or_empty(column)))
 
     def _predict(self, texts: pa.Array) -> list[np.ndarray]:
-        row, feature = _features(texts, self.stems)
+        row, feature, value = _features(texts, self.stems)
         earlier = []
         for model in self.models.values():
             bias, of_stems, of_earlier = np.split(model, [1, 1 + len(self.stems)])
-            from_text = bias + np.bincount(row, of_stems[feature], len(texts))
+            from_text = bias + np.bincount(row, of_stems[feature] * value, len(texts))
             earlier.append(sigmoid(from_text + sum(map(np.multiply, of_earlier, earlier))))
         return earlier
 
@@ -74,7 +81,7 @@ def train_chain(
     max_documents: int = 20_000,
     max_stems: int = 1_000,
     n_folds: int = 5,
-    penalty: float = 0.3,
+    penalty: float = 0.05,
 ) -> ToxicityChain:
     """Fit a model for each of `categories`, which are columns of 0 or 1 in `labels`, in that order.
 
@@ -134,9 +141,9 @@ def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int], max_ste
         for batch in batches:
             marks = batch["marks"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
             for texts in portions([batch["text"]]):
-                row, stem = _stems(texts)
-                stems, code = np.unique(stem, return_inverse=True)
-                row, code = _distinct_pairs(row, code)
+                row, stem, _ = _stems(texts)
+                coded = pa.array(stem).dictionary_encode()
+                stems, (row, code, _) = coded.dictionary, _pair_counts(row, coded.indices.to_numpy())
                 counts = [np.bincount(code[mark[row]], minlength=len(stems)) for mark in marks.T]
                 yield pa.record_batch([stems, np.bincount(code), *counts], ["stem", "n", *tallies])
                 marks = marks[len(texts) :]
@@ -150,7 +157,7 @@ def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int], max_ste
 
 
 def _association(n_both: Column, n_with_stem: Column, n_marked: int, n_texts: int) -> Column:
-    """The G statistic of a stem against a category, or 0 if the stem is no more frequent there."""
+    """The G statistic of a stem against a category, or 0 if its lift is too small."""
 
     def information(*counts: Column | int) -> Column:
         return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
@@ -158,49 +165,56 @@ def _association(n_both: Column, n_with_stem: Column, n_marked: int, n_texts: in
     cells = n_both, n_with_stem - n_both, n_marked - n_both, n_texts - n_marked - n_with_stem + n_both
     margins = n_with_stem, n_texts - n_with_stem, n_marked, n_texts - n_marked
     statistic = 2 * (information(*cells, n_texts) - information(*margins))
-    return F.when(n_both * n_texts > n_with_stem * n_marked, statistic).otherwise(0.0)
+    is_lifted = n_both * (n_texts - n_marked) > MIN_LIFT * (n_with_stem - n_both) * n_marked
+    return F.when(is_lifted, statistic).otherwise(0.0)
 
 
 def _design_matrix(sample: DataFrame, stems: np.ndarray, n_categories: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which stems and which marks each sampled text has, in an order that depends on the texts alone."""
+    """The features and the marks of each sampled text, in an order that depends on the texts alone."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<struct<feature: long, value: double>>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches):
-            row, feature = _features(texts, stems)
-            yield pa.ListArray.from_arrays(row.searchsorted(np.arange(len(texts) + 1)), feature)
+            row, *entries = _features(texts, stems)
+            entries = pa.StructArray.from_arrays(entries, names=["feature", "value"])
+            yield pa.ListArray.from_arrays(row.searchsorted(np.arange(len(texts) + 1)), entries)
 
     table = sample.select(F.xxhash64("text").alias("draw"), "marks", features("text").alias("features"))
     table = table.toArrow().sort_by("draw")
-    design = np.zeros((len(table), len(stems)), bool)
     row = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy())
-    design[row, pc.list_flatten(table["features"]).to_numpy()] = True
+    feature, value = (part.to_numpy() for part in pc.list_flatten(table["features"]).flatten())
+    design = np.zeros((len(table), len(stems)), np.float32)
+    design[row, feature] = value
     return design, pc.list_flatten(table["marks"]).to_numpy().reshape(-1, n_categories)
 
 
-def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a text's index and the index of one of its stems in `known`."""
-    row, stem = _stems(texts)
+def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that are not zero, in order: the text's index, the index in `known`, and the value."""
+    row, stem, n_words = _stems(texts)
     feature = pc.index_in(stem, pa.array(known)).fill_null(-1).to_numpy()
-    return _distinct_pairs(row[feature >= 0], feature[feature >= 0])
+    row, feature, n_uses = _pair_counts(row[feature >= 0], feature[feature >= 0])
+    density = n_uses * DENSITY_WORDS / (n_words[row] + DENSITY_WORDS)
+    return row, feature, np.minimum(np.sqrt(density), MAX_FEATURE)
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+def _pair_counts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of indexes, in order, and how often each occurs."""
+    pairs, counts = np.unique(first << 32 | second, return_counts=True)
+    return *np.divmod(pairs, 1 << 32), counts
 
 
-def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every stem of every lower-cased word: the index of its text, and the stem."""
+def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's index and the stem, for every stem of every lower-cased word; and the words per text."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pM\x00-\x7f]", " ")).cast(pa.binary())
     letters = b" ".join([b"", *plain.to_pylist(), bytes(8)]).translate(_LETTERS_ONLY)
     edges = np.flatnonzero(np.diff(np.frombuffer(letters, np.uint8) > 0)) + 1
     start, length = edges[::2], edges[1::2] - edges[::2]
     text_ends = np.cumsum(pc.binary_length(plain).to_numpy() + 1)
-    row = np.repeat(np.arange(len(texts)), np.diff(start.searchsorted(text_ends), prepend=0))
+    n_words = np.diff(start.searchsorted(text_ends), prepend=0)
+    row = np.repeat(np.arange(len(texts)), n_words)
     head = np.ndarray(len(letters) - 7, "<i8", letters, strides=1)[start]
     rows, stems = [row], [head & _FIRST_BYTES[np.minimum(length, 8)]]
     for n_bytes in PREFIX_BYTES:
         rows.append(row[length >= n_bytes])
         stems.append(head[length >= n_bytes] & _FIRST_BYTES[n_bytes] | ord("*") << 8 * n_bytes)
-    return np.concatenate(rows), np.concatenate(stems)
+    return np.concatenate(rows), np.concatenate(stems), n_words

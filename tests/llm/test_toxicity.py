@@ -3,6 +3,8 @@
 The abusive texts here are made up for the tests.
 """
 
+import os
+
 import numpy as np
 import pytest
 
@@ -29,7 +31,9 @@ def flags(docs, chain):
     return [[chance > 0.5 for chance in row[0]] for row in docs.select(chain.probabilities()).collect()]
 
 
-def test_held_out_documents_are_classified_right(spark, corpus):
+def test_held_out_documents_are_classified_right(spark):
+    # The smaller corpora label only a handful of toxic texts in each language but English.
+    corpus = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = read_table(spark, corpus, "labels").withColumnRenamed("toxic", "label")
     held_out = queries.toxicity_scores(spark, corpus).join(labels, "doc_id").where("held_out").collect()
     assert np.mean([row.toxic for row in held_out if row.label]) >= 0.9
