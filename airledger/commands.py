@@ -62,7 +62,7 @@ def init(
 
 @command
 def ingest(store: Store, messages: str, *, kinds: str | None = None) -> None:
-    """Ingest a folder of node messages, or only some comma-separated kinds of them."""
+    """Ingest a folder of node messages, or only some kinds of them, at least "register,replace"."""
     ingestion.ingest_folder(store, messages, kinds.split(",") if kinds else None)
 
 
@@ -92,10 +92,10 @@ def stream(
     *,
     progress: str,
     every: str | None = None,
-    max_files: int | None = None,
+    max_seqs: int | None = None,
 ) -> None:
     """Run a job over messages as they land: at an interval such as "1 minute", or else once."""
-    MESSAGE_STREAMS[job](store, messages, Run(progress, every, max_files)).awaitTermination()
+    MESSAGE_STREAMS[job](store, messages, Run(progress, every, max_seqs)).awaitTermination()
 
 
 @command
@@ -107,20 +107,28 @@ def stream_observations(
     progress: str,
     every: str = loaders.POLL_INTERVAL,
     once: bool = False,
+    max_seqs: int | None = None,
 ) -> None:
     """Load polls of the JSON feed every six hours, or once over what has landed."""
-    run = Run(progress, None if once else every)
+    run = Run(progress, None if once else every, max_seqs)
     loaders.stream_observations(store, pages, catalog["datastreams"], run).awaitTermination()
 
 
 @command
 def stream_no2(
-    store: Store, messages: str, pages: str, *, catalog: Export, progress: str, every: str | None = None
+    store: Store,
+    messages: str,
+    pages: str,
+    *,
+    catalog: Export,
+    progress: str,
+    every: str | None = None,
+    max_seqs: int | None = None,
 ) -> None:
     """Match packets of the store's nodes with the NO2 polled at their stations."""
     catalogs = catalog.tables("stations", "datastreams")
     no2_matches.stream_packets_with_no2(
-        store, messages, pages, store.read(NODES), **catalogs, run=Run(progress, every)
+        store, messages, pages, store.read(NODES), **catalogs, run=Run(progress, every, max_seqs)
     ).awaitTermination()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import reports, telemetry
-from airledger.operators.messages import IS_REQUEST, parse_requests
+from airledger.operators.messages import IS_REQUEST, REGISTRY_KINDS, parse_requests
 from airledger.operators.registry import Registry
 from airledger.operators.spans import LOWEST
 from airledger.plans.message_log import MessageLog
@@ -38,8 +38,11 @@ class Ingestion:
 def ingest_folder(store: Store, folder: str, kinds: Collection[str] | None = None) -> None:
     """Ingest the JSON-lines files of a folder, or only their messages of some `kinds`.
 
-    Messages that the store has already processed change nothing, so the job can be run again.
+    Messages that the store has already processed change nothing, so the job can be run again. Packets
+    may wait for a later run, but no registry message may, since all later messages depend on it.
     """
+    if kinds is not None and not set(REGISTRY_KINDS) <= set(kinds):
+        raise ValueError(f"the kinds must include {' and '.join(REGISTRY_KINDS)}")
     messages = MESSAGE_FILES.read(store.spark, folder)
     ingest(store, messages if kinds is None else messages.where(F.col("kind").isin(*kinds)))
 

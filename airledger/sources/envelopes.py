@@ -40,11 +40,10 @@ class EnvelopeFiles:
         """Every envelope in a folder and its subfolders."""
         return self._load(spark.read, folder)
 
-    def stream(self, spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-        """The envelopes of a folder as they land, oldest file first and `max_files` per batch."""
+    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The envelopes of a folder as they land. A batch has all the deliveries that are new."""
         Folder(spark, folder).create()
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return self._load(spark.readStream.options(**limit), folder)
+        return self._load(spark.readStream, folder)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
         lines = reader.schema(f"{self.schema}, _damaged string").json(

@@ -4,6 +4,6 @@ Packets come days late and replays at any time, and none may be lost or counted
 fits that, and state without one would grow for ever. So these jobs keep their state in the store's
 date-partitioned tables: a batch reads the days it touches and commits all its effects at once.
 
-Every job takes a `Run` and returns the started `StreamingQuery`. Files are expected to land in seq
-order, apart from replays.
+Every job takes a `Run` and returns the started `StreamingQuery`. Deliveries are expected to land in
+seq order, apart from replays; the rows within one may be in any order.
 """

@@ -18,7 +18,7 @@ POLL_INTERVAL = "6 hours"
 
 def stream_telemetry(store: Store, folder: str, run: Run) -> StreamingQuery:
     """Ingest one stream of registrations, replacements and packets."""
-    return run.start(MESSAGE_FILES.stream(store.spark, folder, run.max_files), store, ingest)
+    return run.start(MESSAGE_FILES.stream(store.spark, folder), store, ingest)
 
 
 def stream_refresh_hourly(store: Store, folder: str, run: Run) -> StreamingQuery:
@@ -30,12 +30,12 @@ def stream_refresh_hourly(store: Store, folder: str, run: Run) -> StreamingQuery
 
     store.reload()
     refresh_hourly(store)
-    return run.start(MESSAGE_FILES.stream(store.spark, folder, run.max_files), store, apply)
+    return run.start(MESSAGE_FILES.stream(store.spark, folder), store, apply)
 
 
 def stream_observations(
     store: Store, folder: str, datastreams: DataFrame, run: Run
 ) -> StreamingQuery:
     """Load overlapping polls of the JSON feed, adding only the keys that `measurements` lacks."""
-    pages = OBSERVATION_FILES.stream(store.spark, folder, run.max_files)
+    pages = OBSERVATION_FILES.stream(store.spark, folder)
     return run.start(pages, store, partial(load_polls, datastreams=datastreams))

@@ -153,7 +153,7 @@ def stream_sender_sessions(
         sessions = merge_sessions(pieces, gap_seconds).withColumn("end_date", F.to_date("session_end"))
         store.commit(replace(SENDER_SESSIONS, sessions, days), log.record(messages))
 
-    messages = MESSAGE_FILES.stream(store.spark, folder, run.max_files)
+    messages = MESSAGE_FILES.stream(store.spark, folder)
     return run.start(messages.dropna(subset=["seq", "sender"]).drop("body"), store, apply)
 
 
@@ -188,7 +188,7 @@ def stream_iaq_alerts(
 
 
 def _packets(store: Store, folder: str, run: Run) -> DataFrame:
-    packets = well_formed_packets(MESSAGE_FILES.stream(store.spark, folder, run.max_files))
+    packets = well_formed_packets(MESSAGE_FILES.stream(store.spark, folder))
     return packets.withColumn("iaq", js.numeric(js.field("IAQ")))
 
 

@@ -62,7 +62,7 @@ def stream_packets_with_no2(
     joined to the other side's days.
     """
     sites = colocated_stations(nodes, stations).join(nodes, "node_id")
-    messages = MESSAGE_FILES.stream(store.spark, message_folder, run.max_files)
+    messages = MESSAGE_FILES.stream(store.spark, message_folder)
     packets = (
         well_formed_packets(messages)
         .join(lookup_table(sites.select("node_name", "station")), "node_name")
@@ -76,14 +76,14 @@ def stream_packets_with_no2(
             plus_hours(hour_start("sensor_ts"), 1).alias("ts"),
         )
     )
-    pages = OBSERVATION_FILES.stream(store.spark, observation_folder, run.max_files)
+    pages = OBSERVATION_FILES.stream(store.spark, observation_folder)
     polls = pages.where("job = 'poll' and seq is not null").join(
         datastreams.where("pollutant = 'NO2'"), "datastream_id"
     )
     values = (
         parse_pairs(polls)
         .where("reason is null")
-        .selectExpr("station", "ts", "struct(seq, position, result) as offer")
+        .selectExpr("seq", "station", "ts", "struct(seq, position, result) as offer")
     )
     both = packets.unionByName(values, allowMissingColumns=True)
     return run.start(both.withColumn("event_date", F.to_date("ts")), store, _match)

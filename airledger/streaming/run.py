@@ -2,10 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.operators.ordered import numbered
+from airledger.scratch import written
 from airledger.store import Store
 
 
@@ -15,12 +19,13 @@ class Run:
 
     `progress` is the folder in which Spark records the files already read. The job looks for new
     ones at the interval `every`, such as "6 hours"; without one, it takes what has landed and stops.
-    `max_files` limits the size of a batch, and a date is compacted once it lies in over `max_folders`.
+    A backlog is committed in steps of `max_seqs`, and a partition is compacted once it lies in over
+    `max_folders`.
     """
 
     progress: str
     every: str | None = None
-    max_files: int | None = None
+    max_seqs: int | None = None
     max_folders: int = 256
 
     def start(
@@ -30,9 +35,23 @@ class Run:
 
         def on_batch(batch: DataFrame, _: int) -> None:
             store.reload()
-            apply(store, batch)
-            store.compact(self.max_folders)
+            for step in in_seq_order(batch, self.max_seqs) if self.max_seqs else [batch]:
+                apply(store, step)
+                store.compact(self.max_folders)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.progress).start()
+
+
+def in_seq_order(backlog: DataFrame, max_seqs: int) -> list[DataFrame]:
+    """Cut rows into consecutive ranges of at most `max_seqs` distinct seqs; rows without one go first.
+
+    A limit on files would not do, since the files of one delivery are in no order. The backlog is sorted
+    once, so that each range reads only its own row groups.
+    """
+    backlog = written(backlog.orderBy("seq"))
+    seqs = numbered(backlog.select("seq").dropna().distinct(), ["seq"], "place")
+    starts = seqs.where(f"place > 1 and (place - 1) % {max_seqs} = 0").select("seq").collect()
+    reached = (F.expr(f"seq is not null and seq >= {start}L") for (start,) in sorted(starts))
+    return [backlog.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]

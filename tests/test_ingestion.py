@@ -129,6 +129,14 @@ def test_the_registry_may_be_ingested_ahead_of_the_packets(registered, tmp_path)
     assert_store_equals_loop(registered, messages)
 
 
+@pytest.mark.parametrize("kinds", [["register"], ["replace", "packet"], ["packet"]])
+def test_a_filter_that_would_skip_registry_messages_is_rejected_before_writing(store, tmp_path, kinds):
+    MESSAGE_FILES.land(table("node_messages", random_messages(50, seed=4)), str(tmp_path / "messages"))
+    with pytest.raises(ValueError, match="register and replace"):
+        ingest.ingest_folder(store, str(tmp_path / "messages"), kinds)
+    assert store.version == 0
+
+
 def test_new_ids_avoid_those_that_orphans_refer_to(store):
     export = tables(
         nodes=[node(1)], sensors=[sensor(1)], packets=[packet(1, node_id=2)], readings=[reading(2, 2)]

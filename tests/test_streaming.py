@@ -1,16 +1,18 @@
 """Streams across restarts, replays, retried batches and late data. All input is made up."""
 
+from functools import partial
 from itertools import count
 
 import pytest
 
 from airledger import Store
+from airledger.concurrency import side_by_side
 from airledger.plans.setup import import_tables
 from airledger.session import REQUIRED_SETTINGS
 from airledger.sources.envelopes import MESSAGE_FILES, OBSERVATION_FILES
 from airledger.streaming import loaders, monitors, no2_matches
-from airledger.streaming.run import Run
-from airledger.tables import HOURLY, MEASUREMENTS, PACKETS, REFUSED_FEED_ROWS
+from airledger.streaming.run import Run, in_seq_order
+from airledger.tables import HOURLY, MEASUREMENTS, PACKETS, READINGS, REFUSED_FEED_ROWS, SENSORS
 from tests.builders import (
     at,
     message,
@@ -160,6 +162,47 @@ def test_batches_run_with_the_settings_that_split_hot_keys(store, tmp_path):
     def note_settings(_, batch):
         seen.append({key: batch.sparkSession.conf.get(key) for key in REQUIRED_SETTINGS})
 
-    stream = MESSAGE_FILES.stream(store.spark, folder, max_files=1)
-    Run(str(tmp_path / "progress")).start(stream, store, note_settings).awaitTermination()
+    stream = MESSAGE_FILES.stream(store.spark, folder)
+    Run(str(tmp_path / "progress"), max_seqs=1).start(stream, store, note_settings).awaitTermination()
     assert seen == [REQUIRED_SETTINGS] * 2
+
+
+def test_a_backlog_is_cut_by_seq_and_loses_no_row():
+    rows = [message(seq, None, None) for seq in (9, -3, 4, 4, 7, 100)] + [{"body": "no envelope"}]
+    steps = in_seq_order(table("node_messages", rows), max_seqs=2)
+    assert [[seq for (seq,) in tuples(step, "seq")] for step in steps] == [[-3, 4, 4, None], [7, 9], [100]]
+
+
+@pytest.mark.parametrize("max_seqs", [None, 2])
+def test_a_delivery_of_unordered_files_gives_the_same_tables_under_any_limit(spark, tmp_path, max_seqs):
+    messages = [
+        message(1, "register", registration_body(S1_ID="A")),
+        sample(2, at(0.5), S1_R2=10),
+        message(3, "replace", replacement_body(S1_ID="B")),
+        sample(4, at(0.5), S1_R2=30),
+    ]
+    pages = [observation_page(seq, pair(1, seq)) for seq in (1, 2, 3, 4)]
+    folders = str(tmp_path / "messages"), str(tmp_path / "pages")
+    MESSAGE_FILES.land(table("node_messages", messages[::-1]).repartition(4), folders[0])
+    OBSERVATION_FILES.land(table("observation_pages", pages[::-1]).repartition(4), folders[1])
+    catalogs = tables(nodes=[node(1)], stations=[station(1)], datastreams=[(1, "station-1", "NO2")])
+
+    def result(job, *inputs):
+        store = Store(spark, str(tmp_path / job.__name__))
+        job(store, *inputs, Run(f"{store.root}-progress", max_seqs=max_seqs)).awaitTermination()
+        return store
+
+    telemetry, hourly, samples, polls, matches = side_by_side(
+        spark,
+        partial(result, loaders.stream_telemetry, folders[0]),
+        partial(result, loaders.stream_refresh_hourly, folders[0]),
+        partial(result, monitors.stream_drop_resent, folders[0]),
+        partial(result, loaders.stream_observations, folders[1], catalogs["datastreams"]),
+        partial(result, no2_matches.stream_packets_with_no2, *folders, *catalogs.values()),
+    )
+    readings = telemetry.read(READINGS).join(telemetry.read(SENSORS), "sensor_id")
+    assert tuples(readings, "description", "r2") == [("A", 10), ("B", 30)]
+    assert tuples(hourly.read(HOURLY), "sensor_description", "heater_res") == [("A", 10), ("B", 30)]
+    assert tuples(samples.read(monitors.SAMPLES), "seq") == [(2,)]
+    assert tuples(polls.read(MEASUREMENTS), "value", "seq") == [(1, 1)]
+    assert tuples(matches.read(no2_matches.PACKETS_WITH_NO2), "seq", "no2") == [(2, 1), (4, 1)]
