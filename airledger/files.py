@@ -1,5 +1,6 @@
 """Small-file access on whatever file system a Spark path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,8 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(self._new_path(path))
 
     def create(self) -> None:
         """Make the folder and its parents, if missing."""
@@ -28,6 +29,12 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below the folder, relative to it, that fit a glob pattern."""
+        top = self._path.toString()
+        found = self._system.globStatus(self._new_path(re.sub(r"[\\*?{}[\]]", r"\\\g<0>", top), pattern))
+        return sorted(status.getPath().toString().removeprefix(f"{top}/") for status in found or [])
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()

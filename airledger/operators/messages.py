@@ -63,6 +63,17 @@ def well_formed_packets(messages: DataFrame) -> DataFrame:
     return parse_packets(messages.where("kind = 'packet'")).where("reason is null")
 
 
+def possible_node_names(messages: DataFrame) -> DataFrame:
+    """A few distinct values of `node_name`, among which are all that the messages come from.
+
+    Searching a body costs far less than parsing it, which only one with escapes needs.
+    """
+    escaped = messages.withColumn("escaped", F.when(F.col("body").contains("\\"), F.col("body")))
+    found = F.regexp_extract_all("body", F.lit(r'"node_id"\s*:\s*"([^"]*)'))
+    names = F.array_append(found, js.string(js.field("node_id")))
+    return js.with_json(escaped, "escaped").select(F.explode(names).alias("node_name")).distinct()
+
+
 def parse_requests(messages: DataFrame) -> DataFrame:
     """Read the registrations and replacements: `node_name`, `lat`, `lon` and `description`.
 

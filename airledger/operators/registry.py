@@ -11,7 +11,7 @@ from airledger.functions.geo import point_text
 from airledger.operators.integrity import highest_ids
 from airledger.operators.messages import CHANNEL_SUFFIXES
 from airledger.operators.ordered import is_many, range_slices, scan
-from airledger.operators.spans import LOWEST
+from airledger.operators.spans import LOWEST, Spans
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 from airledger.tables import NODES, SENSORS, Table
 
@@ -43,6 +43,12 @@ class Registry:
         """The lookup table from a `node_name` to its `node_id`, `created_seq` and filled `slots`."""
         return lookup_table(_ids_by_name(self.nodes).join(_channel_keys(self.sensors), "node_id", "left"))
 
+    @cached_property
+    def fittings(self) -> Spans:
+        """The seqs between which each `sensor_id` was in its slot."""
+        fitted = in_service(self.sensors).select(*SLOT, "sensor_id", "opened_seq", "retired_seq")
+        return Spans(fitted, SLOT, "opened_seq", "retired_seq")
+
     def after(self, requests: DataFrame) -> "Registry":
         """The registry once the valid rows of `messages.parse_requests` are applied in seq order."""
         requests, found = checkpoint_measuring(

@@ -43,7 +43,7 @@ def readings_detail(
     readings: DataFrame, packets: DataFrame, sensors: DataFrame, nodes: DataFrame
 ) -> DataFrame:
     """Every reading with its labels and its packet's ambient values, in time order."""
-    rows = _labelled(_with_packet(readings, packets), sensors, nodes)
+    rows = labelled(_with_packet(readings, packets), sensors, nodes)
     rows = rows.withColumnsRenamed(CHANNEL_NAMES | {"sensor_ts": "ts"})
     return in_time_order(rows, ties=("packet_id", "sensor_id"))
 
@@ -52,7 +52,7 @@ def readings_hourly(
     readings: DataFrame, packets: DataFrame, sensors: DataFrame, nodes: DataFrame
 ) -> DataFrame:
     """The main report: 14 means per hour and per node and sensor label, in time order."""
-    return in_time_order(hourly_means(stored_totals(readings, packets), sensors, nodes))
+    return in_time_order(hourly_means(labelled(stored_totals(readings, packets), sensors, nodes)))
 
 
 def in_time_order(report: DataFrame, ties: Sequence[str] = REPORT_LABELS) -> DataFrame:
@@ -77,19 +77,44 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def labelled(rows: DataFrame, sensors: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the `REPORT_LABELS` of each row's sensor and node, null where that is missing."""
+    sensor_labels = sensors.selectExpr(
+        "sensor_id", "name as sensor_name", "description as sensor_description"
+    )
+    node_labels = nodes.selectExpr("node_id", "node_name", "description as node_description")
+    return rows.join(sensor_labels, "sensor_id", "left").join(node_labels, "node_id", "left")
+
+
+def relabelled(rows: DataFrame, sensors: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give labelled rows the present labels of these sensors and nodes; the former ones become `before`."""
+    present = {
+        "node": nodes.selectExpr("node_id", "struct(node_name as name, description) as node"),
+        "sensor": sensors.selectExpr("sensor_id", "struct(name, description) as sensor"),
+    }
+    rows = rows.withColumn("before", F.struct(*REPORT_LABELS))
+    for kind, labels in present.items():
+        updates = {
+            f"{kind}_{label}": F.expr(f"if({kind} is null, {kind}_{label}, {kind}.{label})")
+            for label in ("name", "description")
+        }
+        rows = rows.join(labels, f"{kind}_id", "left").withColumns(updates).drop(kind)
+    return rows
+
+
 def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """The sum of two sets of `hourly_totals`."""
-    sums = [F.expr(f"sum({name}) as {name}") for name in more.columns if name not in TOTALS_KEY]
-    return totals.select(*more.columns).union(more).groupBy(*TOTALS_KEY).agg(*sums)
+    """The sum of two sets of labelled `hourly_totals`."""
+    keys = [*TOTALS_KEY, *REPORT_LABELS]
+    sums = [F.expr(f"sum({name}) as {name}") for name in more.columns if name not in keys]
+    return totals.select(*more.columns).union(more).groupBy(*keys).agg(*sums)
 
 
-def hourly_means(totals: DataFrame, sensors: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Turn totals into the hourly report. Ids with equal labels merge, each reading weighing one."""
+def hourly_means(totals: DataFrame) -> DataFrame:
+    """Turn labelled totals into the hourly report. Ids with equal labels merge, each reading weighing one."""
     means = [
         F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) as {name}") for name in REPORT_VALUES
     ]
-    report = _labelled(totals, sensors, nodes).groupBy(*REPORT_LABELS, "ts").agg(*means)
-    return report.withColumn("event_date", F.to_date("ts"))
+    return totals.groupBy(*REPORT_LABELS, "ts").agg(*means).withColumn("event_date", F.to_date("ts"))
 
 
 def readings_rollup(readings: DataFrame, packets: DataFrame) -> DataFrame:
@@ -182,11 +207,3 @@ def _with_packet(readings: DataFrame, packets: DataFrame) -> DataFrame:
     """Left-join the packets, whose attrs are parsed once each rather than once per reading."""
     headers = with_ambient(packets).select("packet_id", "node_id", "sensor_ts", *AMBIENT_VALUES)
     return readings.join(headers, "packet_id", "left")
-
-
-def _labelled(rows: DataFrame, sensors: DataFrame, nodes: DataFrame) -> DataFrame:
-    sensor_labels = sensors.selectExpr(
-        "sensor_id", "name as sensor_name", "description as sensor_description"
-    )
-    node_labels = nodes.selectExpr("node_id", "node_name", "description as node_description")
-    return rows.join(sensor_labels, "sensor_id", "left").join(node_labels, "node_id", "left")

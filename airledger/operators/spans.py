@@ -8,29 +8,31 @@ LOWEST = -(2**63)
 HIGHEST = 2**63 - 1
 
 
-def join_spans(
-    points: DataFrame, spans: DataFrame, keys: list[str], at: str, start: str, end: str
-) -> DataFrame:
-    """Pair each point with the spans of its `keys` that have `start <= at <= end`.
-
-    The three are bigint columns, and a null bound is open. Joining on the key alone would compare
-    every packet of a node with every sensor it ever had. Instead, a span goes on the finest of the
-    grids of width 16, 256, 4096 and so on whose cells are longer than it is, where it touches one
-    or two cells. A point looks into one cell of each grid that its key uses, and meets at most 18
-    spans there for each span that can be open at one time.
+class Spans:
+    """Rows that hold from `start` to `end`, two bigint columns in which a null bound is open.
+
+    Joining on the keys alone would compare every packet of a node with every sensor it ever had.
+    Instead, a span goes on the finest of the grids of width 16, 256, 4096 and so on whose cells are
+    longer than it is, where it touches one or two cells. A point looks into one cell of each grid that
+    its key uses, and meets at most 18 spans there for each span that can be open at one time.
     """
-    bounded = spans.selectExpr(
-        "*", f"coalesce({start}, {LOWEST}L) as _start", f"coalesce({end}, {HIGHEST}L) as _end"
-    )
-    grid = "least(4 * length(hex(try_subtract(_end, _start))), 63) as _grid"
-    gridded = lookup_table(bounded.selectExpr("*", grid))
-    cells = gridded.selectExpr(
-        "*", "explode(sequence(shiftright(_start, _grid), shiftright(_end, _grid))) as _cell"
-    )
-    grids = gridded.select(*keys, "_grid").distinct()
-    probes = points.join(grids, keys).selectExpr("*", f"shiftright({at}, _grid) as _cell")
-    return (
-        probes.join(cells, [*keys, "_grid", "_cell"])
-        .where(f"{at} between _start and _end")
-        .drop("_grid", "_cell", "_start", "_end")
-    )
+
+    def __init__(self, rows: DataFrame, keys: list[str], start: str, end: str):
+        bounded = rows.selectExpr(
+            "*", f"coalesce({start}, {LOWEST}L) as _start", f"coalesce({end}, {HIGHEST}L) as _end"
+        )
+        grid = "least(4 * length(hex(try_subtract(_end, _start))), 63) as _grid"
+        self._gridded, self._keys = lookup_table(bounded.selectExpr("*", grid)), keys
+
+    def covering(self, points: DataFrame, at: str) -> DataFrame:
+        """Pair each point with the spans of its keys that have `start <= at <= end`."""
+        cells = self._gridded.selectExpr(
+            "*", "explode(sequence(shiftright(_start, _grid), shiftright(_end, _grid))) as _cell"
+        )
+        grids = self._gridded.select(*self._keys, "_grid").distinct()
+        probes = points.join(grids, self._keys).selectExpr("*", f"shiftright({at}, _grid) as _cell")
+        return (
+            probes.join(cells, [*self._keys, "_grid", "_cell"])
+            .where(f"{at} between _start and _end")
+            .drop("_grid", "_cell", "_start", "_end")
+        )

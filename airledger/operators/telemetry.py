@@ -9,8 +9,8 @@ from airledger.functions import json_values as js
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
 from airledger.operators.messages import CHANNEL_SUFFIXES, packet_attrs, parse_packets
-from airledger.operators.registry import SLOT, Registry, in_service
-from airledger.operators.spans import LOWEST, join_spans
+from airledger.operators.registry import Registry
+from airledger.operators.spans import LOWEST, Spans
 from airledger.tables import REFUSED_MESSAGES
 
 IS_UNKNOWN = "node_id is null or created_seq > seq"
@@ -82,16 +82,14 @@ def accepted_packets(packets: DataFrame, id_offset: int = 0) -> DataFrame:
     )
 
 
-def packet_readings(packets: DataFrame, sensors: DataFrame) -> DataFrame:
+def packet_readings(packets: DataFrame, fittings: Spans) -> DataFrame:
     """One row per accepted packet and sensor that was active when it arrived.
 
     Arrival decides, not the packet's clock. Rows keep the packet's columns, and gain `sensor_id`,
     `r1`, `r2` and `volt`.
     """
-    fitted = in_service(sensors).select(*SLOT, "sensor_id", "opened_seq", "retired_seq")
     channels = packets.selectExpr("* except (channels)", "inline(channels)")
-    readings = join_spans(channels, fitted, SLOT, "seq", "opened_seq", "retired_seq")
-    return readings.withColumn("r2", whole_number("r2"))
+    return fittings.covering(channels, "seq").withColumn("r2", whole_number("r2"))
 
 
 def _contents(fields: Column) -> Column:

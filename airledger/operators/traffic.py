@@ -9,7 +9,7 @@ from airledger.operators import telemetry
 from airledger.operators.messages import CHANNEL_SUFFIXES, parse_requests, well_formed_packets
 from airledger.operators.ordered import is_many, range_slices, scan
 from airledger.operators.registry import SLOT, Registry, filled_slots
-from airledger.operators.spans import join_spans
+from airledger.operators.spans import Spans
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -75,7 +75,8 @@ def late_readings_across_swaps(
         "node_id", "name as sensor_name", "opened_seq", "retired_seq", "swapped_at"
     )
     return (
-        join_spans(packets, swapped_in, ["node_id"], "seq", "opened_seq", "retired_seq")
+        Spans(swapped_in, ["node_id"], "opened_seq", "retired_seq")
+        .covering(packets, "seq")
         .withColumn("early_ts", F.expr("if(sensor_ts < swapped_at, sensor_ts, null)"))
         .groupBy("opened_seq", "sensor_name", "node_name", "swapped_at")
         .agg(
@@ -107,7 +108,8 @@ def node_location_history(node_messages: DataFrame, nodes: DataFrame) -> DataFra
     stays = arrivals.join(departures, stay, "left")
     packets = well_formed_packets(node_messages).select("node_name", "seq").distinct()
     counts = (
-        join_spans(packets, stays, node, "seq", "from_seq", "to_seq")
+        Spans(stays, node, "from_seq", "to_seq")
+        .covering(packets, "seq")
         .groupBy(*stay)
         .agg(F.count("*").alias("n_packets"))
     )

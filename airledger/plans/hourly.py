@@ -1,76 +1,96 @@
 """The stored hourly report, and how it follows changes to the telemetry.
 
 The report groups by labels, which a registration can change for all past hours. Beside it the store
-keeps the sums behind it by id, so that new packets are added and labels replaced without reading
-old readings again.
+keeps the sums behind it by id, so that new packets are added and labels replaced without reading old
+readings again. Both are partitioned by day and by the bucket of the node's name, and a change reads and
+rewrites only the partitions that its nodes have rows in.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import reports
-from airledger.operators.registry import Registry
 from airledger.plans.ingest import packet_totals, plan_ingestion
-from airledger.scratch import checkpoint, lookup_table
-from airledger.store import Change, Note, Store, partitions_of, replace
-from airledger.tables import HOURLY, HOURLY_TOTALS, NODES, PACKETS, READINGS, SENSORS
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
+from airledger.store import Change, Note, Store, replace
+from airledger.tables import (
+    HOURLY,
+    HOURLY_LABELS,
+    HOURLY_TOTALS,
+    NODES,
+    PACKETS,
+    READINGS,
+    REPORT_LABELS,
+    SENSORS,
+)
 
 # The note that holds the version of the store that the report reflects.
-REPORTED_VERSION = "hourly_version"
+REPORTED_VERSION = "reported_version"
 
 
 def refresh_hourly(store: Store) -> None:
-    """Build the `hourly` table, or recompute the days that other jobs have changed since."""
+    """Build the `hourly` table, or follow the days and labels that other jobs have changed since."""
     since = store.note(REPORTED_VERSION, 0)
     days = store.changed_partitions(PACKETS, since) | store.changed_partitions(READINGS, since)
-    relabelled_days = set()
-    if store.changed_partitions(NODES, since) or store.changed_partitions(SENSORS, since):
-        relabelled_days = store.partitions(HOURLY_TOTALS)
-    if days or relabelled_days:
-        totals = reports.stored_totals(store.read(READINGS, days), store.read(PACKETS, days))
+    may_be_stale = since and any(store.changed_partitions(table, since) for table in (NODES, SENSORS))
+    if days or may_be_stale:
         labels = store.read(SENSORS), store.read(NODES)
-        store.commit(*_report_changes(store, totals, days, relabelled_days, *labels))
+        totals = reports.stored_totals(store.read(READINGS, days), store.read(PACKETS, days))
+        totals = reports.labelled(totals, *labels)
+        store.commit(*_report_changes(store, totals, labels if may_be_stale else None, whole_days=days))
 
 
 def ingest_and_report(store: Store, messages: DataFrame) -> None:
     """Ingest a batch and, in the same commit, update a report that was current before it."""
     batch = plan_ingestion(store, messages)
-    days = set(batch.event_dates)
-    totals = reports.add_totals(
-        store.read(HOURLY_TOTALS, days), packet_totals(batch.screened, batch.registry)
-    )
-    labels = batch.registry.sensors, batch.registry.nodes
-    relabelled_days = _relabelled_days(store, batch.registry) if batch.changes_registry else set()
-    store.commit(*batch.changes, *_report_changes(store, totals, days, relabelled_days, *labels))
-
-
-def _relabelled_days(store: Store, registry: Registry) -> set[str]:
-    """The reported days on which a node or sensor appears whose description `registry` changes."""
-    totals = store.read(HOURLY_TOTALS)
-
-    def affected(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-        relabelled = before.select(key, "description").subtract(after.select(key, "description"))
-        return totals.join(lookup_table(relabelled), key, "left_semi").select("event_date")
-
-    by_node = affected(store.read(NODES), registry.nodes, "node_id")
-    by_sensor = affected(store.read(SENSORS), registry.sensors, "sensor_id")
-    return set(partitions_of(by_node.union(by_sensor), HOURLY_TOTALS))
+    labels = (batch.registry.sensors, batch.registry.nodes) if batch.changes_registry else None
+    batch.commit(store, *_report_changes(store, packet_totals(batch.screened, batch.registry), labels))
 
 
 def _report_changes(
     store: Store,
-    totals: DataFrame,
-    days: set[str],
-    relabelled_days: set[str],
-    sensors: DataFrame,
-    nodes: DataFrame,
+    fresh: DataFrame,
+    labels: tuple[DataFrame, DataFrame] | None,
+    whole_days: Collection[str] = (),
 ) -> list[Change | Note]:
-    """Make `totals` those of `days`, and rewrite the report there and where labels have changed."""
+    """Add `fresh` totals to the stored ones, or on `whole_days` put them in their place.
+
+    `labels` are the sensors and nodes whose labels may differ from those in the report.
+    """
+    fresh, found = checkpoint_measuring(
+        fresh.withColumn("event_date", F.to_date("ts")),
+        partitions=F.collect_set(store.partition_name(HOURLY)),
+    )
+    stale = _stale_partitions(store, *labels) if labels else set()
+    touched = {*found["partitions"], *stale}
+    buckets = {name.split("/")[1] for name in touched}
+    totals = store.read(HOURLY_TOTALS, {name for name in touched if name.split("/")[0] not in whole_days})
+    pairs = store.read(HOURLY_LABELS, buckets)
+    if stale:
+        totals, pairs = reports.relabelled(totals, *labels), reports.relabelled(pairs, *labels)
+    totals = reports.add_totals(totals, fresh.drop("event_date"))
     totals = checkpoint(totals.withColumn("event_date", F.to_date("ts")))
-    unchanged_totals = store.read(HOURLY_TOTALS, relabelled_days - days)
-    report = reports.hourly_means(totals.unionByName(unchanged_totals), sensors, nodes)
+    pairs = HOURLY_LABELS.conform(pairs).union(HOURLY_LABELS.conform(fresh)).distinct()
     return [
-        replace(HOURLY_TOTALS, totals, days),
-        replace(HOURLY, report, days | relabelled_days),
+        replace(HOURLY_TOTALS, totals, {*touched, *whole_days}),
+        replace(HOURLY, reports.hourly_means(totals), {*touched, *whole_days}),
+        replace(HOURLY_LABELS, pairs, buckets),
         Note(REPORTED_VERSION, store.version + 1),
     ]
+
+
+def _stale_partitions(store: Store, sensors: DataFrame, nodes: DataFrame) -> set[str]:
+    """The report's partitions that rows with outdated labels lie in, or will move to."""
+    pairs = reports.relabelled(store.read(HOURLY_LABELS), sensors, nodes)
+    changed = lookup_table(
+        pairs.where(F.struct(*REPORT_LABELS) != F.col("before")).selectExpr(
+            "struct(node_id, sensor_id) as pair", "explode(array(before.node_name, node_name)) as node_name"
+        )
+    )
+    buckets = changed.agg(F.collect_set(store.partition_name(HOURLY_LABELS))).first()[0]
+    if not buckets:
+        return set()
+    days = store.read(HOURLY_TOTALS, buckets).selectExpr("struct(node_id, sensor_id) as pair", "event_date")
+    return set(days.join(changed, "pair").agg(F.collect_set(store.partition_name(HOURLY))).first()[0])

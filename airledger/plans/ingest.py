@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import reports, telemetry
-from airledger.operators.messages import IS_REQUEST, REGISTRY_KINDS, parse_requests
+from airledger.operators.messages import IS_REQUEST, REGISTRY_KINDS, parse_requests, possible_node_names
 from airledger.operators.registry import Registry
 from airledger.operators.spans import LOWEST
 from airledger.plans.message_log import MessageLog
-from airledger.plans.setup import reserve_ids, stored_highest_ids
-from airledger.scratch import checkpoint, checkpoint_measuring, measuring
+from airledger.plans.setup import fit_buckets, reserve_ids, stored_highest_ids
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table, measuring
 from airledger.sources.envelopes import MESSAGE_FILES
-from airledger.store import Change, Note, Store, append, partition_names, partitions_of, replace
-from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
+from airledger.store import Change, Note, Store, append, partitions_of, replace
+from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS, Table
 
 # The note that holds the seq of the last registry message processed.
 SETTLED_SEQ = "registry_settled_seq"
@@ -25,15 +25,20 @@ SETTLED_SEQ = "registry_settled_seq"
 class Ingestion:
     """What a batch of messages does to a store, worked out but not yet committed.
 
-    `screened` are its packets, accepted or not, and `event_dates` the days that the accepted ones lie on.
+    `screened` are its packets, accepted or not. `registry` holds at least the nodes that it names.
     """
 
     changes: list[Change | Note]
     registry: Registry
     screened: DataFrame
-    event_dates: list[str]
     changes_registry: bool = False
 
+    def commit(self, store: Store, *more: Change | Note) -> None:
+        """Make the changes, in one step with any `more`."""
+        store.commit(*self.changes, *more)
+        if self.changes_registry:
+            fit_buckets(store)
+
 
 def ingest_folder(store: Store, folder: str, kinds: Collection[str] | None = None) -> None:
     """Ingest the JSON-lines files of a folder, or only their messages of some `kinds`.
@@ -49,7 +54,7 @@ def ingest_folder(store: Store, folder: str, kinds: Collection[str] | None = Non
 
 def ingest(store: Store, messages: DataFrame) -> None:
     """Ingest a batch of messages. Each is stored whole or quarantined, and each seq counts once."""
-    store.commit(*plan_ingestion(store, messages).changes)
+    plan_ingestion(store, messages).commit(store)
 
 
 def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
@@ -66,11 +71,10 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         **log.extent(),
     )
     requests = checkpoint(parse_requests(watched))
-    extent, registry, changes = observation.get, stored_registry(store), []
+    extent, registry, changes = observation.get, stored_registry(store, messages), []
     if changes_registry := extent["last_request"] is not None:
         registry = registry.after(requests.where(f"seq > {settled_seq}L"))
-        changes += [replace(NODES, registry.nodes), replace(SENSORS, registry.sensors)]
-        changes.append(Note(SETTLED_SEQ, extent["last_request"]))
+        changes += [*_registry_changes(store, registry, requests), Note(SETTLED_SEQ, extent["last_request"])]
     if extent["has_damage"]:
         changes.append(_new_damage(store, messages))
 
@@ -82,13 +86,19 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         append(REFUSED_MESSAGES, telemetry.refused_messages(*screened)),
         log.record(batch.screened, requests),
     ]
-    return Ingestion(changes, registry, batch.screened, batch.event_dates, changes_registry)
+    return Ingestion(changes, registry, batch.screened, changes_registry)
 
 
-def stored_registry(store: Store) -> Registry:
-    """The registry as a store holds it."""
-    highest = stored_highest_ids(store)
-    return Registry(store.read(NODES), store.read(SENSORS), highest["node_id"], highest["sensor_id"])
+def stored_registry(store: Store, messages: DataFrame) -> Registry:
+    """The part of a store's registry that some messages concern. A single bucket is not worth narrowing."""
+    nodes, highest = store.read(NODES), stored_highest_ids(store)
+    if store.n_buckets == 1:
+        sensors = store.read(SENSORS)
+    else:
+        nodes = checkpoint(nodes.join(lookup_table(possible_node_names(messages)), "node_name", "left_semi"))
+        ids, buckets = _ids_and_buckets(store, nodes)
+        sensors = checkpoint(store.read(SENSORS, buckets).join(ids, "node_id", "left_semi"))
+    return Registry(nodes, sensors, highest["node_id"], highest["sensor_id"])
 
 
 def recover_early_packets(store: Store) -> None:
@@ -97,7 +107,7 @@ def recover_early_packets(store: Store) -> None:
     They are credited to the sensors that this registration lists, and leave the quarantine.
     """
     early = store.read(REFUSED_MESSAGES).where("reason = 'unknown_node'").drop("reason")
-    batch = _plan_packets(store, early, stored_registry(store).backdated())
+    batch = _plan_packets(store, early, stored_registry(store, early).backdated())
     recovered = batch.screened.where("reason is null")
     days = partitions_of(recovered, REFUSED_MESSAGES)
     still_refused = store.read(REFUSED_MESSAGES, days).join(recovered, "seq", "left_anti")
@@ -105,9 +115,10 @@ def recover_early_packets(store: Store) -> None:
 
 
 def packet_totals(screened: DataFrame, registry: Registry) -> DataFrame:
-    """The hourly totals of the accepted packets, whose readings inherit their values without a join."""
+    """The labelled hourly totals of the accepted packets, whose readings inherit their values unjoined."""
     packets = reports.with_ambient(telemetry.accepted_packets(screened))
-    return reports.hourly_totals(telemetry.packet_readings(packets, registry.sensors))
+    totals = reports.hourly_totals(telemetry.packet_readings(packets, registry.fittings))
+    return reports.labelled(totals, registry.sensors, registry.nodes)
 
 
 def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: DataFrame) -> None:
@@ -125,7 +136,7 @@ def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: Data
         packets, telemetry.screen_requests(requests, registry), telemetry.damaged_envelopes(messages)
     )
     report.commit(
-        replace(HOURLY, reports.hourly_means(totals, registry.sensors, registry.nodes)),
+        replace(HOURLY, reports.hourly_means(totals)),
         replace(REFUSED_MESSAGES, refused),
     )
 
@@ -140,23 +151,42 @@ def audit_messages(report: Store, node_messages: DataFrame, nodes: DataFrame, se
     report.commit(replace(REFUSED_MESSAGES, refused))
 
 
+def _ids_and_buckets(store: Store, nodes: DataFrame) -> tuple[DataFrame, list[str]]:
+    ids = lookup_table(nodes.select("node_id"))
+    return ids, ids.agg(F.collect_set(store.partition_name(NODES))).first()[0]
+
+
+def _registry_changes(store: Store, registry: Registry, requests: DataFrame) -> list[Change]:
+    """Write back the nodes that `requests` name, and their sensors, leaving other buckets alone."""
+    tables = (NODES, registry.nodes), (SENSORS, registry.sensors)
+    if store.n_buckets == 1:
+        return [replace(table, rows) for table, rows in tables]
+    ids, buckets = _ids_and_buckets(store, registry.nodes.join(requests, "node_name", "left_semi"))
+
+    def merged(table: Table, rows: DataFrame) -> DataFrame:
+        others = store.read(table, buckets).join(ids, "node_id", "left_anti")
+        return others.unionByName(rows.join(ids, "node_id", "left_semi"))
+
+    return [replace(table, merged(table, rows), buckets) for table, rows in tables]
+
+
 def _plan_packets(store: Store, messages: DataFrame, registry: Registry) -> Ingestion:
     """Screen the packets among some messages, and store the accepted ones under unused ids."""
     screened, found = checkpoint_measuring(
         telemetry.without_spent_text(telemetry.screen_packets(messages, registry)),
         first_seq=F.min("seq"),
         last_seq=F.max("seq"),
-        event_dates=partition_names("sensor_ts", where=F.isnull("reason")),
+        n_accepted=F.count_if(F.isnull("reason")),
     )
     changes, highest = [], stored_highest_ids(store)
     highest.update(node_id=registry.highest_node_id, sensor_id=registry.highest_sensor_id)
-    if found["event_dates"]:
+    if found["n_accepted"]:
         id_offset = highest["packet_id"] + 1 - found["first_seq"]
         highest["packet_id"] = found["last_seq"] + id_offset
         packets = telemetry.accepted_packets(screened, id_offset)
-        readings = telemetry.packet_readings(packets, registry.sensors)
+        readings = telemetry.packet_readings(packets, registry.fittings)
         changes += [append(PACKETS, packets), append(READINGS, readings)]
-    return Ingestion([*changes, reserve_ids(store, highest)], registry, screened, found["event_dates"])
+    return Ingestion([*changes, reserve_ids(store, highest)], registry, screened)
 
 
 def _new_damage(store: Store, messages: DataFrame) -> Change:

@@ -13,10 +13,15 @@ from airledger.operators.integrity import ID_COLUMNS, highest_ids, stack, with_m
 from airledger.scratch import checkpoint
 from airledger.sources.export import EXPORT_TABLES
 from airledger.store import Note, Store, append
-from airledger.tables import CORE_TABLES, REFUSED_IMPORTS
+from airledger.tables import CORE_TABLES, NODES, REFUSED_IMPORTS
 
 HIGHEST_IDS = "highest_ids"
 
+# The registry and the hourly report are cut into buckets of about this many nodes, so that a change to
+# one node rewrites little. The limit keeps the folders of a day's report few enough to list.
+NODES_PER_BUCKET = 1_000
+MAX_BUCKETS = 256
+
 
 def stored_highest_ids(store: Store) -> dict[str, int]:
     """Per id column, the highest value that a row has ever had or referred to. New ids lie above."""
@@ -29,6 +34,14 @@ def reserve_ids(store: Store, highest: Mapping[str, int]) -> Note:
     return Note(HIGHEST_IDS, {name: max(before[name], highest[name]) for name in before})
 
 
+def fit_buckets(store: Store) -> None:
+    """Take more buckets if the fleet has outgrown them, at least doubling them so that this is rare."""
+    if store.n_buckets < MAX_BUCKETS:
+        wanted = store.read(NODES).count() // NODES_PER_BUCKET
+        if wanted >= 2 * store.n_buckets:
+            store.rebucket(min(wanted, MAX_BUCKETS))
+
+
 def create_tables(store: Store, reset: bool = False) -> None:
     """Create the five core tables if missing, and make the store's tables available to SQL.
 
@@ -61,6 +74,8 @@ def import_tables(store: Store, export: Mapping[str, DataFrame], keep_orphans: b
     if keyed := [rows for name, rows in export.items() if name != "measurements"]:
         changes.append(reserve_ids(store, highest_ids(*keyed)))
     store.commit(*changes)
+    if "nodes" in export:
+        fit_buckets(store)
 
 
 def import_counts(store: Store, export: Mapping[str, DataFrame]) -> DataFrame:

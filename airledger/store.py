@@ -34,7 +34,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The rows of one partition are shared among this many tasks, before Spark merges or splits them by size.
 WRITERS_PER_PARTITION = 16
 
-# Partitions by name, which is their date as text. None stands for the whole table.
+# The note that holds the number of hash buckets of the tables that have them.
+N_BUCKETS = "n_buckets"
+
+# Partitions by name: a date, a bucket's number, or both, as in "2024-03-29/7". Either part alone stands
+# for all partitions that have it, and None for the whole table.
 Partitions = Collection[str] | None
 
 
@@ -67,12 +71,11 @@ def replace(table: Table, rows: DataFrame, partitions: Partitions = None) -> Cha
 
 def partition_names(dates: Column | str, where: Column | None = None) -> Column:
     """Aggregate dates to the names of their partitions, a list that the calendar bounds."""
-    name = F.coalesce(F.to_date(dates).cast("string"), F.lit(NULL_PARTITION))
-    return F.collect_set(name if where is None else F.when(where, name))
+    return F.collect_set(_date_name(dates) if where is None else F.when(where, _date_name(dates)))
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
-    """The partitions of `table` that `rows` lie in."""
+    """The dates of `table` that `rows` lie in."""
     return rows.agg(partition_names(table.partition)).first()[0]
 
 
@@ -102,6 +105,11 @@ class Store:
         """The tables that exist, by name."""
         return {name: Table(**declared) for name, declared in self._state["tables"].items()}
 
+    @property
+    def n_buckets(self) -> int:
+        """Into how many hash buckets the tables that declare them are cut."""
+        return self.note(N_BUCKETS, 1)
+
     def note(self, name: str, default: Any = None) -> Any:
         """The value of the last `Note` committed under `name`."""
         return self._state["notes"].get(name, default)
@@ -112,8 +120,8 @@ class Store:
         paths = [f"{base}/{folder}" for folder in _within(self._folders(table), partitions)]
         if not paths:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
-        return reader.parquet(*paths).drop("write")
+        reader = self.spark.read.schema(f"{table.schema}, write string, bucket int").option("basePath", base)
+        return reader.parquet(*paths).drop("write", "bucket")
 
     def is_empty(self, table: Table) -> bool:
         """Whether a table has no rows."""
@@ -123,6 +131,11 @@ class Store:
         """The names of a table's partitions."""
         return {_partition(folder) for folder in self._folders(table)}
 
+    def partition_name(self, table: Table) -> Column:
+        """The name of the partition of `table` that a row belongs in."""
+        date = [_date_name(table.partition)] if table.partition else []
+        return F.concat_ws("/", *date, *([_bucket(table, self.n_buckets)] if table.bucket_by else []))
+
     def changed_partitions(self, table: Table, since: int) -> set[str]:
         """The partitions that were added to, rewritten or dropped after version `since`."""
         before = self._state_at(since)["folders"].get(table.name, [])
@@ -141,7 +154,8 @@ class Store:
             return
         changes = [part for part in parts if isinstance(part, Change)]
         notes = {part.name: part.value for part in parts if isinstance(part, Note)}
-        written = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
+        n_buckets = notes.get(N_BUCKETS, self.n_buckets)
+        written = side_by_side(self.spark, *(partial(self._write, change, n_buckets) for change in changes))
         declared, folders = dict(self._state["tables"]), dict(self._state["folders"])
         for change, added in zip(changes, written):
             name = change.table.name
@@ -160,6 +174,11 @@ class Store:
                 changes.append(replace(table, self.read(table, scattered), scattered))
         self.commit(*changes)
 
+    def rebucket(self, n_buckets: int) -> None:
+        """Rewrite the tables that have hash buckets into another number of them."""
+        changes = (replace(table, self.read(table)) for table in self.tables.values() if table.bucket_by)
+        self.commit(*changes, Note(N_BUCKETS, n_buckets))
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped jobs, which an idle store can do without."""
         unused = []
@@ -168,7 +187,7 @@ class Store:
             used = set(self._state["folders"].get(name, []))
             for write in Folder(self.spark, base).names():
                 if write.startswith("write="):
-                    leaves = self._partition_folders(base, write) or [write]
+                    leaves = self._leaves(base, write)
                     unused += [f"{base}/{leaf}" for leaf in leaves if leaf not in used]
         return unused
 
@@ -185,25 +204,26 @@ class Store:
     def _folders(self, table: Table) -> list[str]:
         return self._state["folders"].get(table.name, [])
 
-    def _partition_folders(self, base: str, write: str) -> list[str]:
-        names = Folder(self.spark, f"{base}/{write}").names()
-        return [f"{write}/{name}" for name in names if "=" in name]
+    def _leaves(self, base: str, folder: str) -> list[str]:
+        """The innermost partition folders at or below `folder`."""
+        inner = [name for name in Folder(self.spark, f"{base}/{folder}").names() if "=" in name]
+        return [leaf for name in inner for leaf in self._leaves(base, f"{folder}/{name}")] or [folder]
 
-    def _write(self, change: Change) -> list[str]:
+    def _write(self, change: Change, n_buckets: int) -> list[str]:
         table = change.table
         base, write = f"{self.root}/{table.name}", f"write={uuid.uuid4().hex[:12]}"
-        rows = table.conform(change.rows)
-        if table.partition is None:
-            rows.write.parquet(f"{base}/{write}")
-            return [write]
-        # Rebalancing gathers a small date into a few files and splits a large one over many tasks.
-        leading = list(table.columns)[:3]
-        salt = F.pmod(F.hash(*leading), WRITERS_PER_PARTITION)
-        rows = rows.withColumn("_salt", salt).hint("rebalance", table.partition, "_salt").drop("_salt")
-        # The writer sorts by date anyway. Sorting further lets filters on ids skip row groups.
-        rows = rows.sortWithinPartitions(table.partition, *leading)
-        rows.write.partitionBy(table.partition).parquet(f"{base}/{write}")
-        return self._partition_folders(base, write)
+        rows, levels = table.conform(change.rows), [table.partition] if table.partition else []
+        if table.bucket_by:
+            rows, levels = rows.withColumn("bucket", _bucket(table, n_buckets)), [*levels, "bucket"]
+        if table.partition or (table.bucket_by and n_buckets > 1):
+            # Rebalancing gathers a small partition into a few files and splits a large one over many tasks.
+            leading = list(table.columns)[:3]
+            salt = F.pmod(F.hash(*leading), WRITERS_PER_PARTITION)
+            rows = rows.withColumn("_salt", salt).hint("rebalance", *levels, "_salt").drop("_salt")
+            # The writer sorts by partition anyway. Sorting further lets filters on ids skip row groups.
+            rows = rows.sortWithinPartitions(*levels, *leading)
+        rows.write.partitionBy(*levels).parquet(f"{base}/{write}")
+        return Folder(self.spark, base).matching("/".join([write, *(f"{level}=*" for level in levels)]))
 
     def _publish(self, tables: dict, folders: dict, notes: dict) -> None:
         version = self.version + 1
@@ -219,13 +239,21 @@ def _version_file(version: int) -> str:
     return f"{version:010}.json"
 
 
+def _date_name(dates: Column | str) -> Column:
+    return F.coalesce(F.to_date(dates).cast("string"), F.lit(NULL_PARTITION))
+
+
+def _bucket(table: Table, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(table.bucket_by), n_buckets)
+
+
 def _partition(folder: str) -> str:
-    """The partition that `write=<id>/<column>=<name>` holds; empty for an unpartitioned table."""
-    return folder.partition("/")[2].partition("=")[2]
+    """The partition that `write=<id>/<column>=<value>/...` holds; empty for an unpartitioned table."""
+    return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
 def _within(folders: list[str], partitions: Partitions) -> list[str]:
     if partitions is None:
         return folders
-    wanted = set(partitions)
-    return [folder for folder in folders if _partition(folder) in wanted]
+    wanted, names = set(partitions), map(_partition, folders)
+    return [folder for folder, name in zip(folders, names) if wanted & {name, *name.split("/")}]

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the date column that partitions it."""
+    """A table's name, and its columns with their SQL types.
+
+    It may be partitioned by a date column, and by the hash bucket of the column `bucket_by`.
+    """
 
     name: str
     columns: dict[str, str]
     partition: str | None = None
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -56,6 +60,7 @@ NODES = Table(
         "first_seq": "bigint",
         "last_seq": "bigint",
     },
+    bucket_by="node_id",
 )
 
 # One row per element ever fitted in a slot (`name`). `opened_seq` and `retired_seq` are the
@@ -72,6 +77,7 @@ SENSORS = Table(
         "opened_seq": "bigint",
         "retired_seq": "bigint",
     },
+    bucket_by="node_id",
 )
 
 # `seq` is the message that delivered the packet, and `event_date` the date of `sensor_ts`.
@@ -152,20 +158,28 @@ HOURLY = Table(
         "event_date": "date",
     },
     partition="event_date",
+    bucket_by="node_name",
+)
+
+# Every pair of node and sensor in the hourly report, with the labels that it has there.
+HOURLY_LABELS = Table(
+    "hourly_labels",
+    {"node_id": "bigint", "sensor_id": "bigint", **dict.fromkeys(REPORT_LABELS, "string")},
+    bucket_by="node_name",
 )
 
 # The sums behind the hourly report. Kept by id, they can be added to and relabelled exactly.
 HOURLY_TOTALS = Table(
     "hourly_totals",
     {
-        "node_id": "bigint",
-        "sensor_id": "bigint",
+        **HOURLY_LABELS.columns,
         "ts": "timestamp",
         **{f"{value}_sum": "double" for value in REPORT_VALUES},
         **{f"{value}_count": "bigint" for value in REPORT_VALUES},
         "event_date": "date",
     },
     partition="event_date",
+    bucket_by="node_name",
 )
 
 VALID_STAGED_READINGS = Table(

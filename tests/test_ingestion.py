@@ -120,6 +120,14 @@ def test_overlapping_batches_without_broadcasts_equal_it_too(registered, as_if_l
     assert_store_equals_loop(registered, messages)
 
 
+def test_a_registry_in_buckets_equals_it_too(registered):
+    messages = random_messages(600, seed=5)
+    registered.rebucket(3)
+    for batch in messages[:15], messages[15:]:
+        ingest.ingest(registered, table("node_messages", batch))
+    assert_store_equals_loop(registered, messages)
+
+
 def test_the_registry_may_be_ingested_ahead_of_the_packets(registered, tmp_path):
     messages, folder = random_messages(900, seed=3), str(tmp_path / "messages")
     MESSAGE_FILES.land(table("node_messages", messages), folder)

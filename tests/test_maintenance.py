@@ -96,6 +96,6 @@ def test_the_stored_report_follows_other_jobs(filled):
     built = filled.version
     maintenance.delete_packets(filled, "packet_id = 40")
     assert_current()
-    assert filled.changed_partitions(HOURLY, since=built) == {"2024-03-28"}
+    assert filled.changed_partitions(HOURLY, since=built) == {"2024-03-28/0"}
     maintenance.delete_sensors(filled, "sensor_id = 12")
     assert_current()

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from airledger.operators.ordered import has_hot_group, numbered, range_slices, scan, values_at_ranks
-from airledger.operators.spans import HIGHEST, LOWEST, join_spans
+from airledger.operators.spans import HIGHEST, LOWEST, Spans
 from tests.builders import frame, in_order, tuples
 
 SCHEMA = "key int, place int, value bigint"
@@ -71,12 +71,8 @@ def test_points_meet_spans_of_every_length_once():
     spans += [(1, None, None), (1, edges[0], edges[-1]), (2, 5, 5)]
     points = [(key, edge + step) for key in (1, 2, 3) for edge in {*edges, 5} for step in (-1, 0, 1)]
     points += [(1, LOWEST), (1, HIGHEST)]
-    joined = join_spans(
-        frame("key int, at bigint", points),
-        frame("key int, low bigint, high bigint", spans),
-        ["key"],
-        *("at", "low", "high"),
-    )
+    gridded = Spans(frame("key int, low bigint, high bigint", spans), ["key"], "low", "high")
+    joined = gridded.covering(frame("key int, at bigint", points), "at")
     assert tuples(joined, "key", "at", "low", "high") == in_order(
         (key, at, low, high)
         for key, at in points
