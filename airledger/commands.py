@@ -253,8 +253,9 @@ def delete(table: Literal[*DELETIONS], store: Store, *, where: str) -> None:
 
 @command
 def purge(store: Store, *, before: datetime) -> None:
-    """Delete old packets and all retired sensors, with their readings."""
+    """Delete old packets and all retired sensors with their readings, and list the folders to remove."""
     maintenance.purge_telemetry(store, before)
+    print(*store.unused_folders(), sep="\n")
 
 
 @command
@@ -273,8 +274,7 @@ def renumber(store: Store) -> None:
 def compact(store: Store, *, max_folders: int = 1) -> None:
     """Merge scattered partitions, and list the folders that the store no longer uses."""
     store.compact(max_folders)
-    for folder in store.unused_folders():
-        print(folder)
+    print(*store.unused_folders(), sep="\n")
 
 
 @command

@@ -60,6 +60,10 @@ class Folder:
             finally:
                 stream.close()
 
+    def remove(self, name: str) -> None:
+        """Remove an entry with all that is in it."""
+        self._system.delete(self._new_path(self._path, name), True)
+
     @contextmanager
     def drafting(self, name: str) -> Iterator[str]:
         """A hidden path to write a file or folder to, which then becomes the new entry `name`."""

@@ -77,7 +77,8 @@ def delete_packets(store: Store, condition: str) -> None:
 def purge_telemetry(store: Store, before: datetime) -> None:
     """Delete the packets measured before an instant and all retired sensors, with their readings.
 
-    Days that have wholly expired are dropped without being read.
+    Days that have wholly expired are dropped without being read. The rows leave the tables and their SQL
+    views at once. Files that this run wrote are removed too; `store.unused_folders` lists the others.
     """
     last_day = str(before.astimezone(UTC).date())
     expired = {day for day in store.partitions(PACKETS) if day < last_day}
@@ -87,6 +88,7 @@ def purge_telemetry(store: Store, before: datetime) -> None:
         *(replace(table, table.empty(store.spark), expired) for table in (PACKETS, READINGS)),
         *_deletion(store, sensors, packets, within=store.partitions(READINGS) - expired),
     )
+    store.remove_own_unused()
 
 
 def drop_resent_packets(store: Store) -> DataFrame:

@@ -7,9 +7,8 @@ up every table::
     <root>/_versions/0000000007.json
     <root>/packets/write=3f9c0a1b2c4d/event_date=2024-03-29/part-00000.parquet
 
-A job that stops before that file appears has changed nothing. No file is ever overwritten or
-deleted, so a DataFrame read from the store stays valid while later jobs run. A store has one
-writer at a time.
+A job that stops before that file appears has changed nothing. A commit overwrites and deletes no file,
+so a DataFrame read from the store stays valid while later jobs run. A store has one writer at a time.
 """
 
 import json
@@ -86,6 +85,8 @@ class Store:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
+        self._written: set[tuple[str, str]] = set()
+        self._has_views = False
         self.version = 0
         self.reload()
 
@@ -98,7 +99,7 @@ class Store:
                 self.version, step = self.version + step, step * 2
             else:
                 step //= 2
-        self._state = self._state_at(self.version)
+        self._adopt(self.version, self._state_at(self.version))
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -163,6 +164,7 @@ class Store:
             dropped = set(_within(before, change.replaced))
             folders[name] = [folder for folder in before if folder not in dropped] + added
             declared[name] = asdict(change.table)
+            self._written.update((name, folder) for folder in added)
         self._publish(declared, folders, self._state["notes"] | notes)
 
     def compact(self, max_folders: int = 1) -> None:
@@ -191,8 +193,19 @@ class Store:
                     unused += [f"{base}/{leaf}" for leaf in leaves if leaf not in used]
         return unused
 
+    def remove_own_unused(self) -> None:
+        """Remove those of the `unused_folders` that were written through this very object.
+
+        DataFrames read before they were replaced become invalid. What other runs wrote is never removed.
+        """
+        used = {(name, folder) for name, folders in self._state["folders"].items() for folder in folders}
+        for name, folder in self._written - used:
+            Folder(self.spark, f"{self.root}/{name}").remove(folder)
+        self._written &= used
+
     def register_views(self) -> None:
-        """Make the current contents of every table available to `spark.sql` under its name."""
+        """Make every table available to `spark.sql` under its name, now and after each later commit."""
+        self._has_views = True
         for table in self.tables.values():
             self.read(table).createOrReplaceTempView(table.name)
 
@@ -232,7 +245,12 @@ class Store:
             self._versions.write(_version_file(version), json.dumps(state))
         except FileExistsError as error:
             raise RuntimeError(f"another job has changed {self.root}; run again") from error
+        self._adopt(version, state)
+
+    def _adopt(self, version: int, state: dict[str, dict]) -> None:
         self.version, self._state = version, state
+        if self._has_views:
+            self.register_views()
 
 
 def _version_file(version: int) -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from airledger import Store
 from airledger.operators import reports
 from airledger.plans import maintenance
 from airledger.plans.hourly import refresh_hourly
@@ -58,6 +59,21 @@ def test_a_purge_removes_whole_days(filled):
     assert "2024-03-26" not in filled.partitions(PACKETS) | filled.partitions(READINGS)
 
 
+def test_purged_rows_are_gone_from_sql_and_from_the_files(filled):
+    filled.register_views()
+    maintenance.purge_telemetry(filled, before=at(24))
+    for each, n_rows in (SENSORS, 3), (PACKETS, 2), (READINGS, 5):
+        assert filled.spark.sql(f"select * from {each.name}").count() == n_rows
+        assert filled.spark.read.parquet(f"{filled.root}/{each.name}").count() == n_rows
+
+
+def test_a_purge_only_lists_the_files_of_earlier_runs(filled):
+    later_run = Store(filled.spark, filled.root)
+    maintenance.purge_telemetry(later_run, before=at(24))
+    assert later_run.read(PACKETS).count() == 2
+    assert any("/packets/" in path and "2024-03-26" in path for path in later_run.unused_folders())
+
+
 def test_a_purge_may_cut_within_a_day(filled):
     maintenance.purge_telemetry(filled, before=at(24, seconds=1))
     assert keys(filled) == [(40, 11), (99, 12), (99, 99)]
