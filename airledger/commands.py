@@ -1,7 +1,7 @@
 """The jobs as an operator starts them. A `catalog` is an export with `stations` and `datastreams`."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,9 +141,13 @@ def fetch(
     catalog: Export,
     today: date | None = None,
     connections: int | None = None,
-    parts: int = 1,
+    parts: int | None = None,
+    refetch: bool = False,
 ) -> None:
-    """Download pages of an official feed into a folder. Run it again to resume."""
+    """Download pages of an official feed into a folder. Run it again to resume.
+
+    Years of the JSON feed that were still running when they landed are fetched again; with --refetch, all.
+    """
     downloader = Downloader(UrlFetcher(url), folder, connections, parts)
     today = today or datetime.now(UTC).date()
     match what:
@@ -152,13 +156,31 @@ def fetch(
         case "recent-bulletins":
             n_failed = downloader.recent_bulletins(catalog["stations"], today)
         case "observation-history":
-            n_failed = downloader.observation_history(catalog["datastreams"], today.year)
+            run = {"began": datetime.combine(today, time(), UTC), "refetch": refetch}
+            n_failed = downloader.observation_history(catalog["datastreams"], today.year, **run)
         case "polls":
             n_failed = downloader.newest_observations(catalog["datastreams"])
     if n_failed:
         raise SystemExit(f"{n_failed} requests failed; run again with --today {today} to resume")
 
 
+@command
+def refetch_observations(
+    store: Store,
+    folder: str,
+    *,
+    url: str,
+    catalog: Export,
+    run_time: datetime | None = None,
+    connections: int | None = None,
+) -> None:
+    """Fetch the JSON feed's whole history anew and load it, so that revisions reach the measurements."""
+    downloader = Downloader(UrlFetcher(url), folder, connections)
+    run_time = run_time or datetime.now(UTC).replace(microsecond=0)
+    if n_failed := feeds.refetch_observation_history(store, downloader, catalog["datastreams"], run_time):
+        raise SystemExit(f"{n_failed} requests failed; resume with --run-time {run_time.isoformat()}")
+
+
 @command
 def backfill_bulletins(
     store: Store,
@@ -168,10 +190,11 @@ def backfill_bulletins(
     next_midnight: bool = False,
     zone: str = "UTC",
     drop_missing: bool = False,
+    again: bool = False,
 ) -> None:
-    """Load the CSV feed's history into the measurements; stored rows win."""
+    """Load new deliveries of the CSV feed's history, or all of them again; stored rows win."""
     conventions = Conventions(next_midnight, zone, drop_missing)
-    feeds.backfill_bulletins(store, pages, conventions, stop_at_gap=not past_gaps)
+    feeds.backfill_bulletins(store, pages, conventions, stop_at_gap=not past_gaps, again=again)
 
 
 @command
@@ -184,10 +207,11 @@ def refresh_bulletins(
     next_midnight: bool = False,
     zone: str = "UTC",
     drop_missing: bool = False,
+    again: bool = False,
 ) -> None:
     """Load the CSV feed's last days for the listed stations; stored rows win."""
     conventions = Conventions(next_midnight, zone, drop_missing)
-    feeds.refresh_bulletins(store, pages, catalog["stations"], days, conventions)
+    feeds.refresh_bulletins(store, pages, catalog["stations"], days, conventions, again)
 
 
 @command

@@ -4,10 +4,17 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """For Python code on an executor: the file system of a qualified Spark path, and the path within it."""
+    return FileSystem.from_uri(quote(path, safe="/:@"))
+
+
 class Folder:
     """A folder that need not exist yet."""
 

@@ -127,11 +127,15 @@ def faults(lines: DataFrame) -> DataFrame:
     return lines.where("reason != 'no_lines'")
 
 
-def before_first_empty_page(lines: DataFrame) -> DataFrame:
-    """Keep each run's rows of `parse_lines` up to its first page without data lines."""
-    stops = lines.where("position = 0").groupBy("run_id").agg(F.min("seq").alias("stop_seq"))
-    with_stops = lines.join(lookup_table(stops), "run_id", "left")
-    return with_stops.where("stop_seq is null or seq < stop_seq").drop("stop_seq")
+def first_empty_pages(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Each run's `stop_seq`: its first page without data lines, among `lines` or already `known`."""
+    empty = lines.where("position = 0").selectExpr("run_id", "seq as stop_seq")
+    return lookup_table(empty.unionByName(known).groupBy("run_id").agg(F.min("stop_seq").alias("stop_seq")))
+
+
+def before_stops(lines: DataFrame, stops: DataFrame) -> DataFrame:
+    """Keep each run's rows of `parse_lines` up to its page in `first_empty_pages`."""
+    return lines.join(stops, "run_id", "left").where("stop_seq is null or seq < stop_seq").drop("stop_seq")
 
 
 def recent_lines(lines: DataFrame, stations: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:
@@ -156,9 +160,10 @@ def clean_local_time(bulletin_pages: DataFrame, zone: str = "Europe/Rome") -> Da
 
 
 def backfill_runs(bulletin_pages: DataFrame) -> DataFrame:
-    """Each backfill's `run_id`, with the `run_day` on which it began."""
+    """Each backfill's `run_id`, with the `run_day` on which it began and its `station_list`."""
     began = F.to_date(F.min("fetched_at")).alias("run_day")
-    return bulletin_pages.where("job = 'backfill'").groupBy("run_id").agg(began)
+    stations = F.min_by("station_list", "seq").alias("station_list")
+    return bulletin_pages.where("job = 'backfill'").groupBy("run_id").agg(began, stations)
 
 
 def plan_windows(runs: DataFrame, bulletin_pages: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:

@@ -29,6 +29,42 @@ def last_offers(candidates: DataFrame) -> DataFrame:
     return _offers(candidates, "max")
 
 
+def taken_keys(measurements: DataFrame) -> DataFrame:
+    """The keys that stored rows hold: a renamed row also holds the one that it was loaded under."""
+    names = "explode(array_compact(array(pollutant, renamed_from))) as pollutant"
+    return measurements.selectExpr("station", names, "ts")
+
+
+def fetch_outcomes(requests: DataFrame, pairs: DataFrame, offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each yearly request, what its parsed `pairs` held and what its winning `offers` do to `stored`."""
+    request = observations.YEARLY_REQUEST
+    effects = (
+        offers.join(stored.selectExpr(*MEASUREMENT_KEY, "value as old"), MEASUREMENT_KEY, "left")
+        .groupBy("seq")
+        .agg(
+            F.expr("count_if(old is null) as n_added"),
+            F.expr("count_if(old != value) as n_changed"),
+            F.expr("count_if(old = value) as n_unchanged"),
+        )
+    )
+    pages = (
+        pairs.where("reason is distinct from 'bad_json'")
+        .groupBy(*request, "seq")
+        .agg(F.expr("count_if(reason is null) as n_pairs"), F.expr("max(position) > 0 as has_data"))
+    )
+    counts = ["n_pairs", "n_added", "n_changed", "n_unchanged"]
+    answers = (
+        pages.join(effects, "seq", "left")
+        .groupBy(*request)
+        .agg(
+            F.expr("max(seq) as seq"),
+            F.expr("if(bool_or(has_data), 'has_data', 'no_data') as status"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+    )
+    return requests.join(answers, request, "left").fillna({"status": "failed", **dict.fromkeys(counts, 0)})
+
+
 def renamed_rows(measurements: DataFrame) -> DataFrame:
     """The rows with an Italian name, under their formula and with `renamed_from`.
 

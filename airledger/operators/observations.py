@@ -13,11 +13,13 @@ from airledger.functions.numbers import whole_number
 from airledger.operators.ordered import has_hot_group, range_slices, scan
 from airledger.scratch import checkpoint
 
-# The feed's first year, and the number of observations that a poll and a yearly request ask for.
+# The feed's first year, and the number of observations that a poll and one response for a year ask for.
 FIRST_YEAR = 2018
 POLL_SIZE = 10
 YEAR_PAGE_SIZE = 10_000
 
+YEARLY_REQUEST = ["datastream_id", "range_year"]
+
 INSTANT = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.000)?(?:Z|[-+]\d\d:\d\d)"
 INTERVAL_PATTERN = rf"^{INSTANT}/{INSTANT}\z"
 
@@ -89,26 +91,42 @@ def newest_of_each_page(pairs: DataFrame, count: int = POLL_SIZE) -> DataFrame:
     return pairs.where(f"n_pairs <= {count}").union(ranked.where(f"place <= {count}").drop("place"))
 
 
-def observation_counts(
-    datastreams: DataFrame, observation_pages: DataFrame, last_year: int, first_year: int = FIRST_YEAR
-) -> DataFrame:
-    """The backfill's yearly requests for every datastream, and what the last answer to each held."""
-    requests = datastreams.selectExpr(
+def yearly_requests(datastreams: DataFrame, last_year: int, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Every datastream with every `range_year` that a backfill asks for."""
+    return datastreams.selectExpr(
         "datastream_id",
         f"explode(sequence({first_year}, {last_year}, 1)) as range_year",
         "station",
         "pollutant",
     )
+
+
+def yearly_pages(observation_pages: DataFrame) -> DataFrame:
+    """The backfill's pages, with the `range_year` that each answers."""
+    return observation_pages.where("job = 'backfill'").withColumn("range_year", F.year("range_start"))
+
+
+def last_answers(observation_pages: DataFrame) -> DataFrame:
+    """The `seq` and `body` of the last page for each datastream and year."""
+    last = F.max("seq").alias("seq"), F.max_by("body", "seq").alias("body")
+    return yearly_pages(observation_pages).groupBy(*YEARLY_REQUEST).agg(*last)
+
+
+def observation_counts(
+    datastreams: DataFrame, observation_pages: DataFrame, last_year: int, first_year: int = FIRST_YEAR
+) -> DataFrame:
+    """The backfill's yearly requests for every datastream, and what the last answer to each held."""
+    requests = yearly_requests(datastreams, last_year, first_year)
     answers = (
-        with_pairs(observation_pages.where("job = 'backfill'"))
-        .groupBy("datastream_id", F.year("range_start").alias("range_year"))
+        with_pairs(yearly_pages(observation_pages))
+        .groupBy(*YEARLY_REQUEST)
         .agg(F.count("*").alias("n_pages"), F.max_by("n_pairs", "seq").alias("n_pairs"))
     )
     status = F.expr(
         "case when n_pages = 0 then 'not_fetched' when n_pairs = 0 then 'no_data' else 'has_data' end"
     )
     return (
-        requests.join(answers, ["datastream_id", "range_year"], "left")
+        requests.join(answers, YEARLY_REQUEST, "left")
         .fillna({"n_pages": 0, "n_pairs": 0})
         .withColumn("status", status)
     )

@@ -4,23 +4,32 @@ Each reads only the stored months that its input concerns. Bad pages and rows go
 `refused_feed_rows` in the same commit, and never stop the others.
 """
 
+import dataclasses
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.pollutants import MEASUREMENT_KEY
-from airledger.functions.times import month_start
+from airledger.functions.times import EPOCH, month_start
 from airledger.operators import bulletins, merging, observations
 from airledger.operators.bulletins import Conventions
 from airledger.operators.integrity import absent_from
-from airledger.scratch import checkpoint_measuring, lookup_table
-from airledger.sources.bulletin_files import read_bulletins
+from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
+from airledger.sources.bulletin_files import list_deliveries, read_bulletins
 from airledger.sources.envelopes import OBSERVATION_FILES
+from airledger.sources.fetching import Downloader
 from airledger.store import Change, Note, Store, append, partition_names, replace
-from airledger.tables import COMBINED_MEASUREMENTS, MEASUREMENTS, REFUSED_FEED_ROWS
+from airledger.tables import (
+    BULLETIN_STOPS,
+    COMBINED_MEASUREMENTS,
+    MEASUREMENTS,
+    OBSERVATION_FETCHES,
+    REFUSED_FEED_ROWS,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,15 +45,33 @@ STAGES = (
 NEXT_STAGE = "sync_next_stage"
 
 
+class _Parsed(NamedTuple):
+    """Checkpointed lines or pairs, the months that the well-formed ones lie in, and the lowest seq."""
+
+    rows: DataFrame
+    months: list[str]
+    first_seq: int | None
+
+
 def backfill_bulletins(
-    store: Store, folder: str, conventions: Conventions = Conventions(), stop_at_gap: bool = True
+    store: Store,
+    folder: str,
+    conventions: Conventions = Conventions(),
+    stop_at_gap: bool = True,
+    again: bool = False,
 ) -> None:
-    """Load the CSV feed's history, by default each run up to its first empty page. Stored rows win."""
-    lines, months = _parse_bulletins(store, folder, "backfill", conventions)
-    counted = bulletins.before_first_empty_page(lines) if stop_at_gap else lines
+    """Load the CSV feed's history, by default each run up to its first empty page. Stored rows win.
+
+    Only new deliveries are read, unless all are to be loaded `again`, as after changing the settings.
+    """
+    lines, loaded = _parse_bulletins(store, folder, "backfill", conventions, again)
+    stops = bulletins.first_empty_pages(lines.rows, store.read(BULLETIN_STOPS))
+    counted = bulletins.before_stops(lines.rows, stops) if stop_at_gap else lines.rows
     store.commit(
-        _insert_absent(store, conventions.candidates(counted), months, "backfill_bulletins"),
-        _bad_lines(store, lines),
+        _insert_absent(store, conventions.candidates(counted), lines.months, "backfill_bulletins"),
+        _bad_lines(store, lines.rows, lines.first_seq),
+        replace(BULLETIN_STOPS, stops),
+        loaded,
     )
 
 
@@ -54,21 +81,54 @@ def refresh_bulletins(
     stations: DataFrame,
     days: int = bulletins.REFRESH_DAYS,
     conventions: Conventions = Conventions(),
+    again: bool = False,
 ) -> None:
-    """Load the last `days` of the CSV feed for the listed stations. Stored rows win."""
-    lines, months = _parse_bulletins(store, folder, "refresh", conventions)
-    candidates = bulletins.recent_lines(conventions.candidates(lines), stations, days)
+    """Load the last `days` of the CSV feed for the listed stations. Stored rows win.
+
+    Only new deliveries are read, unless all are to be loaded `again`, as after listing more stations.
+    """
+    lines, loaded = _parse_bulletins(store, folder, "refresh", conventions, again)
+    candidates = bulletins.recent_lines(conventions.candidates(lines.rows), stations, days)
     store.commit(
-        _insert_absent(store, candidates, months, "refresh_bulletins"), _bad_lines(store, lines)
+        _insert_absent(store, candidates, lines.months, "refresh_bulletins"),
+        _bad_lines(store, lines.rows, lines.first_seq),
+        loaded,
     )
 
 
 def backfill_observations(store: Store, folder: str, datastreams: DataFrame) -> None:
     """Load the JSON feed's yearly history. The last value fetched overwrites a stored one."""
-    pages = OBSERVATION_FILES.read(store.spark, folder)
-    pairs, months = _parse_observations(pages, datastreams, "backfill")
-    offers = merging.last_offers(pairs.where("reason is null"))
-    store.commit(_overwrite(store, offers, months, "backfill_observations"), _bad_pairs(store, pairs))
+    pairs = _parse_observations(OBSERVATION_FILES.read(store.spark, folder), datastreams, "backfill")
+    store.commit(*_backfill(store, pairs, merging.last_offers(pairs.rows.where("reason is null"))))
+
+
+def refetch_observation_history(
+    store: Store, downloader: Downloader, datastreams: DataFrame, run_time: datetime
+) -> int:
+    """Fetch the JSON feed's whole history anew and load it, so that revisions reach the measurements.
+
+    A run lands in a subfolder of its own, and the same `run_time` resumes it. `observation_fetches`
+    tells what became of each request. Returns the number that failed, which change no stored value.
+    """
+    run_time = run_time.astimezone(UTC)
+    downloader = dataclasses.replace(
+        downloader,
+        folder=f"{downloader.folder}/run-{run_time:%Y%m%dT%H%M%SZ}",
+        seq_floor=store.read(OBSERVATION_FETCHES).agg(F.max("seq")).first()[0] or downloader.seq_floor,
+    )
+    n_failed = downloader.observation_history(datastreams, run_time.year, began=EPOCH)
+    pages = observations.yearly_pages(OBSERVATION_FILES.read(store.spark, downloader.folder))
+    pairs = _parse_observations(pages, datastreams, "backfill")
+    offers = checkpoint(merging.last_offers(pairs.rows.where("reason is null")))
+    outcomes = merging.fetch_outcomes(
+        observations.yearly_requests(datastreams, run_time.year),
+        pairs.rows,
+        offers,
+        store.read(MEASUREMENTS, pairs.months),
+    ).withColumn("run_date", F.lit(run_time.date()))
+    report = replace(OBSERVATION_FETCHES, outcomes, [str(run_time.date())])
+    store.commit(*_backfill(store, pairs, offers), report)
+    return n_failed
 
 
 def poll_observations(store: Store, folder: str, datastreams: DataFrame) -> None:
@@ -78,10 +138,11 @@ def poll_observations(store: Store, folder: str, datastreams: DataFrame) -> None
 
 def load_polls(store: Store, pages: DataFrame, datastreams: DataFrame) -> None:
     """Load the ten newest observations of each poll. Stored rows win, so overlaps add nothing."""
-    pairs, months = _parse_observations(pages, datastreams, "poll")
-    candidates = observations.newest_of_each_page(pairs.where("reason is null"))
+    pairs = _parse_observations(pages, datastreams, "poll")
+    candidates = observations.newest_of_each_page(pairs.rows.where("reason is null"))
     store.commit(
-        _insert_absent(store, candidates, months, "poll_observations"), _bad_pairs(store, pairs)
+        _insert_absent(store, candidates, pairs.months, "poll_observations"),
+        _bad_pairs(store, pairs.rows, pairs.first_seq),
     )
 
 
@@ -129,7 +190,7 @@ def audit_observations(store: Store, observation_pages: DataFrame, datastreams:
     store.commit(_bad_pairs(store, observations.parse_catalogued(observation_pages, datastreams)))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class FeedInput:
     """Where the two feeds' pages have landed, and the catalogs that go with them."""
 
@@ -167,15 +228,16 @@ def sync_measurements(store: Store, feeds: FeedInput, stage: str | None = None)
 
 
 def _parse_bulletins(
-    store: Store, folder: str, job: str, conventions: Conventions
-) -> tuple[DataFrame, list[str]]:
-    pages = read_bulletins(store.spark, folder, job).drop("date_from", "date_to")
-    return _parsed_once(bulletins.parse_lines(pages).withColumn("ts", conventions.time()), job)
+    store: Store, folder: str, job: str, conventions: Conventions, again: bool
+) -> tuple[_Parsed, Note]:
+    """A job's lines in the deliveries that it has yet to load, and the note that marks them as loaded."""
+    loaded = Note(f"loaded {job} {folder.rstrip('/')}", list_deliveries(store.spark, folder))
+    pending = set(loaded.value) - set([] if again else store.note(loaded.name, []))
+    pages = read_bulletins(store.spark, folder, job, pending).drop("date_from", "date_to")
+    return _parsed_once(bulletins.parse_lines(pages).withColumn("ts", conventions.time()), job), loaded
 
 
-def _parse_observations(
-    pages: DataFrame, datastreams: DataFrame, job: str
-) -> tuple[DataFrame, list[str]]:
+def _parse_observations(pages: DataFrame, datastreams: DataFrame, job: str) -> _Parsed:
     is_damaged = F.isnull("seq")
     pages = pages.where((F.col("job") == job) | is_damaged).withColumns(
         {"body": F.when(~is_damaged, F.col("body")), "content": F.when(is_damaged, F.col("body"))}
@@ -186,10 +248,10 @@ def _parse_observations(
     return _parsed_once(pairs.drop("fetched_at", "range_start", "range_end", "start_ts", "result"), job)
 
 
-def _parsed_once(rows: DataFrame, job: str) -> tuple[DataFrame, list[str]]:
-    """Checkpoint parsed lines or pairs, and find the months that the well-formed ones lie in."""
+def _parsed_once(rows: DataFrame, job: str) -> _Parsed:
     rows, found = checkpoint_measuring(
         rows,
+        first_seq=F.min("seq"),
         months=partition_names(month_start("ts"), where=F.isnull("reason")),
         n_values=F.expr("count_if(reason is null)"),
         n_malformed=F.expr("count_if(reason is not null and position > 0)"),
@@ -199,7 +261,7 @@ def _parsed_once(rows: DataFrame, job: str) -> tuple[DataFrame, list[str]]:
         "%(job)s: %(n_values)d values, %(n_malformed)d malformed, %(n_empty_pages)d pages without data",
         {"job": job, **found},
     )
-    return rows, found["months"]
+    return _Parsed(rows, found["months"], found["first_seq"])
 
 
 def _as_measurements(offers: DataFrame, source: str) -> DataFrame:
@@ -208,7 +270,8 @@ def _as_measurements(offers: DataFrame, source: str) -> DataFrame:
 
 
 def _insert_absent(store: Store, candidates: DataFrame, months: list[str], source: str) -> Change:
-    absent = absent_from(merging.first_offers(candidates), store.read(MEASUREMENTS, months), MEASUREMENT_KEY)
+    taken = merging.taken_keys(store.read(MEASUREMENTS, months))
+    absent = absent_from(merging.first_offers(candidates), taken, MEASUREMENT_KEY)
     return append(MEASUREMENTS, _as_measurements(absent, source))
 
 
@@ -218,17 +281,24 @@ def _overwrite(store: Store, offers: DataFrame, months: list[str], source: str)
     return replace(MEASUREMENTS, kept.unionByName(_as_measurements(offers, source)), months)
 
 
-def _bad_lines(store: Store, lines: DataFrame) -> Change:
+def _backfill(store: Store, pairs: _Parsed, offers: DataFrame) -> tuple[Change, Change]:
+    merged = _overwrite(store, offers, pairs.months, "backfill_observations")
+    return merged, _bad_pairs(store, pairs.rows, pairs.first_seq)
+
+
+def _bad_lines(store: Store, lines: DataFrame, first_seq: int | None = None) -> Change:
     refused = bulletins.faults(lines).withColumnRenamed("line", "content")
-    return _quarantine(store, "bulletins", refused)
+    return _quarantine(store, "bulletins", refused, first_seq)
 
 
-def _bad_pairs(store: Store, pairs: DataFrame) -> Change:
-    return _quarantine(store, "observations", pairs.where("reason is not null"))
+def _bad_pairs(store: Store, pairs: DataFrame, first_seq: int | None = None) -> Change:
+    return _quarantine(store, "observations", pairs.where("reason is not null"), first_seq)
 
 
-def _quarantine(store: Store, origin: str, rows: DataFrame) -> Change:
-    """Add the refused rows that the quarantine doesn't hold yet."""
+def _quarantine(store: Store, origin: str, rows: DataFrame, first_seq: int | None = None) -> Change:
+    """Add the refused rows that the quarantine doesn't hold yet. Its files below `first_seq` are skipped."""
     rows = REFUSED_FEED_ROWS.padded(rows.withColumn("origin", F.lit(origin)))
     known = store.read(REFUSED_FEED_ROWS).where(F.col("origin") == origin)
+    if first_seq is not None:
+        known = known.where(f"seq is null or seq >= {first_seq}L")
     return append(REFUSED_FEED_ROWS, rows.subtract(known))

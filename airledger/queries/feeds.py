@@ -1,14 +1,79 @@
 """The two official feeds on their way into the measurements table."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.concurrency import side_by_side
 from airledger.functions.pollutants import MEASUREMENT_KEY, MISSING_VALUE
 from airledger.operators import bulletins, merging, observations
 from airledger.plans import feeds
 from airledger.queries.rehearsal import Rehearsal
+from airledger.sources.bulletin_files import read_bulletins
+from airledger.sources.envelopes import OBSERVATION_FILES
 from airledger.sources.export import Export
-from airledger.tables import COMBINED_MEASUREMENTS, MEASUREMENTS, REFUSED_FEED_ROWS
+from airledger.sources.feed_requests import from_archive
+from airledger.sources.fetching import Downloader
+from airledger.tables import COMBINED_MEASUREMENTS, MEASUREMENTS, OBSERVATION_FETCHES, REFUSED_FEED_ROWS
+
+
+def fetch_feed_pages(spark: SparkSession, sf_dir: str, last_year: int = 2024) -> DataFrame:
+    """Download both feeds' history from the export's archived pages, stopping halfway and resuming.
+
+    Lists every page that landed, with its run or datastream as `source_id`, and its lines or pairs.
+    """
+    rehearsal = Rehearsal(spark, sf_dir)
+    export = rehearsal.export
+
+    def download(table: str, job: Callable[..., int], *arguments) -> str:
+        downloader = Downloader(from_archive, rehearsal.folder(table), attempts=1, archive=export[table])
+        job(replace(downloader, parts=2, max_parts=1), *arguments)
+        job(downloader, *arguments)
+        return downloader.folder
+
+    runs, datastreams = bulletins.backfill_runs(export["bulletin_pages"]), export["datastreams"]
+    csv_folder, json_folder = side_by_side(
+        spark,
+        partial(download, "bulletin_pages", Downloader.bulletin_runs, runs),
+        partial(download, "observation_pages", Downloader.observation_history, datastreams, last_year),
+    )
+    csv_pages = bulletins.with_data_lines(read_bulletins(spark, csv_folder)).selectExpr(
+        "'bulletins' as feed",
+        "run_id as source_id",
+        "date_from",
+        "date_to",
+        "coalesce(array_size(lines), 0L) as n_entries",
+    )
+    json_pages = observations.with_pairs(OBSERVATION_FILES.read(spark, json_folder)).selectExpr(
+        "'observations'", "datastream_id", "date(range_start)", "date(range_end)", "n_pairs"
+    )
+    return csv_pages.union(json_pages)
+
+
+def refetch_observation_history(
+    spark: SparkSession,
+    sf_dir: str,
+    run_times: Sequence[datetime] = (datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 4, 3, tzinfo=UTC)),
+) -> DataFrame:
+    """Fetch and load the JSON feed's whole history at several times, and show what each request changed.
+
+    The feed's answer is the last page that the export had archived by then, and `seq` is that page.
+    """
+    rehearsal = Rehearsal(spark, sf_dir, "measurements")
+    export, answers = rehearsal.export, []
+    for run_time in run_times:
+        archive = export["observation_pages"].where(F.col("fetched_at") < run_time)
+        downloader = Downloader(from_archive, rehearsal.folder("pages"), attempts=1, archive=archive)
+        feeds.refetch_observation_history(rehearsal.store, downloader, export["datastreams"], run_time)
+        answers.append(observations.last_answers(archive).withColumn("run_date", F.lit(run_time.date())))
+    request = ["run_date", *observations.YEARLY_REQUEST]
+    outcomes = rehearsal.store.read(OBSERVATION_FETCHES).drop("seq")
+    answered = outcomes.join(reduce(DataFrame.union, answers), request, "left")
+    return answered.select("run_date", *OBSERVATION_FETCHES.without("run_date").columns)
 
 
 def backfill_bulletins(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +160,7 @@ def quarantine_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def plan_bulletin_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plan each CSV backfill's 90-day requests, and show which are still to fetch."""
     pages = Export(spark, sf_dir)["bulletin_pages"]
-    return bulletins.plan_windows(bulletins.backfill_runs(pages), pages)
+    return bulletins.plan_windows(bulletins.backfill_runs(pages).drop("station_list"), pages)
 
 
 def observation_counts(spark: SparkSession, sf_dir: str, last_year: int = 2024) -> DataFrame:

@@ -1,45 +1,68 @@
-"""Responses of the CSV feed, landed as one Windows-1252 file per page.
+"""Responses of the CSV feed, landed as one Windows-1252 file per page and one folder per delivery.
 
-A page keeps its own bytes and its own header. The facts of its request are in its folder's name,
-with the time in microseconds since the epoch::
+A page keeps its own bytes and its own header. The facts of its request are in its name, with the time
+in microseconds since the epoch::
 
-    <folder>/job=backfill/page=<seq>_<run_id>_<fetched_at>_<date_from>_<date_to>/<any name>
+    <folder>/delivery-<id>/<seq>_<run_id>_<fetched_at>_<date_from>_<date_to>_job-<job>.csv
 
 Spark's CSV reader would apply one file's header to all, and neither numbers lines nor shows empty
 pages. The files are therefore read as bytes, which `operators.bulletins` takes apart.
 """
 
+import uuid
+from collections.abc import Collection, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.files import Folder
+from airledger.files import Folder, file_system
 from airledger.sources.export import BULLETIN_PAGES
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_NAME = """concat_ws(
+    '_', seq, run_id, unix_micros(fetched_at), date_from, date_to, 'job-' || url_encode(job) || '.csv')"""
 
 
 def land_bulletins(pages: DataFrame, folder: str) -> None:
-    """Add pages to a folder. Each gains a final line ending, which changes none of its lines."""
-    files = pages.selectExpr(
-        "job",
-        "concat_ws('_', seq, run_id, unix_micros(fetched_at), date_from, date_to) as page",
-        "cast(body as string) as bytes",
-    )
-    files.write.mode("append").partitionBy("job", "page").text(folder, lineSep="\r\n")
+    """Add pages to a folder as one delivery, which appears whole or not at all."""
+    with Folder(pages.sparkSession, folder).drafting(f"delivery-{uuid.uuid4().hex}") as draft:
+        Folder(pages.sparkSession, draft).create()
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, path = file_system(draft)
+            for batch in batches:
+                for name, body in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
+                    # A task may run twice, so its file takes the final name only once it is whole.
+                    attempt = f"{path}/_{uuid.uuid4().hex}"
+                    with system.open_output_stream(attempt) as file:
+                        # Spark would not list an empty file.
+                        file.write(body or b"\r\n")
+                    system.move(attempt, f"{path}/{name}")
+                yield batch.select(["name"])
+
+        pages.selectExpr(f"{FILE_NAME} as name", "body").mapInArrow(write, "name string").count()
 
 
-def read_bulletins(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
-    """A folder's pages, or those of one job: `seq`, `fetched_at`, `run_id`, `job`, dates and `body`."""
-    jobs = Folder(spark, folder).names(missing_ok=False)
-    paths = [f"{folder}/{name}" for name in jobs if job is None or name == f"job={job}"]
-    if not paths:
+def list_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's deliveries."""
+    return Folder(spark, folder).names(missing_ok=False)
+
+
+def read_bulletins(
+    spark: SparkSession, folder: str, job: str = "*", deliveries: Collection[str] | None = None
+) -> DataFrame:
+    """A folder's pages, or those of one job or some deliveries, with all columns but `station_list`."""
+    names = list_deliveries(spark, folder) if deliveries is None else deliveries
+    if not names:
         return BULLETIN_PAGES.without("station_list").empty(spark)
-    reader = spark.read.format("binaryFile").schema(f"{FILE_SCHEMA}, job string, page string")
-    return reader.load(paths, basePath=folder).selectExpr(
-        "bigint(split_part(page, '_', 1)) as seq",
-        "timestamp_micros(bigint(split_part(page, '_', 3))) as fetched_at",
-        "bigint(split_part(page, '_', 2)) as run_id",
-        "job",
-        "date(split_part(page, '_', 4)) as date_from",
-        "date(split_part(page, '_', 5)) as date_to",
+    files = spark.read.format("binaryFile").load(
+        [f"{folder}/{name}" for name in names], pathGlobFilter=f"*_job-{job}.csv"
+    )
+    return files.selectExpr("split(substring_index(path, '/', -1), '_', 6) as facts", "content").selectExpr(
+        "bigint(facts[0]) as seq",
+        "timestamp_micros(bigint(facts[2])) as fetched_at",
+        "bigint(facts[1]) as run_id",
+        "url_decode(regexp_extract(facts[5], '^job-(.*).csv$')) as job",
+        "date(facts[3]) as date_from",
+        "date(facts[4]) as date_to",
         "content as body",
     )

@@ -1,14 +1,21 @@
-"""Requests to the two official feeds, and a fetcher that sends them over HTTP."""
+"""Requests to the two official feeds, and the fetchers that answer them."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from urllib.parse import quote, urlencode
+from typing import Any
+from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import urlopen
 
+from airledger.operators.bulletins import ENCODING, HEADER_NAMES
 from airledger.operators.observations import POLL_SIZE, YEAR_PAGE_SIZE
 
 
+class BadAnswer(OSError):
+    """The feed sent an error page or a cut-off text instead of data."""
+
+
 @dataclass(frozen=True)
 class BulletinRequest:
     """One page of the CSV feed: comma-separated station ids, and dates with both ends included."""
@@ -16,11 +23,18 @@ class BulletinRequest:
     station_list: str
     date_from: date
     date_to: date
+    archived: bytes | None = field(default=None, repr=False)
 
     def path(self) -> str:
         """The address below the feed's base URL."""
         return f"{self.date_from},{self.date_to}/{self.station_list}"
 
+    def continuation(self, body: bytes) -> None:
+        """Check a response, which is always the whole answer."""
+        header = body.lstrip().partition(b"\n")[0].decode(ENCODING, "replace")
+        if header and not all(name in header for name in HEADER_NAMES.values()):
+            raise BadAnswer("the page has no CSV header")
+
     def is_last(self, body: bytes | None) -> bool:
         """Whether no older page is to follow.
 
@@ -32,11 +46,16 @@ class BulletinRequest:
 
 @dataclass(frozen=True)
 class ObservationRequest:
-    """One page of the JSON feed: a datastream's observations in a range, or else its newest."""
+    """One page of the JSON feed: a datastream's observations in a range, or else its newest.
+
+    `next_query` is set where the feed has split a range and said how to ask for the rest.
+    """
 
     datastream_id: int
     range_start: datetime | None = None
     range_end: datetime | None = None
+    next_query: str | None = None
+    archived: bytes | None = field(default=None, repr=False)
 
     def path(self) -> str:
         """The OGC SensorThings query below the feed's base URL.
@@ -50,9 +69,23 @@ class ObservationRequest:
             start, end = self.range_start.isoformat(), self.range_end.isoformat()
             bounds = f"phenomenonTime ge {start} and phenomenonTime le {end}"
             query |= {"$orderby": "phenomenonTime asc", "$top": YEAR_PAGE_SIZE, "$filter": bounds}
-        encoded = urlencode(query, safe="$,:", quote_via=quote)
+        encoded = self.next_query or urlencode(query, safe="$,:", quote_via=quote)
         return f"Datastreams({self.datastream_id})/Observations?{encoded}"
 
+    def continuation(self, body: bytes) -> "ObservationRequest | None":
+        """Check a response, and return the request for the rest of the range, if there is any.
+
+        Only the query of the feed's link is used, so that no answer can send the fetcher elsewhere.
+        """
+        try:
+            document = json.loads(body.decode(), parse_int=str, parse_constant=_refuse)
+        except (ValueError, RecursionError) as error:
+            raise BadAnswer("the page is not JSON") from error
+        link = document.get("@iot.nextLink") if isinstance(document, dict) else None
+        if self.range_start is None or not isinstance(link, str) or body == self.archived:
+            return None
+        return replace(self, next_query=quote(urlsplit(link).query, safe="$,:=&%+"), archived=None)
+
     def is_last(self, body: bytes | None) -> bool:
         """Never: a year that fails or has no data says nothing about the others."""
         return False
@@ -60,7 +93,7 @@ class ObservationRequest:
 
 Request = BulletinRequest | ObservationRequest
 
-# Returns the body of the answer, or raises `OSError` if there is none for now. It runs on executors.
+# Returns the body of the response, or raises `OSError` if there is none for now. It runs on executors.
 Fetcher = Callable[[Request], bytes]
 
 
@@ -75,3 +108,14 @@ class UrlFetcher:
         url = f"{self.base_url.rstrip('/')}/{request.path()}"
         with urlopen(url, timeout=self.timeout_seconds) as answer:
             return answer.read()
+
+
+def from_archive(request: Request) -> bytes:
+    """The fetcher for working offline: it answers with what the downloader's archive holds."""
+    if request.archived is None:
+        raise FileNotFoundError("the archive has no such page")
+    return request.archived
+
+
+def _refuse(constant: str) -> Any:
+    raise ValueError(f"{constant} is not JSON")

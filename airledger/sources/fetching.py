@@ -1,15 +1,18 @@
 """Downloading feed pages in parallel into the folders that the loaders read.
 
-Requests are planned as a table, those already landed are left out, and executors fetch the rest. A
-request that keeps failing lands nothing, so running the same job again resumes it.
+Requests are planned as a table, those already answered are left out, and executors fetch the rest. A
+request lands all its responses or, if one keeps failing, none. Running the same job again resumes it.
 """
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airledger.files import Folder
 from airledger.operators import bulletins, observations
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import checkpoint_measuring, loop_state
 from airledger.sources.bulletin_files import land_bulletins, read_bulletins
 from airledger.sources.envelopes import OBSERVATION_FILES
 from airledger.sources.feed_requests import BulletinRequest, Fetcher, ObservationRequest, Request
@@ -25,56 +28,110 @@ from airledger.sources.feed_requests import BulletinRequest, Fetcher, Observatio
 logger = logging.getLogger(__name__)
 
 STATIONS_PER_REQUEST = 8
-BULLETIN_COLUMNS = ("job", "run_id", "station_list", "date_from", "date_to")
+BULLETIN_REQUEST = ["station_list", "date_from", "date_to"]
+
+# Unless told otherwise, a download lands what it has after about this many requests per connection.
+REQUESTS_PER_PART = 200
+
+# Chains of requests are dealt to the parts by a hash of this many values.
+LOTS = 1 << 20
+
+
+class _Feed(NamedTuple):
+    """A feed's requests. Those of one `chain`, a few dozen, are sent in turn, the newest `end` first."""
+
+    request: type[Request]
+    chain: str
+    end: str
+    land: Callable[[DataFrame, str], None]
+
+
+def _land_observations(pages: DataFrame, folder: str) -> None:
+    OBSERVATION_FILES.land(pages.withColumn("body", F.decode("body", "utf-8")).drop("range_year"), folder)
+
+
+_BULLETINS = _Feed(BulletinRequest, "run_id", "date_to", land_bulletins)
+_OBSERVATIONS = _Feed(ObservationRequest, "datastream_id", "range_end", _land_observations)
 
 
 @dataclass(frozen=True)
 class Downloader:
-    """Lands the pages of one feed in `folder`.
-
-    `connections` is the number of tasks that fetch at once; by default, one per core. The work is
-    landed in `parts`, so that a job killed outright loses only the part in progress. Each method
-    returns the number of requests that failed.
+    """Lands the pages of one feed in `folder`. Each method returns the number of requests left open.
+
+    - `connections` tasks fetch at once; by default, one per core.
+    - The work lands in `parts`, so that a job killed outright loses only the part in progress. With
+      `max_parts`, it stops early of its own accord.
+    - `archive` is a table of whole answers from earlier times, such as that of an export. A request
+      for history carries the last of them as `archived`, for the fetcher to use if it wishes.
+    - New pages get seqs above those in the folder and above `seq_floor`. A JSON page that equals the
+      archived one keeps its seq.
     """
 
     fetch: Fetcher
     folder: str
     connections: int | None = None
-    parts: int = 1
+    parts: int | None = None
+    max_parts: int | None = None
     attempts: int = 3
     retry_seconds: float = 1.0
+    archive: DataFrame | None = None
+    seq_floor: int = 0
 
     def bulletin_history(
         self, stations: DataFrame, today: date, first_day: date = bulletins.FIRST_DAY
     ) -> int:
         """Fetch 90-day pages back from `today` until one is empty. The same `today` resumes a run."""
-        landed = self._landed(stations, read_bulletins)
-        plan = bulletins.plan_windows(_runs(stations, "backfill", today), landed, first_day)
-        requests = plan.where("to_fetch").select(*BULLETIN_COLUMNS)
-        return self._download(requests, BulletinRequest, "run_id", "date_to", landed, land_bulletins)
+        return self.bulletin_runs(_runs(stations, "backfill", today), first_day)
+
+    def bulletin_runs(self, runs: DataFrame, first_day: date = bulletins.FIRST_DAY) -> int:
+        """As `bulletin_history`, for runs given by `run_id`, `station_list` and `run_day`."""
+        landed = self._landed(runs, read_bulletins)
+        plan = bulletins.plan_windows(runs, landed, first_day)
+        requests = plan.where("to_fetch").selectExpr("'backfill' as job", "run_id", *BULLETIN_REQUEST)
+        if self.archive is not None:
+            last = self.archive.groupBy(*BULLETIN_REQUEST).agg(F.max_by("body", "seq").alias("archived"))
+            requests = requests.join(last, BULLETIN_REQUEST, "left")
+        return self._download(requests, _BULLETINS, landed)
 
     def recent_bulletins(
         self, stations: DataFrame, today: date, days: int = bulletins.REFRESH_DAYS
     ) -> int:
         """Fetch the last `days` of the CSV feed."""
-        landed = self._landed(stations, read_bulletins)
         dates = {"date_from": F.lit(today - timedelta(days)), "date_to": F.lit(today)}
-        requests = _runs(stations, "refresh", today).withColumns(dates).select(*BULLETIN_COLUMNS)
-        return self._download(requests, BulletinRequest, "run_id", "date_to", landed, land_bulletins)
+        requests = _runs(stations, "refresh", today).withColumns(dates).drop("run_day")
+        return self._download(requests, _BULLETINS, self._landed(stations, read_bulletins))
 
     def observation_history(
-        self, datastreams: DataFrame, last_year: int, first_year: int = observations.FIRST_YEAR
+        self,
+        datastreams: DataFrame,
+        last_year: int,
+        first_year: int = observations.FIRST_YEAR,
+        began: datetime | None = None,
+        refetch: bool = False,
     ) -> int:
-        """Fetch every datastream's calendar years that have not landed yet."""
+        """Fetch every datastream's calendar years, however many responses the feed splits them into.
+
+        A year is left out if it has landed since this run `began`, which resumes a stopped run. Unless
+        `refetch` asks for the feed's revisions, so is one that landed after it was over.
+        """
         landed = self._landed(datastreams, OBSERVATION_FILES.read)
-        plan = observations.observation_counts(datastreams, landed, last_year, first_year)
-        requests = plan.where("n_pages = 0").selectExpr(
+        is_current = F.col("fetched_at") >= (began or datetime.now(UTC))
+        is_final = F.lit(not refetch) & (F.col("fetched_at") >= F.col("range_end"))
+        pages = observations.yearly_pages(landed.where(is_current | is_final))
+        answered = observations.with_pairs(pages).where("is_json")
+        years = observations.yearly_requests(datastreams, last_year, first_year)
+        requests = years.join(answered, observations.YEARLY_REQUEST, "left_anti").selectExpr(
             "'backfill' as job",
-            "datastream_id",
+            *observations.YEARLY_REQUEST,
             "timestamp(make_date(range_year, 1, 1)) as range_start",
             "timestamp(make_date(range_year + 1, 1, 1)) as range_end",
         )
-        return self._download_observations(requests, landed)
+        if self.archive is not None:
+            last = observations.last_answers(self.archive).selectExpr(
+                *observations.YEARLY_REQUEST, "seq", "binary(body) as archived"
+            )
+            requests = requests.join(last, observations.YEARLY_REQUEST, "left")
+        return self._download(requests, _OBSERVATIONS, landed)
 
     def newest_observations(self, datastreams: DataFrame) -> int:
         """Poll every datastream once."""
@@ -84,70 +141,78 @@ class Downloader:
             "timestamp(null) as range_start",
             "timestamp(null) as range_end",
         )
-        return self._download_observations(requests, self._landed(datastreams, OBSERVATION_FILES.read))
+        return self._download(requests, _OBSERVATIONS, self._landed(datastreams, OBSERVATION_FILES.read))
 
     def _landed(self, catalog: DataFrame, read: Callable[..., DataFrame]) -> DataFrame:
         Folder(catalog.sparkSession, self.folder).create()
         return read(catalog.sparkSession, self.folder)
 
-    def _download_observations(self, requests: DataFrame, landed: DataFrame) -> int:
-        def land(pages: DataFrame, folder: str) -> None:
-            OBSERVATION_FILES.land(pages.withColumn("body", F.decode("body", "utf-8")), folder)
-
-        return self._download(requests, ObservationRequest, "datastream_id", "range_end", landed, land)
-
-    def _download(
-        self,
-        requests: DataFrame,
-        kind: type[Request],
-        chain: str,
-        end: str,
-        landed: DataFrame,
-        land: Callable[[DataFrame, str], None],
-    ) -> int:
-        """Fetch and land requests. Those of one `chain`, a few dozen, go newest `end` first."""
-        blanks = {"fetched_at": F.expr("timestamp(null)"), "body": F.expr("binary(null)")}
-        requests = checkpoint(requests.withColumns(blanks))
+    def _download(self, requests: DataFrame, feed: _Feed, landed: DataFrame) -> int:
+        blanks = {"seq": "bigint", "archived": "binary", "fetched_at": "timestamp", "body": "binary"}
+        requests = requests.selectExpr(
+            "*",
+            *(f"{kind}(null) as {name}" for name, kind in blanks.items() if name not in requests.columns),
+            f"pmod(xxhash64({feed.chain}), {LOTS}) as lot",
+        )
+        requests, planned = loop_state(requests, n=F.count("*"), highest_seq=F.max("seq"))
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        highest_seq, n_failed = landed.agg(F.max("seq")).first()[0] or 0, 0
-        for part in range(self.parts):
+        n_parts = self.parts or math.ceil(planned["n"] / (tasks * REQUESTS_PER_PART))
+        part_of, parts = F.expr(f"lot * {n_parts} div {LOTS}"), range(n_parts)[: self.max_parts]
+        taken_seqs = self.seq_floor, planned["highest_seq"], landed.agg(F.max("seq")).first()[0]
+        highest_seq, n_open = max(seq or 0 for seq in taken_seqs), 0
+        answers = partial(replace(self, archive=None)._answers, kind=feed.request, chain=feed.chain)
+        for part in parts:
+            new_seq = F.monotonically_increasing_id() + (highest_seq + 1)
             pages = (
-                requests.where(F.pmod(F.xxhash64(chain), self.parts) == part)
-                .repartition(tasks, chain)
-                .sortWithinPartitions(chain, F.desc(end))
-                .mapInArrow(lambda batches: self._answers(batches, kind, chain), requests.schema)
-                .withColumn("seq", F.monotonically_increasing_id() + (highest_seq + 1))
+                requests.where(part_of == part)
+                .repartition(tasks, feed.chain)
+                .sortWithinPartitions(feed.chain, F.desc(feed.end))
+                .mapInArrow(answers, requests.schema)
+                .withColumn("seq", F.coalesce(F.expr("if(body = archived, seq, null)"), new_seq))
+                .drop("archived", "lot")
             )
             pages, found = checkpoint_measuring(
                 pages, highest_seq=F.max("seq"), n_failed=F.expr("count_if(body is null)")
             )
-            land(pages.where("body is not null"), self.folder)
-            highest_seq, n_failed = found["highest_seq"] or highest_seq, n_failed + found["n_failed"]
-        return n_failed
+            feed.land(pages.where("body is not null"), self.folder)
+            highest_seq, n_open = max(highest_seq, found["highest_seq"] or 0), n_open + found["n_failed"]
+        return n_open + (requests.where(part_of >= len(parts)).count() if len(parts) < n_parts else 0)
 
     def _answers(
         self, batches: Iterator[pa.RecordBatch], kind: type[Request], chain: str
     ) -> Iterator[pa.RecordBatch]:
-        """Fill in `fetched_at` and `body`. The requests after a chain's last are left out."""
+        """A row per response, or one without `body` per failed request. A chain ends at its last."""
         ended = None
         for batch in batches:
             for row in batch.to_pylist():
                 if row[chain] == ended:
                     continue
-                request = kind(*(row[field.name] for field in fields(kind)))
-                body = self._answer(request)
-                if request.is_last(body):
+                request = kind(*(row.get(field.name) for field in fields(kind)))
+                bodies = self._whole_answer(request) or [None]
+                if request.is_last(bodies[-1]):
                     ended = row[chain]
-                page = row | {"fetched_at": datetime.now(UTC), "body": body}
-                yield pa.RecordBatch.from_pylist([page], batch.schema)
-
-    def _answer(self, request: Request) -> bytes | None:
+                pages = [row | {"fetched_at": datetime.now(UTC), "body": body} for body in bodies]
+                yield pa.RecordBatch.from_pylist(pages, batch.schema)
+
+    def _whole_answer(self, request: Request | None) -> list[bytes] | None:
+        """All responses to a request, or None if one fails or the feed's links run in a circle."""
+        bodies = {}
+        while request is not None:
+            if request in bodies or (response := self._response(request)) is None:
+                return None
+            bodies[request], request = response
+        return list(bodies.values())
+
+    def _response(self, request: Request) -> tuple[bytes, Request | None] | None:
         for attempt in range(self.attempts):
             time.sleep(self.retry_seconds * (2**attempt - 1))
             try:
-                return self.fetch(request)
+                body = self.fetch(request)
+                return body, request.continuation(body)
             except (OSError, HTTPException) as error:
-                logger.warning("attempt %d at %s failed: %s", attempt + 1, request, error)
+                # A page that does not exist is only counted: an incomplete archive lacks thousands.
+                level = logging.DEBUG if isinstance(error, FileNotFoundError) else logging.WARNING
+                logger.log(level, "attempt %d at %s failed: %s", attempt + 1, request, error)
         return None
 
 

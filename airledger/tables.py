@@ -144,6 +144,27 @@ COMBINED_MEASUREMENTS = Table(
     partition="event_month",
 )
 
+# Where each backfill of the CSV feed met its first page without data lines.
+BULLETIN_STOPS = Table("bulletin_stops", {"run_id": "bigint", "stop_seq": "bigint"})
+
+# What became of each yearly request of a refetch. `seq` is its last response, and the last three count
+# the keys that it won by what the table held before.
+OBSERVATION_FETCHES = Table(
+    "observation_fetches",
+    {
+        "datastream_id": "bigint",
+        "range_year": "int",
+        "seq": "bigint",
+        "status": "string",
+        "n_pairs": "bigint",
+        "n_added": "bigint",
+        "n_changed": "bigint",
+        "n_unchanged": "bigint",
+        "run_date": "date",
+    },
+    partition="run_date",
+)
+
 REPORT_LABELS = ("node_name", "node_description", "sensor_name", "sensor_description")
 CHANNEL_VALUES = ("signal_res", "heater_res", "volt")
 AMBIENT_VALUES = ("g", "h", "p", "t", "rh", "th", "cfg", "co2", "iaq", "voc", "iac_comp")

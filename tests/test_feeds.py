@@ -197,4 +197,30 @@ def test_the_workflow_resumes_after_a_stop_and_can_run_again(store, tmp_path, mo
 
     feeds.sync_measurements(store, landed)
     assert measured(store, "source") == expected
-    assert tuples(store.read(REFUSED_FEED_ROWS).where("origin != 'renaming'"), "reason") == reasons[:3]
+    assert tuples(store.read(REFUSED_FEED_ROWS), "reason") == reasons
+
+
+def test_a_renamed_row_is_not_loaded_again_from_an_overlapping_page(store, tmp_path):
+    for seq in (1, 2):
+        land_bulletins(table("bulletin_pages", [bulletin(seq, "A,Ozono,2024-03-26,1,7,u")]), f"{tmp_path}/in")
+        feeds.backfill_bulletins(store, f"{tmp_path}/in", again=True)
+        feeds.normalize_pollutants(store)
+    assert measured(store, "seq") == [("O3", at(1), 7, 1)]
+    assert store.is_empty(REFUSED_FEED_ROWS)
+
+
+def test_only_new_deliveries_are_read_and_an_earlier_empty_page_still_ends_its_run(store, tmp_path):
+    folder = tmp_path / "pages"
+    first = [bulletin(1, "A,O3,2024-03-26,1,1,u"), bulletin(2), bulletin(9, job="odd_/é")]
+    second = [bulletin(3, "A,O3,2024-03-26,3,3,u"), bulletin(4, "A,O3,2024-03-26,4,4,u", run_id=2)]
+    land_bulletins(table("bulletin_pages", first), str(folder))
+    landed = tuples(read_bulletins(store.spark, str(folder)), "seq", "job", "body")
+    assert landed == [(page["seq"], page["job"], page["body"]) for page in first]
+    feeds.backfill_bulletins(store, str(folder))
+    for page in folder.glob("*/*.csv"):
+        page.write_bytes(b"would be quarantined if it were read again")
+    land_bulletins(table("bulletin_pages", second), str(folder))
+    feeds.backfill_bulletins(store, str(folder))
+    assert sum(path.is_dir() for path in folder.rglob("*")) == 2
+    assert measured(store) == [("O3", at(1), 1), ("O3", at(4), 4)]
+    assert store.is_empty(REFUSED_FEED_ROWS)

@@ -1,15 +1,18 @@
 """Downloading pages through a fetcher. The feeds here are made up, and no network is used."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
 from urllib.parse import parse_qs, urlsplit
 
 from airledger.plans import feeds
+from airledger.queries.feeds import fetch_feed_pages
 from airledger.sources.bulletin_files import read_bulletins
 from airledger.sources.envelopes import OBSERVATION_FILES
+from airledger.sources.export import write_export
 from airledger.sources.feed_requests import ObservationRequest, UrlFetcher
 from airledger.sources.fetching import Downloader
-from airledger.tables import MEASUREMENTS
-from tests.builders import CSV_HEADER, station, table, tuples
+from airledger.tables import MEASUREMENTS, OBSERVATION_FETCHES
+from tests.builders import CSV_HEADER, at, bulletin, observation_page, pair, station, table, tables, tuples
 
 TODAY = date(2024, 3, 26)
 
@@ -49,16 +52,16 @@ def test_a_history_ends_at_the_first_day(spark, tmp_path):
 
 def test_only_missing_years_are_fetched_but_every_poll_is(spark, tmp_path):
     datastreams = table("datastreams", [(1, "A", "O3"), (2, "A", "CO")])
-    downloader = Downloader(lambda request: f"è {request.range_start}".encode(), str(tmp_path))
+    downloader = Downloader(lambda request: f'"è {request.range_start}"'.encode(), str(tmp_path))
     downloader.observation_history(datastreams, last_year=2019)
     downloader.observation_history(datastreams, last_year=2020)
     downloader.newest_observations(datastreams)
     pages = OBSERVATION_FILES.read(spark, str(tmp_path)).where("datastream_id = 2")
     assert [row[1:] for row in tuples(pages, "seq", "job", "body")] == [
-        ("backfill", "è 2019-01-01 00:00:00+00:00"),
-        ("backfill", "è 2018-01-01 00:00:00+00:00"),
-        ("backfill", "è 2020-01-01 00:00:00+00:00"),
-        ("poll", "è None"),
+        ("backfill", '"è 2019-01-01 00:00:00+00:00"'),
+        ("backfill", '"è 2018-01-01 00:00:00+00:00"'),
+        ("backfill", '"è 2020-01-01 00:00:00+00:00"'),
+        ("poll", '"è None"'),
     ]
 
 
@@ -76,10 +79,11 @@ def test_a_failing_year_does_not_hold_back_the_others(spark, tmp_path):
 def test_the_url_fetcher_asks_for_the_last_week_below_its_base(spark, tmp_path):
     answer = tmp_path / "feed" / "2024-03-19,2024-03-26" / "1,2"
     answer.parent.mkdir(parents=True)
-    answer.write_bytes(b"\xe0")
+    answer.write_bytes(CSV_HEADER.encode("cp1252"))
     downloader = Downloader(UrlFetcher((tmp_path / "feed").as_uri()), str(tmp_path / "pages"))
     assert downloader.recent_bulletins(table("stations", [station(1), station(2)]), TODAY) == 0
-    assert tuples(read_bulletins(spark, downloader.folder), "job", "body") == [("refresh", b"\xe0\r\n")]
+    landed = read_bulletins(spark, downloader.folder)
+    assert tuples(landed, "job", "body") == [("refresh", answer.read_bytes())]
 
 
 def test_a_yearly_request_includes_its_bounds():
@@ -89,3 +93,79 @@ def test_a_yearly_request_includes_its_bounds():
     assert parse_qs(url.query)["$filter"] == [
         "phenomenonTime ge 2020-01-01T00:00:00+00:00 and phenomenonTime le 2021-01-01T00:00:00+00:00"
     ]
+
+
+def json_feed(pairs, failing_skip=None):
+    """Has these pairs for 2024 and none before, and links from each 10,000 to the next."""
+
+    def fetch(request):
+        skip = int(parse_qs(urlsplit(request.path()).query).get("$skip", [0])[0])
+        rest = pairs[skip:] if request.range_start.year == 2024 else []
+        if rest and skip == failing_skip:
+            return b"<html>Bad gateway</html>"
+        link = {"@iot.nextLink": f"https://example.org/x?$skip={skip + 10_000}"} if rest[10_000:] else {}
+        return json.dumps({"value": [{"dataArray": rest[:10_000]}]} | link).encode()
+
+    return fetch
+
+
+def test_a_long_year_lands_whole_or_not_at_all_and_revisions_follow(store, tmp_path):
+    catalog = table("datastreams", [(1, "A", "O3")])
+    pairs = [pair(hour, 5) for hour in range(10_050)]
+
+    def refetch(feed, hours):
+        downloader = Downloader(feed, str(tmp_path / "pages"), attempts=1)
+        n_failed = feeds.refetch_observation_history(store, downloader, catalog, at(hours))
+        outcomes = store.read(OBSERVATION_FETCHES, [str(at(hours).date())]).where("range_year >= 2023")
+        return n_failed, tuples(outcomes, "status", "n_pairs", "n_added", "n_changed", "n_unchanged")
+
+    no_data = ("no_data", 0, 0, 0, 0)
+    assert refetch(json_feed(pairs, failing_skip=10_000), 0) == (1, [("failed", 0, 0, 0, 0), no_data])
+    assert refetch(json_feed(pairs), 0) == (0, [("has_data", 10_050, 10_050, 0, 0), no_data])
+    revised = json_feed([*pairs, pair(3, 6), pair(-1, 5)])
+    assert refetch(revised, 24) == (0, [("has_data", 10_052, 1, 1, 10_049), no_data])
+    assert tuples(store.read(MEASUREMENTS).groupBy("value").count()) == [(5, 10_050), (6, 1)]
+
+
+def test_the_running_year_is_fetched_again_and_finished_ones_on_request(spark, tmp_path):
+    began, catalog = datetime.now(UTC), table("datastreams", [(1, "A", "O3")])
+
+    def pages_after(**options):
+        downloader = Downloader(json_feed([]), str(tmp_path))
+        downloader.observation_history(catalog, began.year, began.year - 1, **options)
+        landed = OBSERVATION_FILES.read(spark, str(tmp_path))
+        return [n_pages for _, n_pages in tuples(landed.groupBy("range_start").count())]
+
+    assert pages_after() == pages_after(began=began) == [1, 1]
+    assert pages_after() == [1, 2]
+    assert pages_after(refetch=True) == [2, 3]
+
+
+def test_links_that_run_in_a_circle_fail_the_request(tmp_path):
+    downloader = Downloader(lambda request: b'{"@iot.nextLink": "?$skip=1"}', str(tmp_path))
+    assert downloader.observation_history(table("datastreams", [(1, "A", "O3")]), last_year=2018) == 1
+
+
+def test_a_stopped_download_from_an_archive_resumes_and_lands_each_page_once(spark, tmp_path):
+    def window(run_id, number, *lines, **columns):
+        dates = {"date_from": TODAY - timedelta(90 * number + 90), "date_to": TODAY - timedelta(90 * number)}
+        request = {"run_id": run_id, "station_list": str(run_id)} | dates
+        return bulletin(10 * run_id + number, *lines, **request | columns)
+
+    def year(seq, datastream_id, *pairs, **columns):
+        request = {"job": "backfill", "datastream_id": datastream_id, "range_start": at()}
+        return observation_page(seq, *pairs, **request | columns)
+
+    archive = tables(
+        bulletin_pages=[window(1, 0, "a", "b"), window(1, 1), window(1, 2, "c")]
+        + [window(2, 0, "d"), window(2, 1, header="<html>"), window(2, 2, "e")],
+        observation_pages=[year(n, n, *[pair(1, 1)] * n) for n in range(6)]
+        + [year(10, 1, body="<html>"), year(11, 2, pair(1, 1))],
+        datastreams=[(n, "A", "O3") for n in range(5)],
+    )
+    for name, rows in archive.items():
+        write_export(rows, str(tmp_path), name)
+    assert tuples(fetch_feed_pages(spark, str(tmp_path)), "feed", "source_id", "n_entries") == [
+        *(("bulletins", *page) for page in [(1, 0), (1, 2), (2, 1)]),
+        *(("observations", *page) for page in [(0, 0), (2, 1), (3, 3), (4, 4)]),
+    ]
