@@ -1,12 +1,14 @@
 """The jobs as an operator starts them. A `catalog` is an export with `stations` and `datastreams`."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators.bulletins import REFRESH_DAYS, Conventions
+from airledger.operators.clocks import MAX_CLOCK_ERROR
+from airledger.operators.integrity import ID_COLUMNS
 from airledger.plans import feeds, hourly, maintenance, modelling, setup
 from airledger.plans import ingest as ingestion
 from airledger.queries.index import QUERIES
@@ -60,6 +62,12 @@ def init(
         setup.import_counts(store, tables).show()
 
 
+@command
+def audit(export: Export, report: Store) -> None:
+    """Check an export against the tables' constraints, and store the rows that break them."""
+    setup.audit_export(report, export).where("n_broken > 0").show(100)
+
+
 @command
 def ingest(store: Store, messages: str, *, kinds: str | None = None) -> None:
     """Ingest a folder of node messages, or only some kinds of them, at least "register,replace"."""
@@ -288,6 +296,18 @@ def drop_resent(store: Store) -> None:
     maintenance.drop_resent_packets(store)
 
 
+@command
+def repair_clocks(store: Store, *, max_error_days: int = MAX_CLOCK_ERROR.days) -> None:
+    """Re-time the packets whose node's clock was unset, years off or running ahead."""
+    maintenance.repair_packet_clocks(store, timedelta(max_error_days))
+
+
+@command
+def change_ids(table: Literal[*ID_COLUMNS], store: Store, changes: str) -> None:
+    """Give some rows other ids, by a Parquet table with columns such as node_id and new_node_id."""
+    maintenance.change_ids(store, maintenance.KEYED_TABLES[table], store.spark.read.parquet(changes))
+
+
 @command
 def renumber(store: Store) -> None:
     """Give nodes, sensors and packets ids without gaps."""

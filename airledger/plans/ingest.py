@@ -185,7 +185,7 @@ def _plan_packets(store: Store, messages: DataFrame, registry: Registry) -> Inge
         highest["packet_id"] = found["last_seq"] + id_offset
         packets = telemetry.accepted_packets(screened, id_offset)
         readings = telemetry.packet_readings(packets, registry.fittings)
-        changes += [append(PACKETS, packets), append(READINGS, readings)]
+        changes += [append(PACKETS, PACKETS.padded(packets)), append(READINGS, readings)]
     return Ingestion([*changes, reserve_ids(store, highest)], registry, screened)
 
 

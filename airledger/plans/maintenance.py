@@ -1,13 +1,13 @@
 """Corrections and deletions in the stored telemetry. Only the days concerned are rewritten."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.concurrency import side_by_side
-from airledger.operators import integrity
+from airledger.operators import clocks, integrity
 from airledger.operators.integrity import ID_COLUMNS, READING_KEY
 from airledger.plans.setup import reserve_ids
 from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
@@ -100,6 +100,37 @@ def drop_resent_packets(store: Store) -> DataFrame:
     return kept
 
 
+def repair_packet_clocks(store: Store, max_error: timedelta = clocks.MAX_CLOCK_ERROR) -> DataFrame:
+    """Re-time the packets from wrong clocks, moving them and their readings to their true dates.
+
+    Repairs start from the time that the node gave, which is kept, so repairing again changes nothing.
+    Returns each `packet_id` with its `repair`.
+    """
+    repairs = clocks.clock_repairs(store.read(PACKETS), max_error)
+    retimed = repairs.where("true_ts != sensor_ts").withColumns(
+        {
+            "sensor_ts": F.col("true_ts"),
+            "original_ts": F.nullif(clocks.given_time(), "true_ts"),
+            "old_date": F.col("event_date"),
+            "event_date": F.to_date("true_ts"),
+        }
+    )
+    is_moved = F.expr("old_date != event_date")
+    retimed, found = checkpoint_measuring(
+        retimed, days=partition_names("old_date"), days_left=partition_names("old_date", where=is_moved)
+    )
+    if found["days"]:
+        new_dates = lookup_table(retimed.selectExpr("packet_id", "event_date as new_date"))
+        packets = store.read(PACKETS, found["days"]).join(new_dates, "packet_id", "left_anti")
+        readings = store.read(READINGS, found["days_left"]).join(new_dates, "packet_id", "left")
+        readings = readings.withColumn("event_date", F.coalesce("new_date", "event_date"))
+        store.commit(
+            replace(PACKETS, packets.unionByName(PACKETS.conform(retimed)), found["days"]),
+            replace(READINGS, readings, found["days_left"]),
+        )
+    return repairs.select("packet_id", "repair")
+
+
 def renumber_ids(store: Store) -> DataFrame:
     """Give nodes, sensors and packets the ids 1, 2, 3 and so on, in the order of their old ones.
 

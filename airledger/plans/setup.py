@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.concurrency import side_by_side
 from airledger.functions.geo import point_text
 from airledger.functions.times import month_start
+from airledger.operators import constraints
 from airledger.operators.integrity import ID_COLUMNS, highest_ids, stack, with_match
 from airledger.scratch import checkpoint
-from airledger.sources.export import EXPORT_TABLES
-from airledger.store import Note, Store, append
-from airledger.tables import CORE_TABLES, NODES, REFUSED_IMPORTS
+from airledger.sources.export import EXPORT_TABLES, Export
+from airledger.store import Note, Store, append, replace
+from airledger.tables import AUDIT_FINDINGS, CORE_TABLES, NODES, REFUSED_IMPORTS
 
 HIGHEST_IDS = "highest_ids"
 
@@ -78,6 +80,17 @@ def import_tables(store: Store, export: Mapping[str, DataFrame], keep_orphans: b
         fit_buckets(store)
 
 
+def audit_export(report: Store, export: Export) -> DataFrame:
+    """Check an export's core tables against their constraints, without importing or changing them.
+
+    The offending rows replace `audit_findings` in `report`. Returns their number for every rule.
+    """
+    tables = export.tables(*constraints.RULES)
+    checks = (partial(constraints.findings, name, rows) for name, rows in tables.items())
+    report.commit(replace(AUDIT_FINDINGS, reduce(DataFrame.union, side_by_side(report.spark, *checks))))
+    return constraints.summary(tables, report.read(AUDIT_FINDINGS))
+
+
 def import_counts(store: Store, export: Mapping[str, DataFrame]) -> DataFrame:
     """Per exported table, how many rows it has, how many were refused and how many are stored."""
     refused = store.read(REFUSED_IMPORTS)

@@ -4,12 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators import integrity
+from airledger.operators import clocks, integrity
 from airledger.plans import maintenance, setup
 from airledger.queries.rehearsal import Rehearsal
 from airledger.sources.export import Export
 from airledger.store import Store
-from airledger.tables import CORE_TABLES, READINGS, REFUSED_STAGED_READINGS, VALID_STAGED_READINGS
+from airledger.tables import CORE_TABLES, PACKETS, READINGS, REFUSED_STAGED_READINGS, VALID_STAGED_READINGS
 
 TELEMETRY = ("nodes", "sensors", "packets", "readings")
 
@@ -24,6 +24,20 @@ def init_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return setup.import_counts(rehearsal.store, export)
 
 
+def audit_imported_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the exported rows that break each not-null, range, unique and JSON constraint."""
+    rehearsal = Rehearsal(spark, sf_dir)
+    return setup.audit_export(rehearsal.store, rehearsal.export)
+
+
+def repair_packet_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Re-time the packets whose clock was unset, years off or ahead; list every packet's two times."""
+    store = Rehearsal(spark, sf_dir, "packets", "readings").store
+    repairs = maintenance.repair_packet_clocks(store)
+    packets = store.read(PACKETS).withColumn("original_ts", clocks.given_time())
+    return packets.select("packet_id", "node_id", "original_ts", "sensor_ts").join(repairs, "packet_id")
+
+
 def upsert_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the staged readings, and list every stored reading with what happened to it."""
     rehearsal = Rehearsal(spark, sf_dir, "sensors", "packets", "readings")

@@ -81,6 +81,7 @@ SENSORS = Table(
 )
 
 # `seq` is the message that delivered the packet, and `event_date` the date of `sensor_ts`.
+# `original_ts` is the time that the node gave, and null unless `sensor_ts` has been repaired.
 PACKETS = Table(
     "packets",
     {
@@ -93,6 +94,7 @@ PACKETS = Table(
         "rh": "double",
         "attrs": "string",
         "seq": "bigint",
+        "original_ts": "timestamp",
         "event_date": "date",
     },
     partition="event_date",
@@ -252,3 +254,8 @@ REFUSED_FEED_ROWS = Table(
 REFUSED_IMPORTS = Table(
     "refused_imports", {"table_name": "string", "reason": "string", "content": "string"}
 )
+
+# One row per row of an audited export and rule that it breaks. `content` is that row as JSON.
+AUDIT_FINDINGS = Table(
+    "audit_findings", dict.fromkeys(("table_name", "column_name", "rule", "content"), "string")
+)

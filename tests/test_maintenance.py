@@ -115,3 +115,29 @@ def test_the_stored_report_follows_other_jobs(filled):
     assert filled.changed_partitions(HOURLY, since=built) == {"2024-03-28/0"}
     maintenance.delete_sensors(filled, "sensor_id = 12")
     assert_current()
+
+
+def test_wrong_clocks_are_repaired_once_and_readings_move_with_their_packets(store):
+    month = 30 * 24
+    packets = [
+        packet(1, 1, at(0, 50), insert_ts=at(0, -9.5)),
+        packet(2, 1, at(5), insert_ts=at(9)),
+        packet(3, 1, at(-470_000), insert_ts=at(24)),
+        packet(4, 2, at(-month), insert_ts=at()),
+        packet(5, 2, at(month, 1), insert_ts=at()),
+    ]
+    import_tables(store, tables(packets=packets, readings=[reading(n) for n in range(1, 6)]), keep_orphans=True)
+    expected_repairs = [(1, "shifted"), (2, "shifted"), (3, "arrival"), (4, "none"), (5, "arrival")]
+    assert tuples(maintenance.repair_packet_clocks(store)) == expected_repairs
+    assert tuples(store.read(PACKETS), "packet_id", "sensor_ts", "original_ts") == [
+        (1, at(0, -10), at(0, 50)),
+        (2, at(5, -60), at(5)),
+        (3, at(24), at(-470_000)),
+        (4, at(-month), None),
+        (5, at(), at(month, 1)),
+    ]
+    dates = [tuples(store.read(each), "packet_id", "event_date") for each in (PACKETS, READINGS)]
+    assert dates[0] == dates[1] == tuples(store.read(PACKETS), "packet_id", "date(sensor_ts)")
+    repaired = store.version
+    assert tuples(maintenance.repair_packet_clocks(store)) == expected_repairs
+    assert store.version == repaired

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from airledger import Store
 from airledger.plans import setup
 from airledger.scratch import shared_folder
+from airledger.sources.export import Export, write_export
 from airledger.store import NULL_PARTITION, Note, append, partitions_of, replace
-from airledger.tables import NODES, PACKETS, REFUSED_IMPORTS, SENSORS, Table
+from airledger.tables import AUDIT_FINDINGS, NODES, PACKETS, REFUSED_IMPORTS, SENSORS, Table
 from tests.builders import frame, node, packet, reading, sensor, tables, tuples
 
 DAILY = Table("daily", {"value": "bigint", "day": "date"}, partition="day")
@@ -99,6 +100,38 @@ def test_omitted_columns_take_defaults_but_nulls_stay(store):
     assert tuples(store.read(PACKETS), "insert_ts") >= [(began,)]
 
 
+def test_an_audit_lists_a_row_under_every_rule_that_it_breaks(store, tmp_path):
+    export = tables(
+        nodes=[
+            node(1, 90, -180, node_name="twin", attrs="null"),
+            node(2, 90.0001, node_name="twin", attrs="{} {}"),
+            node(3, node_name="Twin", attrs=None),
+            *[node(4, node_name=None)] * 2,
+        ],
+        sensors=[sensor(1, active=None, description="", attrs="")],
+        packets=[packet(None), packet(None)],
+        readings=[(1, 1, float("nan"), None, 0.0)],
+        measurements=[],
+    )
+    for name, rows in export.items():
+        write_export(rows, str(tmp_path), name)
+    summary = setup.audit_export(store, Export(store.spark, str(tmp_path)))
+    assert summary.count() == 34
+    assert tuples(summary.where("n_broken > 0")) == [
+        ("nodes", "attrs", "json", 5, 1),
+        ("nodes", "attrs", "not_null", 5, 1),
+        ("nodes", "lat", "range", 5, 1),
+        ("nodes", "node_id", "unique", 5, 2),
+        ("nodes", "node_name", "unique", 5, 2),
+        ("packets", "packet_id", "not_null", 2, 2),
+        ("readings", "r2", "not_null", 1, 1),
+        ("sensors", "active", "not_null", 1, 1),
+        ("sensors", "attrs", "json", 1, 1),
+    ]
+    out_of_range = store.read(AUDIT_FINDINGS).where("rule = 'range'")
+    assert tuples(out_of_range, "get_json_object(content, '$.node_id')") == [("2",)]
+
+
 def test_creation_keeps_rows_unless_reset(store):
     setup.import_tables(store, tables(nodes=[node(1)]))
     setup.create_tables(store)
