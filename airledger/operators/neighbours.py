@@ -1,26 +1,30 @@
 """Chains of neighbouring nodes: the sites that they form, and their steps to a station.
 
-Both spread labels from node to node. The pairs of neighbours are never listed, as a crowded site
-has quadratically many. Instead space is cut into overlapping tiles. Each task spreads labels as far
-as they go within a tile, and the points that tiles share carry them on in the next pass. A chain
-thus costs one pass per tile that it crosses, not one per step.
+The pairs of neighbours are never listed, as a crowded site has quadratically many. Instead space is cut
+into overlapping tiles, and a task spreads labels from node to node as far as they go within one.
+
+For sites that contracts each tile once, and connected components join the pieces in a few passes however
+long a site is. Steps to a station are carried from tile to tile by the points that they share; a pass
+visits only the tiles that have news, and writes only the points that improve.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.concurrency import on_every_core
 from airledger.functions import geo
+from airledger.operators.graphs import connected_components
 from airledger.operators.spatial import COLOCATION_M, POSITION, pairs_within, station_sites
-from airledger.scratch import checkpoint, lookup_table, loop_state
+from airledger.scratch import GrowingTable, checkpoint, lookup_table, written
 
 NEIGHBOUR_M = 500.0
 
-# A tile is a cube of this many cells a side. One that holds too many positions is split into its
-# cells, each twice the neighbour distance wide, where four-decimal coordinates bound their number.
-TILE_CELLS = 32
+# A tile is a cube of up to 2 ** TILE_LEVELS cells a side, halved until it holds no more than about this
+# many positions. A single cell is twice the neighbour distance wide, and four-decimal coordinates bound
+# the positions in it.
+TILE_LEVELS = 5
 MAX_TILE_POSITIONS = 2000
 
 # The `hops` of a position that no label has reached.
@@ -32,10 +36,11 @@ BLOCK_SIZE = 32
 
 def node_site_clusters(nodes: DataFrame, reach_m: float = NEIGHBOUR_M) -> DataFrame:
     """Group nodes into sites connected by steps of at most `reach_m`, named by their lowest id."""
-    positions = nodes.groupBy(*POSITION).agg(F.lit(0).alias("hops"), F.min("node_id").alias("label"))
-    members = nodes.join(spread_labels(positions, reach_m, step=0), POSITION).selectExpr(
-        "node_id", "label as site_id"
-    )
+    points = checkpoint(nodes.groupBy(*POSITION).agg(F.min("node_id").alias("id")))
+    seeded = _tile_members(points, reach_m).selectExpr("*", "0 as hops", "id as label", "true as is_news")
+    sites = connected_components(_spread(seeded, reach_m, step=0).select("id", "label")).toDF("id", "site")
+    placed = lookup_table(points.join(sites, "id", "left"))
+    members = nodes.join(placed, POSITION).selectExpr("node_id", "coalesce(site, id) as site_id")
     sizes = members.groupBy("site_id").agg(F.count("*").alias("site_size"))
     return members.join(lookup_table(sizes), "site_id").select("node_id", "site_id", "site_size")
 
@@ -49,66 +54,64 @@ def calibration_hops(nodes: DataFrame, stations: DataFrame, reach_m: float = NEI
         .groupBy(*POSITION)
         .agg(F.lit(0).alias("hops"), F.min("station_id").alias("label"))
     )
-    reached = spread_labels(positions.join(at_stations, POSITION, "left"), reach_m, step=1)
+    reached = _nearest_labels(positions.join(at_stations, POSITION, "left"), reach_m)
     return active.join(reached, POSITION, "left").selectExpr("node_id", "hops", "label as station_id")
 
 
-def spread_labels(positions: DataFrame, reach_m: float, step: int) -> DataFrame:
+def _nearest_labels(positions: DataFrame, reach_m: float) -> DataFrame:
     """Give each position the least (`hops`, `label`) that a chain of neighbours brings to it.
 
-    `positions` are distinct, and have both columns null unless a label starts there. Each link of a
-    chain adds `step` to the hops. Returns the positions that are reached.
+    `positions` are distinct, and have both columns null unless a label starts there. Returns the
+    positions that are reached.
     """
-    points = checkpoint(
-        positions.fillna({"hops": UNREACHED, "label": 0}).withColumns(
-            {"id": F.monotonically_increasing_id(), "is_news": F.expr(f"hops < {UNREACHED}")}
-        )
-    )
-    tiles = checkpoint(_tile_members(points, reach_m))
-    chord = geo.chord_m(reach_m)
-
-    def spread(tile: pa.Table) -> pa.Table:
-        return _spread_in_tile(tile, chord, step)
-
-    has_news = True
-    while has_news:
-        members = tiles.join(points.drop(*POSITION), "id")
-        offers = (
-            on_every_core(members, "tile")
-            .join(members.where("is_news"), "tile", "left_semi")
-            .groupBy("tile")
-            .applyInArrow(spread, "id bigint, is_shared boolean, hops int, label bigint")
-            .groupBy("id", "is_shared")
-            .agg(F.expr("min(struct(hops, label)) as offer"))
+    points = checkpoint(positions.withColumn("id", F.monotonically_increasing_id()))
+    tiles, offers = written(_tile_members(points, reach_m)), GrowingTable(points.sparkSession)
+
+    def least(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.expr("min(struct(hops, label)) as best")).select("id", "best.*")
+
+    news, n_news = offers.add(points.select("id", "hops", "label").dropna())
+    while n_news:
+        awake = tiles.join(news, "id", "left_semi").select("tile")
+        members = checkpoint(tiles.join(awake, "tile", "left_semi"))
+        members = (
+            members.join(least(offers.read().join(members, "id", "left_semi")), "id", "left")
+            .join(news.selectExpr("id", "true as is_news"), "id", "left")
+            .fillna({"hops": UNREACHED, "label": 0, "is_news": False})
         )
-        improved = points.join(offers, "id", "left").selectExpr(
-            *POSITION,
-            "id",
-            "coalesce(offer.hops, hops) as hops",
-            "coalesce(offer.label, label) as label",
-            "is_shared is true as is_news",
-        )
-        points, found = loop_state(improved, has_news=F.bool_or("is_news"))
-        has_news = found["has_news"]
-    return points.where(f"hops < {UNREACHED}").select(*POSITION, "hops", "label")
+        news, n_news = offers.add(least(_spread(members, reach_m, step=1)))
+    return points.select("id", *POSITION).join(least(offers.read()), "id").drop("id")
 
 
 def _tile_members(points: DataFrame, reach_m: float) -> DataFrame:
     """Put each point in every tile that is within its reach, so that any two neighbours share one."""
-    cells = (
-        points.select("id", geo.point().alias("at"))
-        .withColumn("cell", F.explode(geo.cells_in_reach("at", reach_m)))
-        .selectExpr("*", f"string(transform(cell, index -> floor(index / {TILE_CELLS}))) as block")
-    )
-    crowded = (
-        cells.groupBy("block").agg(F.count_distinct("id").alias("n")).where(f"n > {MAX_TILE_POSITIONS}")
+    cells = points.select("id", geo.point().alias("at")).withColumn(
+        "cell", F.explode(geo.cells_in_reach("at", reach_m))
     )
-    return (
-        cells.join(crowded, "block", "left")
-        .groupBy("id", "at.x", "at.y", "at.z")
-        .agg(F.expr("collect_set(if(n is null, block, block || string(cell))) as tiles"))
-        .selectExpr("id", *geo.AXES, "size(tiles) > 1 as is_shared", "explode(tiles) as tile")
+    cubes = {
+        f"cube_{level}": F.expr(f"array_append(transform(cell, at -> shiftright(at, {level})), {level}L)")
+        for level in range(TILE_LEVELS, -1, -1)
+    }
+    counts, names = cells.groupBy("cell").count().withColumns(cubes), list(cubes)
+    # Each point counts in eight cells.
+    roomy = (
+        F.when(F.sum("count").over(Window.partitionBy(names[0], name)) <= 8 * MAX_TILE_POSITIONS, F.col(name))
+        for name in names[:-1]
     )
+    tile_of_cell = lookup_table(counts.select("cell", F.coalesce(*roomy, names[-1]).alias("tile")))
+    members = cells.join(tile_of_cell, "cell")
+    return members.selectExpr("id", *(f"at.{axis}" for axis in geo.AXES), "string(tile) as tile").distinct()
+
+
+def _spread(members: DataFrame, reach_m: float, step: int) -> DataFrame:
+    """Spread labels within each tile, adding `step` to the hops for each link."""
+    chord = geo.chord_m(reach_m)
+
+    def spread(tile: pa.Table) -> pa.Table:
+        return _spread_in_tile(tile, chord, step)
+
+    by_tile = on_every_core(members, "tile").groupBy("tile")
+    return by_tile.applyInArrow(spread, "id bigint, hops int, label bigint")
 
 
 def _spread_in_tile(tile: pa.Table, chord: float, step: int) -> pa.Table:
@@ -126,8 +129,7 @@ def _spread_in_tile(tile: pa.Table, chord: float, step: int) -> pa.Table:
         reached = _within(points, worse, front, chord)
         hops[reached], labels[reached] = offer, label
         pending[reached] = improved[reached] = True
-    result = pa.table({"id": tile["id"], "is_shared": tile["is_shared"], "hops": hops, "label": labels})
-    return result.filter(improved)
+    return pa.table({"id": tile["id"], "hops": hops, "label": labels}).filter(improved)
 
 
 def _within(points: np.ndarray, candidates: np.ndarray, front: np.ndarray, chord: float) -> np.ndarray:

@@ -66,6 +66,25 @@ def loop_state(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
     return written(rows), observation.get
 
 
+class GrowingTable:
+    """A table to which each pass of a loop adds its own rows, without rewriting the earlier ones."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path, self._n_passes = spark, new_folder(spark, "passes"), 0
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Write the next pass's rows. Returns them as written, and their number."""
+        path, self._schema = f"{self._path}/{self._n_passes}", rows.schema
+        rows, observation = measuring(rows, n=F.count("*"))
+        rows.write.parquet(path)
+        self._n_passes += 1
+        return self._spark.read.schema(self._schema).parquet(path), observation.get["n"]
+
+    def read(self) -> DataFrame:
+        """The rows of all passes so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and mark it for broadcast if it measures small enough.
 

@@ -101,6 +101,19 @@ def test_a_chain_may_cross_dozens_of_tiles():
     assert tuples(found) == [(step, step, 1) for step in range(2400)]
 
 
+def test_a_crowd_does_not_slow_down_the_road_through_its_block(monkeypatch):
+    road = [node(step, lat=0.01 + 0.004 * step, lon=0.01) for step in range(60)]
+    crowd = [node(1000 + n, lat=0.01 + 0.0001 * (n // 50), lon=0.02 + 0.0001 * (n % 50)) for n in range(2500)]
+    passes, spread = [], neighbours._spread
+    monkeypatch.setattr(neighbours, "_spread", lambda *given, step: passes.append(1) or spread(*given, step))
+    found = neighbours.calibration_hops(**tables(nodes=road + crowd, stations=[station(1, 0.01, 0.01)]))
+    assert tuples(found.dropna()) == [(step, step, 1) for step in range(60)]
+    assert len(passes) <= neighbours.TILE_LEVELS + 2
+    passes.clear()
+    sites = neighbours.node_site_clusters(table("nodes", road + crowd))
+    assert (tuples(sites.drop("node_id").distinct()), len(passes)) == ([(0, 60), (1000, 2500)], 1)
+
+
 def test_interpolation_counts_every_station_row_and_floors_the_distance():
     stations = [station(1), station(2, station="station-1"), station(3, 46.0001), station(4, 47)]
     values = [("station-1", 10), ("station-3", 40), ("station-4", 1000)]
