@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions import geo
 from airledger.functions.numbers import is_finite
 from airledger.models.regression import least_squares
 from airledger.operators.colocation import (
@@ -17,7 +18,7 @@ from airledger.operators.colocation import (
 from airledger.operators.neighbours import NEIGHBOUR_M
 from airledger.operators.reports import with_ambient
 from airledger.operators.spatial import POSITION, SITE, colocated_stations, pairs_within
-from airledger.scratch import checkpoint, lookup_table, loop_state
+from airledger.scratch import GrowingTable, checkpoint, lookup_table, loop_state, written
 
 # Each coefficient, and the term of a sensor hour that it multiplies.
 TERMS = {"coef_log_r2": "ln(mean_r2)", "coef_t": "t", "coef_rh": "rh"}
@@ -26,6 +27,14 @@ PREDICTION = " + ".join(["intercept", *(f"{name} * {term}" for name, term in TER
 # Official values are whole numbers, so no calibration is trusted beyond this error.
 LEAST_UNCERTAINTY = 0.5
 
+# Nodes in one cube of this share of the reach count as standing at one *spot*, the position of one of
+# them. A spot thus has a bounded number of neighbours, however crowded its site is.
+SPOT_SHARE = 0.2
+
+# Hours are sorted by the hash of the cube of this side that they lie in, so that a hop can skip the rest.
+REGION_M = 10_000.0
+N_REGIONS = 1_024
+
 
 def fit_sensor_calibration(
     readings: DataFrame,
@@ -51,16 +60,21 @@ def transfer_calibrations(
     """Calibrate sensors at stations, then their neighbours from them, and so on while any is gained.
 
     A sensor away from a station is fitted to the hourly estimates of the calibrated sensors within
-    reach, the more certain ones weighing more. Its `uncertainty` adds its own error to theirs.
+    reach, the more certain ones weighing more. Its `uncertainty` adds its own error to theirs. A hop
+    revisits only the spots near the last one's gains, and writes only its own fits and estimates.
 
     Returns the calibrations, null for sensors that no chain reaches, and the hourly concentrations.
     An hour far outside its sensor's working range, as in saturation, is not fitted and has no `no2`.
     """
+    spots = _spots(nodes, SPOT_SHARE * reach_m)
+    places = spots.select(*POSITION, "region").distinct()
+    links = written(pairs_within(places, places.withColumnRenamed("region", "site_region"), reach_m))
     all_hours = _with_range_check(
         _with_weather(sensor_hours(readings, with_ambient(packets, "t", "rh")))
         .join(sensors, "sensor_id", "left_semi")
-        .join(nodes.select("node_id", *POSITION), "node_id")
+        .join(spots, "node_id")
     )
+    all_hours = written(all_hours.orderBy("region", *FITTED_SENSOR, "ts"))
     hours = all_hours.where("is_in_range")
     official = official_hours(measurements.where("pollutant = 'NO2'"))
     lessons = (
@@ -68,22 +82,28 @@ def transfer_calibrations(
         .join(official, ["station", "ts"])
         .withColumn("inherited", F.lit(LEAST_UNCERTAINTY))
     )
-    calibrations = None
+    fits, offers = GrowingTable(nodes.sparkSession), GrowingTable(nodes.sparkSession)
     for hops in count():
         fitted = _calibrate(checkpoint(lessons), F.avg("inherited").alias("inherited")).selectExpr(
             "* except (inherited)", "hypot(rmse, inherited) as uncertainty", f"{hops} as hops"
         )
-        calibrations, found = loop_state(
-            fitted if calibrations is None else calibrations.union(fitted), farthest=F.max("hops")
-        )
-        concentrations = _concentrations(all_hours, calibrations)
-        if found["farthest"] != hops:
+        gained, n_gained = fits.add(fitted)
+        if not n_gained:
             break
-        waiting = hours.join(calibrations, FITTED_SENSOR, "left_anti")
-        lessons = waiting.join(_neighbour_estimates(waiting, concentrations, reach_m), [*POSITION, "ts"])
+        sites = spots.join(gained, "node_id", "left_semi").select(*POSITION).toDF(*SITE)
+        frontier = links.join(sites, SITE, "left_semi").select(*POSITION)
+        near, found = loop_state(
+            links.join(frontier, POSITION, "left_semi"), regions=F.collect_set("site_region")
+        )
+        is_near = F.col("region").isin(list(found["regions"]))
+        offers.add(_weighted(_concentrations(hours.where(is_near), gained), *POSITION, "region", "ts"))
+        waiting = hours.where(is_near).join(fits.read(), FITTED_SENSOR, "left_anti")
+        estimates = _neighbour_estimates(waiting, near, offers.read().where(is_near))
+        lessons = waiting.join(estimates, [*POSITION, "ts"])
 
-    reporting = all_hours.select(*FITTED_SENSOR).distinct()
-    return reporting.join(calibrations, FITTED_SENSOR, "left"), concentrations.drop(*POSITION)
+    reporting, calibrations = all_hours.select(*FITTED_SENSOR).distinct(), fits.read()
+    concentrations = _concentrations(all_hours, calibrations).drop(*POSITION, "region")
+    return reporting.join(calibrations, FITTED_SENSOR, "left"), concentrations
 
 
 def node_concentrations(concentrations: DataFrame) -> DataFrame:
@@ -91,6 +111,14 @@ def node_concentrations(concentrations: DataFrame) -> DataFrame:
     return _pooled(_weighted(concentrations, "node_id", "ts"), "node_id", "ts")
 
 
+def _spots(nodes: DataFrame, side_m: float) -> DataFrame:
+    """Each `node_id` with the position and the `region` of its spot."""
+    placed = nodes.select("node_id", geo.point().alias("at")).withColumn("cube", geo.cell("at", side_m))
+    spots = lookup_table(placed.groupBy("cube").agg(F.min("at").alias("spot")))
+    region = F.pmod(F.hash(geo.cell("spot", REGION_M)), N_REGIONS).alias("region")
+    return written(placed.join(spots, "cube").select("node_id", "spot.lat", "spot.lon", region))
+
+
 def _with_weather(hours: DataFrame) -> DataFrame:
     return hours.where(is_finite("t") & is_finite("rh"))
 
@@ -109,7 +137,7 @@ def _with_range_check(hours: DataFrame) -> DataFrame:
 def _concentrations(hours: DataFrame, calibrations: DataFrame) -> DataFrame:
     no2 = f"if(is_in_range, greatest({PREDICTION}, 0), null) as no2"
     calibrated = hours.join(calibrations, FITTED_SENSOR)
-    return calibrated.selectExpr(*FITTED_SENSOR, *POSITION, "ts", no2, "uncertainty", "hops")
+    return calibrated.selectExpr(*FITTED_SENSOR, *POSITION, "region", "ts", no2, "uncertainty", "hops")
 
 
 def _calibrate(hours: DataFrame, *extras: Column) -> DataFrame:
@@ -127,13 +155,11 @@ def _calibrate(hours: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-def _neighbour_estimates(waiting: DataFrame, concentrations: DataFrame, reach_m: float) -> DataFrame:
-    """Per waiting position and hour, the calibrated neighbours' `value` and `inherited` uncertainty."""
-    offered = _weighted(concentrations, *POSITION, "ts").withColumnsRenamed(dict(zip(POSITION, SITE)))
-    links = pairs_within(
-        waiting.select(*POSITION).distinct(), concentrations.select(*POSITION).distinct(), reach_m
-    )
-    pooled = _pooled(links.join(offered, SITE), *POSITION, "ts")
+def _neighbour_estimates(waiting: DataFrame, links: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per waiting spot and hour, the `value` and `inherited` uncertainty that the linked spots offer."""
+    offered = offers.drop("region").withColumnsRenamed(dict(zip(POSITION, SITE)))
+    wanted = links.join(waiting.select(*POSITION).distinct(), POSITION, "left_semi")
+    pooled = _pooled(wanted.join(offered, SITE), *POSITION, "ts")
     return pooled.selectExpr(*POSITION, "ts", "no2 as value", "uncertainty as inherited")
 
 

@@ -2,13 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.elements import material
 from airledger.functions.numbers import is_finite
 from airledger.functions.times import hour_start
 from airledger.models.regression import least_squares
+from airledger.operators.clocks import MAX_CLOCK_ERROR
 from airledger.operators.ordered import numbered
 from airledger.operators.reports import with_ambient
 from airledger.scratch import checkpoint, lookup_table
@@ -26,6 +27,7 @@ SYMPTOMS = {
     "drifting": Symptom("abs(drift_per_day)", 0.03),
     "unresponsive": Symptom("-ln(response + 1e-4)", 0.3),
     "stuck": Symptom("stuck_share", 0.02),
+    "silent": Symptom("silent_share", 0.03),
 }
 
 # The usual cut for a robust z-score, and the interquartile range of a standard normal distribution.
@@ -40,23 +42,25 @@ MIN_PEERS = 20
 # This many readings of one hour are not all equal by chance.
 MIN_FLAT_READINGS = 10
 
-# A packet timed this far from its arrival has a wrong clock, and is placed by its arrival instead.
-MAX_CLOCK_ERROR_DAYS = 30
-
 # What the node itself reports about the air that its sensors respond to.
 AIR = {"air": "ln(iaq)", "t": "t", "rh": "rh"}
 
 
 def detect_faulty_sensors(readings: DataFrame, packets: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Rank the active sensors that have readings, the most suspect first.
+    """Rank the active sensors, the most suspect first; those of nodes that send nothing come last.
 
     Most sensors are healthy, so the median and quartiles of each symptom among sensors of one
     material say what healthy means. `score` is a sensor's largest excess over that, in robust
     standard deviations, and `fault` names the symptom if the excess is beyond chance.
     """
-    behaviour = _behaviour(_sensor_hours(readings, packets))
+    hours = _sensor_hours(readings, packets)
     labels = sensors.where("active").select("sensor_id", "node_id", "name", "description")
-    fleet = checkpoint(labels.join(behaviour, "sensor_id").withColumn("material", material()))
+    fleet = checkpoint(
+        labels.join(_behaviour(hours), "sensor_id", "left")
+        .join(_silences(labels, hours, packets), "sensor_id", "left")
+        .fillna({"n_readings": 0})
+        .withColumn("material", material())
+    )
     quartiles = F.struct(
         *(
             F.expr(f"percentile_approx({symptom.measure}, array(0.25, 0.5, 0.75), 1000) as {fault}")
@@ -85,12 +89,29 @@ def detect_faulty_sensors(readings: DataFrame, packets: DataFrame, sensors: Data
     return ranked.select("rank", *scored.columns).orderBy("rank")
 
 
+def _packet_hour() -> Column:
+    """A packet's hour as `ts`: by its node's clock or, where that is plainly wrong, by its arrival."""
+    has_sound_clock = f"abs(datediff(sensor_ts, insert_ts)) <= {MAX_CLOCK_ERROR.days}"
+    return hour_start(F.expr(f"if({has_sound_clock}, sensor_ts, insert_ts)")).alias("ts")
+
+
+def _silences(sensors: DataFrame, hours: DataFrame, packets: DataFrame) -> DataFrame:
+    """Per sensor, the `silent_share` of its node's packets: those after its own last hour, if it has one."""
+    heard = hours.groupBy("sensor_id").agg(F.max("ts").alias("last_ts"))
+    traffic = lookup_table(packets.groupBy("node_id", _packet_hour()).count())
+    return (
+        sensors.join(heard, "sensor_id", "left")
+        .join(traffic, "node_id")
+        .groupBy("sensor_id")
+        .agg(F.expr("sum(if(ts <= last_ts, 0, count)) / sum(count) as silent_share"))
+    )
+
+
 def _sensor_hours(readings: DataFrame, packets: DataFrame) -> DataFrame:
     """Per sensor and hour: the median resistance, its scatter, and the air."""
-    has_sound_clock = f"abs(datediff(sensor_ts, insert_ts)) <= {MAX_CLOCK_ERROR_DAYS}"
     headers = with_ambient(packets, "iaq", "t", "rh").select(
         "packet_id",
-        hour_start(F.expr(f"if({has_sound_clock}, sensor_ts, insert_ts)")).alias("ts"),
+        _packet_hour(),
         *(F.expr(f"{sql} as {name}") for name, sql in AIR.items()),
     )
     return checkpoint(

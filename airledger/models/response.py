@@ -1,7 +1,8 @@
 """Each sensor's power-law response to NO2, fitted so that spikes and saturation barely move it.
 
 The fit is a line through `x = ln(NO2)` and `y = ln(mean r2)` that minimizes the Huber loss. It is
-found by reweighted least squares, each step of which lowers the loss.
+found by reweighted least squares, each step of which lowers the loss. It always starts from the ordinary
+least-squares line, so where many lines are equally good, a sensor's size does not pick among them.
 """
 
 import numpy as np
@@ -87,6 +88,10 @@ def _fit_across_cluster(points: DataFrame) -> DataFrame:
     covariance = f"({mean('x * y')} - {mean('x')} * {mean('y')})"
     slope = f"if({variance} > {LEAST_VARIANCE}, {covariance} / {variance}, 0)"
     loss = f"avg(least(miss, {HUBER_DELTA}) * (miss - least(miss, {HUBER_DELTA}) / 2))"
+    next_line = (
+        F.expr(f"{mean('y')} - {slope} * {mean('x')} as next_intercept"),
+        F.expr(f"{slope} as next_exponent"),
+    )
 
     def advance(state: DataFrame) -> DataFrame:
         return (
@@ -99,16 +104,12 @@ def _fit_across_cluster(points: DataFrame) -> DataFrame:
                 F.expr("first(next_intercept) as intercept"),
                 F.expr("first(next_exponent) as exponent"),
                 F.expr(f"{loss} as mean_loss"),
-                F.expr(f"{mean('y')} - {slope} * {mean('x')} as next_intercept"),
-                F.expr(f"{slope} as next_exponent"),
+                *next_line,
                 F.expr(f"{loss} >= first(mean_loss) * (1 - {LEAST_GAIN}) as is_settled"),
             )
         )
 
-    start = points.groupBy(*FITTED_SENSOR).agg(
-        F.expr("avg(y) as next_intercept"),
-        F.expr("0d as next_exponent"),
-        F.expr("double('inf') as mean_loss"),
-    )
+    unweighted = points.withColumn("weight", F.lit(1.0)).groupBy(*FITTED_SENSOR)
+    start = unweighted.agg(*next_line, F.expr("double('inf') as mean_loss"))
     fits = until_settled(advance(checkpoint(start)), advance)
     return fits.drop("next_intercept", "next_exponent", "is_settled")

@@ -104,6 +104,14 @@ def test_the_robust_fit_reaches_the_least_loss(limit):
         assert loss <= 1.0001 * best + 1e-9
 
 
+def test_both_ways_of_fitting_choose_the_same_line_on_a_flat_optimum():
+    levels = {1.0: [0, 0, 0, 4, 4, 4], 2.0: [1, 1, 1, 1, 12, 12, 12, 30]}
+    points = [(1, 1, x, float(y)) for x, ys in levels.items() for y in ys]
+    points = frame("node_id int, sensor_id int, x double, y double", points)
+    [in_one_task], [across_cluster] = (tuples(response.huber_lines(points, limit)) for limit in (100, 0))
+    assert across_cluster == pytest.approx(in_one_task)
+
+
 def test_components_match_numpy_on_complete_samples():
     chance = np.random.default_rng(11)
     varied = np.exp(chance.normal(0, 0.2, (25, 3)) @ chance.normal(0, 1, (3, 3)) + 14).astype(int)
@@ -127,13 +135,11 @@ def test_components_match_numpy_on_complete_samples():
         assert abs(axes[:, -rank] @ loadings) == pytest.approx(1)
 
 
-def test_calibrations_travel_down_a_street_and_no_farther():
-    chance = np.random.default_rng(12)
-    no2 = chance.integers(10, 80, 24)
-    nodes = [node(n, lat=46 + 0.004 * n) for n in (*range(15), 20)]
+def nodes_in_one_air(nodes, no2):
+    """Tables in which each node's one sensor follows a day's NO2, and a station measures most of it."""
     cells = [(100 * row["node_id"] + hour, row["node_id"], hour) for row in nodes for hour in range(24)]
-    resistance = {key: int(np.exp(12 + n / 4 + (-1) ** n * no2[hour] / 50)) for key, n, hour in cells}
-    stored = tables(
+    resistance = {key: int(np.exp(12 + n % 21 / 4 + (-1) ** n * no2[hour] / 50)) for key, n, hour in cells}
+    return tables(
         readings=[reading(key, n, resistance[key]) for key, n, _ in cells],
         packets=[packet(key, n, at(hour), t=key % 7, attrs='{"RH": 50}') for key, n, hour in cells],
         sensors=[sensor(row["node_id"], row["node_id"]) for row in nodes],
@@ -141,12 +147,32 @@ def test_calibrations_travel_down_a_street_and_no_farther():
         stations=[station(1)],
         measurements=[("station-1", "NO2", at(hour + 1), int(no2[hour])) for hour in range(16)],
     )
-    fitted, concentrations = calibration.transfer_calibrations(**stored)
+
+
+def test_calibrations_travel_down_a_street_and_no_farther():
+    no2 = np.random.default_rng(12).integers(10, 80, 24)
+    nodes = [node(n, lat=46 + 0.004 * n) for n in (*range(15), 20)]
+    fitted, concentrations = calibration.transfer_calibrations(**nodes_in_one_air(nodes, no2))
     assert tuples(fitted, "node_id", "hops") == [*((n, n) for n in range(15)), (20, None)]
     at_the_far_end = calibration.node_concentrations(concentrations).where("node_id = 14")
     assert [value for _, value in tuples(at_the_far_end, "ts", "no2")] == pytest.approx(no2, abs=0.01)
 
 
+def test_a_hop_joins_spots_rather_than_nodes_and_reads_no_distant_hours(monkeypatch):
+    crowd = [node(n, 46 + 0.0001 * (n // 20), 11 + 0.0001 * (n % 20)) for n in range(400)]
+    sizes, estimate = [], calibration._neighbour_estimates
+
+    def watched(waiting, links, offers):
+        sizes.append((links.count(), waiting.where("node_id = 999").count()))
+        return estimate(waiting, links, offers)
+
+    monkeypatch.setattr(calibration, "_neighbour_estimates", watched)
+    stored = nodes_in_one_air([*crowd, node(999, 40, 5)], np.random.default_rng(12).integers(10, 80, 24))
+    fitted, _ = calibration.transfer_calibrations(**stored)
+    assert tuples(fitted, "count(hops)", "max(hops)") == [(400, 1)]
+    assert all(n_links < len(crowd) and n_distant == 0 for n_links, n_distant in sizes)
+
+
 def test_calibrated_nodes_beat_the_mean_on_held_out_hours(export):
     inputs = export.tables(*NO2_INPUT)
     earlier = inputs["measurements"].where(F.col("ts") <= CUTOFF)
@@ -185,6 +211,17 @@ def test_planted_faults_rank_first_but_worsening_air_is_no_drift():
     assert [(rank, fault) for rank, _, fault in ranking[4:]] == [(rank, None) for rank in range(5, 35)]
 
 
+def test_a_sensor_that_gives_nothing_while_its_node_sends_is_silent():
+    stored = tables(
+        sensors=[sensor(n) for n in range(12)] + [sensor(99, node_id=2)],
+        packets=[packet(hour, ts=at(hour)) for hour in range(10)],
+        readings=[reading(hour, n, 100 + hour) for n in range(1, 12) for hour in range(5 if n == 1 else 10)],
+    )
+    ranking = tuples(faults.detect_faulty_sensors(**stored), "rank", "sensor_id", "n_readings", "fault")
+    assert ranking[:3] == [(1, 0, 0, "silent"), (2, 1, 5, "silent"), (3, 2, 10, None)]
+    assert ranking[-1] == (13, 99, 0, None)
+
+
 def test_profiles_fall_into_tight_clusters(export):
     rows = records(profiles.cluster_daily_profiles(export["measurements"]))
     shapes, clusters = (np.array([row[name] for row in rows]) for name in ("profile", "cluster"))
