@@ -1,5 +1,7 @@
 """Strict reading of open-ended JSON, on top of Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ NUMBER_PATTERN = r'^"?(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"?\z
 # Devices signal an overflow with huge numbers, so those don't count as values.
 NUMBER_LIMIT = 1e15
 
+# In valid JSON: all up to the next number that may be beyond a double's range, and then that number.
+_HUGE = r"-?(?:[\d.]++[eE]\+?\d{3,}+|\d{200}[-+.\deE]*+)"
+_UP_TO_HUGE_NUMBER = rf'''\G((?:"(?:[^"\\]++|\\.)*+"|[^-"\d]++|(?!{_HUGE})[-+.\deE]++)*+)({_HUGE})'''
+
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Parse the column `text` for `at`, `field` and `fields` to read.
@@ -39,6 +45,20 @@ def fields() -> Column:
     return at("", "map<string, variant>")
 
 
+def rendered(text: str, render: Callable[[Column], Column], parsed: Column) -> Column:
+    """The JSON text that `render` makes of the `parsed` fields of the object in the column `text`.
+
+    A variant would turn a number such as 1e999 into the string "Infinity". Where that word comes out, the
+    object is parsed again with its huge numbers quoted under a mark, which is then taken off again.
+    """
+    mark = F.format_string('"%d#', F.xxhash64(text))
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_HUGE_NUMBER), F.format_string('$1%s$2"', mark))
+    marked = render(F.try_parse_json(quoted).try_cast("map<string, variant>"))
+    exact = F.regexp_replace(marked, F.concat(mark, F.lit('([^"]*)"')), F.lit("$1"))
+    plain = F.array(render(parsed))
+    return F.transform(plain, lambda json: F.when(json.contains('Infinity"'), exact).otherwise(json))[0]
+
+
 def number_text(value: Column) -> Column:
     """The digits of a number, quoted or not; empty for any other value."""
     return F.regexp_extract(F.to_json(value), NUMBER_PATTERN, 1)

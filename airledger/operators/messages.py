@@ -108,17 +108,14 @@ def parse_requests(messages: DataFrame) -> DataFrame:
         when kind = 'register' and (abs({lat}) <= 90 and abs({lon}) <= 180) is not true
         then 'bad_coordinates'
     end"""
-    dated_attrs = """map_concat(
-        map_filter(attrs, (key, value) -> key != 'active since'),
-        map('active since', cast(date_format(received_at, 'yyyy-MM-dd HH:mm:ss') as variant)))"""
-    return requests.selectExpr(
+    return requests.withColumn("sensor_attrs", js.rendered("body", _sensor_attrs, js.fields())).selectExpr(
         *messages.columns,
         "node_name",
         f"{lat} as lat",
         f"{lon} as lon",
         "description",
         "cast(slots as map<string, string>) as slots",
-        f"to_json(if(kind = 'replace', {dated_attrs}, attrs)) as attrs",
+        "sensor_attrs as attrs",
         f"{reason} as reason",
     )
 
@@ -126,4 +123,14 @@ def parse_requests(messages: DataFrame) -> DataFrame:
 def packet_attrs(fields: Column) -> Column:
     """The JSON text of those of a packet's fields that belong neither to its header nor to a sensor."""
     placed = rf"^S|({'|'.join(CHANNEL_SUFFIXES.values())})\z|^({'|'.join(HEADER_KEYS)})\z"
-    return F.to_json(F.map_filter(fields, lambda key, _: ~key.rlike(placed)))
+    return js.rendered(
+        "body", lambda parsed: F.to_json(F.map_filter(parsed, lambda key, _: ~key.rlike(placed))), fields
+    )
+
+
+def _sensor_attrs(fields: Column) -> Column:
+    """The JSON text of a request's attrs, in which a replacement sets `active since` to its arrival."""
+    attrs = fields["attrs"].try_cast("map<string, variant>")
+    since = F.expr("map('active since', cast(date_format(received_at, 'yyyy-MM-dd HH:mm:ss') as variant))")
+    dated = F.map_concat(F.map_filter(attrs, lambda key, _: key != "active since"), since)
+    return F.to_json(F.when(F.col("kind") == "replace", dated).otherwise(attrs))

@@ -219,6 +219,17 @@ def test_only_strict_json_is_accepted():
     assert [reason for _, reason in parsed] == [None] + ["bad_json"] * len(invalid)
 
 
+def test_numbers_beyond_a_double_stay_numbers_and_strings_stay_strings(store):
+    odd = rf'"a": 1e999, "b": [-2.5E+400, 1.5e10, true], "c": "Infinity", "d": "\" 1e999", "e": {"9" * 400}'
+    registration = json.dumps(registration_body(S1_ID="A")).replace("{}", f"{{{odd}}}")
+    sample = f"{json.dumps(packet_body())[:-1]}, {odd}}}"
+    messages = [message(1, "register", registration), message(2, "packet", sample)]
+    ingest.ingest(store, table("node_messages", messages))
+    for stored in PACKETS, SENSORS:
+        [(attrs,)] = tuples(store.read(stored), "attrs")
+        assert json.loads(attrs, parse_float=Decimal) == json.loads(f"{{{odd}}}", parse_float=Decimal)
+
+
 def test_half_a_second_rounds_into_the_next_hour():
     messages = [message(1, "packet", packet_body(ts=at(1, early))) for early in (-0.501, -0.5)]
     assert tuples(parse_packets(table("node_messages", messages)), "sensor_ts") == [(at(1, -1),), (at(1),)]
