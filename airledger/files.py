@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,16 @@ def file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe="/:@"))
 
 
+@contextmanager
+def creating(path: str) -> Iterator[NativeFile]:
+    """For a task that may be lost or run twice: a new file that takes its name only once it is whole."""
+    system, target = file_system(path)
+    attempt = f"{target.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    with system.open_output_stream(attempt, buffer_size=1 << 20) as file:
+        yield file
+    system.move(attempt, target)
+
+
 class Folder:
     """A folder that need not exist yet."""
 

@@ -15,7 +15,7 @@ from collections.abc import Collection, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.files import Folder, file_system
+from airledger.files import Folder, creating
 from airledger.sources.export import BULLETIN_PAGES
 
 FILE_NAME = """concat_ws(
@@ -28,15 +28,11 @@ def land_bulletins(pages: DataFrame, folder: str) -> None:
         Folder(pages.sparkSession, draft).create()
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = file_system(draft)
             for batch in batches:
                 for name, body in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
-                    # A task may run twice, so its file takes the final name only once it is whole.
-                    attempt = f"{path}/_{uuid.uuid4().hex}"
-                    with system.open_output_stream(attempt) as file:
+                    with creating(f"{draft}/{name}") as file:
                         # Spark would not list an empty file.
                         file.write(body or b"\r\n")
-                    system.move(attempt, f"{path}/{name}")
                 yield batch.select(["name"])
 
         pages.selectExpr(f"{FILE_NAME} as name", "body").mapInArrow(write, "name string").count()
