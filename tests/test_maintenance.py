@@ -126,7 +126,8 @@ def test_wrong_clocks_are_repaired_once_and_readings_move_with_their_packets(sto
         packet(4, 2, at(-month), insert_ts=at()),
         packet(5, 2, at(month, 1), insert_ts=at()),
     ]
-    import_tables(store, tables(packets=packets, readings=[reading(n) for n in range(1, 6)]), keep_orphans=True)
+    readings = [reading(row["packet_id"]) for row in packets]
+    import_tables(store, tables(packets=packets, readings=readings), keep_orphans=True)
     expected_repairs = [(1, "shifted"), (2, "shifted"), (3, "arrival"), (4, "none"), (5, "arrival")]
     assert tuples(maintenance.repair_packet_clocks(store)) == expected_repairs
     assert tuples(store.read(PACKETS), "packet_id", "sensor_ts", "original_ts") == [
