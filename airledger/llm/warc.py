@@ -8,27 +8,29 @@ range, reading past the end to finish the last.
 import base64
 import hashlib
 import io
+import posixpath
 import re
 import string
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from airledger.files import Folder, creating, file_system
 from airledger.llm.corpus import PORTION_SIZE, text_bytes
 from airledger.scratch import checkpoint_measuring, lookup_table, written
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
-EMPTY_MEMBER = zlib.compress(b"", wbits=GZIP_FORMAT)
 BLANK_LINE = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -61,7 +63,7 @@ class Span(NamedTuple):
 def write_warc(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> None:
-    """Write a record for each page to the new folder `path`, one archive per task.
+    """Write a record for each page to the new folder `path`, which appears whole; one archive per task.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response
     and the others are revisits of it; repeats of its row are responses too. A null id is left out of
@@ -69,20 +71,24 @@ def write_warc(
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    @F.arrow_udf("binary")
-    def members(page_id: pa.Array, url: pa.Array, payload: pa.Array, response_id: pa.Array) -> pa.Array:
-        rows = zip(*(values.to_pylist() for values in (page_id, url, payload, response_id)))
-        return pa.array([_without_last_zero(_record(*row, date)) for row in rows], pa.binary())
+    def archive(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with creating(f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz") as file:
+            for batch in batches:
+                file.writelines(_record(**row, date=date) for row in batch.to_pylist())
+                yield batch.select(["page_id"])
 
     captures = pages.select("page_id", "url", text_bytes("html").alias("payload"))
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     shared = groups.agg(F.max("page_id").alias("response_id"), F.count("*").alias("n_pages"))
     planned = captures.join(lookup_table(shared.where("n_pages > 1")), "content", "left")
-    records = planned.select(members("page_id", "url", "payload", F.coalesce("response_id", "page_id")))
-    # The text writer copies bytes as they are and ends each row with the zero that was cut off. Unlike
-    # files opened by the tasks themselves, it commits atomically, whatever is retried or lost.
-    records.select(records[0].cast("string")).write.text(path, compression="none", lineSep="\0")
+    planned = planned.selectExpr(
+        "bigint(page_id) as page_id", "url", "payload", "coalesce(response_id, page_id) as response_id"
+    )
+    parent, name = posixpath.split(path.rstrip("/"))
+    with Folder(pages.sparkSession, parent or ".").drafting(name) as draft:
+        Folder(pages.sparkSession, draft).create()
+        planned.mapInArrow(partial(archive, draft), "page_id long").count()
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> DataFrame:
@@ -98,7 +104,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, start in (row.values() for batch in batches for row in batch.to_pylist()):
-            system, location = FileSystem.from_uri(quote(name, safe="/:@"))
+            system, location = file_system(name)
             with io.BufferedReader(system.open_input_file(location), 1 << 20) as file:
                 yield from _as_batches(name, spans_in_range(file, start, start + split_bytes))
 
@@ -204,10 +210,7 @@ def _record_at(file: BinaryIO, offset: int) -> Span | None:
     if len(rest) < length or rest[length:].strip():
         return None
     payload = rest[:length].partition(BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else rest[:length]
-    end = file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    if file.read(len(EMPTY_MEMBER)) == EMPTY_MEMBER:
-        end += len(EMPTY_MEMBER)
-    return Span(offset, end, header.decode(errors="replace"), payload)
+    return Span(offset, file.tell() - len(inflater.unused_data), header.decode(errors="replace"), payload)
 
 
 def _as_batches(name: str, spans: Iterator[Span]) -> Iterator[pa.RecordBatch]:
@@ -249,11 +252,6 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}').urn}>"
 
 
-def _without_last_zero(member: bytes) -> bytes:
-    """A member ends with the top byte of its length. Where that is not zero, an empty member is added."""
-    return (member + EMPTY_MEMBER if member[-1] else member)[:-1]
-
-
 def _base32(hex_column: str) -> Column:
     """Forty hexadecimal digits in base32. Ten of them at a time fit a long, and make eight characters."""
     groups = (F.lpad(F.conv(F.substring(hex_column, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))

@@ -36,7 +36,7 @@ def test_archives_are_plain_gzip_and_read_alike_in_small_ranges(spark, tmp_path)
     pages = [(index, f"https://example.org/{index}", prose(index)) for index in range(60)]
     folder = tmp_path / "with space"
     warc.write_warc(spark.createDataFrame(pages, PAGES).coalesce(2), str(folder))
-    unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("part-*"))
+    unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz"))
     assert unpacked.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 60
     records = warc.read_warc(spark, str(folder), split_bytes=3_000).collect()
     assert sorted((row.page_id, row.url, row.payload.decode()) for row in records) == pages
@@ -75,7 +75,7 @@ def test_small_payloads_are_not_revisited(spark, tmp_path, as_if_large):
     assert [found[index].payload_bytes for index in range(6)] == [2, 3] * 3
 
 
-def test_a_record_of_over_16_mib(spark, tmp_path):
+def test_very_long_pages(spark, tmp_path):
     pages = spark.range(2, numPartitions=1).selectExpr("id page_id", "'u' url", "repeat(id, 17000000) html")
     warc.write_warc(pages, f"{tmp_path}/out")
     index = warc.payload_index(warc.read_warc(spark, f"{tmp_path}/out"))
@@ -87,8 +87,9 @@ def test_awkward_rows_and_empty_tables(spark, tmp_path):
     pages = [(None, None, None), (1, "a b\r\nWARC-Type: revisit", "x"), (2, "é", "x"), (2, "é", "x")]
     warc.write_warc(with_clashing_columns(spark.createDataFrame(pages, PAGES)), f"{tmp_path}/odd")
     records = warc.read_warc(spark, f"{tmp_path}/odd")
-    assert {row.url for row in records.collect()} == {"about:blank", "a%20b%0D%0AWARC-Type:%20revisit", "%C3%A9"}
-    index = warc.payload_index(records).drop("payload_digest").orderBy("page_id")
-    assert index.collect() == [(None, 0, "response", None), (1, 1, "revisit", 2), *[(2, 1, "response", None)] * 2]
+    addresses = {row.url for row in records.collect()}
+    assert addresses == {"about:blank", "a%20b%0D%0AWARC-Type:%20revisit", "%C3%A9"}
+    index = warc.payload_index(records).drop("payload_digest").orderBy("page_id").collect()
+    assert index == [(None, 0, "response", None), (1, 1, "revisit", 2), *[(2, 1, "response", None)] * 2]
     warc.write_warc(spark.createDataFrame([], PAGES), f"{tmp_path}/empty")
     assert warc.payload_index(warc.read_warc(spark, f"{tmp_path}/empty")).collect() == []
