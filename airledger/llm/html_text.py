@@ -2,14 +2,14 @@
 
 A page's article tends to hang from a few root-to-leaf paths that hold much text and punctuation, while
 menus and notices spread short scraps over others. Each block of text therefore takes its path's totals
-and averages of both. These are smoothed over nearby blocks of the same container, which lets headings
-and lists share in the paragraphs around them, and fused into one score per path. The paths that come
-near the page's best are selected. All of this concerns one page at a time, so nothing is shuffled.
+and averages of both. These are smoothed towards the strongest blocks of the same container, which lets
+headings, lists and tables share in the paragraphs around them, and fused into one score per path. The
+paths that come near the page's best are selected. All this concerns one page, so nothing is shuffled.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -48,21 +48,17 @@ TAG_PRIORS = {"article": 4.0, "main": 2.0, "form": 0.05} | dict.fromkeys(
 
 # Words in a class, id or role that name page furniture, and words that merely describe a layout.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar sidenav signup social sponsor sponsored subscribe toolbar topbar topnav widget".split()
 )
 LAYOUT_WORDS = frozenset("has no with without layout category tag".split())
 
 PUNCTUATION = ".,;:!?。，、！？"
 
-# Blocks are smoothed with this many on either side, under a Gaussian kernel of this deviation.
-SMOOTHING_BLOCKS = 3
-SMOOTHING_WIDTH = 2.0
-
-# What is left of a block's influence for each level that separates its container from a neighbour.
-INFLUENCE_PER_LEVEL = 0.05
+# The weight that smoothing gives to the strongest blocks around a block.
+SMOOTHING = 0.5
 
 # Smoothing lifts only the paths whose markup and links earn this share of the main path's trust.
 MIN_TRUST_TO_RISE = 0.1
@@ -87,35 +83,38 @@ def main_text(column: str = "html", threshold: float = 0.25) -> Column:
 
 
 class _Element(NamedTuple):
-    """An open element. Only blocks extend the path, so inline elements repeat their block's facts."""
+    """An open element. Only blocks extend the path, so inline elements repeat their block's facts.
+
+    Blocks are numbered in page order, and `article` is the number of the outermost article around one.
+    """
 
     tag: str = ""
     block_tag: str = ""
+    number: int = 0
     path: int = 0
-    depth: int = 0
-    article_depth: int = 0
+    article: int = 0
     prior: float = 1.0
     is_link: bool = False
     is_unseen: bool = False
 
 
 class _Block(NamedTuple):
-    """A run of text. `shared_depth` is that of the deepest element which also holds the block before."""
+    """A run of text, with the numbers of its own element and of the one that holds it and its kin."""
 
     text: str
     path: int
     prior: float
-    container_depth: int
-    shared_depth: int
+    element: int
+    container: int
     n_link_chars: int
 
 
 def _article(html: str, threshold: float) -> str:
-    blocks = _BlockReader().read(html)
-    if not blocks:
+    page = _BlockReader()
+    if not (blocks := page.read(html)):
         return ""
     texts, *columns = zip(*blocks)
-    path, prior, container_depth, shared_depth, n_link_chars = map(np.array, columns)
+    path, prior, element, container, n_link_chars = map(np.array, columns)
 
     def path_total(values) -> np.ndarray:
         return np.bincount(path, values)[path]
@@ -123,40 +122,39 @@ def _article(html: str, threshold: float) -> str:
     n_blocks, n_chars = path_total(None), path_total([len(text) for text in texts])
     n_marks = n_blocks + path_total([sum(map(text.count, PUNCTUATION)) for text in texts])
     trust = prior * np.maximum(1 - path_total(n_link_chars) / n_chars, 0)
-    ratios = trust * np.stack([n_chars, n_chars / n_blocks, n_marks, n_marks / n_blocks])
-    # Good neighbours lift a heading, but not an advert or a list of links in the middle of the article.
-    may_rise = trust >= MIN_TRUST_TO_RISE * trust[ratios[0].argmax()]
-    smoothed = np.maximum(ratios, may_rise * _smoothed(ratios, container_depth, shared_depth))
+    ratios = (trust * [n_chars, n_chars / n_blocks, n_marks, n_marks / n_blocks]).T
+
+    # Good company lifts a heading, but not an advert or a list of links in the middle of the article.
+    pull = SMOOTHING * (trust >= MIN_TRUST_TO_RISE * trust[ratios[:, 0].argmax()])
+    smoothed = ratios + pull[:, None] * (_strongest_around(ratios, container, page.parents)[element] - ratios)
+
     scores = np.zeros(path.max() + 1)
-    np.maximum.at(scores, path, smoothed.prod(axis=0) ** (1 / len(ratios)))
+    np.maximum.at(scores, path, smoothed.prod(axis=1) ** (1 / smoothed.shape[1]))
     is_content = scores[path] >= max(threshold * scores.max(), 1)
     return " ".join(text for text, is_selected in zip(texts, is_content) if is_selected)
 
 
-def _smoothed(ratios: np.ndarray, container_depth: np.ndarray, shared_depth: np.ndarray) -> np.ndarray:
-    """Each block's ratios, averaged with those of the blocks near it in the text and in the tree."""
-    total, weight = ratios.copy(), np.ones(len(shared_depth))
-    has_say = ratios[0] > 0
-    shared = shared_depth[1:]
-    for gap in range(1, SMOOTHING_BLOCKS + 1):
-        earlier, later = slice(None, -gap), slice(gap, None)
-        for giver, taker in (earlier, later), (later, earlier):
-            influence = has_say[giver] * INFLUENCE_PER_LEVEL ** np.maximum(container_depth[giver] - shared, 0)
-            influence *= np.exp(-0.5 * (gap / SMOOTHING_WIDTH) ** 2)
-            total[:, taker] += influence * ratios[:, giver]
-            weight[taker] += influence
-        shared = np.minimum(shared[:-1], shared[1:])
-    return total / weight
+def _strongest_around(ratios: np.ndarray, container: np.ndarray, parents: list[int]) -> np.ndarray:
+    """For each element, the highest ratios among the blocks whose container is it or lies above it."""
+    strongest, above = np.zeros((len(parents), ratios.shape[1])), np.array(parents)
+    np.maximum.at(strongest, container, ratios)
+    while above.any():
+        strongest, above = np.maximum(strongest, strongest[above]), above[above]
+    return np.maximum(strongest, strongest[0])
 
 
 class _BlockReader(HTMLParser):
-    """Cuts a page into blocks of visible text, and numbers their paths of tags and classes."""
+    """Cuts a page into blocks of visible text, and numbers their paths of tags and classes.
+
+    `parents` gives the number of the block element around each; 0 stands for the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.parents = [0]
         self._open, self._n_open = [_Element()], Counter()
         self._paths, self._blocks = {}, []
-        self._parts, self._n_link_chars, self._shared_depth = [], 0, 0
+        self._parts, self._n_link_chars = [], 0
 
     def read(self, html: str) -> list[_Block]:
         # The parser gives up at an unknown marked section, which browsers take for a comment.
@@ -182,7 +180,6 @@ class _BlockReader(HTMLParser):
                 self._end_block()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
-            self._shared_depth = min(self._shared_depth, self._open[-1].depth)
             if closed == tag:
                 break
 
@@ -192,31 +189,35 @@ class _BlockReader(HTMLParser):
             self._n_link_chars += len(data.strip()) * self._open[-1].is_link
 
     def _child(self, parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
-        is_link = parent.is_link or (tag == "a" and "href" in attrs)
+        # Links speak against a block, except in an article's own paragraphs and headings.
+        in_prose = parent.article and parent.block_tag in TEXT_TAGS - {"li"}
+        is_link = parent.is_link or (tag == "a" and "href" in attrs and not in_prose)
         is_hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style", "")))
         is_unseen = parent.is_unseen or is_hidden or tag in UNSEEN_TAGS
         if tag not in BLOCK_TAGS:
             return parent._replace(tag=tag, is_link=is_link, is_unseen=is_unseen)
         names = " ".join(attrs.get(name, "") for name in ("class", "id", "role")).split()
         words = [frozenset(map(str.lower, _NAME_WORD.findall(name))) for name in names]
-        path = self._path(parent.path, tag, *words)
-        article_depth = parent.article_depth or (parent.depth + 1) * (tag == "article")
-        prior = _prior(parent, tag, words)
-        return _Element(tag, tag, path, parent.depth + 1, article_depth, prior, is_link, is_unseen)
-
-    def _path(self, parent: int, *step: str | frozenset[str]) -> int:
+        number = len(self.parents)
+        self.parents.append(parent.number)
+        # Regions of the page that nothing else tells apart are told apart by their place.
+        is_nameless_region = tag == "div" and not names and parent.block_tag == "body"
+        path = self._path(parent.path, tag, number * is_nameless_region, *words)
+        article = parent.article or number * (tag == "article")
+        return _Element(tag, tag, number, path, article, _prior(parent, tag, words), is_link, is_unseen)
+
+    def _path(self, parent: int, *step: Hashable) -> int:
         return self._paths.setdefault((parent, *step), len(self._paths) + 1)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             owner = self._open[-1]
-            container_depth = owner.article_depth or owner.depth - (owner.block_tag in TEXT_TAGS)
+            holder = self.parents[owner.number] if owner.block_tag in TEXT_TAGS else owner.number
             # A block that is nothing but a link has that link as its leaf.
             path = self._path(owner.path, "a") if self._n_link_chars >= len(text) else owner.path
             self._blocks.append(
-                _Block(text, path, owner.prior, container_depth, self._shared_depth, self._n_link_chars)
+                _Block(text, path, owner.prior, owner.number, owner.article or holder, self._n_link_chars)
             )
-            self._shared_depth = owner.depth
         self._parts, self._n_link_chars = [], 0
 
 
@@ -225,7 +226,7 @@ def _prior(parent: _Element, tag: str, names: list[frozenset[str]]) -> float:
     if tag in ("html", "body", "main"):
         return TAG_PRIORS.get(tag, 1.0)
     # Within an article, a header holds its headline.
-    own_parts = {"header", "article"} if parent.article_depth else set()
+    own_parts = {"header", "article"} if parent.article else set()
     if any(words & FURNITURE_WORDS - own_parts and not words & LAYOUT_WORDS for words in names):
         return 0.0
     return parent.prior * (1.0 if tag in own_parts else TAG_PRIORS.get(tag, 1.0))

@@ -31,11 +31,18 @@ def test_ratios_alone_find_the_article_among_meaningless_names(spark):
         <div class="z"><p>Buy one, get one free!</p></div>
         <div class="k"><h1>Title</h1><p>{ONE}<h2>Part two</h2><p>{TWO}<p>Yes.<ul><li>salt<li>oil</ul>
         <p>{THREE}</p>{LINKS}</div>
-        <div class="w"><div class="v"><p>Great post, thanks.</p></div><div class="v"><p>I agree.</p></div></div>
+        <div class="w"><div class="v"><p>Great post, thanks.</div><div class="v"><p>I agree.</div></div>
         <div class="y">All rights reserved.</div>"""
     assert extracted(spark, page) == [f"Title {ONE} Part two {TWO} Yes. salt oil {THREE}"]
 
 
+def test_regions_without_any_names_are_kept_apart_and_a_late_table_stays(spark):
+    page = f"""<body><div><p>We use cookies.</p></div><div>{LINKS}</div>
+        <div><p>{ONE}<p>{TWO}<ul>{"<li>item" * 20}</ul><table><tr><th>k<td>v</table></div>
+        <div><p>Nice one!<p>Not bad.</div><div>All rights reserved.</div>"""
+    assert extracted(spark, page) == [f"{ONE} {TWO}{' item' * 20} k v"]
+
+
 def test_furniture_goes_even_where_it_is_longer_than_the_article(spark):
     page = f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{OTHER}</div>
         <div class="with-sidebar"><article><header><h1>Title</h1></header><p>Short.</p>
@@ -51,8 +58,8 @@ def test_a_page_wrapped_in_a_form_keeps_its_article(spark):
 
 
 def test_references_inline_markup_and_white_space(spark):
-    page = "<article><p> caf&eacute; &amp;amp; t<b>e</b>a&#33;\n\t<a href=x>link</a><br>&lt;p&gt;<p><i>open<p>end"
-    assert extracted(spark, page) == ["café &amp; tea! link <p> open end"]
+    page = "<ARTICLE><p> caf&eacute; &amp;amp;\n\tt<b>e</b>a&#33;<br>&lt;p&gt;<p><i>open<h2><a href=x>link"
+    assert extracted(spark, page) == ["café &amp; tea! <p> open link"]
 
 
 def test_empty_broken_deep_and_long_pages(spark):
