@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import text_or_empty
+from airledger.scratch import loop_state
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -24,9 +25,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     once, so that a much copied document cannot sway a model. Where labels conflict, 1 wins.
     """
     highest = [F.max(name).alias(name) for name in labels.columns if name != "doc_id"]
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    usable = labels.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = usable.groupBy("doc_id").agg(*highest).orderBy(*draw).limit(max_documents)
+    usable = labels.dropna().groupBy("doc_id").agg(*highest).join(docs, "doc_id", "left_semi")
+    usable, found = loop_state(usable, n=F.count("*"))
+    # Thinning first leaves the one task that merges the draws a few times the sample, not all labels.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = usable.where(draw * found["n"] <= 2 * max_documents + 100)
+    drawn = likely.orderBy(draw, "doc_id").limit(max_documents)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.where("text != ''").groupBy("text").agg(F.min("doc_id").alias("doc_id"), *highest)
     return distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")

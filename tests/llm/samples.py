@@ -45,9 +45,9 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "Two words",
-    "no break here \x1c\x85 İSTANBUL ÀB",
+    "no\u00a0break\u2003here \x1c\x85 İSTANBUL ÀB",
     "nul \0 and \1 escapes \1\2",
-    "😀 漢字かな交じり文 ३४५ é\r\n\r\nit's  they'll   \n",
+    "😀 漢字かな交じり文 ३४५ e\u0301\r\n\r\nit's  they'll   \n",
     "x" * 30_000,
     "\n".join(["line"] * 3_000),
     prose("long", 60_000),

@@ -31,6 +31,10 @@ def library_encoder(ranks):
     return encoding.encode_ordinary
 
 
+def sha256(text):
+    return hashlib.sha256((text or "").encode()).hexdigest()
+
+
 def encoded(spark, ranks, texts):
     return [row[0] for row in documents(spark, texts).select(Tokenizer(ranks).encode()).collect()]
 
@@ -41,20 +45,21 @@ def test_whole_tables_encode_like_tiktoken_and_decode_to_themselves(spark, any_c
     assert len(found) == len(docs)
     for doc in docs:
         ids = encode(doc.text or "")
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc.text or ""))
-        assert found[doc.doc_id][1:] == (len(ids), *digests)
+        assert found[doc.doc_id][1:] == (len(ids), sha256(",".join(map(str, ids))), sha256(doc.text))
 
 
 def test_random_characters_encode_like_tiktoken(spark, ranks):
     chance = random.Random(0)
-    alphabet = "aaeeinst'  \n\r\t01!.-éßñяж漢字😀́ \x1f"
-    texts = ["".join(chance.choices(alphabet, k=chance.randrange(200))) for _ in range(500)] + ["<|endoftext|>"]
+    alphabet = "aaeeinst'  \n\r\t01!.-éßñяж漢字😀\u0301\u00a0\x1f"
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(200))) for _ in range(500)]
+    texts.append("<|endoftext|>")
     assert encoded(spark, ranks, texts) == list(map(library_encoder(ranks), texts))
 
 
 def test_ties_go_left_and_a_whole_piece_beats_its_merges(spark):
     ranks = SINGLE_BYTES | {b"aa": 256, b"bc": 257, b"ab": 258, b"xyz": 300}
-    assert encoded(spark, ranks, ["aaa", "abc", "xyz", "xyzx"]) == [[256, 97], [97, 257], [300], list(b"xyzx")]
+    texts = ["aaa", "abc", "xyz", "xyzx"]
+    assert encoded(spark, ranks, texts) == [[256, 97], [97, 257], [300], list(b"xyzx")]
 
 
 def test_trees_follow_the_leftmost_minimum_through_updates():
@@ -69,7 +74,7 @@ def test_trees_follow_the_leftmost_minimum_through_updates():
 
 
 def test_unknown_ids_decode_to_null(spark):
-    lists = spark.createDataFrame([([104, 105],), (None,), ([104, 999],), ([-1],), ([None],)], "ids array<int>")
+    lists = spark.createDataFrame(zip([[104, 105], None, [104, 999], [-1], [None]]), "ids array<int>")
     decoded = [row[0] for row in lists.select(Tokenizer(SINGLE_BYTES).decode("ids")).collect()]
     assert decoded == [b"hi", b"", None, None, None]
     with pytest.raises(ValueError):
@@ -86,5 +91,5 @@ def test_awkward_rows_and_empty_tables(spark):
     docs = awkward_documents(spark)
     rows = queries.with_checked_tokens(docs).collect()
     assert len(rows) == docs.count()
-    assert all(row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest() for row in rows)
+    assert all(row.decoded_sha256 == sha256(row.text) for row in rows)
     assert queries.with_checked_tokens(documents(spark, [])).collect() == []

@@ -32,8 +32,8 @@ def test_chunks_are_bounded_spell_the_text_and_survive_an_insertion(spark):
 
 def test_the_order_and_number_of_chunks_matter(spark):
     first, second, *_ = chunks(spark, prose(0, 2_000))[0]
-    texts = [first + second, second + first, first, first * 2, first + second, "\0", "\1\2", "\1", "\1\1", "a\0"]
-    docs = documents(spark, texts)
+    texts = [first + second, second + first, first, first * 2, first + second]
+    docs = documents(spark, [*texts, "\0", "\1\2", "\1", "\1\1", "a\0", "a"])
     assert_groups_by_text(docs, exact_dedup.exact_duplicates(docs))
 
 
@@ -53,7 +53,8 @@ def test_one_of_each_text_stays_among_awkward_rows(spark):
     docs = awkward_documents(spark)
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, None, *range(1, 11), 100, 101, 101]
+    kept_ids = [row.doc_id for row in kept.orderBy("doc_id").collect()]
+    assert kept_ids == [None, None, *range(1, 11), 100, 101, 101]
     judged = exact_dedup.exact_duplicates(docs).where("doc_id = 100")
     assert judged.select("keep_id", "group_size", "kept", "recipe").collect() == [(100, 2, True, "mine")] * 2
     assert exact_dedup.drop_exact_duplicates(documents(spark, [])).collect() == []

@@ -70,13 +70,13 @@ def test_rates_are_the_capped_exponential_tilt_and_reruns_agree(spark, as_if_lar
 def test_unweighted_and_wordless_sources_and_a_budget_beyond_all_caps(spark):
     docs = documents(spark, ["a b", "c", " ", "d e f"], ["wanted", "unlisted", "blank", "zero"])
     rows = by_id(planned(spark, mixing.with_sizes(docs), {"wanted": 1, "blank": 1, "zero": 0}, 9.0, 2))
-    assert [(rows[index].target, rows[index].copies) for index in range(4)] == [(4, 2), (0, 0), (0, 1), (0, 0)]
+    assert [(rows[n].target, rows[n].copies) for n in range(4)] == [(4, 2), (0, 0), (0, 1), (0, 0)]
 
 
 def test_weights_follow_code_points_with_null_last(spark):
-    docs = documents(spark, ["x"] * 6, [None, "😀", "￮", "a", "B", ""])
+    docs = documents(spark, ["x"] * 6, [None, "😀", "\uffee", "a", "B", ""])
     weights = dict(mixing.cycling_weights(docs, [5, 2, 1]).collect())
-    assert weights == {"": 5, "B": 2, "a": 1, "￮": 5, "😀": 2, None: 1}
+    assert weights == {"": 5, "B": 2, "a": 1, "\uffee": 5, "😀": 2, None: 1}
 
 
 def test_the_mix_repeats_awkward_rows_unchanged(spark):
