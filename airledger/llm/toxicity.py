@@ -4,13 +4,15 @@ The categories are predicted in order, and each model sees the probabilities of
 the text's features. In training those probabilities are out of fold: they come from models that never
 saw the row, so a later model trusts an earlier one no more than it deserves on new text.
 
-Features say how densely a text uses certain *stems*. A word's stems are its first eight bytes and its
-prefixes of four to seven, which catch inflected forms. Each is packed into one integer without hashing.
+A word's *stems* are its first eight bytes and its prefixes of four to seven, which catch inflected forms.
+Each is packed into one integer without hashing. A telling stem gives two features: that a text has it,
+which no length dilutes, and how densely, which tells abuse from the innocent uses of a stem.
 """
 
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +39,37 @@ PREFIX_BYTES = range(4, 8)
 MIN_LIFT = 3
 MIN_ASSOCIATION = 24.0
 
-# A feature is the root of a stem's uses per this many words, which are also added to the text's own so
-# that one word does not decide a very short text.
-DENSITY_WORDS = 100
-MAX_FEATURE = 2.0
+# The share of a text's words at which a stem's density counts in full. Some plain words are added to
+# each text's own, so that a single use does not decide a very short one.
+FULL_DENSITY = 0.04
+PLAIN_WORDS = 100
 
 _LETTERS_ONLY = bytes(byte * (byte > 127 or chr(byte) in string.ascii_lowercase) for byte in range(256))
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64).view(np.int64)
 
 
+class Features(NamedTuple):
+    """A sparse matrix with a row per text: the row, column and value of each entry that is not zero."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    n_rows: int
+    n_columns: int
+
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum."""
+        return np.bincount(self.row, self.value * weights[self.column], self.n_rows)
+
+    def with_column(self, values: np.ndarray) -> "Features":
+        """The matrix with one more column."""
+        added = np.arange(self.n_rows), np.full(self.n_rows, self.n_columns), values
+        return Features(*map(np.append, self, added), self.n_rows, self.n_columns + 1)
+
+
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Trained models. Each has a bias, a weight per sorted stem, and one per earlier category."""
+    """Trained models. Each has two weights per sorted stem, a bias, and a weight per earlier category."""
 
     stems: np.ndarray
     models: dict[str, np.ndarray]
@@ -64,13 +85,11 @@ class ToxicityChain:
         return toxicity(F.make_valid_utf8(text_or_empty(column)))
 
     def _predict(self, texts: pa.Array) -> list[np.ndarray]:
-        row, feature, value = _features(texts, self.stems)
-        earlier = []
+        inputs, chances = _features(texts, self.stems).with_column(np.ones(len(texts))), []
         for model in self.models.values():
-            bias, of_stems, of_earlier = np.split(model, [1, 1 + len(self.stems)])
-            from_text = bias + np.bincount(row, of_stems[feature] * value, len(texts))
-            earlier.append(sigmoid(from_text + sum(map(np.multiply, of_earlier, earlier))))
-        return earlier
+            chances.append(sigmoid(inputs.log_odds(model)))
+            inputs = inputs.with_column(chances[-1])
+        return chances
 
 
 def train_chain(
@@ -81,14 +100,14 @@ def train_chain(
     max_documents: int = 20_000,
     max_stems: int = 1_000,
     n_folds: int = 5,
-    penalty: float = 0.05,
+    penalty: float = 0.02,
 ) -> ToxicityChain:
     """Fit a model for each of `categories`, which are columns of 0 or 1 in `labels`, in that order.
 
     Where annotators only marked texts as toxic, `seeds` puts finer categories at the head of the chain:
     a text is of such a category if the last of `categories` marks it and it has one of the words.
 
-    Spark picks up to `max_stems` features from a sample of up to `max_documents` labelled documents.
+    Spark picks up to `max_stems` stems from a sample of up to `max_documents` labelled documents.
     These two bound the matrix to which the logistic models, with their L2 `penalty`, are then fitted.
     """
     sample = labelled_sample(docs, labels.select("doc_id", *categories), max_documents)
@@ -108,29 +127,30 @@ def train_chain(
     return ToxicityChain(stems, dict(zip(marks, models)))
 
 
-def fit_chain(design: np.ndarray, targets: np.ndarray, n_folds: int, penalty: float) -> list[np.ndarray]:
-    """For each column of `targets`, weights for a bias, the columns of `design` and the earlier targets."""
-    fold = np.arange(len(design)) % n_folds
-    inputs, models = np.column_stack([np.ones(len(design)), design]), []
+def fit_chain(design: Features, targets: np.ndarray, n_folds: int, penalty: float) -> list[np.ndarray]:
+    """For each column of `targets`, weights for the columns of `design`, a bias and the earlier targets."""
+    fold, everyone = np.arange(design.n_rows) % n_folds, np.ones(design.n_rows)
+    inputs, models = design.with_column(everyone), []
     for target in targets.T:
-        models.append(_logistic(inputs, target, np.ones(len(target)), penalty))
+        models.append(_logistic(inputs, target, everyone, penalty))
         if len(models) < targets.shape[1]:
             unseen = np.empty(len(target))
             for left_out in range(n_folds):
                 model = _logistic(inputs, target, fold != left_out, penalty)
-                unseen[fold == left_out] = sigmoid(inputs[fold == left_out] @ model)
-            inputs = np.column_stack([inputs, unseen])
+                unseen[fold == left_out] = sigmoid(inputs.log_odds(model))[fold == left_out]
+            inputs = inputs.with_column(unseen)
     return models
 
 
-def _logistic(inputs: np.ndarray, target: np.ndarray, is_used: np.ndarray, penalty: float) -> np.ndarray:
+def _logistic(inputs: Features, target: np.ndarray, is_used: np.ndarray, penalty: float) -> np.ndarray:
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = inputs @ weights
+        log_odds = inputs.log_odds(weights)
         surprise = is_used @ (np.logaddexp(0, log_odds) - target * log_odds)
-        gradient = (is_used * (sigmoid(log_odds) - target)) @ inputs
+        misses = is_used * (sigmoid(log_odds) - target)
+        gradient = np.bincount(inputs.column, inputs.value * misses[inputs.row], inputs.n_columns)
         return surprise + penalty / 2 * (weights @ weights), gradient + penalty * weights
 
-    return minimise(loss, inputs.shape[1])
+    return minimise(loss, inputs.n_columns)
 
 
 def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int], max_stems: int) -> np.ndarray:
@@ -169,32 +189,32 @@ def _association(n_both: Column, n_with_stem: Column, n_marked: int, n_texts: in
     return F.when(is_lifted, statistic).otherwise(0.0)
 
 
-def _design_matrix(sample: DataFrame, stems: np.ndarray, n_categories: int) -> tuple[np.ndarray, np.ndarray]:
+def _design_matrix(sample: DataFrame, stems: np.ndarray, n_categories: int) -> tuple[Features, np.ndarray]:
     """The features and the marks of each sampled text, in an order that depends on the texts alone."""
 
-    @F.arrow_udf("array<struct<feature: long, value: double>>")
-    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<struct<column: long, value: double>>")
+    def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches):
-            row, *entries = _features(texts, stems)
-            entries = pa.StructArray.from_arrays(entries, names=["feature", "value"])
-            yield pa.ListArray.from_arrays(row.searchsorted(np.arange(len(texts) + 1)), entries)
+            found = _features(texts, stems)
+            pairs = pa.StructArray.from_arrays([found.column, found.value], names=["column", "value"])
+            yield pa.ListArray.from_arrays(found.row.searchsorted(np.arange(len(texts) + 1)), pairs)
 
-    table = sample.select(F.xxhash64("text").alias("draw"), "marks", features("text").alias("features"))
+    table = sample.select(F.xxhash64("text").alias("draw"), "marks", entries("text").alias("entries"))
     table = table.toArrow().sort_by("draw")
-    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy())
-    feature, value = (part.to_numpy() for part in pc.list_flatten(table["features"]).flatten())
-    design = np.zeros((len(table), len(stems)), np.float32)
-    design[row, feature] = value
-    return design, pc.list_flatten(table["marks"]).to_numpy().reshape(-1, n_categories)
+    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["entries"]).to_numpy())
+    column, value = (part.to_numpy() for part in pc.list_flatten(table["entries"]).flatten())
+    marks = pc.list_flatten(table["marks"]).to_numpy().reshape(-1, n_categories)
+    return Features(row, column, value, len(table), 2 * len(stems)), marks
 
 
-def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features that are not zero, in order: the text's index, the index in `known`, and the value."""
+def _features(texts: pa.Array, known: np.ndarray) -> Features:
+    """For each of the `known` stems, whether a text has it and the root of its density; ordered by row."""
     row, stem, n_words = _stems(texts)
-    feature = pc.index_in(stem, pa.array(known)).fill_null(-1).to_numpy()
-    row, feature, n_uses = _pair_counts(row[feature >= 0], feature[feature >= 0])
-    density = n_uses * DENSITY_WORDS / (n_words[row] + DENSITY_WORDS)
-    return row, feature, np.minimum(np.sqrt(density), MAX_FEATURE)
+    index = pc.index_in(stem, pa.array(known)).fill_null(-1).to_numpy()
+    row, index, n_uses = _pair_counts(row[index >= 0], index[index >= 0])
+    density = np.minimum(n_uses / (n_words[row] + PLAIN_WORDS) / FULL_DENSITY, 1)
+    columns, values = 2 * index[:, None] + [0, 1], np.column_stack([np.ones(len(row)), np.sqrt(density)])
+    return Features(row.repeat(2), columns.ravel(), values.ravel(), len(texts), 2 * len(known))
 
 
 def _pair_counts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pytest
 
 from airledger.llm import queries
 from airledger.llm.corpus import read_table
-from airledger.llm.toxicity import fit_chain, train_chain
+from airledger.llm.toxicity import Features, fit_chain, train_chain
 from tests.llm.samples import SYLLABLES, awkward_documents, documents, prose
 
 LABELS = "doc_id long, rude int, menacing int, toxic int"
@@ -52,14 +52,15 @@ def test_new_inflections_are_caught_anywhere_in_a_text(spark, chain):
 
 
 def test_later_models_lean_on_earlier_categories(chain):
-    assert [len(model) - len(chain.stems) for model in chain.models.values()] == [1, 2, 3]
+    assert [len(model) - 2 * len(chain.stems) for model in chain.models.values()] == [1, 2, 3]
     assert (chain.models["toxic"][-2:] > 0.5).all()
 
 
 def test_a_category_that_was_only_memorised_is_not_trusted():
     coin = np.random.default_rng(0).integers(0, 2, 400)
-    first, second = fit_chain(np.eye(400), np.column_stack([coin, coin]), n_folds=5, penalty=0.1)
-    assert np.array_equal(first[0] + first[1:] > 0, coin)
+    own_column = Features(np.arange(400), np.arange(400), np.ones(400), 400, 400)
+    first, second = fit_chain(own_column, np.column_stack([coin, coin]), n_folds=5, penalty=0.1)
+    assert np.array_equal(first[:-1] + first[-1] > 0, coin)
     assert second[-1] < 0.5
 
 
