@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airledger.llm import compression_rules, html_text, sharding, simhash, warc
+from airledger.llm.__main__ import main
 from airledger.llm.corpus import read_table
 from airledger.scratch import written
 from airledger.sources.export import write_export
-from tests.llm.samples import awkward_documents, documents
+from tests.llm.samples import PAGES, awkward_documents, documents
 from tests.llm.test_simhash import all_close_pairs, plain_fingerprint
 
 
@@ -56,3 +58,20 @@ def test_awkward_rows_pass_through_all_stages(spark, corpus):
 
 def test_no_documents_give_no_documents(spark, corpus):
     assert after_each_stage(spark, documents(spark, []), corpus) == [[]] * 5
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["page_texts", odd_corpus, f"{tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == read_table(spark, odd_corpus, "pages").count()
+
+
+def test_a_crawl_becomes_shards_of_clean_distinct_articles(spark, tmp_path):
+    articles = [" ".join(text.split()) for text in (prose(1), prose(2), prose(1), "Too short.")]
+    pages = [(n, f"https://example.org/{n}", f"<nav>{n}</nav><p>{text}") for n, text in enumerate(articles)]
+    warc.write_warc(spark.createDataFrame(pages, PAGES), f"{tmp_path}/crawl")
+    responses = warc.read_warc(spark, f"{tmp_path}/crawl").where("record_type = 'response'")
+    pages = responses.selectExpr("xxhash64(record_id) as doc_id", "string(payload) as html")
+    docs = pages.select("doc_id", html_text.main_text().alias("text"))
+    clean = written(compression_rules.apply_rules(docs).where("kept").select("doc_id", "text"))
+    shards = sharding.write_shards(simhash.drop_near_duplicates(clean), f"{tmp_path}/shards", n_shards=2)
+    assert sorted(row.text for row in shards.collect()) == sorted(articles[:2])
