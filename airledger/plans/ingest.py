@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import reports, telemetry
-from airledger.operators.messages import IS_REQUEST, REGISTRY_KINDS, parse_requests, possible_node_names
+from airledger.operators.messages import IS_REQUEST, REGISTRY_KINDS, parse_requests, skimmed
 from airledger.operators.registry import Registry
 from airledger.operators.spans import LOWEST
 from airledger.plans.message_log import MessageLog
@@ -70,8 +70,8 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
         has_damage=F.expr("bool_or(seq is null)"),
         **log.extent(),
     )
-    requests = checkpoint(parse_requests(watched))
-    extent, registry, changes = observation.get, stored_registry(store, messages), []
+    requests, registry = requests_and_registry(store, watched)
+    extent, changes = observation.get, []
     if changes_registry := extent["last_request"] is not None:
         registry = registry.after(requests.where(f"seq > {settled_seq}L"))
         changes += [*_registry_changes(store, registry, requests), Note(SETTLED_SEQ, extent["last_request"])]
@@ -89,16 +89,22 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
     return Ingestion(changes, registry, batch.screened, changes_registry)
 
 
-def stored_registry(store: Store, messages: DataFrame) -> Registry:
-    """The part of a store's registry that some messages concern. A single bucket is not worth narrowing."""
+def requests_and_registry(store: Store, messages: DataFrame) -> tuple[DataFrame, Registry]:
+    """Read messages once, for their parsed requests and the part of the stored registry that they concern.
+
+    A registry of a single bucket is not worth narrowing.
+    """
     nodes, highest = store.read(NODES), stored_highest_ids(store)
     if store.n_buckets == 1:
         sensors = store.read(SENSORS)
     else:
-        nodes = checkpoint(nodes.join(lookup_table(possible_node_names(messages)), "node_name", "left_semi"))
+        heads = checkpoint(skimmed(messages))
+        messages = heads.select("request.*")
+        nodes = checkpoint(nodes.join(lookup_table(heads.select("node_name")), "node_name", "left_semi"))
         ids, buckets = _ids_and_buckets(store, nodes)
         sensors = checkpoint(store.read(SENSORS, buckets).join(ids, "node_id", "left_semi"))
-    return Registry(nodes, sensors, highest["node_id"], highest["sensor_id"])
+    registry = Registry(nodes, sensors, highest["node_id"], highest["sensor_id"])
+    return checkpoint(parse_requests(messages)), registry
 
 
 def recover_early_packets(store: Store) -> None:
@@ -107,7 +113,8 @@ def recover_early_packets(store: Store) -> None:
     They are credited to the sensors that this registration lists, and leave the quarantine.
     """
     early = store.read(REFUSED_MESSAGES).where("reason = 'unknown_node'").drop("reason")
-    batch = _plan_packets(store, early, stored_registry(store, early).backdated())
+    _, registry = requests_and_registry(store, early)
+    batch = _plan_packets(store, early, registry.backdated())
     recovered = batch.screened.where("reason is null")
     days = partitions_of(recovered, REFUSED_MESSAGES)
     still_refused = store.read(REFUSED_MESSAGES, days).join(recovered, "seq", "left_anti")

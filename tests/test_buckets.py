@@ -63,5 +63,5 @@ def test_a_late_packet_or_a_new_label_leaves_other_buckets_untouched(reported):
 def test_a_batch_sees_only_the_nodes_that_it_names(reported):
     bodies = ['{"node_id": "node-1", "node_id" :\n"node-2"}', r'{"node\u005fid": "node\u002d3"}', "{", None]
     messages = table("node_messages", [message(seq, "packet", body) for seq, body in enumerate(bodies)])
-    registry = ingest.stored_registry(reported, messages)
+    _, registry = ingest.requests_and_registry(reported, messages)
     assert tuples(registry.nodes, "node_id") == tuples(registry.sensors, "node_id") == [(1,), (2,), (3,)]
