@@ -28,6 +28,9 @@ HASH_DIGITS = 16
 # Each further pass splits a cell 256 ways.
 PROBE_DIGITS = 2
 
+# There is a piece for every shuffle partition, and more where a piece would exceed this size.
+MAX_PIECE_BYTES = 1 << 30
+
 # Sorts after every hexadecimal key.
 END_OF_KEYS = "Z"
 
@@ -53,10 +56,11 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, tolerance: float = 0.002) ->
     size = F.octet_length(text_or_empty()).cast("long") + 1
     hashes = (F.hex(F.xxhash64(value)) for value in (text_or_empty(), "doc_id"))
     key = F.concat(*(F.lpad(digits, HASH_DIGITS, "0") for digits in hashes)).alias("key")
-    keys, found = loop_state(docs.select(key, size.alias("size")), largest=F.max("size"))
+    keys = docs.select(key, size.alias("size"))
+    keys, found = loop_state(keys, largest=F.max("size"), total=F.sum("size"))
 
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_shard = math.ceil(n_tasks / n_shards)
+    per_shard = math.ceil(max(n_tasks, (found["total"] or 0) / MAX_PIECE_BYTES) / n_shards)
     splitters, rows_below = _find_splitters(keys, n_shards, per_shard, tolerance, found["largest"])
     first_slots = [rows - rows_below[piece - piece % per_shard] for piece, rows in enumerate(rows_below)]
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import queries, sharding
 from airledger.llm.corpus import read_table
 from airledger.llm.sharding import shard_by_bytes
 from tests.llm.samples import awkward_documents, by_id, documents
@@ -49,11 +49,14 @@ def test_only_a_group_too_large_for_balance_is_split(spark):
     assert [text for text in shards if len(shards[text]) > 1] == ["the same page"]
 
 
-def test_places_do_not_depend_on_partitions_and_texts_move_once(spark):
+def test_places_depend_on_neither_partitions_nor_pieces_and_texts_move_once(spark, monkeypatch):
     docs = documents(spark, [f"text {index}" for index in range(500)])
     sharded = shard_by_bytes(docs, 2)
     assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    assert by_id(sharded) == by_id(shard_by_bytes(docs.repartition(7), 2))
+    monkeypatch.setattr(sharding, "MAX_PIECE_BYTES", 200)
+    in_many_pieces = shard_by_bytes(docs.repartition(7), 2)
+    assert by_id(sharded) == by_id(in_many_pieces)
+    assert in_many_pieces.selectExpr("slot", "spark_partition_id() as task").toPandas().task.nunique() > 20
 
 
 def test_awkward_rows_and_empty_tables(spark):
