@@ -64,6 +64,7 @@ SMOOTHING = 0.5
 MIN_TRUST_TO_RISE = 0.1
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -157,9 +158,11 @@ class _BlockReader(HTMLParser):
         self._parts, self._n_link_chars = [], 0
 
     def read(self, html: str) -> list[_Block]:
-        # The parser gives up at an unknown marked section, which browsers take for a comment.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        # The parser gives up at an endless number and at an unknown marked section, which browsers take
+        # for a replacement character and for a comment.
+        self.feed(_HUGE_REFERENCE.sub("&#xFFFD;", html).replace("<![", "<!-["))
+        # This flushes the last text. `close` would take quadratic time over markup that never ends.
+        self.feed("<br>")
         self._end_block()
         return self._blocks
 
@@ -175,6 +178,8 @@ class _BlockReader(HTMLParser):
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in BLOCK_TAGS:
+            self._end_block()
         while self._n_open[tag]:
             if self._open[-1].tag in BLOCK_TAGS:
                 self._end_block()

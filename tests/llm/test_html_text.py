@@ -66,6 +66,8 @@ def test_empty_broken_deep_and_long_pages(spark):
     empty = [None, "", "<", f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", "<script>never closed"]
     assert extracted(spark, *empty) == ["", "", "<", "", ""]
     broken = ["no markup", "</p></div><![odd[ x ]]><p a b=>text", "<div>" * 20_000 + "deep"]
-    assert extracted(spark, *broken, *broken) == ["no markup", "text", "deep"] * 2
+    assert extracted(spark, *broken) == ["no markup", "text", "deep"]
+    assert extracted(spark, "cut" + "<a " * 50_000, "off" + "<!--" * 50_000) == ["cut", "off"]
+    assert extracted(spark, "one</p>two", f"a&#{'9' * 5_000};b") == ["one two", "a\ufffdb"]
     assert extracted(spark, f"<p>{ONE}" * 5_000) == [" ".join([ONE] * 5_000)]
     assert extracted(spark) == []
