@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 def file_system(path: str) -> tuple[FileSystem, str]:
     """For Python code on an executor: the file system of a qualified Spark path, and the path within it."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 @contextmanager

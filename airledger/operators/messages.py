@@ -66,16 +66,15 @@ def well_formed_packets(messages: DataFrame) -> DataFrame:
 def skimmed(messages: DataFrame) -> DataFrame:
     """In one cheap pass, all that the registry needs of some messages.
 
-    The rows are few and distinct. Among the values of `node_name` are all that the messages come from,
-    and `request` holds each registration and replacement whole. Searching a body for the name costs far
-    less than parsing it, which only one with escapes needs.
+    Among the values of `node_name` are all that the messages come from, and `request` holds each
+    registration and replacement whole. Searching a body for the name costs far less than parsing it,
+    which only one with escapes needs.
     """
     escaped = messages.withColumn("escaped", F.when(F.col("body").contains("\\"), F.col("body")))
     found = F.regexp_extract_all("body", F.lit(r'"node_id"\s*:\s*"([^"]*)'))
     names = F.array_compact(F.array_append(found, js.string(js.field("node_id"))))
     request = F.when(F.expr(IS_REQUEST), F.struct(*messages.columns)).alias("request")
-    node_name = F.explode_outer(names).alias("node_name")
-    return js.with_json(escaped, "escaped").select(request, node_name).distinct()
+    return js.with_json(escaped, "escaped").select(request, F.explode_outer(names).alias("node_name"))
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:

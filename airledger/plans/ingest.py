@@ -99,8 +99,8 @@ def requests_and_registry(store: Store, messages: DataFrame) -> tuple[DataFrame,
         sensors = store.read(SENSORS)
     else:
         heads = checkpoint(skimmed(messages))
-        messages = heads.select("request.*")
-        nodes = checkpoint(nodes.join(lookup_table(heads.select("node_name")), "node_name", "left_semi"))
+        messages, names = heads.select("request.*"), lookup_table(heads.select("node_name").distinct())
+        nodes = checkpoint(nodes.join(names, "node_name", "left_semi"))
         ids, buckets = _ids_and_buckets(store, nodes)
         sensors = checkpoint(store.read(SENSORS, buckets).join(ids, "node_id", "left_semi"))
     registry = Registry(nodes, sensors, highest["node_id"], highest["sensor_id"])

@@ -65,3 +65,8 @@ def test_a_batch_sees_only_the_nodes_that_it_names(reported):
     messages = table("node_messages", [message(seq, "packet", body) for seq, body in enumerate(bodies)])
     _, registry = ingest.requests_and_registry(reported, messages)
     assert tuples(registry.nodes, "node_id") == tuples(registry.sensors, "node_id") == [(1,), (2,), (3,)]
+
+
+def test_a_batch_without_names_changes_no_bucket(reported):
+    assert rewritten(reported, hourly.ingest_and_report) == [0, 0, 0, 0]
+    assert rewritten(reported, ingest.ingest, message(1, "register", "{")) == [0, 0, 0, 0]
