@@ -27,6 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Stands for a position without a token, and for the rank of a pair that cannot be merged.
 NONE = (1 << 31) - 1
 
+# Pieces are merged this many byte positions at a time, so that their trees stay in the processor's cache.
+MERGE_POSITIONS = 1 << 15
+
 
 class Tokenizer:
     """A vocabulary without special tokens. Its tables, a few MB for 50,000 tokens, travel with the tasks."""
@@ -71,6 +74,16 @@ class Tokenizer:
 
         return spelling(F.coalesce(column, F.array()))
 
+    def round_trip(self, column: str = "text") -> Column:
+        """A struct of a text's `token_ids` and their `decoded` bytes, which takes one worker, not two."""
+
+        @F.arrow_udf("token_ids array<int>, decoded binary")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(self._encode, portions(batches)):
+                yield pa.StructArray.from_arrays([ids, self._decode(ids)], names=["token_ids", "decoded"])
+
+        return there_and_back(F.make_valid_utf8(text_or_empty(column)))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         pieces = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()))
         occurrences = pieces.flatten().dictionary_encode()
@@ -90,12 +103,15 @@ class Tokenizer:
         order, encoded = [np.flatnonzero(depths == 0)], []
         encoded.append(_lists(np.ones_like(order[0]), whole[order[0]]))
         for depth in np.unique(depths[depths > 0]):
-            order.append(chosen := np.flatnonzero(depths == depth))
-            spelled = np.frombuffer(b"".join(pieces.take(chosen).to_numpy(zero_copy_only=False)), np.uint8)
-            tokens = np.full((len(chosen), 1 << depth), NONE)
-            tokens[np.arange(1 << depth) < lengths[chosen, None]] = self._byte_ids[spelled]
-            tokens = self._merge(tokens)
-            encoded.append(_lists((tokens != NONE).sum(axis=1), tokens[tokens != NONE].astype(np.int32)))
+            alike, n_rows = np.flatnonzero(depths == depth), max(MERGE_POSITIONS >> depth, 1)
+            for chosen in np.split(alike, range(n_rows, len(alike), n_rows)):
+                spelled = b"".join(pieces.take(chosen).to_numpy(zero_copy_only=False))
+                tokens = np.full((len(chosen), 1 << depth), NONE)
+                is_filled = np.arange(1 << depth) < lengths[chosen, None]
+                tokens[is_filled] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+                tokens = self._merge(tokens)
+                order.append(chosen)
+                encoded.append(_lists((tokens != NONE).sum(axis=1), tokens[tokens != NONE].astype(np.int32)))
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(order)))
 
     def _merge(self, tokens: np.ndarray) -> np.ndarray:

@@ -24,9 +24,15 @@ SMALL_TABLE_BYTES = 32 << 20
 PORTION_SIZE = 4 << 20
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Configure a session as the library needs it, and to send Python no more than a portion at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PORTION_SIZE)
+    return configure(spark)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
-    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:

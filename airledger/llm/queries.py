@@ -117,12 +117,13 @@ def with_checked_tokens(docs: DataFrame, tokenizer_folder: str | None = None) ->
     The vocabulary lies in `tokenizer_folder`, by default the one that `TOKENIZER_DIR` names.
     """
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    tokenizer = Tokenizer.from_file(path)
-    return docs.withColumn("token_ids", tokenizer.encode()).withColumns(
+    ids, decoded = F.col("token_ids.token_ids"), F.col("token_ids.decoded")
+    return docs.withColumn("token_ids", Tokenizer.from_file(path).round_trip()).withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(tokenizer.decode(), 256),
+            "n_tokens": F.size(ids).cast("long"),
+            "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
+            "decoded_sha256": F.sha2(decoded, 256),
+            "token_ids": ids,
         }
     )
 

@@ -7,9 +7,8 @@ null text counts as empty, and no documents give no documents.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger import configure
 from airledger.llm import exact_dedup, mixing, queries, simhash
-from airledger.llm.corpus import read_texts
+from airledger.llm.corpus import prepare, read_texts
 from airledger.scratch import written
 
 
@@ -20,26 +19,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the row with the largest id, once. Rows without an id stay."""
-    configure(spark)
+    prepare(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the row with the smallest id, once. Rows without an id stay."""
-    configure(spark)
+    prepare(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source, null included, gives its share of the words."""
-    configure(spark)
+    prepare(spark)
     weights = mixing.cycling_weights(docs, queries.WEIGHT_CYCLE)
     return mixing.mix(docs, weights, queries.MIX_SHARE, queries.MAX_COPIES)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ids, with digests of them and of what they decode to."""
-    configure(spark)
+    prepare(spark)
     return queries.with_checked_tokens(docs).drop("text")
 
 
