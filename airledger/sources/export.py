@@ -70,7 +70,7 @@ EXPORT_TABLES = {
     for table in (
         NODES.without("geog", "created_seq", "first_seq", "last_seq"),
         SENSORS.without("opened_seq", "retired_seq"),
-        PACKETS.without("seq", "event_date"),
+        PACKETS.without("seq", "original_ts", "event_date"),
         READINGS.without("event_date"),
         MEASUREMENTS.without("source", "seq", "renamed_from", "event_month"),
         Table("staged_readings", VALID_STAGED_READINGS.columns),
