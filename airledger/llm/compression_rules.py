@@ -41,11 +41,12 @@ class Rules:
     # Limits are interpolated by the logarithm of the length, and constant beyond the ends.
     bands: tuple[tuple[int, float, float], ...] = (
         (64, 0.50, 1.30),
-        (256, 0.38, 0.89),
-        (512, 0.33, 0.79),
-        (1_024, 0.29, 0.73),
-        (4_096, 0.23, 0.66),
-        (65_536, 0.16, 0.58),
+        (256, 0.38, 0.87),
+        (512, 0.33, 0.77),
+        (1_024, 0.29, 0.68),
+        (2_048, 0.26, 0.62),
+        (4_096, 0.23, 0.58),
+        (65_536, 0.16, 0.52),
     )
     level: int = 3
     chunk_bytes: int = 2_048

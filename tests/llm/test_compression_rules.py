@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import pytest
 import zstandard
@@ -55,6 +56,12 @@ def test_each_rule_gives_its_reason(spark):
     assert [row.kept for row in rows] == [True] + [False] * 5
 
 
+def test_random_letters_are_rejected_once_there_are_enough_to_tell(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(600)]
+    assert verdicts(spark, " ".join(words))[0].reason == "incompressible"
+
+
 def test_prose_of_any_length_is_kept_and_measured_whole(spark):
     compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
     for row in verdicts(spark, *(prose(size, size) for size in (60, 200, 1_000, 10_000, 100_000))):
