@@ -9,6 +9,9 @@ A message's `body` is a JSON object whose `node_id` is the node's *name*. There
 A slot is named `S<n>_ID`, and its channel's values are `S<n>_R1`, `S<n>_R2` and `S<n>_Voltage`.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,10 +128,12 @@ def parse_requests(messages: DataFrame) -> DataFrame:
 
 def packet_attrs(fields: Column) -> Column:
     """The JSON text of those of a packet's fields that belong neither to its header nor to a sensor."""
-    placed = rf"^S|({'|'.join(CHANNEL_SUFFIXES.values())})\z|^({'|'.join(HEADER_KEYS)})\z"
-    return js.rendered(
-        "body", lambda parsed: F.to_json(F.map_filter(parsed, lambda key, _: ~key.rlike(placed))), fields
-    )
+
+    def is_spare(key: Column, _: Column) -> Column:
+        is_channel = reduce(or_, map(key.endswith, CHANNEL_SUFFIXES.values()), key.startswith("S"))
+        return ~(is_channel | key.isin(*HEADER_KEYS))
+
+    return js.rendered("body", lambda parsed: F.to_json(F.map_filter(parsed, is_spare)), fields)
 
 
 def _sensor_attrs(fields: Column) -> Column:
