@@ -12,6 +12,7 @@ so a DataFrame read from the store stays valid while later jobs run. A store has
 """
 
 import json
+import time
 import uuid
 from collections import Counter
 from collections.abc import Collection
@@ -86,6 +87,7 @@ class Store:
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._written: set[tuple[str, str]] = set()
+        self._unused_since: dict[tuple[str, str], float] = {}
         self._has_views = False
         self.version = 0
         self.reload()
@@ -193,15 +195,19 @@ class Store:
                     unused += [f"{base}/{leaf}" for leaf in leaves if leaf not in used]
         return unused
 
-    def remove_own_unused(self) -> None:
+    def remove_own_unused(self, grace_seconds: float = 0) -> None:
         """Remove those of the `unused_folders` that were written through this very object.
 
-        DataFrames read before they were replaced become invalid. What other runs wrote is never removed.
+        DataFrames read before they were replaced become invalid, so a folder may be spared until it has
+        been found unused for `grace_seconds`. What other runs wrote is never removed.
         """
         used = {(name, folder) for name, folders in self._state["folders"].items() for folder in folders}
+        now = time.monotonic()
         for name, folder in self._written - used:
-            Folder(self.spark, f"{self.root}/{name}").remove(folder)
-        self._written &= used
+            if now - self._unused_since.setdefault((name, folder), now) >= grace_seconds:
+                Folder(self.spark, f"{self.root}/{name}").remove(folder)
+                self._written.remove((name, folder))
+                del self._unused_since[name, folder]
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name, now and after each later commit."""

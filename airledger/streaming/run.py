@@ -20,13 +20,15 @@ class Run:
     `progress` is the folder in which Spark records the files already read. The job looks for new
     ones at the interval `every`, such as "6 hours"; without one, it takes what has landed and stops.
     A backlog is committed in steps of `max_seqs`, and a partition is compacted once it lies in over
-    `max_folders`.
+    `max_folders`. Files that the running job wrote and then replaced stay for `keep_seconds`, for the
+    sake of reports that are still reading them.
     """
 
     progress: str
     every: str | None = None
     max_seqs: int | None = None
     max_folders: int = 256
+    keep_seconds: float = 6 * 3600
 
     def start(
         self, stream: DataFrame, store: Store, apply: Callable[[Store, DataFrame], None]
@@ -38,6 +40,7 @@ class Run:
             for step in in_seq_order(batch, self.max_seqs) if self.max_seqs else [batch]:
                 apply(store, step)
                 store.compact(self.max_folders)
+                store.remove_own_unused(self.keep_seconds)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

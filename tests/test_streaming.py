@@ -206,3 +206,12 @@ def test_a_delivery_of_unordered_files_gives_the_same_tables_under_any_limit(spa
     assert tuples(samples.read(monitors.SAMPLES), "seq") == [(2,)]
     assert tuples(polls.read(MEASUREMENTS), "value", "seq") == [(1, 1)]
     assert tuples(matches.read(no2_matches.PACKETS_WITH_NO2), "seq", "no2") == [(2, 1), (4, 1)]
+
+
+@pytest.mark.parametrize(("keep_seconds", "n_copies"), [(0, 1), (3600, 2)])
+def test_a_stream_removes_its_own_old_copies_after_a_while(store, tmp_path, keep_seconds, n_copies):
+    MESSAGE_FILES.land(table("node_messages", [sample(1, at()), sample(2, at())]), f"{tmp_path}/in")
+    run = Run(f"{tmp_path}/progress", max_seqs=1, keep_seconds=keep_seconds)
+    monitors.stream_node_status(store, f"{tmp_path}/in", run).awaitTermination()
+    assert store.spark.read.parquet(f"{store.root}/node_status").count() == n_copies
+    assert tuples(store.read(monitors.NODE_STATUS), "n_packets") == [(2,)]
