@@ -108,8 +108,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
             with io.BufferedReader(system.open_input_file(location), 1 << 20) as file:
                 yield from _as_batches(name, spans_in_range(file, start, start + split_bytes))
 
-    spans = ranges.repartition(found["n_ranges"] or 1).mapInArrow(read_ranges, from_arrow_type(_SPANS))
-    return spans.withColumns(
+    one_per_task = ranges.repartitionByRange(found["n_ranges"] or 1, "path", "start")
+    return one_per_task.mapInArrow(read_ranges, from_arrow_type(_SPANS)).withColumns(
         {
             "record_type": F.when(F.isnull("header"), "damaged").otherwise(header_field("WARC-Type")),
             "record_id": header_field("WARC-Record-ID"),
