@@ -12,7 +12,7 @@ from airledger.llm.__main__ import main
 from airledger.llm.corpus import read_table
 from airledger.scratch import written
 from airledger.sources.export import write_export
-from tests.llm.samples import PAGES, awkward_documents, documents
+from tests.llm.samples import PAGES, awkward_documents, documents, prose
 from tests.llm.test_simhash import all_close_pairs, plain_fingerprint
 
 
