@@ -9,8 +9,9 @@ paths that come near the page's best are selected. All this concerns one page, s
 
 import re
 from collections import Counter
-from collections.abc import Hashable, Iterator
+from collections.abc import Collection, Hashable, Iterator
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,16 @@ from pyspark.sql import functions as F
 from airledger.llm.corpus import portions, text_or_empty
 
 # Kinds of HTML element. Those not listed are inline, and don't end a block of text.
-TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address caption figcaption".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADING_TAGS | frozenset("p li dt dd blockquote pre address caption figcaption".split())
 BLOCK_TAGS = TEXT_TAGS | frozenset(
     "html body main article section div center header footer nav aside menu dialog form fieldset figure "
     "details summary hgroup ul ol dl table thead tbody tfoot tr td th".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
-    "title script style noscript template iframe object svg canvas button select textarea label".split()
+    "title script style noscript noframes template iframe object svg canvas audio video button select "
+    "datalist textarea label".split()
 )
 
 # The open blocks, besides a paragraph, that a start tag ends.
@@ -48,13 +51,20 @@ TAG_PRIORS = {"article": 4.0, "main": 2.0, "form": 0.05} | dict.fromkeys(
 
 # Words in a class, id or role that name page furniture, and words that merely describe a layout.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar sidenav signup social sponsor sponsored subscribe toolbar topbar topnav widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply respond share sharing sidebar sidenav signup social "
+    "sponsor sponsored subscribe toolbar topbar topnav widget".split()
 )
 LAYOUT_WORDS = frozenset("has no with without layout category tag".split())
 
+# Words that make a header the article's own, as in "entry-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# With this much prose under a headline, an element holds an article, whatever its names say.
+MIN_ARTICLE_CHARS = 200
+
 PUNCTUATION = ".,;:!?。，、！？"
 
 # The weight that smoothing gives to the strongest blocks around a block.
@@ -66,6 +76,10 @@ MIN_TRUST_TO_RISE = 0.1
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+|no|reader|user) (comments?|responses?|replies)|comments \(\d+\)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def main_text(column: str = "html", threshold: float = 0.25) -> Column:
@@ -103,6 +117,7 @@ class _Block(NamedTuple):
     """A run of text, with the numbers of its own element and of the one that holds it and its kin."""
 
     text: str
+    tag: str
     path: int
     prior: float
     element: int
@@ -114,7 +129,10 @@ def _article(html: str, threshold: float) -> str:
     page = _BlockReader()
     if not (blocks := page.read(html)):
         return ""
-    texts, *columns = zip(*blocks)
+    if wrappers := _misnamed_wrappers(blocks, page.parents):
+        page = _BlockReader(wrappers)
+        blocks = page.read(html)
+    texts, tags, *columns = zip(*blocks)
     path, prior, element, container, n_link_chars = map(np.array, columns)
 
     def path_total(values) -> np.ndarray:
@@ -125,9 +143,15 @@ def _article(html: str, threshold: float) -> str:
     trust = prior * np.maximum(1 - path_total(n_link_chars) / n_chars, 0)
     ratios = (trust * [n_chars, n_chars / n_blocks, n_marks, n_marks / n_blocks]).T
 
+    around = _strongest_around(ratios, container, page.parents)[element]
+    # A headline often stands just outside the container of the text that it opens.
+    for at, (tag, next_tag) in enumerate(pairwise(tags)):
+        if tag == "h1" and next_tag not in HEADING_TAGS:
+            around[at] = np.maximum(around[at], around[at + 1])
+
     # Good company lifts a heading, but not an advert or a list of links in the middle of the article.
     pull = SMOOTHING * (trust >= MIN_TRUST_TO_RISE * trust[ratios[:, 0].argmax()])
-    smoothed = ratios + pull[:, None] * (_strongest_around(ratios, container, page.parents)[element] - ratios)
+    smoothed = ratios + pull[:, None] * (around - ratios)
 
     scores = np.zeros(path.max() + 1)
     np.maximum.at(scores, path, smoothed.prod(axis=1) ** (1 / smoothed.shape[1]))
@@ -135,6 +159,22 @@ def _article(html: str, threshold: float) -> str:
     return " ".join(text for text, is_selected in zip(texts, is_content) if is_selected)
 
 
+def _misnamed_wrappers(blocks: list[_Block], parents: list[int]) -> set[int]:
+    """If names such as "content-sidebar-wrap" left no article, the elements around a headline with prose."""
+    if any(block.prior > 1 or block.prior and block.tag == "h1" for block in blocks):
+        return set()
+    if sum(len(block.text) - block.n_link_chars for block in blocks if block.prior) >= MIN_ARTICLE_CHARS:
+        return set()
+    n_headlines, n_chars = Counter(), Counter()
+    for block in blocks:
+        n_headlines[block.element] += block.tag == "h1"
+        n_chars[block.element] += len(block.text) - block.n_link_chars
+    for element in range(len(parents) - 1, 0, -1):
+        n_headlines[parents[element]] += n_headlines[element]
+        n_chars[parents[element]] += n_chars[element]
+    return {element for element in n_chars if n_headlines[element] and n_chars[element] >= MIN_ARTICLE_CHARS}
+
+
 def _strongest_around(ratios: np.ndarray, container: np.ndarray, parents: list[int]) -> np.ndarray:
     """For each element, the highest ratios among the blocks whose container is it or lies above it."""
     strongest, above = np.zeros((len(parents), ratios.shape[1])), np.array(parents)
@@ -147,12 +187,13 @@ def _strongest_around(ratios: np.ndarray, container: np.ndarray, parents: list[i
 class _BlockReader(HTMLParser):
     """Cuts a page into blocks of visible text, and numbers their paths of tags and classes.
 
-    `parents` gives the number of the block element around each; 0 stands for the page.
+    `parents` gives the number of the block element around each; 0 stands for the page. The names of the
+    elements numbered in `wrappers` are not held against them.
     """
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__(convert_charrefs=True)
-        self.parents = [0]
+        self.parents, self._wrappers = [0], wrappers
         self._open, self._n_open = [_Element()], Counter()
         self._paths, self._blocks = {}, []
         self._parts, self._n_link_chars = [], 0
@@ -199,39 +240,67 @@ class _BlockReader(HTMLParser):
         is_link = parent.is_link or (tag == "a" and "href" in attrs and not in_prose)
         is_hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style", "")))
         is_unseen = parent.is_unseen or is_hidden or tag in UNSEEN_TAGS
+        names = _names(tag, attrs)
         if tag not in BLOCK_TAGS:
+            # In a listing, "comment" is a matter of syntax.
+            if names and not (self._n_open["pre"] or self._n_open["code"]):
+                is_unseen = is_unseen or _is_furniture(names, bool(parent.article))
             return parent._replace(tag=tag, is_link=is_link, is_unseen=is_unseen)
-        names = " ".join(attrs.get(name, "") for name in ("class", "id", "role")).split()
-        words = [frozenset(map(str.lower, _NAME_WORD.findall(name))) for name in names]
         number = len(self.parents)
         self.parents.append(parent.number)
-        # Regions of the page that nothing else tells apart are told apart by their place.
+        # Nameless regions of the page, and cells that hold blocks, are told apart by their place.
         is_nameless_region = tag == "div" and not names and parent.block_tag == "body"
-        path = self._path(parent.path, tag, number * is_nameless_region, *words)
+        place = parent.number if parent.block_tag == "td" else number * is_nameless_region
+        path = self._path(parent.path, tag, place, *names)
         article = parent.article or number * (tag == "article")
-        return _Element(tag, tag, number, path, article, _prior(parent, tag, words), is_link, is_unseen)
+        prior = _prior(parent, tag, [] if number in self._wrappers else names)
+        return _Element(tag, tag, number, path, article, prior, is_link, is_unseen)
 
     def _path(self, parent: int, *step: Hashable) -> int:
         return self._paths.setdefault((parent, *step), len(self._paths) + 1)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
+            if self._open[-1].block_tag in HEADING_TAGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
+                self._enter_comments()
             owner = self._open[-1]
             holder = self.parents[owner.number] if owner.block_tag in TEXT_TAGS else owner.number
             # A block that is nothing but a link has that link as its leaf.
             path = self._path(owner.path, "a") if self._n_link_chars >= len(text) else owner.path
+            container = owner.article or holder
             self._blocks.append(
-                _Block(text, path, owner.prior, owner.number, owner.article or holder, self._n_link_chars)
+                _Block(text, owner.block_tag, path, owner.prior, owner.number, container, self._n_link_chars)
             )
         self._parts, self._n_link_chars = [], 0
 
+    def _enter_comments(self) -> None:
+        """Put the open heading, and the rest of the element around it, on paths that earn no trust."""
+        section = self.parents[self._open[-1].number]
+        for at in reversed(range(len(self._open))):
+            if (element := self._open[at]).number < section or not element.prior:
+                break
+            self._open[at] = element._replace(path=self._path(element.path, "comments"), prior=0.0)
+
+
+def _names(tag: str, attrs: dict[str, str]) -> list[frozenset[str]]:
+    """The words of each class, id, role and custom tag. A heading's id only repeats its text."""
+    own_id = "" if tag in HEADING_TAGS else attrs.get("id", "")
+    names = " ".join([attrs.get("class", ""), own_id, attrs.get("role", ""), tag if "-" in tag else ""])
+    return [frozenset(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
+
+
+def _is_furniture(names: list[frozenset[str]], in_article: bool) -> bool:
+    telling = FURNITURE_WORDS - {"header"} if in_article and names else FURNITURE_WORDS
+    return any(words & telling and not words & LAYOUT_WORDS for words in names)
+
 
 def _prior(parent: _Element, tag: str, names: list[frozenset[str]]) -> float:
     """How far the markup down to a new block, whose names have these words, speaks for its text."""
     if tag in ("html", "body", "main"):
         return TAG_PRIORS.get(tag, 1.0)
     # Within an article, a header holds its headline.
-    own_parts = {"header", "article"} if parent.article else set()
-    if any(words & FURNITURE_WORDS - own_parts and not words & LAYOUT_WORDS for words in names):
+    in_article = parent.article or parent.block_tag == "main" or any(words & ARTICLE_WORDS for words in names)
+    if _is_furniture(names, bool(in_article)):
         return 0.0
-    return parent.prior * (1.0 if tag in own_parts else TAG_PRIORS.get(tag, 1.0))
+    is_own_part = (tag == "header" and in_article) or (tag == "article" and parent.article)
+    return parent.prior * (1.0 if is_own_part else TAG_PRIORS.get(tag, 1.0))

@@ -57,6 +57,50 @@ def test_a_page_wrapped_in_a_form_keeps_its_article(spark):
     assert extracted(spark, f"<form>{LINKS}<div><p>{ONE}<p>{TWO}</div></form>") == [f"{ONE} {TWO}"]
 
 
+def test_an_article_survives_a_wrapper_named_after_its_furniture(spark):
+    post = f"<h1>Title</h1><p>{ONE}<p>{TWO}</p>"
+    pages = [
+        f'<div class="content-sidebar-wrap"><div>{post}</div><div class="sidebar">{OTHER}</div></div>',
+        f'<article class="post comments-open">{post}<div class="comment">{OTHER}</div></article>',
+    ]
+    assert extracted(spark, *pages) == [f"Title {ONE} {TWO}"] * 2
+    masthead = f'<div class="masthead"><h1>Site</h1><p>{OTHER}</div>'
+    pages = [f"{masthead}<article>Short.</article>", '<div class="header"><h1>Site</h1><p>All the news</div>']
+    assert extracted(spark, *pages) == ["Short.", ""]
+
+
+def test_a_headline_outside_the_container_of_its_text_stays(spark):
+    body = f'<div class="k"><p>{ONE}<h2 id="social-life">Social life</h2><p>{TWO}</div>'
+    pages = [
+        f"<div><h1>Title</h1>{body}</div>",
+        f'<div><div class="entry-header"><h1>Title</h1></div>{body}</div>',
+        f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{body}</main>",
+    ]
+    assert extracted(spark, *pages) == [f"Title {ONE} Social life {TWO}"] * 3
+    assert extracted(spark, f"<div><h1>Site</h1></div><div class=k><h2>Title</h2><p>{ONE}") == [f"Title {ONE}"]
+
+
+def test_inline_furniture_goes_but_not_the_comments_of_a_listing(spark):
+    page = f"""<article><p>{ONE} <span class="ad">Buy now!</span></p><amp-ad>Buy more!</amp-ad>
+        <a class="share-button" href="/">Share</a><div role="dialog">Accept all.</div><video>No video.</video>
+        <pre>x = 1 <span class="comment"># one</span></pre></article>"""
+    assert extracted(spark, page) == [f"{ONE} x = 1 # one"]
+
+
+def test_comments_are_known_by_their_heading_alone(spark):
+    pages = [
+        f"<article><p>{ONE}<section><h3><b>2 Comments</b></h3><p>{OTHER}</section><p>{TWO}</article>",
+        f"<div><p>{ONE}<p>{TWO}<h2>Leave a reply</h2><p>{OTHER}</div>",
+    ]
+    assert extracted(spark, *pages) == [f"{ONE} {TWO}"] * 2
+    assert extracted(spark, f"<p>{ONE}<h2>Comments in C</h2><p>{TWO}") == [f"{ONE} Comments in C {TWO}"]
+
+
+def test_the_columns_of_a_layout_table_are_kept_apart(spark):
+    page = f"<table><tr><td>{LINKS}<td><h1>Title</h1><p>{ONE}<p>{TWO}<td><p>Buy now, cheap.</table>"
+    assert extracted(spark, page) == [f"Title {ONE} {TWO}"]
+
+
 def test_references_inline_markup_and_white_space(spark):
     page = "<ARTICLE><p> caf&eacute; &amp;amp;\n\tt<b>e</b>a&#33;<br>&lt;p&gt;<p><i>open<h2><a href=x>link"
     assert extracted(spark, page) == ["café &amp; tea! <p> open link"]
