@@ -3,11 +3,14 @@
 Repetitive text compresses far better than prose, and encoded or random data far worse. Short texts
 compress less than long ones, so the limits depend on length. Fixed chunks are judged as well as the
 whole, because a text that is half padding and half noise has the overall ratio of prose.
+
+The default bands are wide enough for any prose. `fit_bands` narrows them to what one corpus holds.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from airledger.llm.corpus import portions, text_bytes
+from airledger.llm.corpus import portions, text_bytes, text_or_empty
+from airledger.scratch import written
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -25,6 +29,17 @@ _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# A band is fitted to a histogram with this many cells per doubling of length, and across the band.
+LENGTH_CELLS = 32
+RATIO_CELLS = 500
+
+# A fitted band and the default count equally where the corpus fills this many cells.
+DEFAULT_WEIGHT = 10
+
+# Bytes of text, and the lowest and highest ratio of compressed to plain bytes accepted there. Limits are
+# interpolated by the logarithm of the length, and constant beyond the ends.
+Bands = tuple[tuple[int, float, float], ...]
+
 _MEASURES = pa.struct(
     {name: pa.int64() for name in (*COUNTS, "n_bytes", "packed_bytes")}
     | {"packed_chunks": pa.list_(pa.int32())}
@@ -37,9 +52,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    # Bytes of text, and the lowest and highest ratio of compressed to plain bytes accepted there.
-    # Limits are interpolated by the logarithm of the length, and constant beyond the ends.
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: Bands = (
         (64, 0.50, 1.30),
         (256, 0.38, 0.87),
         (512, 0.33, 0.77),
@@ -48,20 +61,61 @@ class Rules:
         (4_096, 0.23, 0.58),
         (65_536, 0.16, 0.52),
     )
+    # Bands that take their place for texts of 1, 2, 3 or 4 bytes a character, as scripts compress unalike.
+    bands_by_width: Mapping[int, Bands] = field(default_factory=dict)
     level: int = 3
     chunk_bytes: int = 2_048
     # The share of a text's chunks that may lie outside the band.
     max_odd_chunk_share: float = 0.3
 
-    def limits(self, n_bytes: Column) -> tuple[Column, Column]:
-        """The lowest and highest ratio accepted for a text of this length."""
-        lowest, highest = (F.lit(ratio) for ratio in self.bands[0][1:])
-        for (start, low, high), (end, next_low, next_high) in zip(self.bands, self.bands[1:]):
-            within = F.least(F.greatest(n_bytes, F.lit(start)), F.lit(end))
-            progress = F.log(end / start, within / start)
-            lowest, highest = lowest + progress * (next_low - low), highest + progress * (next_high - high)
+    def limits(self, n_bytes: Column, width: Column | None = None) -> tuple[Column, Column]:
+        """The lowest and highest ratio accepted for a text of this length and width of characters."""
+        lowest, highest = _interpolated(self.bands, n_bytes)
+        if width is not None:
+            for own_width, bands in self.bands_by_width.items():
+                low, high = (F.when(width == own_width, limit) for limit in _interpolated(bands, n_bytes))
+                lowest, highest = low.otherwise(lowest), high.otherwise(highest)
         return lowest, highest
 
+    def compressor(self) -> zstandard.ZstdCompressor:
+        """The compressor whose ratios the bands limit."""
+        return zstandard.ZstdCompressor(level=self.level, write_content_size=False)
+
+
+def fit_bands(docs: DataFrame, rules: Rules = Rules(), fence: float = 3.0) -> Rules:
+    """`rules` with their lower limits raised to `fence` interquartile ranges below the bulk of `docs`.
+
+    Each doubling of length and each width of character gets limits of its own, from all its texts within
+    the given bands; the fewer they are, the wider the limits stay, and no texts change nothing. Every
+    cell of lengths has an equal say, so a flood of copies, which fills few cells, cannot capture a band.
+    The upper limits stay, because noise is as incompressible in one corpus as in another.
+    """
+
+    @F.arrow_udf("long")
+    def packed_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressor = rules.compressor()
+        for texts in portions(batches):
+            yield pa.array([len(compressor.compress(text)) for text in texts.to_pylist()], pa.int64())
+
+    sizes = docs.select(_width(), F.length(text_bytes()), packed_bytes(text_bytes()))
+    lowest, highest = rules.limits(F.col("n_bytes"))
+    place = (F.try_divide("packed_bytes", "n_bytes") - lowest) / (highest - lowest)
+    cells = sizes.toDF("width", "n_bytes", "packed_bytes").groupBy(
+        "width",
+        F.round(LENGTH_CELLS * F.log2("n_bytes")).alias("length"),
+        (F.round(RATIO_CELLS * place) / RATIO_CELLS).alias("place"),
+    )
+    say = F.expr("bigint(1e9d * count / sum(count) over (partition by width, length))")
+    histogram = written(cells.count()).where("place between 0 and 1").withColumn("say", say)
+    spreads = histogram.groupBy("width", F.round(F.col("length") / LENGTH_CELLS).cast("int")).agg(
+        F.percentile("place", [0.25, 0.75], F.col("say")), F.count("*")
+    )
+    cuts = defaultdict(dict)
+    for width, octave, (first, third), n_cells in spreads.collect():
+        trust = n_cells / (n_cells + DEFAULT_WEIGHT)
+        cuts[width][1 << octave] = trust * max(first - fence * (third - first), 0)
+    return replace(rules, bands_by_width={width: _narrowed(rules.bands, cuts[width]) for width in cuts})
+
 
 def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add each text's counts, its compression figures and the verdict.
@@ -77,7 +131,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
+        compressor = rules.compressor()
         for texts in portions(batches):
             rows = [
                 (*_counts(text), len(text), *_packed_sizes(text, compressor, rules.chunk_bytes))
@@ -85,8 +139,8 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
             ]
             yield pa.array(rows, _MEASURES)
 
-    lowest, highest = rules.limits(F.col("n_bytes"))
-    chunk_limits = rules.limits(F.lit(rules.chunk_bytes))
+    lowest, highest = rules.limits(F.col("n_bytes"), F.col("width"))
+    chunk_limits = rules.limits(F.lit(rules.chunk_bytes), F.col("width"))
     odd_chunks = F.filter("packed_chunks", lambda size: ~(size / rules.chunk_bytes).between(*chunk_limits))
     odd_share = F.size(odd_chunks) / F.greatest(F.size("packed_chunks"), F.lit(1))
     ratio = F.try_divide("packed_bytes", "n_bytes")
@@ -106,10 +160,34 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "odd_chunk_share": odd_share,
         "reason": reason,
     }
-    measured = docs.drop(*added).select(F.struct("*").alias("doc"), measure(text_bytes()).alias("measures"))
-    return measured.select("doc", "measures.*").select(
-        "doc.*", *(value.alias(name) for name, value in added.items())
-    )
+    measured = docs.drop(*added).select(F.struct("*"), _width(), measure(text_bytes()))
+    measured = measured.toDF("doc", "width", "measures").select("doc", "width", "measures.*")
+    return measured.select("doc.*", *(value.alias(name) for name, value in added.items()))
+
+
+def _width() -> Column:
+    """A text's bytes per character, rounded; null if it is empty."""
+    return F.round(F.try_divide(F.octet_length(text_or_empty()), F.length(text_or_empty()))).cast("int")
+
+
+def _interpolated(bands: Bands, n_bytes: Column) -> tuple[Column, Column]:
+    lowest, highest = (F.lit(ratio) for ratio in bands[0][1:])
+    for (start, low, high), (end, next_low, next_high) in pairwise(bands):
+        within = F.least(F.greatest(n_bytes, F.lit(start)), F.lit(end))
+        progress = F.log(end / start, within / start)
+        lowest, highest = lowest + progress * (next_low - low), highest + progress * (next_high - high)
+    return lowest, highest
+
+
+def _narrowed(bands: Bands, cuts: Mapping[int, float]) -> Bands:
+    """`bands` without the shares that `cuts` takes off their bottom at some powers of two."""
+    lengths, lows, highs = zip(*bands)
+    neighbours = {max(length // 2, 1) for length in cuts} | {2 * length for length in cuts}
+    narrowed = []
+    for length in sorted({*lengths, *cuts, *neighbours}):
+        low, high = (float(np.interp(np.log(length), np.log(lengths), ends)) for ends in (lows, highs))
+        narrowed.append((length, low + cuts.get(length, 0) * (high - low), high))
+    return tuple(narrowed)
 
 
 def _counts(text: bytes) -> tuple[int, ...]:

@@ -47,8 +47,9 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts and compression ratios, and whether the quality rules keep it."""
-    return compression_rules.apply_rules(read_texts(spark, folder).select("doc_id", "text")).drop("text")
+    """Each document's counts and compression ratios, and whether rules fitted to the corpus keep it."""
+    docs = read_texts(spark, folder).select("doc_id", "text")
+    return compression_rules.apply_rules(docs, compression_rules.fit_bands(docs)).drop("text")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

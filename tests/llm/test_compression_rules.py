@@ -9,10 +9,10 @@ import zstandard
 from pyspark.sql import functions as F
 
 from airledger.llm import queries, sql
-from airledger.llm.compression_rules import Rules, apply_rules
+from airledger.llm.compression_rules import Rules, apply_rules, fit_bands
 from airledger.llm.corpus import read_table
 from tests.comparison import assert_same_rows
-from tests.llm.samples import awkward_documents, by_sql, documents, prose
+from tests.llm.samples import awkward_documents, by_sql, documents, junk, prose
 
 
 def noise(n_words):
@@ -74,6 +74,31 @@ def test_good_documents_that_pass_the_counts_are_kept(spark, corpus):
     assert labelled.where("quality = 1 and not base_failed").selectExpr("avg(int(kept))").first()[0] >= 0.99
 
 
+def fitted_reasons(spark, texts):
+    docs = documents(spark, texts)
+    return [row.reason for row in apply_rules(docs, fit_bands(docs)).collect()]
+
+
+def test_fitted_bands_reject_what_is_odd_for_the_corpus_but_spare_a_rare_script(spark):
+    to_cyrillic = str.maketrans(string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшщэ")
+    odd = [junk(1), prose(0).translate(to_cyrillic)]
+    assert [row.reason for row in verdicts(spark, *odd)] == [None, None]
+    usual = [prose(seed, 60 + seed // 2) for seed in range(600)]
+    assert fitted_reasons(spark, odd + usual) == ["repetitive"] + [None] * 601
+
+
+def test_a_flood_of_near_copies_does_not_capture_its_band(spark):
+    usual = [prose(seed, 60 + seed // 2) for seed in range(600)]
+    flood = [f"{junk(1)} {index}" for index in range(3_000)]
+    assert fitted_reasons(spark, usual + flood) == [None] * 600 + ["repetitive"] * 3_000
+
+
+def test_bands_fitted_to_few_texts_stay_wide(spark):
+    assert fit_bands(documents(spark, [])) == fit_bands(documents(spark, [None, ""])) == Rules()
+    others = documents(spark, [prose(size, size) for size in (60, 120, 1_000, 50_000)])
+    assert apply_rules(others, fit_bands(awkward_documents(spark))).where("not kept").isEmpty()
+
+
 def test_limits_are_interpolated_by_the_logarithm_of_the_length(spark):
     rules = Rules(bands=((100, 0.4, 1.0), (10_000, 0.2, 0.6)))
     lengths = spark.createDataFrame([(0,), (1_000,), (10**9,)], "n long")
