@@ -24,6 +24,18 @@ from airledger.llm.corpus import portions, text_or_empty
 # Contractions, then runs of letters, digits or other marks with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that Unicode gained after version 16. They split like unassigned characters, as in
+# tiktoken, so that ids do not change when `regex` learns of them.
+NEWER_CODE_POINTS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 "
+    "16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 "
+    "191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE "
+    "1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 "
+    "3D000-3FC3F"
+)
+_NEWER_CHARACTER = "[" + regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS) + "]"
+
 # Stands for a position without a token, and for the rank of a pair that cannot be merged.
 NONE = (1 << 31) - 1
 
@@ -85,11 +97,19 @@ class Tokenizer:
         return there_and_back(F.make_valid_utf8(text_or_empty(column)))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        pieces = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()))
+        has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()
+        pieces = pa.array(map(self._split, texts.to_pylist(), has_newer), pa.list_(pa.string()))
         occurrences = pieces.flatten().dictionary_encode()
         ids = self._encode_pieces(occurrences.dictionary.cast(pa.binary())).take(occurrences.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        """The pattern's matches, with a noncharacter standing in for each newer one while it searches."""
+        if not has_newer:
+            return self._pattern.findall(text)
+        masked = regex.sub(_NEWER_CHARACTER, "\uffff", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))

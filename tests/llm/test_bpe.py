@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -56,6 +57,15 @@ def test_random_characters_encode_like_tiktoken(spark, ranks):
     assert encoded(spark, ranks, texts) == list(map(library_encoder(ranks), texts))
 
 
+def test_every_character_splits_as_in_tiktoken(spark):
+    # Any byte merges with a following "a", "1" or "!", so the ids show where each piece ends.
+    pairs = [bytes([first, second]) for second in b"a1!" for first in range(256)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = ["".join(f"{one}a{one}1{one}!" for one in some) for some in batched(characters, 1_024)]
+    assert encoded(spark, ranks, texts) == list(map(library_encoder(ranks), texts))
+
+
 def test_ties_go_left_and_a_whole_piece_beats_its_merges(spark):
     ranks = SINGLE_BYTES | {b"aa": 256, b"bc": 257, b"ab": 258, b"xyz": 300}
     texts = ["aaa", "abc", "xyz", "xyzx"]
