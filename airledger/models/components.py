@@ -24,7 +24,7 @@ def sensor_array_components(readings: DataFrame, packets: DataFrame, sensors: Da
     """The two principal components of the log resistances of each node's active sensors.
 
     A sample is a packet with a positive reading from every sensor that has any. Spark aggregates
-    each node's covariance matrix, and only that, slots by slots, goes to NumPy.
+    the lower triangle of each node's covariance matrix, and only that goes to NumPy.
     """
     rows = timed_readings(readings.where("r2 > 0"), packets).join(
         sensors.where("active"), ["sensor_id", "node_id"], "left_semi"
@@ -44,7 +44,7 @@ def sensor_array_components(readings: DataFrame, packets: DataFrame, sensors: Da
     )
     matrices = (
         samples.selectExpr("*", "posexplode(sample) as (row, a)")
-        .selectExpr("*", "posexplode(sample) as (column, b)")
+        .selectExpr("*", "posexplode(slice(sample, 1, row + 1)) as (column, b)")
         .groupBy("node_id", "n_sensors", "row", "column")
         .agg(F.expr("count(*) as n_samples"), F.expr("covar_pop(a, b) as entry"))
         .where(f"n_samples >= {MIN_SAMPLES}")
@@ -58,9 +58,10 @@ def _components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for node_id, n_sensors, n_samples, entries in batch.itertuples(index=False):
-            covariance = entries.reshape(n_sensors, n_sensors)
+            covariance = np.zeros((n_sensors, n_sensors))
+            covariance[np.tril_indices(n_sensors)] = entries
             if (total := covariance.trace()) > 0:
-                variances, axes = np.linalg.eigh(covariance)
+                variances, axes = np.linalg.eigh(covariance, UPLO="L")
                 shares = np.clip(variances / total, 0, 1)
                 rows += [
                     (node_id, rank, n_sensors, n_samples, shares[-rank], axes[:, -rank])
