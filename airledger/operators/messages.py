@@ -25,6 +25,9 @@ IS_REQUEST = f"(kind in {REGISTRY_KINDS}) is true"
 # The key endings of a channel's values, by the column that stores them.
 CHANNEL_SUFFIXES = {"r1": "_R1", "r2": "_R2", "volt": "_Voltage"}
 
+# No channel's three keys and values can be written in fewer bytes.
+MIN_CHANNEL_BYTES = len('"S_R1":0,"S_R2":0,"S_Voltage":0')
+
 # The packet keys that have a column of their own, and so stay out of `attrs`.
 WEATHER_KEYS = {"p": "P", "t": "T", "rh": "RH"}
 HEADER_KEYS = ("timestamp", "node_id", *WEATHER_KEYS.values())

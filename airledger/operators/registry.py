@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions import json_values as js
@@ -17,6 +17,9 @@ from airledger.tables import NODES, SENSORS, Table
 
 SLOT = ["node_id", "name"]
 
+# The directory lists this many slots of a node, which is more than any device has.
+LISTED_SLOTS = 64
+
 
 @dataclass(frozen=True)
 class Registry:
@@ -40,8 +43,13 @@ class Registry:
 
     @cached_property
     def directory(self) -> DataFrame:
-        """The lookup table from a `node_name` to its `node_id`, `created_seq` and filled `slots`."""
-        return lookup_table(_ids_by_name(self.nodes).join(_channel_keys(self.sensors), "node_id", "left"))
+        """`directory_with` the usual number of slots."""
+        return self.directory_with(LISTED_SLOTS)
+
+    def directory_with(self, n_slots: int) -> DataFrame:
+        """The lookup table from a `node_name` to its `node_id`, `created_seq` and first filled `slots`."""
+        slots = _channel_keys(self.sensors, n_slots)
+        return lookup_table(_ids_by_name(self.nodes).join(slots, "node_id", "left"))
 
     @cached_property
     def fittings(self) -> Spans:
@@ -110,15 +118,17 @@ def _ids_by_name(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _channel_keys(sensors: DataFrame) -> DataFrame:
+def _channel_keys(sensors: DataFrame, n_slots: int) -> DataFrame:
     """Per node, its filled `slots` with their packet keys, which are null under an improper name.
 
-    The array has one entry per channel of the device, however long the slots' history is.
+    The array holds the first `n_slots` in order of filling, however long their history is.
     """
     stem = "if(startswith(name, 'S') and endswith(name, '_ID'), left(name, length(name) - 3), null)"
     keys = ", ".join(f"{stem} || '{suffix}' as {name}" for name, suffix in CHANNEL_SUFFIXES.items())
-    slots = F.expr(f"collect_list(struct(name, since, {keys})) as slots")
-    return filled_slots(sensors).groupBy("node_id").agg(slots)
+    slots = F.expr(f"sort_array(collect_list(struct(since, name, {keys}))) as slots")
+    place = F.row_number().over(Window.partitionBy("node_id").orderBy("since", "name"))
+    first = filled_slots(sensors).withColumn("place", place).where(F.col("place") <= n_slots)
+    return first.groupBy("node_id").agg(slots)
 
 
 def _upsert_nodes(nodes: DataFrame, registrations: DataFrame) -> DataFrame:

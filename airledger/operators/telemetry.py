@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from airledger.functions import json_values as js
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
-from airledger.operators.messages import CHANNEL_SUFFIXES, packet_attrs, parse_packets
-from airledger.operators.registry import Registry
+from airledger.operators.messages import CHANNEL_SUFFIXES, MIN_CHANNEL_BYTES, packet_attrs, parse_packets
+from airledger.operators.registry import LISTED_SLOTS, Registry
 from airledger.operators.spans import LOWEST, Spans
 from airledger.tables import REFUSED_MESSAGES
 
 IS_UNKNOWN = "node_id is null or created_seq > seq"
 
+# One slot more than a body has room for. If that many are filled, a channel is missing among them, so
+# the further slots of a node never matter, however many its sender has registered.
+DECIDING_SLOTS = f"int(octet_length(body) div {MIN_CHANNEL_BYTES}) + 1"
+
 
 def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     """`parse_packets` with each seq once, and with the faults that only the registry reveals.
@@ -24,7 +28,9 @@ def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     when a sensor active by then lacks one of its three values. Rows gain `node_id`, `attrs`, and
     in `channels` the values of each filled slot.
     """
-    packets = parse_packets(messages.dropDuplicates(["seq"])).join(registry.directory, "node_name", "left")
+    directory = _directory_for(messages, registry)
+    packets = parse_packets(messages.dropDuplicates(["seq"])).join(directory, "node_name", "left")
+    packets = packets.withColumn("slots", F.expr(f"slice(slots, 1, {DECIDING_SLOTS})"))
     # Read inside one expression, the map of fields is never copied into a row.
     packets = packets.select("*", F.inline(F.transform(F.array(js.fields()), _contents)))
     is_numeric = " and ".join(f"abs(channel.{name}) < {js.NUMBER_LIMIT}d" for name in CHANNEL_SUFFIXES)
@@ -92,6 +98,14 @@ def packet_readings(packets: DataFrame, fittings: Spans) -> DataFrame:
     return fittings.covering(channels, "seq").withColumn("r2", whole_number("r2"))
 
 
+def _directory_for(messages: DataFrame, registry: Registry) -> DataFrame:
+    """A directory with all the slots that decide about these messages."""
+    if registry.directory.where(F.size("slots") == LISTED_SLOTS).isEmpty():
+        return registry.directory
+    packets = messages.where("kind = 'packet'")
+    return registry.directory_with(packets.selectExpr(f"coalesce(max({DECIDING_SLOTS}), 1)").first()[0])
+
+
 def _contents(fields: Column) -> Column:
     """A packet's `attrs`, and the `channels` of those of its node's `slots` that are filled by then."""
 
