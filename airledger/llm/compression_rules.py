@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from airledger.llm.corpus import portions, text_bytes, text_or_empty
-from airledger.scratch import written
+from airledger.scratch import lookup_table, written
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -105,9 +105,10 @@ def fit_bands(docs: DataFrame, rules: Rules = Rules(), fence: float = 3.0) -> Ru
         F.round(LENGTH_CELLS * F.log2("n_bytes")).alias("length"),
         (F.round(RATIO_CELLS * place) / RATIO_CELLS).alias("place"),
     )
-    say = F.expr("bigint(1e9d * count / sum(count) over (partition by width, length))")
-    histogram = written(cells.count()).where("place between 0 and 1").withColumn("say", say)
-    spreads = histogram.groupBy("width", F.round(F.col("length") / LENGTH_CELLS).cast("int")).agg(
+    histogram = written(cells.count()).where("place between 0 and 1")
+    totals = lookup_table(histogram.groupBy("width", "length").agg(F.sum("count").alias("total")))
+    weighted = histogram.join(totals, ["width", "length"]).selectExpr("*", "bigint(1e9 * count / total) say")
+    spreads = weighted.groupBy("width", F.round(F.col("length") / LENGTH_CELLS).cast("int")).agg(
         F.percentile("place", [0.25, 0.75], F.col("say")), F.count("*")
     )
     cuts = defaultdict(dict)
