@@ -22,7 +22,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     """The `text` and the columns of `labels` for at most `max_documents` documents, drawn by id.
 
     `labels` has `doc_id` and columns of 0 or 1; its rows with a null are ignored. Equal texts count
-    once, so that a much copied document cannot sway a model. Where labels conflict, 1 wins.
+    once, so that a much copied document cannot sway a model. Where labels conflict, 1 wins. An id that
+    several texts share gives the first in code point order, so the bound holds however ids are reused.
     """
     highest = [F.max(name).alias(name) for name in labels.columns if name != "doc_id"]
     usable = labels.dropna().groupBy("doc_id").agg(*highest).join(docs, "doc_id", "left_semi")
@@ -32,8 +33,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     likely = usable.where(draw * found["n"] <= 2 * max_documents + 100)
     drawn = likely.orderBy(draw, "doc_id").limit(max_documents)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    distinct = texts.where("text != ''").groupBy("text").agg(F.min("doc_id").alias("doc_id"), *highest)
-    return distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    one_each = texts.where("text != ''").groupBy("doc_id").agg(F.min("text").alias("text"), *highest)
+    spread = one_each.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
+    return spread.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *highest)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
