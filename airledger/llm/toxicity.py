@@ -39,6 +39,11 @@ PREFIX_BYTES = range(4, 8)
 MIN_LIFT = 3
 MIN_ASSOCIATION = 24.0
 
+# A text *dwells* on a stem that it repeats and that makes up this share of its words. Few stems are dwelt
+# on at all, so odds of one in a thousand do for them. That finds the abuse of a language with few labels.
+DWELLING_SHARE = 0.005
+MIN_DWELLING_ASSOCIATION = 10.8
+
 # The share of a text's words at which a stem's density counts in full. Some plain words are added to
 # each text's own, so that a single use does not decide a very short one.
 FULL_DENSITY = 0.04
@@ -154,26 +159,33 @@ def _logistic(inputs: Features, target: np.ndarray, is_used: np.ndarray, penalty
 
 
 def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int], max_stems: int) -> np.ndarray:
-    """The sorted stems that texts of some category have far more often than other texts."""
+    """The sorted stems that texts of some category have, or dwell on, far more often than other texts."""
     tallies = [f"n_{index}" for index in range(len(n_marked))]
 
+    def tallied(stems: pa.Array, code: np.ndarray, marks: np.ndarray, bar: float) -> pa.RecordBatch:
+        counts = [np.bincount(some, minlength=len(stems)) for some in (code, *(code[on] for on in marks.T))]
+        batch = pa.record_batch([stems, np.full(len(stems), bar), *counts], ["stem", "bar", "n", *tallies])
+        return batch.filter(counts[0] > 0)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = batch["marks"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
             for texts in portions([batch["text"]]):
-                row, stem, _ = _stems(texts)
+                row, stem, n_words = _stems(texts)
                 coded = pa.array(stem).dictionary_encode()
-                stems, (row, code, _) = coded.dictionary, _pair_counts(row, coded.indices.to_numpy())
-                counts = [np.bincount(code[mark[row]], minlength=len(stems)) for mark in marks.T]
-                yield pa.record_batch([stems, np.bincount(code), *counts], ["stem", "n", *tallies])
+                row, code, n_uses = _pair_counts(row, coded.indices.to_numpy())
+                dwells = (n_uses > 1) & (n_uses >= DWELLING_SHARE * n_words[row])
+                yield tallied(coded.dictionary, code, marks[row], MIN_ASSOCIATION)
+                yield tallied(coded.dictionary, code[dwells], marks[row[dwells]], MIN_DWELLING_ASSOCIATION)
                 marks = marks[len(texts) :]
 
-    partial = sample.mapInArrow(count, ", ".join(f"{name} long" for name in ["stem", "n", *tallies]))
-    counts = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ["n", *tallies]))
+    schema = ", ".join(["stem long, bar double, n long", *(f"{name} long" for name in tallies)])
+    sums = (F.sum(name).alias(name) for name in ["n", *tallies])
+    counts = sample.mapInArrow(count, schema).groupBy("stem", "bar").agg(*sums)
     strengths = (_association(F.col(name), F.col("n"), n, n_texts) for name, n in zip(tallies, n_marked))
-    ranked = counts.select("stem", F.array_max(F.array(*strengths)).alias("strength"))
-    best = ranked.where(F.col("strength") >= MIN_ASSOCIATION).orderBy(F.desc("strength"), "stem")
-    return np.sort(best.limit(max_stems).toArrow()["stem"].to_numpy())
+    margins = counts.select("stem", (F.array_max(F.array(*strengths)) - F.col("bar")).alias("margin"))
+    best = margins.where("margin >= 0").groupBy("stem").agg(F.max("margin").alias("margin"))
+    return np.sort(best.orderBy(F.desc("margin"), "stem").limit(max_stems).toArrow()["stem"].to_numpy())
 
 
 def _association(n_both: Column, n_with_stem: Column, n_marked: int, n_texts: int) -> Column:

@@ -51,6 +51,14 @@ def test_new_inflections_are_caught_anywhere_in_a_text(spark, chain):
     ]
 
 
+def test_rare_abuse_is_learned_from_a_few_texts_that_dwell_on_it(spark):
+    endings = [" zork"] * 30 + [" vlemk" * 4] * 3 + [" quibbet zork"] * 3 + [""] * 264
+    docs = documents(spark, [prose(index) + ending for index, ending in enumerate(endings)])
+    chain = train_chain(docs, docs.selectExpr("doc_id", "int(doc_id < 36) as toxic"))
+    texts = [prose(900) + " vlemk" * 3, prose(901) + " quibbet" * 3, prose(902)]
+    assert flags(documents(spark, texts), chain) == [[True], [False], [False]]
+
+
 def test_later_models_lean_on_earlier_categories(chain):
     assert [len(model) - 2 * len(chain.stems) for model in chain.models.values()] == [1, 2, 3]
     assert (chain.models["toxic"][-2:] > 0.5).all()
