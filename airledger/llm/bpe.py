@@ -6,7 +6,7 @@ byte positions holds that pair at its root, and a merge updates three leaves in
 even a piece of a million bytes costs n log n.
 
 A task merges each distinct piece of a portion once, and steps the trees of all pieces of a similar
-length together as the rows of one array.
+length together as the rows of one array. Those that outlast the others, or have no peers, go on alone.
 """
 
 import base64
@@ -42,6 +42,9 @@ NONE = (1 << 31) - 1
 # Pieces are merged this many byte positions at a time, so that their trees stay in the processor's cache.
 MERGE_POSITIONS = 1 << 15
 
+# One step of an array of pieces takes as long as about this many steps of a single piece.
+MIN_PIECES_TOGETHER = 10
+
 
 class Tokenizer:
     """A vocabulary without special tokens. Its tables, a few MB for 50,000 tokens, travel with the tasks."""
@@ -143,7 +146,7 @@ class Tokenizer:
         after = np.minimum(before + 2, width)
         trees = MinimumTrees(self._rank(tokens[:, :-1], tokens[:, 1:]))
         rows = np.arange(n_pieces)
-        while len(rows := rows[trees.minimum(rows)[0] != NONE]):
+        while len(rows := rows[trees.minimum(rows)[0] != NONE]) >= MIN_PIECES_TOGETHER:
             merged, at = trees.minimum(rows)
             left, absorbed = before[rows, at], after[rows, at]
             right = after[rows, absorbed]
@@ -152,8 +155,28 @@ class Tokenizer:
             trees.update(rows, absorbed, NONE)
             trees.update(rows, at, self._rank(merged, tokens[rows, right]))
             trees.update(rows, np.where(left < 0, absorbed, left), self._rank(tokens[rows, left], merged))
+        for row in rows:
+            self._merge_alone(trees.of_row(row), *(memoryview(part[row]) for part in (tokens, before, after)))
         return tokens
 
+    def _merge_alone(self, tree: "MinimumTree", tokens: memoryview, before: memoryview, after: memoryview):
+        """Take the remaining steps of `_merge` for one piece, in place."""
+
+        def rank(left: int, right: int) -> int:
+            at = self._pairs.searchsorted(pair := left << 32 | right)
+            return self._pair_ranks.item(at) if self._pairs.item(at) == pair else NONE
+
+        merged, at = tree.minimum()
+        while merged != NONE:
+            left, absorbed = before[at], after[at]
+            right = after[absorbed]
+            tokens[at], tokens[absorbed] = merged, NONE
+            after[at], before[right] = right, at
+            tree.update(absorbed, NONE)
+            tree.update(absorbed if left < 0 else left, rank(tokens[left], merged))
+            tree.update(at, rank(merged, tokens[right]))
+            merged, at = tree.minimum()
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair joins into, which is also the pair's rank."""
         pairs = left << 32 | right
@@ -189,6 +212,28 @@ class MinimumTrees:
         leaf_and_siblings = np.vstack([ranks << 32 | positions, self._nodes[path[:-1] ^ 1]])
         self._nodes[path] = np.minimum.accumulate(leaf_and_siblings)
 
+    def of_row(self, row: int) -> "MinimumTree":
+        """One of the trees, over the same nodes."""
+        return MinimumTree(memoryview(self._nodes.reshape(-1, 2 * self._width)[row]))
+
+
+class MinimumTree:
+    """A single tree of `MinimumTrees`, read and updated without the overhead of array operations."""
+
+    def __init__(self, nodes: memoryview):
+        self._nodes, self._width = nodes, len(nodes) // 2
+
+    def minimum(self) -> tuple[int, int]:
+        """The lowest rank, and its leftmost position."""
+        return divmod(self._nodes[1], 1 << 32)
+
+    def update(self, position: int, rank: int) -> None:
+        """Set one rank, and mend the nodes above it until one is already right."""
+        nodes, node, lowest = self._nodes, self._width + position, rank << 32 | position
+        while node and nodes[node] != lowest:
+            nodes[node] = lowest
+            lowest, node = min(lowest, nodes[node ^ 1]), node >> 1
+
 
 def _lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """`values` cut into consecutive lists of these lengths."""

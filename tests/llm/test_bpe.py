@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+from airledger.llm import bpe, queries
 from airledger.llm import corpus as corpus_module
-from airledger.llm import queries
 from airledger.llm.bpe import SPLIT_PATTERN, MinimumTrees, Tokenizer
 from airledger.llm.corpus import portions, read_table
 from tests.llm.samples import awkward_documents, by_id, documents
@@ -57,6 +57,18 @@ def test_random_characters_encode_like_tiktoken(spark, ranks):
     assert encoded(spark, ranks, texts) == list(map(library_encoder(ranks), texts))
 
 
+@pytest.mark.parametrize("min_together", [1, 4, 10**9])
+def test_pieces_merge_alike_together_and_alone(spark, ranks, monkeypatch, min_together):
+    monkeypatch.setattr(bpe, "MIN_PIECES_TOGETHER", min_together)
+    chance = random.Random(1)
+    texts = [
+        "".join(chance.choices(alphabet, k=length))
+        for alphabet in ("-", " ", "ab", "etaoinshr", "0123456789", "漢字かな")
+        for length in (*range(1, 20), 63, 64, 65, 1_024, 1_500)
+    ]
+    assert encoded(spark, ranks, texts) == list(map(library_encoder(ranks), texts))
+
+
 def test_every_character_splits_as_in_tiktoken(spark):
     # Any byte merges with a following "a", "1" or "!", so the ids show where each piece ends.
     pairs = [bytes([first, second]) for second in b"a1!" for first in range(256)]
