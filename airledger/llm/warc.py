@@ -13,7 +13,7 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO, NamedTuple
@@ -38,7 +38,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 MAX_VERBATIM_BYTES = 65_535
 READ_BYTES = 8_192
 
-_CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
+_CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d{1,20})\b", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^Content-Type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 _SPANS = pa.struct(
     {
@@ -83,7 +83,10 @@ def write_warc(
     shared = groups.agg(F.max("page_id").alias("response_id"), F.count("*").alias("n_pages"))
     planned = captures.join(lookup_table(shared.where("n_pages > 1")), "content", "left")
     planned = planned.selectExpr(
-        "bigint(page_id) as page_id", "url", "payload", "coalesce(response_id, page_id) as response_id"
+        "bigint(page_id) as page_id",
+        "binary(url) as url",
+        "payload",
+        "coalesce(response_id, page_id) as response_id",
     )
     parent, name = posixpath.split(path.rstrip("/"))
     with Folder(pages.sparkSession, parent or ".").drafting(name) as draft:
@@ -194,22 +197,32 @@ def _next_record(file: BinaryIO, start: int, end: int) -> Span | None:
 
 
 def _record_at(file: BinaryIO, offset: int) -> Span | None:
-    """The record at `offset`, if a gzip member with a right checksum starts there and holds just one."""
+    """The record at `offset`, if a gzip member with a right checksum starts there and holds just one.
+
+    The header is inflated first, and then little more than it declares. So a member that is something
+    else, such as a whole archive compressed in one piece, is refused without being held in memory.
+    """
     file.seek(offset)
     inflater, content = zlib.decompressobj(GZIP_FORMAT), bytearray()
+
+    def inflate_until(is_enough: Callable[[], bool]) -> None:
+        while not (inflater.eof or is_enough()) and (packed := file.read(READ_BYTES)):
+            content.extend(inflater.decompress(packed))
+
     try:
-        while not inflater.eof and b"WARC/".startswith(content[:5]) and (packed := file.read(READ_BYTES)):
-            content += inflater.decompress(packed)
+        inflate_until(lambda: not b"WARC/".startswith(content[:5]) or BLANK_LINE in content)
+        header = content.partition(BLANK_LINE)[0]
+        if not (header.startswith(b"WARC/") and (declared := _CONTENT_LENGTH.search(header))):
+            return None
+        start = len(header) + len(BLANK_LINE)
+        end = start + int(declared[1])
+        inflate_until(lambda: bool(content[end:].strip()))
     except zlib.error:
         return None
-    header, _, rest = bytes(content).partition(BLANK_LINE)
-    declared = _CONTENT_LENGTH.search(header)
-    if not (inflater.eof and header.startswith(b"WARC/") and declared):
-        return None
-    length = int(declared[1])
-    if len(rest) < length or rest[length:].strip():
+    if not inflater.eof or len(content) < end or content[end:].strip():
         return None
-    payload = rest[:length].partition(BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else rest[:length]
+    block = bytes(content[start:end])
+    payload = block.partition(BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else block
     return Span(offset, file.tell() - len(inflater.unused_data), header.decode(errors="replace"), payload)
 
 
@@ -225,7 +238,7 @@ def _as_batches(name: str, spans: Iterator[Span]) -> Iterator[pa.RecordBatch]:
 
 
 def _record(
-    page_id: int | None, url: str | None, payload: bytes, response_id: int | None, date: str
+    page_id: int | None, url: bytes | None, payload: bytes, response_id: int | None, date: str
 ) -> bytes:
     """A page's gzipped record: a response if it is the page `response_id`, else a revisit of that."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()

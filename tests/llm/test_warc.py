@@ -4,6 +4,7 @@ import base64
 import gzip
 import io
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,30 @@ def test_damage_is_reported_and_costs_only_the_damaged_record(split):
     assert [span.offset for span in found] + [len(archive)] == [0] + [span.end for span in found]
 
 
+def test_an_archive_compressed_in_one_piece_is_refused_in_little_memory():
+    chance = random.Random(0)
+    archive = gzip.compress(b"".join(gzip.decompress(member(chance.randbytes(9_000))) for _ in range(900)), 1)
+    tracemalloc.start()
+    try:
+        found, peak = spans(archive, len(archive)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [warc.Span(0, len(archive))]
+    assert peak < len(archive) / 20
+
+
+@pytest.mark.parametrize("length", [b"", b"2", b"99", b"9" * 5_000], ids=["none", "short", "long", "endless"])
+def test_a_wrong_declared_length_is_damage(length):
+    # The first member's header is corrupted on purpose.
+    wrong = gzip.compress(b"WARC/1.1\r\nContent-Length: " + length + b"\r\n\r\nblock\r\n\r\n")
+    assert [span.payload for span in spans(wrong + member(b"next"), 16)] == [None, b"next"]
+
+
+def test_an_address_that_is_not_utf8_keeps_its_bytes(spark, tmp_path):
+    warc.write_warc(spark.sql("select 1 page_id, string(x'636166E9') url, 'x' html"), f"{tmp_path}/out")
+    assert warc.read_warc(spark, f"{tmp_path}/out").first().url == "caf%E9"
+
+
 def test_small_payloads_are_not_revisited(spark, tmp_path, as_if_large):
     pages = spark.createDataFrame([(index, "u", ["ab", "abc"][index % 2]) for index in range(6)], PAGES)
     warc.write_warc(pages, f"{tmp_path}/out", min_revisit_bytes=3)
