@@ -66,8 +66,10 @@ class LineModel:
         documents = [_lines(text) for text in texts]
         owner = np.repeat(np.arange(len(texts)), [len(lines) for lines in documents])
         lengths = np.array([len(line) for lines in documents for line in lines])
-        features = _with_neighbours(np.concatenate([_features(lines) for lines in documents]), owner)
-        good = marginals(PRIOR_EVIDENCE + features @ self.weights, owner, self.coupling)[0]
+        features = np.concatenate([_features(lines) for lines in documents])
+        # Weighing before looking up the neighbours spares a tripled matrix, which short lines make large.
+        votes = ((features @ part)[at] for part, at in zip(np.split(self.weights, 3), _neighbourhood(owner)))
+        good = marginals(PRIOR_EVIDENCE + sum(votes), owner, self.coupling)[0]
         total = np.bincount(owner, lengths, len(texts))
         return np.bincount(owner, lengths * good, len(texts)) / np.maximum(total, 1)
 
@@ -102,7 +104,8 @@ def train_line_model(
     table = table.sort_by("draw")
     n_lines = pc.list_value_length(table["features"]).to_numpy() // N_FEATURES
     owner = np.repeat(np.arange(len(table)), n_lines)
-    features = _with_neighbours(pc.list_flatten(table["features"]).to_numpy().reshape(-1, N_FEATURES), owner)
+    own = pc.list_flatten(table["features"]).to_numpy().reshape(-1, N_FEATURES)
+    features = np.hstack([own[at] for at in _neighbourhood(owner)], dtype=float)
     return _fit(features, table["quality"].to_numpy()[owner] == 1, penalty)
 
 
@@ -173,8 +176,7 @@ def _features(lines: list[bytes]) -> np.ndarray:
     return np.sqrt(features)
 
 
-def _with_neighbours(features: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Each line's features between those of the lines around it; at a document's ends, its own again."""
+def _neighbourhood(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The indexes of the line above, each line and the line below; at a document's ends, its own again."""
     line = np.arange(len(owner))
-    above, below = line - (np.diff(owner, prepend=-1) == 0), line + (np.diff(owner, append=-1) == 0)
-    return np.hstack([features[above], features, features[below]], dtype=float)
+    return line - (np.diff(owner, prepend=-1) == 0), line, line + (np.diff(owner, append=-1) == 0)
