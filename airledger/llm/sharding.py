@@ -7,6 +7,9 @@ passes read a narrow table of keys; the texts are exchanged once, when all split
 
 A shard may be far more than one task can sort, so it is itself split into *pieces* in the same passes.
 The row counts below the splitters then number the slots without any task seeing a whole shard.
+
+Rows that repeat both id and text share a key. Where a boundary must fall among them, they alone are
+written aside with a serial number's hash appended to the key, and the search goes on.
 """
 
 import math
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import text_or_empty
-from airledger.scratch import loop_state
+from airledger.scratch import loop_state, written
 
 HASH_DIGITS = 16
 
@@ -49,22 +52,25 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, tolerance: float = 0.002) ->
 
     A shard's size misses the mean by at most `tolerance` times the mean, or by the largest document if
     that is more; with very few documents, shards may be empty. Equal texts share a shard unless they
-    are too many for that bound. Rows repeated with the same id stay together, like one large document.
+    are too many for that bound, which also holds for repeated rows and for rows without an id.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     size = F.octet_length(text_or_empty()).cast("long") + 1
-    hashes = (F.hex(F.xxhash64(value)) for value in (text_or_empty(), "doc_id"))
-    key = F.concat(*(F.lpad(digits, HASH_DIGITS, "0") for digits in hashes)).alias("key")
+    key = F.concat(_hash_digits(text_or_empty()), _hash_digits(F.col("doc_id"))).alias("key")
+    keyed = docs.withColumn("size", size).drop("shard", "slot").select(F.struct("*").alias("doc"), key)
     keys = docs.select(key, size.alias("size"))
     keys, found = loop_state(keys, largest=F.max("size"), total=F.sum("size"))
 
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = math.ceil(max(n_tasks, (found["total"] or 0) / MAX_PIECE_BYTES) / n_shards)
-    splitters, rows_below = _find_splitters(keys, n_shards, per_shard, tolerance, found["largest"])
+    while True:
+        splitters, rows_below, ties = _find_splitters(keys, n_shards, per_shard, tolerance, found["largest"])
+        if not ties:
+            break
+        keyed, keys = _break_ties(keyed, keys, ties)
     first_slots = [rows - rows_below[piece - piece % per_shard] for piece, rows in enumerate(rows_below)]
 
-    keyed = docs.withColumn("size", size).drop("shard", "slot").select(F.struct("*").alias("doc"), key)
     pieces = keyed.withColumn("piece", _last_at_most(splitters, F.col("key")))
     exchanged = pieces.repartitionById(len(splitters), "piece")
     place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key")) - 1
@@ -80,18 +86,30 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, tolerance: float = 0
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def _hash_digits(value: Column) -> Column:
+    return F.lpad(F.hex(F.xxhash64(value)), HASH_DIGITS, "0")
+
+
+def _break_ties(keyed: DataFrame, keys: DataFrame, ties: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a longer key for each row whose key is in `ties`. Writing fixes the new keys."""
+    is_tied = F.col("key").isin(*ties)
+    own_key = F.concat("key", _hash_digits(F.monotonically_increasing_id()))
+    untied = written(keyed.where(is_tied).withColumn("key", own_key))
+    return keyed.where(~is_tied).union(untied), keys.where(~is_tied).union(untied.select("key", "doc.size"))
+
+
 def _find_splitters(
     keys: DataFrame, n_shards: int, per_shard: int, tolerance: float, largest: int
-) -> tuple[list[str], list[int]]:
-    """For each piece, its first key and the number of rows below that key."""
+) -> tuple[list[str], list[int], set[str]]:
+    """Each piece's first key and the number of rows below it; and the keys that a boundary must divide."""
     n_pieces = n_shards * per_shard
     cells = _histogram(keys, [""], digits=max(3, math.ceil(math.log(4 * n_pieces, 16))))
     if not cells:
-        return [END_OF_KEYS], [0]
+        return [END_OF_KEYS], [0], set()
     total = sum(cell.n_bytes for cell in cells)
     while True:
         bytes_below = list(accumulate((cell.n_bytes for cell in cells), initial=0))
-        edges, too_coarse = [], set()
+        edges, unsettled = [], set()
         for piece in range(n_pieces):
             goal = total * piece / n_pieces
             at = bisect_right(bytes_below, goal) - 1
@@ -99,18 +117,19 @@ def _find_splitters(
             edges.append(edge)
             # A boundary inside a shard only balances tasks, so it may be rough.
             allowed = total / n_pieces / 4 if piece % per_shard else tolerance * total / n_shards / 2
-            n_shared = len(_shared_prefix(cells[at]))
-            if n_shared >= HASH_DIGITS:
+            if len(_shared_prefix(cells[at])) >= HASH_DIGITS:
                 allowed = max(allowed, largest / 2)
-            if miss > allowed and n_shared < 2 * HASH_DIGITS:
-                too_coarse.add(cells[at])
+            if miss > allowed:
+                unsettled.add(cells[at])
+        too_coarse = {cell for cell in unsettled if cell.first_key != cell.last_key}
         if not too_coarse:
             break
         finer = _histogram(keys, [_shared_prefix(cell) for cell in too_coarse], PROBE_DIGITS)
         cells = sorted([cell for cell in cells if cell not in too_coarse] + finer)
     first_keys = [*(cell.first_key for cell in cells), END_OF_KEYS]
     rows_below = list(accumulate((cell.n_rows for cell in cells), initial=0))
-    return [first_keys[edge] for edge in edges], [rows_below[edge] for edge in edges]
+    ties = {cell.first_key for cell in unsettled}
+    return [first_keys[edge] for edge in edges], [rows_below[edge] for edge in edges], ties
 
 
 def _histogram(keys: DataFrame, prefixes: Collection[str], digits: int) -> list[_Cell]:

@@ -1,14 +1,14 @@
 """Histogram sort: balance, gapless slots, and a single exchange."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from airledger.llm import queries, sharding
 from airledger.llm.corpus import read_table
 from airledger.llm.sharding import shard_by_bytes
-from tests.llm.samples import awkward_documents, by_id, documents
+from tests.llm.samples import awkward_documents, by_id, documents, with_clashing_columns
 
 
 def assert_balanced(rows, n_shards, tolerance=0.002):
@@ -49,6 +49,16 @@ def test_only_a_group_too_large_for_balance_is_split(spark):
     assert [text for text in shards if len(shards[text]) > 1] == ["the same page"]
 
 
+@pytest.mark.parametrize("shared_id", ["7", "null"])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_shards(spark, shared_id):
+    docs = spark.range(9_000).selectExpr(
+        f"if(id % 3 = 0, {shared_id}, id) as doc_id", "if(id % 3 = 0, 'same', string(id)) as text"
+    )
+    rows = shard_by_bytes(with_clashing_columns(docs), 8).collect()
+    assert_balanced(rows, 8)
+    assert Counter(row[:2] for row in rows) == Counter(docs.collect())
+
+
 def test_places_depend_on_neither_partitions_nor_pieces_and_texts_move_once(spark, monkeypatch):
     docs = documents(spark, [f"text {index}" for index in range(500)])
     sharded = shard_by_bytes(docs, 2)
