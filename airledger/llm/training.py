@@ -34,8 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     drawn = likely.orderBy(draw, "doc_id").limit(max_documents)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     one_each = texts.where("text != ''").groupBy("doc_id").agg(F.min("text").alias("text"), *highest)
-    spread = one_each.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    return spread.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *highest)
+    return one_each.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *highest)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
