@@ -1,5 +1,6 @@
 """Linear calibrations from resistance, temperature and humidity to NO2."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from airledger.operators.colocation import (
 )
 from airledger.operators.neighbours import NEIGHBOUR_M
 from airledger.operators.reports import with_ambient
-from airledger.operators.spatial import POSITION, SITE, colocated_stations, pairs_within
+from airledger.operators.spatial import POSITION, colocated_stations, pairs_within
 from airledger.scratch import GrowingTable, checkpoint, lookup_table, loop_state, written
 
 # Each coefficient, and the term of a sensor hour that it multiplies.
@@ -27,8 +28,8 @@ PREDICTION = " + ".join(["intercept", *(f"{name} * {term}" for name, term in TER
 # Official values are whole numbers, so no calibration is trusted beyond this error.
 LEAST_UNCERTAINTY = 0.5
 
-# Nodes in one cube of this share of the reach count as standing at one *spot*, the position of one of
-# them. A spot thus has a bounded number of neighbours, however crowded its site is.
+# Nodes in one cube of this share of the reach form a *spot*, and are pooled for all who have the whole of
+# it within reach. A spot has a bounded number of neighbours, however crowded its site is.
 SPOT_SHARE = 0.2
 
 # Hours are sorted by the hash of the cube of this side that they lie in, so that a hop can skip the rest.
@@ -67,8 +68,7 @@ def transfer_calibrations(
     An hour far outside its sensor's working range, as in saturation, is not fitted and has no `no2`.
     """
     spots = _spots(nodes, SPOT_SHARE * reach_m)
-    places = spots.select(*POSITION, "region").distinct()
-    links = written(pairs_within(places, places.withColumnRenamed("region", "site_region"), reach_m))
+    links = written(_links(spots, reach_m))
     all_hours = _with_range_check(
         _with_weather(sensor_hours(readings, with_ambient(packets, "t", "rh")))
         .join(sensors, "sensor_id", "left_semi")
@@ -90,19 +90,20 @@ def transfer_calibrations(
         gained, n_gained = fits.add(fitted)
         if not n_gained:
             break
-        sites = spots.join(gained, "node_id", "left_semi").select(*POSITION).toDF(*SITE)
-        frontier = links.join(sites, SITE, "left_semi").select(*POSITION)
+        sources = spots.join(gained, "node_id", "left_semi").selectExpr("spot as source")
+        frontier = links.join(sources, "source", "left_semi").select("spot")
         near, found = loop_state(
-            links.join(frontier, POSITION, "left_semi"), regions=F.collect_set("site_region")
+            links.join(frontier, "spot", "left_semi"), regions=F.collect_set("source_region")
         )
         is_near = F.col("region").isin(list(found["regions"]))
-        offers.add(_weighted(_concentrations(hours.where(is_near), gained), *POSITION, "region", "ts"))
+        offered = _concentrations(hours.where(is_near), gained).withColumn("giver", _each_disc())
+        offers.add(_weighted(offered, "giver", "region", "ts"))
         waiting = hours.where(is_near).join(fits.read(), FITTED_SENSOR, "left_anti")
         estimates = _neighbour_estimates(waiting, near, offers.read().where(is_near))
-        lessons = waiting.join(estimates, [*POSITION, "ts"])
+        lessons = waiting.join(estimates, ["position", "ts"])
 
     reporting, calibrations = all_hours.select(*FITTED_SENSOR).distinct(), fits.read()
-    concentrations = _concentrations(all_hours, calibrations).drop(*POSITION, "region")
+    concentrations = _concentrations(all_hours, calibrations).drop("position", "spot", "region")
     return reporting.join(calibrations, FITTED_SENSOR, "left"), concentrations
 
 
@@ -112,11 +113,50 @@ def node_concentrations(concentrations: DataFrame) -> DataFrame:
 
 
 def _spots(nodes: DataFrame, side_m: float) -> DataFrame:
-    """Each `node_id` with the position and the `region` of its spot."""
+    """Each `node_id` with its `position`, its `spot` and that spot's `region`.
+
+    The first two are *discs* of `lat`, `lon` and `radius_m`. A spot's covers all its nodes, and a
+    position's has no extent.
+    """
     placed = nodes.select("node_id", geo.point().alias("at")).withColumn("cube", geo.cell("at", side_m))
-    spots = lookup_table(placed.groupBy("cube").agg(F.min("at").alias("spot")))
-    region = F.pmod(F.hash(geo.cell("spot", REGION_M)), N_REGIONS).alias("region")
-    return written(placed.join(spots, "cube").select("node_id", "spot.lat", "spot.lon", region))
+    centres = lookup_table(placed.groupBy("cube").agg(F.min("at").alias("centre")))
+    radius = F.max(geo.distance_m("at", "centre")).alias("radius_m")
+    spots = lookup_table(placed.join(centres, "cube").groupBy("cube", "centre").agg(radius))
+    return written(
+        placed.join(spots, "cube").select(
+            "node_id",
+            F.expr("struct(at.lat, at.lon, 0d as radius_m) as position"),
+            F.expr("struct(centre.lat, centre.lon, radius_m) as spot"),
+            F.pmod(F.hash(geo.cell("centre", REGION_M)), N_REGIONS).alias("region"),
+        )
+    )
+
+
+def _links(spots: DataFrame, reach_m: float) -> DataFrame:
+    """Pairs of discs, a `taker` in `spot` and a `giver` in `source`, that lie wholly within reach.
+
+    Any two positions within reach fall under exactly one link. Two spots that straddle the reach are
+    taken apart into their positions: first the taking one, then the giving one if that is still needed.
+    """
+    members = spots.select("spot", "position").distinct()
+    centres = spots.select("spot.lat", "spot.lon", "spot", "region").distinct()
+    sources = centres.toDF(*POSITION, "source", "source_region")
+    # A radius is at most a cube's diagonal, which is less than two sides.
+    pairs = pairs_within(centres, sources, (1 + 4 * SPOT_SHARE) * reach_m)
+    pairs = written(pairs.selectExpr("spot", "source", "source_region", "spot as taker", "source as giver"))
+    # The radii count a little more, so that rounding never decides for a whole spot.
+    distance, slack = geo.distance_m("taker", "giver"), 1.001 * F.expr("taker.radius_m + giver.radius_m")
+    is_within, links = distance + slack <= reach_m, []
+    for whole, part in (("spot", "taker"), ("source", "giver")):
+        links.append(pairs.where(is_within))
+        straddling = pairs.where(~is_within & (distance - slack <= reach_m))
+        pairs = straddling.drop(part).join(members.toDF(whole, part), whole)
+    return reduce(DataFrame.unionByName, links, pairs.where(is_within))
+
+
+def _each_disc() -> Column:
+    """One row for a node's `position` and one for its `spot`, unless they are the same."""
+    return F.explode(F.array_distinct(F.array("position", "spot")))
 
 
 def _with_weather(hours: DataFrame) -> DataFrame:
@@ -137,7 +177,9 @@ def _with_range_check(hours: DataFrame) -> DataFrame:
 def _concentrations(hours: DataFrame, calibrations: DataFrame) -> DataFrame:
     no2 = f"if(is_in_range, greatest({PREDICTION}, 0), null) as no2"
     calibrated = hours.join(calibrations, FITTED_SENSOR)
-    return calibrated.selectExpr(*FITTED_SENSOR, *POSITION, "region", "ts", no2, "uncertainty", "hops")
+    return calibrated.selectExpr(
+        *FITTED_SENSOR, "position", "spot", "region", "ts", no2, "uncertainty", "hops"
+    )
 
 
 def _calibrate(hours: DataFrame, *extras: Column) -> DataFrame:
@@ -156,11 +198,12 @@ def _calibrate(hours: DataFrame, *extras: Column) -> DataFrame:
 
 
 def _neighbour_estimates(waiting: DataFrame, links: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per waiting spot and hour, the `value` and `inherited` uncertainty that the linked spots offer."""
-    offered = offers.drop("region").withColumnsRenamed(dict(zip(POSITION, SITE)))
-    wanted = links.join(waiting.select(*POSITION).distinct(), POSITION, "left_semi")
-    pooled = _pooled(wanted.join(offered, SITE), *POSITION, "ts")
-    return pooled.selectExpr(*POSITION, "ts", "no2 as value", "uncertainty as inherited")
+    """Per waiting position and hour, the `value` and `inherited` uncertainty offered within its reach."""
+    takers = waiting.select("position", "spot").distinct().select("position", _each_disc().alias("taker"))
+    offered = links.join(takers, "taker", "left_semi").join(offers, "giver")
+    sums = (F.sum(name).alias(name) for name in ("n", "weight", "weighted_no2", "weighted_uncertainty"))
+    pooled = _pooled(takers.join(offered.groupBy("taker", "ts").agg(*sums), "taker"), "position", "ts")
+    return pooled.selectExpr("position", "ts", "no2 as value", "uncertainty as inherited")
 
 
 def _weighted(concentrations: DataFrame, *keys: str) -> DataFrame:

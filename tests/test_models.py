@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from airledger import Store
 from airledger.models import baselines, calibration, components, faults, profiles, response
 from airledger.models.no2 import no2_labels
+from airledger.operators.neighbours import NEIGHBOUR_M, calibration_hops
+from airledger.operators.spatial import pairs_within
 from airledger.plans import modelling
 from tests.builders import at, frame, node, packet, reading, records, sensor, station, table, tables, tuples
 
@@ -173,6 +175,28 @@ def test_a_hop_joins_spots_rather_than_nodes_and_reads_no_distant_hours(monkeypa
     assert all(n_links < len(crowd) and n_distant == 0 for n_links, n_distant in sizes)
 
 
+def test_borderline_chains_from_a_crowded_site_take_the_steps_of_the_real_positions():
+    crowd = [node(n, 46 + 0.0001 * (n // 3), 11 + 0.0001 * (n % 3)) for n in range(21)]
+    chain = [node(30 + n, lat, 11) for n, lat in enumerate([46.0047, 46.0088, 46.0093, 46.0139])]
+    stored = nodes_in_one_air([*crowd, *chain], np.random.default_rng(12).integers(10, 80, 24))
+    fitted, _ = calibration.transfer_calibrations(**stored)
+    expected = tuples(calibration_hops(stored["nodes"], stored["stations"]), "node_id", "hops")
+    assert expected[-4:] == [(30, 1), (31, 2), (32, 3), (33, None)]
+    assert tuples(fitted, "node_id", "hops") == expected
+
+
+def test_links_cover_each_pair_within_reach_once_and_no_other():
+    steps = np.random.default_rng(14).integers(0, 80, (300, 2)).tolist()
+    placed = [node(n, 46 + north / 10_000, 11 + east / 10_000) for n, (north, east) in enumerate(steps)]
+    nodes = tables(nodes=placed)["nodes"].select("node_id", "lat", "lon")
+    spots = calibration._spots(nodes, calibration.SPOT_SHARE * NEIGHBOUR_M)
+    links, discs = calibration._links(spots, NEIGHBOUR_M), spots.select("node_id", calibration._each_disc())
+    covered = links.join(discs.toDF("node_id", "taker"), "taker").join(discs.toDF("other", "giver"), "giver")
+    expected = pairs_within(nodes, nodes.withColumnRenamed("node_id", "other"), NEIGHBOUR_M)
+    assert tuples(covered, "node_id", "other") == tuples(expected, "node_id", "other")
+    assert links.count() < expected.count() / 2
+
+
 def test_calibrated_nodes_beat_the_mean_on_held_out_hours(export):
     inputs = export.tables(*NO2_INPUT)
     earlier = inputs["measurements"].where(F.col("ts") <= CUTOFF)
