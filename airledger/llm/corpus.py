@@ -65,11 +65,11 @@ def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield values[start:end]
 
 
-def without_duplicates(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay, by the `doc_id` and `kept` of all rows that have a duplicate.
+def without_duplicates(docs: DataFrame, verdicts: DataFrame, fingerprint: Column) -> DataFrame:
+    """The rows of `docs` that stay, by the `doc_id`, `fingerprint` and `kept` of every row.
 
-    Rows are told apart by id, so no text is lost where that fails: a row without an id stays, and an
-    id that is kept at all stays once with each of its texts.
+    Rows are told apart by id, and no text is lost where that fails: a row without an id stays, and an
+    id that repeats stays once with each of its kept texts. Only for those is `fingerprint` computed.
     """
     by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
     affected = lookup_table(by_id.where("not kept or n_rows > 1").selectExpr("doc_id as id", "kept"))
@@ -78,4 +78,7 @@ def without_duplicates(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = affected.where("kept")
     if repeated.isEmpty():
         return unaffected
-    return unaffected.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
+    sharing = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    marked = sharing.select(F.struct("*").alias("doc"), "doc_id", fingerprint.alias("fingerprint"))
+    staying = marked.join(verdicts.where("kept"), ["doc_id", "fingerprint"], "left_semi")
+    return unaffected.union(staying.select("doc.*"))

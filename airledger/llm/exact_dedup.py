@@ -64,7 +64,9 @@ def exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns; see `without_duplicates`."""
-    return without_duplicates(docs, exact_duplicates(docs.select("doc_id", "text")).where("group_size > 1"))
+    fingerprint = F.xxhash64("text")
+    verdicts = exact_duplicates(docs.select("doc_id", "text", fingerprint.alias("fingerprint")))
+    return without_duplicates(docs, verdicts, fingerprint)
 
 
 def _recipes(docs: DataFrame, digest: Digest) -> DataFrame:

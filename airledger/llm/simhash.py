@@ -80,7 +80,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns; see `without_duplicates`."""
-    return without_duplicates(docs, near_duplicates(docs, shingle_words, radius).where("group_size > 1"))
+    verdicts = near_duplicates(docs, shingle_words, radius)
+    return without_duplicates(docs, verdicts, fingerprint("text", shingle_words))
 
 
 def near_links(distinct: DataFrame, radius: int = RADIUS, max_bucket: int = MAX_BUCKET) -> DataFrame:

@@ -58,3 +58,8 @@ def test_one_of_each_text_stays_among_awkward_rows(spark):
     judged = exact_dedup.exact_duplicates(docs).where("doc_id = 100")
     assert judged.select("keep_id", "group_size", "kept", "recipe").collect() == [(100, 2, True, "mine")] * 2
     assert exact_dedup.drop_exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_unique_text_stays_although_a_dropped_copy_has_its_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (1, "unique")], "doc_id long, text string")
+    assert sorted(exact_dedup.drop_exact_duplicates(docs).collect()) == [(1, "unique"), (2, "a")]

@@ -80,3 +80,8 @@ def test_one_of_each_group_stays_among_awkward_rows(spark):
         *(100, 101, 101, 200),
     ]
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_unique_text_stays_although_a_dropped_copy_has_its_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (2, "unique")], "doc_id long, text string")
+    assert sorted(simhash.drop_near_duplicates(docs).collect()) == [(1, "a"), (2, "unique")]
