@@ -5,8 +5,9 @@ the text's features. In training those probabilities are out of fold: they come
 saw the row, so a later model trusts an earlier one no more than it deserves on new text.
 
 A word's *stems* are its first eight bytes and its prefixes of four to seven, which catch inflected forms.
-Each is packed into one integer without hashing. A telling stem gives two features: that a text has it,
-which no length dilutes, and how densely, which tells abuse from the innocent uses of a stem.
+A longer word may be a compound, or a clause in a script without spaces, so stems start at its later
+characters too. Each is packed into one integer without hashing. A telling stem gives two features: that a
+text has it, which no length dilutes, and how densely, which tells abuse from the innocent uses of a stem.
 """
 
 import string
@@ -244,9 +245,21 @@ def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text_ends = np.cumsum(pc.binary_length(plain).to_numpy() + 1)
     n_words = np.diff(start.searchsorted(text_ends), prepend=0)
     row = np.repeat(np.arange(len(texts)), n_words)
+    word, offset = _later_starts(np.frombuffer(letters, np.uint8), start, length)
+    later = row[word], start[word] + offset, length[word] - offset
+    row, start, length = map(np.append, (row, start, length), later)
     head = np.ndarray(len(letters) - 7, "<i8", letters, strides=1)[start]
     rows, stems = [row], [head & _FIRST_BYTES[np.minimum(length, 8)]]
     for n_bytes in PREFIX_BYTES:
         rows.append(row[length >= n_bytes])
         stems.append(head[length >= n_bytes] & _FIRST_BYTES[n_bytes] | ord("*") << 8 * n_bytes)
     return np.concatenate(rows), np.concatenate(stems), n_words
+
+
+def _later_starts(letters: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The word and the byte offset of each later character that starts a stem in a word over eight bytes."""
+    n_offsets = np.where(length > 8, length - PREFIX_BYTES[0], 0)
+    word = np.repeat(np.arange(len(start)), n_offsets)
+    offset = np.arange(1, len(word) + 1) - (np.cumsum(n_offsets) - n_offsets)[word]
+    starts_character = letters[start[word] + offset] & 0xC0 != 0x80
+    return word[starts_character], offset[starts_character]

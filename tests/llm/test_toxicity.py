@@ -51,6 +51,24 @@ def test_new_inflections_are_caught_anywhere_in_a_text(spark, chain):
     ]
 
 
+def test_abuse_is_caught_at_the_end_of_a_compound(spark, chain):
+    texts = [f"{prose(900)} Donaudampfschiff{ending}" for ending in ("zork", "grüx", "fahrt")]
+    assert flags(documents(spark, texts), chain) == [[True, False, True], [False, True, True], [False] * 3]
+
+
+def test_abuse_is_learned_inside_clauses_without_spaces(spark):
+    def clause(seed, is_toxic):
+        # Made up for the test: random characters, with an invented insult somewhere after the third.
+        characters = list(np.random.default_rng(seed).choice(list("山水日月天地人木火土金风雨云花草"), 30))
+        characters.insert(3 + seed % 28, "咕噜" * is_toxic)
+        return "".join(characters) + "。"
+
+    docs = documents(spark, [clause(seed, seed % 5 == 0) for seed in range(300)])
+    chain = train_chain(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) as toxic"))
+    unseen = documents(spark, [clause(seed, seed % 2) for seed in range(900, 928)])
+    assert flags(unseen, chain) == [[False], [True]] * 14
+
+
 def test_rare_abuse_is_learned_from_a_few_texts_that_dwell_on_it(spark):
     endings = [" zork"] * 30 + [" vlemk" * 4] * 3 + [" quibbet zork"] * 3 + [""] * 264
     docs = documents(spark, [prose(index) + ending for index, ending in enumerate(endings)])
