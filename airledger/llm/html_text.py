@@ -4,7 +4,9 @@ A page's article tends to hang from a few root-to-leaf paths that hold much text
 menus and notices spread short scraps over others. Each block of text therefore takes its path's totals
 and averages of both. These are smoothed towards the strongest blocks of the same container, which lets
 headings, lists and tables share in the paragraphs around them, and fused into one score per path. The
-paths that come near the page's best are selected. All this concerns one page, so nothing is shuffled.
+paths that come near the page's best are selected. Totals grow with an article's length, so the containers
+beside the best path, such as a lead's, need only come near its averages. All this concerns one page, so
+nothing is shuffled.
 """
 
 import re
@@ -85,6 +87,9 @@ _COMMENTS_HEADING = re.compile(
 def main_text(column: str = "html", threshold: float = 0.25) -> Column:
     """A page's article: the blocks whose path scores at least `threshold` times the best, in page order.
 
+    Unless an `<article>` encloses the best path, the blocks beside it may also reach that share by their
+    averages alone, so that a long text does not crowd out its own lead.
+
     Character references are decoded, and all white space within and between blocks becomes one space.
     Broken markup is read as far as it goes. A null page, or one of furniture alone, gives an empty text.
     """
@@ -123,6 +128,7 @@ class _Block(NamedTuple):
     element: int
     container: int
     n_link_chars: int
+    article: int
 
 
 def _article(html: str, threshold: float) -> str:
@@ -133,7 +139,7 @@ def _article(html: str, threshold: float) -> str:
         page = _BlockReader(wrappers)
         blocks = page.read(html)
     texts, tags, *columns = zip(*blocks)
-    path, prior, element, container, n_link_chars = map(np.array, columns)
+    path, prior, element, container, n_link_chars, article = map(np.array, columns)
 
     def path_total(values) -> np.ndarray:
         return np.bincount(path, values)[path]
@@ -156,9 +162,31 @@ def _article(html: str, threshold: float) -> str:
     scores = np.zeros(path.max() + 1)
     np.maximum.at(scores, path, smoothed.prod(axis=1) ** (1 / smoothed.shape[1]))
     is_content = scores[path] >= max(threshold * scores.max(), 1)
+    is_best = path == scores.argmax()
+    if is_content.any() and not article[is_best].any():
+        averages = np.zeros(len(scores))
+        np.maximum.at(averages, path, np.sqrt(smoothed[:, 1] * smoothed[:, 3]))
+        is_prose = averages[path] >= max(threshold * averages[scores.argmax()], 1)
+        landmarks = element[is_prose | (np.array(tags) == "h1")]
+        is_content |= is_prose & _surroundings(container[is_best], landmarks, page.parents)[element]
     return " ".join(text for text, is_selected in zip(texts, is_content) if is_selected)
 
 
+def _surroundings(containers: np.ndarray, landmarks: np.ndarray, parents: list[int]) -> np.ndarray:
+    """Whether each element lies in the nearest one around all `containers` that adds some `landmarks`."""
+    n_containers, n_landmarks = Counter(containers.tolist()), Counter(landmarks.tolist())
+    for element in range(len(parents) - 1, 0, -1):
+        n_containers[parents[element]] += n_containers[element]
+        n_landmarks[parents[element]] += n_landmarks[element]
+    outer = inner = max(element for element, n_held in n_containers.items() if n_held == len(containers))
+    while outer and n_landmarks[outer] == n_landmarks[inner]:
+        outer = parents[outer]
+    is_inside = np.arange(len(parents)) == outer
+    for element in range(outer + 1, len(parents)):
+        is_inside[element] = is_inside[parents[element]]
+    return is_inside
+
+
 def _misnamed_wrappers(blocks: list[_Block], parents: list[int]) -> set[int]:
     """If names such as "content-sidebar-wrap" left no article, the elements around a headline with prose."""
     if any(block.prior > 1 or block.prior and block.tag == "h1" for block in blocks):
@@ -268,9 +296,8 @@ class _BlockReader(HTMLParser):
             # A block that is nothing but a link has that link as its leaf.
             path = self._path(owner.path, "a") if self._n_link_chars >= len(text) else owner.path
             container = owner.article or holder
-            self._blocks.append(
-                _Block(text, owner.block_tag, path, owner.prior, owner.number, container, self._n_link_chars)
-            )
+            facts = path, owner.prior, owner.number, container, self._n_link_chars, owner.article
+            self._blocks.append(_Block(text, owner.block_tag, *facts))
         self._parts, self._n_link_chars = [], 0
 
     def _enter_comments(self) -> None:

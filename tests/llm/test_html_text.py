@@ -80,6 +80,20 @@ def test_a_headline_outside_the_container_of_its_text_stays(spark):
     assert extracted(spark, f"<div><h1>Site</h1></div><div class=k><h2>Title</h2><p>{ONE}") == [f"Title {ONE}"]
 
 
+def test_a_lead_stays_beside_a_body_of_any_length(spark):
+    lead, advert = f'<div class="lead"><p>{ONE}</div>', '<div class="z"><p>Buy one, get one free!</div>'
+    for n_paragraphs in (2, 17, 50, 1_000):
+        body = f'<div class="body">{f"<p>{TWO}" * n_paragraphs}</div>'
+        pages = [f"<body>{lead}{body}{advert}{LINKS}", f"<div><div>{lead}</div><div>{advert}{body}</div>"]
+        assert extracted(spark, *pages) == [" ".join([ONE, *[TWO] * n_paragraphs])] * 2
+
+
+def test_prose_away_from_a_long_body_stays_out(spark):
+    post = f'<h1>Title</h1><div class="lead"><p>{ONE}</div><div class="body">{f"<p>{TWO}" * 50}</div>'
+    pages = [f'<{tag}>{post}</{tag}><div class="w"><p>{OTHER}</div>' for tag in ("div", "article")]
+    assert extracted(spark, *pages) == [" ".join(["Title", ONE, *[TWO] * 50])] * 2
+
+
 def test_inline_furniture_goes_but_not_the_comments_of_a_listing(spark):
     page = f"""<article><p>{ONE} <span class="ad">Buy now!</span></p><amp-ad>Buy more!</amp-ad>
         <a class="share-button" href="/">Share</a><div role="dialog">Accept all.</div><video>No video.</video>
