@@ -4,6 +4,9 @@ Repetitive text compresses far better than prose, and encoded or random data far
 compress less than long ones, so the limits depend on length. Fixed chunks are judged as well as the
 whole, because a text that is half padding and half noise has the overall ratio of prose.
 
+Noise from a small alphabet, such as hexadecimal digits, compresses as well as prose does, so no band can
+exclude it. It is known by using all its characters equally often, which no language does.
+
 The default bands are wide enough for any prose. `fit_bands` narrows them to what one corpus holds.
 """
 
@@ -24,8 +27,10 @@ from airledger.scratch import lookup_table, written
 
 SYMBOLS = b"#*$%&|<>"
 
+_WHITE_SPACE = b" \t\n\v\f\r"
+
 # White space, and the bytes that continue a UTF-8 character.
-_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_NO_WORD_CHARACTER = _WHITE_SPACE + bytes(range(0x80, 0xC0))
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -42,7 +47,7 @@ Bands = tuple[tuple[int, float, float], ...]
 
 _MEASURES = pa.struct(
     {name: pa.int64() for name in (*COUNTS, "n_bytes", "packed_bytes")}
-    | {"packed_chunks": pa.list_(pa.int32())}
+    | {"packed_chunks": pa.list_(pa.int32()), "unevenness": pa.float64()}
 )
 
 
@@ -67,6 +72,8 @@ class Rules:
     chunk_bytes: int = 2_048
     # The share of a text's chunks that may lie outside the band.
     max_odd_chunk_share: float = 0.3
+    # Characters drawn evenly from any alphabet measure about 1, and the bare letters of English about 1.7.
+    min_unevenness: float = 1.2
 
     def limits(self, n_bytes: Column, width: Column | None = None) -> tuple[Column, Column]:
         """The lowest and highest ratio accepted for a text of this length and width of characters."""
@@ -132,10 +139,10 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressor = rules.compressor()
+        compressor, chunk = rules.compressor(), rules.chunk_bytes
         for texts in portions(batches):
             rows = [
-                (*_counts(text), len(text), *_packed_sizes(text, compressor, rules.chunk_bytes))
+                (*_counts(text), len(text), *_packed_sizes(text, compressor, chunk), _unevenness(text))
                 for text in texts.to_pylist()
             ]
             yield pa.array(rows, _MEASURES)
@@ -153,6 +160,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .when(ratio < lowest, "repetitive")
         .when(ratio > highest, "incompressible")
         .when(odd_share > rules.max_odd_chunk_share, "odd_chunks")
+        .when(F.col("unevenness") < rules.min_unevenness, "random_characters")
     )
     added = {name: F.col(name) for name in COUNTS} | {
         "base_failed": is_short | is_echoing,
@@ -206,6 +214,15 @@ def _counts(text: bytes) -> tuple[int, ...]:
     )
 
 
+def _unevenness(text: bytes) -> float | None:
+    """How often two bytes of a text's words are equal, over how often they would be if drawn evenly."""
+    letters = np.frombuffer(text.translate(None, _WHITE_SPACE), np.uint8)
+    if len(letters) < 2:
+        return None
+    counts = np.bincount(letters)
+    return float(counts @ (counts - 1) / (len(letters) * (len(letters) - 1)) * np.count_nonzero(counts))
+
+
 def _packed_sizes(text: bytes, compressor: zstandard.ZstdCompressor, chunk: int) -> tuple[int, list[int]]:
     """The compressed bytes of a text and of its chunks. The last chunk overlaps, to be of full length."""
     starts = [*range(0, len(text) - chunk, chunk), len(text) - chunk] if len(text) > chunk else []

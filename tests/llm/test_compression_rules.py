@@ -62,6 +62,20 @@ def test_random_letters_are_rejected_once_there_are_enough_to_tell(spark):
     assert verdicts(spark, " ".join(words))[0].reason == "incompressible"
 
 
+@pytest.mark.parametrize("alphabet, sizes", [(string.ascii_lowercase, (2, 9)), ("0123456789abcdef", (32, 32))])
+def test_noise_from_a_small_alphabet_is_rejected_at_any_length(spark, alphabet, sizes):
+    # These words are made up for the test; none is a real key or digest.
+    chance = random.Random(0)
+    words = ["".join(chance.choices(alphabet, k=chance.randint(*sizes))) for _ in range(5_000)]
+    rows = verdicts(spark, *(" ".join(words[:n_words]) for n_words in (50, 100, 200, 500, 2_000, 5_000)))
+    assert [row.kept for row in rows] == [False] * 6
+
+
+def test_short_prose_without_capitals_or_punctuation_is_no_noise(spark):
+    texts = [prose(seed, 50).lower().replace(",", "").replace(".", "") for seed in range(100)]
+    assert "random_characters" not in {row.reason for row in verdicts(spark, *texts)}
+
+
 def test_prose_of_any_length_is_kept_and_measured_whole(spark):
     compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
     for row in verdicts(spark, *(prose(size, size) for size in (60, 200, 1_000, 10_000, 100_000))):
