@@ -104,7 +104,6 @@ def train_chain(
     categories: Sequence[str] = ("toxic",),
     seeds: Mapping[str, Sequence[str]] | None = None,
     max_documents: int = 20_000,
-    max_stems: int = 1_000,
     n_folds: int = 5,
     penalty: float = 0.02,
 ) -> ToxicityChain:
@@ -113,8 +112,8 @@ def train_chain(
     Where annotators only marked texts as toxic, `seeds` puts finer categories at the head of the chain:
     a text is of such a category if the last of `categories` marks it and it has one of the words.
 
-    Spark picks up to `max_stems` stems from a sample of up to `max_documents` labelled documents.
-    These two bound the matrix to which the logistic models, with their L2 `penalty`, are then fitted.
+    Spark finds every telling stem in a sample of up to `max_documents` labelled documents. That sample
+    bounds the sparse matrix to which the logistic models, with their L2 `penalty`, are then fitted.
     """
     sample = labelled_sample(docs, labels.select("doc_id", *categories), max_documents)
     text = F.make_valid_utf8("text")
@@ -127,7 +126,7 @@ def train_chain(
         n_texts=F.count("*"),
         n_marked=F.array(*(F.count_if(F.col("marks")[index]) for index in range(len(marks)))),
     )
-    stems = _telling_stems(sample, found["n_texts"], list(found["n_marked"]), max_stems)
+    stems = _telling_stems(sample, found["n_texts"], list(found["n_marked"]))
     design, targets = _design_matrix(sample, stems, len(marks))
     models = fit_chain(design, targets, n_folds, penalty)
     return ToxicityChain(stems, dict(zip(marks, models)))
@@ -159,7 +158,7 @@ def _logistic(inputs: Features, target: np.ndarray, is_used: np.ndarray, penalty
     return minimise(loss, inputs.n_columns)
 
 
-def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int], max_stems: int) -> np.ndarray:
+def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int]) -> np.ndarray:
     """The sorted stems that texts of some category have, or dwell on, far more often than other texts."""
     tallies = [f"n_{index}" for index in range(len(n_marked))]
 
@@ -184,9 +183,8 @@ def _telling_stems(sample: DataFrame, n_texts: int, n_marked: list[int], max_ste
     sums = (F.sum(name).alias(name) for name in ["n", *tallies])
     counts = sample.mapInArrow(count, schema).groupBy("stem", "bar").agg(*sums)
     strengths = (_association(F.col(name), F.col("n"), n, n_texts) for name, n in zip(tallies, n_marked))
-    margins = counts.select("stem", (F.array_max(F.array(*strengths)) - F.col("bar")).alias("margin"))
-    best = margins.where("margin >= 0").groupBy("stem").agg(F.max("margin").alias("margin"))
-    return np.sort(best.orderBy(F.desc("margin"), "stem").limit(max_stems).toArrow()["stem"].to_numpy())
+    telling = counts.where(F.array_max(F.array(*strengths)) >= F.col("bar")).select("stem").distinct()
+    return np.sort(telling.toArrow()["stem"].to_numpy())
 
 
 def _association(n_both: Column, n_with_stem: Column, n_marked: int, n_texts: int) -> Column:

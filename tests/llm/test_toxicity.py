@@ -4,6 +4,7 @@ The abusive texts here are made up for the tests.
 """
 
 import os
+from itertools import product
 
 import numpy as np
 import pytest
@@ -77,6 +78,16 @@ def test_rare_abuse_is_learned_from_a_few_texts_that_dwell_on_it(spark):
     assert flags(documents(spark, texts), chain) == [[True], [False], [False]]
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_learned(spark):
+    words = ["".join(letters) for letters in product("bcdfgkmpvxz", repeat=3)][:1_100]
+    endings = [f" {word}" * 3 for word in words] * 4 + [""] * 15_000
+    docs = documents(spark, [prose(index, 5) + ending for index, ending in enumerate(endings)])
+    chain = train_chain(docs, docs.selectExpr("doc_id", "int(doc_id < 4400) as toxic"))
+    texts = [prose("unseen", 5) + f" {word}" * 3 for word in [*words, ""]]
+    *abusive, clean = flags(documents(spark, texts), chain)
+    assert (abusive.count([True]), clean) == (1_100, [False])
+
+
 def test_later_models_lean_on_earlier_categories(chain):
     assert [len(model) - 2 * len(chain.stems) for model in chain.models.values()] == [1, 2, 3]
     assert (chain.models["toxic"][-2:] > 0.5).all()
