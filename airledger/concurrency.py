@@ -1,5 +1,6 @@
 """Keeping the cluster's cores busy where Spark, judging by bytes, would leave them idle."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# About this many wide rows can be grouped and sorted in one task's memory.
+ROWS_PER_TASK = 400_000
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of all actions, in order. A failure is raised once the others have ended."""
@@ -18,3 +22,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def on_every_core(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are few but laborious, by `keys` or else in turn, among all cores."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def in_portions(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Share out rows by `keys` among more tasks the more they are, so that no task's memory grows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)

@@ -20,6 +20,31 @@ SLOT = ["node_id", "name"]
 # The directory lists this many slots of a node, which is more than any device has.
 LISTED_SLOTS = 64
 
+# The sensors that a node has ever had are listed in one row, unless they are more than this.
+LISTED_SENSORS = 64
+
+
+class Fittings:
+    """The seqs between which each `sensor_id` was in its slot.
+
+    For most nodes, `histories` answers for a whole packet at once. Only the `busy_nodes`, whose history
+    is too long to be searched for every packet, have each channel looked up in `spans`.
+    """
+
+    COLUMNS = ("name", "sensor_id", "opened_seq", "retired_seq")
+
+    def __init__(self, sensors: DataFrame):
+        fitted = in_service(sensors).select("node_id", *self.COLUMNS, "description")
+        counts = fitted.groupBy("node_id").count()
+        self.busy_nodes = lookup_table(counts.where(F.col("count") > LISTED_SENSORS).select("node_id"))
+        self.spans = Spans(fitted.join(self.busy_nodes, "node_id", "left_semi"), SLOT, *self.COLUMNS[2:])
+        self._listed = fitted.join(self.busy_nodes, "node_id", "left_anti")
+
+    def histories(self, *more: str) -> DataFrame:
+        """Per node that is not busy, the array `history` of its sensors, with any `more` columns."""
+        history = F.collect_list(F.struct(*self.COLUMNS, *more)).alias("history")
+        return self._listed.groupBy("node_id").agg(history)
+
 
 @dataclass(frozen=True)
 class Registry:
@@ -52,10 +77,9 @@ class Registry:
         return lookup_table(_ids_by_name(self.nodes).join(slots, "node_id", "left"))
 
     @cached_property
-    def fittings(self) -> Spans:
+    def fittings(self) -> Fittings:
         """The seqs between which each `sensor_id` was in its slot."""
-        fitted = in_service(self.sensors).select(*SLOT, "sensor_id", "opened_seq", "retired_seq")
-        return Spans(fitted, SLOT, "opened_seq", "retired_seq")
+        return Fittings(self.sensors)
 
     def after(self, requests: DataFrame) -> "Registry":
         """The registry once the valid rows of `messages.parse_requests` are applied in seq order."""

@@ -6,9 +6,10 @@ aggregated where its rows lie and never becomes a hot join key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.concurrency import in_portions
 from airledger.functions import json_values as js
 from airledger.functions.times import hour_start
 from airledger.tables import AMBIENT_VALUES, REPORT_LABELS, REPORT_VALUES
@@ -68,10 +69,13 @@ def stored_totals(readings: DataFrame, packets: DataFrame) -> DataFrame:
     return hourly_totals(_with_packet(readings, packets))
 
 
-def hourly_totals(readings: DataFrame) -> DataFrame:
-    """Sum and count each value per node, sensor and hour, for readings with their packet's values."""
+def hourly_totals(readings: DataFrame, *kept: str) -> DataFrame:
+    """Sum and count each value per node, sensor and hour, for readings with their packet's values.
+
+    Columns that follow from these three may be `kept`.
+    """
     rows = readings.withColumnsRenamed(CHANNEL_NAMES).withColumn("ts", hour_start("sensor_ts"))
-    return rows.groupBy(*TOTALS_KEY).agg(
+    return rows.groupBy(*TOTALS_KEY, *kept).agg(
         *(F.expr(f"sum(double({name})) as {name}_sum") for name in REPORT_VALUES),
         *(F.expr(f"count({name}) as {name}_count") for name in REPORT_VALUES),
     )
@@ -102,11 +106,24 @@ def relabelled(rows: DataFrame, sensors: DataFrame, nodes: DataFrame) -> DataFra
     return rows
 
 
-def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """The sum of two sets of labelled `hourly_totals`."""
-    keys = [*TOTALS_KEY, *REPORT_LABELS]
-    sums = [F.expr(f"sum({name}) as {name}") for name in more.columns if name not in keys]
-    return totals.select(*more.columns).union(more).groupBy(*keys).agg(*sums)
+def add_totals(totals: DataFrame, n_rows: int, part: Column) -> DataFrame:
+    """Add up some `n_rows` labelled `hourly_totals`, gathered by a `part` that follows from labels and hour.
+
+    `n_alike` counts the resulting rows that have the same labels and hour.
+    """
+    keys = [*TOTALS_KEY, *REPORT_LABELS, "event_date"]
+    sums = [F.expr(f"sum({name}) as {name}") for name in totals.columns if name not in keys]
+    added = in_portions(totals.withColumn("part", part), n_rows, "part").groupBy("part", *keys).agg(*sums)
+    # In this order, the ambient sums that a node's sensors share lie side by side and compress well.
+    alike = Window.partitionBy("part", *REPORT_LABELS[:2], "ts", *REPORT_LABELS[2:])
+    return added.withColumn("n_alike", F.count("*").over(alike)).drop("part")
+
+
+def means_of_added(totals: DataFrame, part: Column) -> DataFrame:
+    """The `hourly_means` of the result of `add_totals`. Only rows that merge with others are shuffled."""
+    means = (f"try_divide({name}_sum, {name}_count) as {name}" for name in REPORT_VALUES)
+    alone = totals.where("n_alike = 1").selectExpr(*REPORT_LABELS, "ts", *means, "event_date")
+    return alone.unionByName(hourly_means(totals.where("n_alike > 1")).repartition(part))
 
 
 def hourly_means(totals: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From messages to packets and readings, against the registry as it was when each arrived."""
 
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from airledger.functions import json_values as js
 from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
+from airledger.operators.copies import first_arrivals, with_row_ids
 from airledger.operators.messages import CHANNEL_SUFFIXES, MIN_CHANNEL_BYTES, packet_attrs, parse_packets
-from airledger.operators.registry import LISTED_SLOTS, Registry
-from airledger.operators.spans import LOWEST, Spans
+from airledger.operators.registry import LISTED_SLOTS, Fittings, Registry
+from airledger.operators.spans import LOWEST
+from airledger.scratch import Spool, lookup_table
 from airledger.tables import REFUSED_MESSAGES
 
 IS_UNKNOWN = "node_id is null or created_seq > seq"
@@ -19,6 +22,9 @@ IS_UNKNOWN = "node_id is null or created_seq > seq"
 # the further slots of a node never matter, however many its sender has registered.
 DECIDING_SLOTS = f"int(octet_length(body) div {MIN_CHANNEL_BYTES}) + 1"
 
+# The hours of one node are dealt to this many tasks, so that no sender fills one alone.
+LANES = 8
+
 
 def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     """`parse_packets` with each seq once, and with the faults that only the registry reveals.
@@ -28,8 +34,24 @@ def screen_packets(messages: DataFrame, registry: Registry) -> DataFrame:
     when a sensor active by then lacks one of its three values. Rows gain `node_id`, `attrs`, and
     in `channels` the values of each filled slot.
     """
-    directory = _directory_for(messages, registry)
-    packets = parse_packets(messages.dropDuplicates(["seq"])).join(directory, "node_name", "left")
+    return _screened(messages.dropDuplicates(["seq"]), _directory_for(messages, registry))
+
+
+def spool_packets(
+    spool: Spool, messages: DataFrame, registry: Registry, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows of `screen_packets`, `without_spent_text` and kept for repeated use.
+
+    Bodies are parsed where they are read and never shuffled. Replays are dropped afterwards, so the
+    `measures` include them.
+    """
+    packets = without_spent_text(_screened(messages, _directory_for(messages, registry)))
+    packets, found = spool.add(with_row_ids(packets), **measures)
+    return first_arrivals(packets, ["seq"]), found
+
+
+def _screened(messages: DataFrame, directory: DataFrame) -> DataFrame:
+    packets = parse_packets(messages).join(directory, "node_name", "left")
     packets = packets.withColumn("slots", F.expr(f"slice(slots, 1, {DECIDING_SLOTS})"))
     # Read inside one expression, the map of fields is never copied into a row.
     packets = packets.select("*", F.inline(F.transform(F.array(js.fields()), _contents)))
@@ -88,14 +110,44 @@ def accepted_packets(packets: DataFrame, id_offset: int = 0) -> DataFrame:
     )
 
 
-def packet_readings(packets: DataFrame, fittings: Spans) -> DataFrame:
+def packet_readings(packets: DataFrame, fittings: Fittings) -> DataFrame:
     """One row per accepted packet and sensor that was active when it arrived.
 
     Arrival decides, not the packet's clock. Rows keep the packet's columns, and gain `sensor_id`,
     `r1`, `r2` and `volt`.
     """
+    # Judging by their compressed size, Spark might otherwise broadcast the packets.
+    listed = packets.hint("merge").join(lookup_table(fittings.histories()), "node_id")
+    return _listed_readings(listed).unionByName(_busy_readings(packets, fittings).drop("description"))
+
+
+def readings_in_lanes(packets: DataFrame, fittings: Fittings) -> list[DataFrame]:
+    """The `packet_readings` with their sensor's `description`, in parts that share no node.
+
+    Most travel as whole packets to the task of their `node_id` and `lane`, which follows from the hour.
+    Grouping by these two then needs no shuffle of single readings.
+    """
+    packets = packets.withColumn("lane", F.hour("sensor_ts") % LANES)
+    lanes = F.expr(f"explode(sequence(0, {LANES - 1}))")
+    histories = fittings.histories("description").withColumn("lane", lanes)
+    listed = packets.repartition("node_id", "lane").join(histories.hint("merge"), ["node_id", "lane"])
+    return [_listed_readings(listed), _busy_readings(packets, fittings)]
+
+
+def _listed_readings(packets: DataFrame) -> DataFrame:
+    """The readings of packets that carry their node's `history`."""
+    fitted = "filter(history, sensor -> (seq between sensor.opened_seq and sensor.retired_seq) is not false)"
+    rows = packets.withColumn("names", F.col("channels.name")).selectExpr("*", f"inline({fitted})")
+    channel = "get(channels, int(array_position(names, name)) - 1)"
+    values = (f"{channel}.{name} as {name}" for name in CHANNEL_SUFFIXES)
+    rows = rows.selectExpr("* except (history, names, channels)", *values)
+    return rows.withColumn("r2", whole_number("r2"))
+
+
+def _busy_readings(packets: DataFrame, fittings: Fittings) -> DataFrame:
+    packets = packets.join(fittings.busy_nodes, "node_id", "left_semi")
     channels = packets.selectExpr("* except (channels)", "inline(channels)")
-    return fittings.covering(channels, "seq").withColumn("r2", whole_number("r2"))
+    return fittings.spans.covering(channels, "seq").withColumn("r2", whole_number("r2"))
 
 
 def _directory_for(messages: DataFrame, registry: Registry) -> DataFrame:

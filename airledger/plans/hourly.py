@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators import reports
 from airledger.plans.ingest import packet_totals, plan_ingestion
-from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
+from airledger.scratch import Spool, checkpoint, lookup_table
 from airledger.store import Change, Note, Store, replace
 from airledger.tables import (
     HOURLY,
@@ -39,18 +39,22 @@ def refresh_hourly(store: Store) -> None:
         labels = store.read(SENSORS), store.read(NODES)
         totals = reports.stored_totals(store.read(READINGS, days), store.read(PACKETS, days))
         totals = reports.labelled(totals, *labels)
-        store.commit(*_report_changes(store, totals, labels if may_be_stale else None, whole_days=days))
+        with Spool(store.spark) as spool:
+            store.commit(*_report_changes(store, spool, totals, labels if may_be_stale else None, days))
 
 
 def ingest_and_report(store: Store, messages: DataFrame) -> None:
     """Ingest a batch and, in the same commit, update a report that was current before it."""
-    batch = plan_ingestion(store, messages)
-    labels = (batch.registry.sensors, batch.registry.nodes) if batch.changes_registry else None
-    batch.commit(store, *_report_changes(store, packet_totals(batch.screened, batch.registry), labels))
+    with Spool(store.spark) as spool:
+        batch = plan_ingestion(store, spool, messages)
+        labels = (batch.registry.sensors, batch.registry.nodes) if batch.changes_registry else None
+        fresh = packet_totals(batch.screened, batch.registry)
+        batch.commit(store, *_report_changes(store, spool, fresh, labels))
 
 
 def _report_changes(
     store: Store,
+    spool: Spool,
     fresh: DataFrame,
     labels: tuple[DataFrame, DataFrame] | None,
     whole_days: Collection[str] = (),
@@ -59,33 +63,52 @@ def _report_changes(
 
     `labels` are the sensors and nodes whose labels may differ from those in the report.
     """
-    fresh, found = checkpoint_measuring(
+    fresh, found = spool.add(
         fresh.withColumn("event_date", F.to_date("ts")),
         partitions=F.collect_set(store.partition_name(HOURLY)),
     )
-    stale = _stale_partitions(store, *labels) if labels else set()
+    outdated = _outdated_pairs(store, *labels) if labels else None
+    stale = _stale_partitions(store, outdated) if labels else set()
     touched = {*found["partitions"], *stale}
     buckets = {name.split("/")[1] for name in touched}
     totals = store.read(HOURLY_TOTALS, {name for name in touched if name.split("/")[0] not in whole_days})
-    pairs = store.read(HOURLY_LABELS, buckets)
+    pairs, n_rows = store.read(HOURLY_LABELS, buckets), totals.count() + found["n_rows"]
     if stale:
+        labels = _new_labels(outdated)
         totals, pairs = reports.relabelled(totals, *labels), reports.relabelled(pairs, *labels)
-    totals = reports.add_totals(totals, fresh.drop("event_date"))
-    totals = checkpoint(totals.withColumn("event_date", F.to_date("ts")))
+    totals, part = HOURLY_TOTALS.conform(totals).unionByName(fresh), store.partition_name(HOURLY)
+    totals, _ = spool.add(reports.add_totals(totals, n_rows, part))
     pairs = HOURLY_LABELS.conform(pairs).union(HOURLY_LABELS.conform(fresh)).distinct()
     return [
-        replace(HOURLY_TOTALS, totals, {*touched, *whole_days}),
-        replace(HOURLY, reports.hourly_means(totals), {*touched, *whole_days}),
+        replace(HOURLY_TOTALS, totals, {*touched, *whole_days}, in_bulk=True),
+        replace(HOURLY, reports.means_of_added(totals, part), {*touched, *whole_days}, in_bulk=True),
         replace(HOURLY_LABELS, pairs, buckets),
         Note(REPORTED_VERSION, store.version + 1),
     ]
 
 
-def _stale_partitions(store: Store, sensors: DataFrame, nodes: DataFrame) -> set[str]:
-    """The report's partitions that rows with outdated labels lie in, or will move to."""
+def _outdated_pairs(store: Store, sensors: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The report's pairs of node and sensor whose labels are no longer those it had `before`."""
     pairs = reports.relabelled(store.read(HOURLY_LABELS), sensors, nodes)
+    return checkpoint(pairs.where(F.struct(*REPORT_LABELS) != F.col("before")))
+
+
+def _new_labels(outdated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Only the sensors and nodes whose own labels have changed, which are few enough to look up."""
+
+    def changed(kind: str, name: str) -> DataFrame:
+        labels = [f"{kind}_name", f"{kind}_description"]
+        rows = outdated.where(" or ".join(f"{label} is distinct from before.{label}" for label in labels))
+        rows = rows.select(f"{kind}_id", *labels).toDF(f"{kind}_id", name, "description")
+        return lookup_table(rows.distinct())
+
+    return changed("sensor", "name"), changed("node", "node_name")
+
+
+def _stale_partitions(store: Store, outdated: DataFrame) -> set[str]:
+    """The report's partitions that rows with outdated labels lie in, or will move to."""
     changed = lookup_table(
-        pairs.where(F.struct(*REPORT_LABELS) != F.col("before")).selectExpr(
+        outdated.selectExpr(
             "struct(node_id, sensor_id) as pair", "explode(array(before.node_name, node_name)) as node_name"
         )
     )

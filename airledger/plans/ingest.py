@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from airledger.operators.registry import Registry
 from airledger.operators.spans import LOWEST
 from airledger.plans.message_log import MessageLog
 from airledger.plans.setup import fit_buckets, reserve_ids, stored_highest_ids
-from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table, measuring
+from airledger.scratch import Spool, by_size, checkpoint, lookup_table, measuring
 from airledger.sources.envelopes import MESSAGE_FILES
 from airledger.store import Change, Note, Store, append, partitions_of, replace
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS, Table
@@ -54,10 +55,11 @@ def ingest_folder(store: Store, folder: str, kinds: Collection[str] | None = Non
 
 def ingest(store: Store, messages: DataFrame) -> None:
     """Ingest a batch of messages. Each is stored whole or quarantined, and each seq counts once."""
-    plan_ingestion(store, messages).commit(store)
+    with Spool(store.spark) as spool:
+        plan_ingestion(store, spool, messages).commit(store)
 
 
-def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
+def plan_ingestion(store: Store, spool: Spool, messages: DataFrame) -> Ingestion:
     """Work out a batch in two passes: one for its few registry messages, one for the packets.
 
     Sensors record the seqs between which they were active. Packets can therefore be screened in
@@ -78,7 +80,7 @@ def plan_ingestion(store: Store, messages: DataFrame) -> Ingestion:
     if extent["has_damage"]:
         changes.append(_new_damage(store, messages))
 
-    batch = _plan_packets(store, log.unseen(messages, extent), registry)
+    batch = _plan_packets(store, spool, log.unseen(messages, extent), registry)
     requests = log.unseen(requests, extent)
     screened = batch.screened, telemetry.screen_requests(requests, registry, settled_seq)
     changes += [
@@ -114,18 +116,22 @@ def recover_early_packets(store: Store) -> None:
     """
     early = store.read(REFUSED_MESSAGES).where("reason = 'unknown_node'").drop("reason")
     _, registry = requests_and_registry(store, early)
-    batch = _plan_packets(store, early, registry.backdated())
-    recovered = batch.screened.where("reason is null")
-    days = partitions_of(recovered, REFUSED_MESSAGES)
-    still_refused = store.read(REFUSED_MESSAGES, days).join(recovered, "seq", "left_anti")
-    store.commit(*batch.changes, replace(REFUSED_MESSAGES, still_refused, days))
+    with Spool(store.spark) as spool:
+        batch = _plan_packets(store, spool, early, registry.backdated())
+        recovered = batch.screened.where("reason is null")
+        days = partitions_of(recovered, REFUSED_MESSAGES)
+        still_refused = store.read(REFUSED_MESSAGES, days).join(recovered, "seq", "left_anti")
+        store.commit(*batch.changes, replace(REFUSED_MESSAGES, still_refused, days))
 
 
 def packet_totals(screened: DataFrame, registry: Registry) -> DataFrame:
     """The labelled hourly totals of the accepted packets, whose readings inherit their values unjoined."""
     packets = reports.with_ambient(telemetry.accepted_packets(screened))
-    totals = reports.hourly_totals(telemetry.packet_readings(packets, registry.fittings))
-    return reports.labelled(totals, registry.sensors, registry.nodes)
+    parts = telemetry.readings_in_lanes(packets, registry.fittings)
+    totals = reduce(DataFrame.union, (reports.hourly_totals(p, "lane", "name", "description") for p in parts))
+    totals = totals.withColumnsRenamed({"name": "sensor_name", "description": "sensor_description"})
+    nodes = registry.nodes.selectExpr("node_id", "node_name", "description as node_description")
+    return totals.drop("lane").join(by_size(nodes), "node_id", "left")
 
 
 def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: DataFrame) -> None:
@@ -177,10 +183,12 @@ def _registry_changes(store: Store, registry: Registry, requests: DataFrame) ->
     return [replace(table, merged(table, rows), buckets) for table, rows in tables]
 
 
-def _plan_packets(store: Store, messages: DataFrame, registry: Registry) -> Ingestion:
+def _plan_packets(store: Store, spool: Spool, messages: DataFrame, registry: Registry) -> Ingestion:
     """Screen the packets among some messages, and store the accepted ones under unused ids."""
-    screened, found = checkpoint_measuring(
-        telemetry.without_spent_text(telemetry.screen_packets(messages, registry)),
+    screened, found = telemetry.spool_packets(
+        spool,
+        messages,
+        registry,
         first_seq=F.min("seq"),
         last_seq=F.max("seq"),
         n_accepted=F.count_if(F.isnull("reason")),

@@ -7,9 +7,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.files import Folder
+
 # The largest lookup table that is broadcast.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Spark shares out files by their bytes, so small ones keep a task's rows few however well they compress.
+SPOOLED_ROWS_PER_FILE = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -85,6 +90,27 @@ class GrowingTable:
         return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
 
 
+class Spool:
+    """A job's bulky intermediate results, as compressed tables that last until its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, new_folder(spark, "spool")
+
+    def __enter__(self) -> "Spool":
+        return self
+
+    def __exit__(self, *_) -> None:
+        parent, _, name = self._path.rpartition("/")
+        Folder(self._spark, parent).remove(name)
+
+    def add(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write `rows`. Returns them as written, and `n_rows` along with the named aggregates."""
+        path = f"{self._path}/{uuid.uuid4().hex[:12]}"
+        rows, observation = measuring(rows, n_rows=F.count("*"), **measures)
+        rows.write.option("maxRecordsPerFile", SPOOLED_ROWS_PER_FILE).parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and mark it for broadcast if it measures small enough.
 
@@ -93,10 +119,25 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The checkpoint matters then too: Spark cannot split a hot key while the other side of the join is
     an aggregation on that same key.
     """
-    row_bytes = " + ".join(_bytes(name, sql_type) for name, sql_type in rows.dtypes)
-    rows, found = checkpoint_measuring(rows, size=F.expr(f"sum({row_bytes})"))
-    is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if is_allowed and (found["size"] or 0) <= MAX_BROADCAST_BYTES else rows
+    rows, found = checkpoint_measuring(rows, size=total_bytes(rows))
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, found["size"]) else rows
+
+
+def by_size(rows: DataFrame) -> DataFrame:
+    """As `lookup_table`, for rows that are stored already and need no further copy."""
+    [size] = rows.agg(total_bytes(rows)).first()
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows.hint("merge")
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate the columns of `rows` to roughly the bytes that they take in memory."""
+    return F.expr(f"sum({' + '.join(_bytes(name, sql_type) for name, sql_type in rows.dtypes)})")
+
+
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether a table of so many `total_bytes` may be broadcast."""
+    is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def _bytes(column: str, sql_type: str) -> str:

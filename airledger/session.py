@@ -5,6 +5,9 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# A task writes to this many partitions of a table at once, without sorting its rows first.
+OPEN_FILES_PER_TASK = 32
+
 REQUIRED_SETTINGS = {
     # Hours, days and months are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +23,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
 }
 
 STARTUP_SETTINGS = {

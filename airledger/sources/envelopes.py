@@ -15,8 +15,8 @@ from airledger.sources.export import NODE_MESSAGES, OBSERVATION_PAGES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# A compressed file is read by a single task, so none may grow large.
-LINES_PER_FILE = 250_000
+# A compressed file is read and parsed by a single task, so none may grow large.
+LINES_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from airledger.concurrency import side_by_side
 from airledger.files import Folder
-from airledger.session import configure
+from airledger.session import OPEN_FILES_PER_TASK, configure
 from airledger.tables import Table
 
 # Spark's name for the partition of null values.
@@ -44,11 +44,16 @@ Partitions = Collection[str] | None
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and the partitions whose place they take."""
+    """Rows to add to a table, and the partitions whose place they take.
+
+    Rows are gathered by partition, unless they come `in_bulk`: then each task writes those that it holds,
+    tightly compressed. That suits large changes in which a task meets few partitions.
+    """
 
     table: Table
     rows: DataFrame
     replaced: Partitions
+    in_bulk: bool = False
 
 
 @dataclass(frozen=True)
@@ -59,14 +64,19 @@ class Note:
     value: Any
 
 
-def append(table: Table, rows: DataFrame) -> Change:
+def append(table: Table, rows: DataFrame, in_bulk: bool = False) -> Change:
     """The change that adds `rows` to a table."""
-    return Change(table, rows, replaced=())
+    return Change(table, rows, replaced=(), in_bulk=in_bulk)
 
 
-def replace(table: Table, rows: DataFrame, partitions: Partitions = None) -> Change:
+def replace(table: Table, rows: DataFrame, partitions: Partitions = None, in_bulk: bool = False) -> Change:
     """The change that makes `rows` the contents of some partitions, or of the whole table."""
-    return Change(table, rows, replaced=partitions)
+    return Change(table, rows, replaced=partitions, in_bulk=in_bulk)
+
+
+def are_few(partitions: Collection[str]) -> bool:
+    """Whether rows of these partitions can be written `in_bulk` in whatever order they come."""
+    return len(partitions) <= OPEN_FILES_PER_TASK
 
 
 def partition_names(dates: Column | str, where: Column | None = None) -> Column:
@@ -234,14 +244,15 @@ class Store:
         rows, levels = table.conform(change.rows), [table.partition] if table.partition else []
         if table.bucket_by:
             rows, levels = rows.withColumn("bucket", _bucket(table, n_buckets)), [*levels, "bucket"]
-        if table.partition or (table.bucket_by and n_buckets > 1):
+        if not change.in_bulk and (table.partition or (table.bucket_by and n_buckets > 1)):
             # Rebalancing gathers a small partition into a few files and splits a large one over many tasks.
             leading = list(table.columns)[:3]
             salt = F.pmod(F.hash(*leading), WRITERS_PER_PARTITION)
             rows = rows.withColumn("_salt", salt).hint("rebalance", *levels, "_salt").drop("_salt")
             # The writer sorts by partition anyway. Sorting further lets filters on ids skip row groups.
             rows = rows.sortWithinPartitions(*levels, *leading)
-        rows.write.partitionBy(*levels).parquet(f"{base}/{write}")
+        codec = "zstd" if change.in_bulk else None
+        rows.write.partitionBy(*levels).parquet(f"{base}/{write}", compression=codec)
         return Folder(self.spark, base).matching("/".join([write, *(f"{level}=*" for level in levels)]))
 
     def _publish(self, tables: dict, folders: dict, notes: dict) -> None:
