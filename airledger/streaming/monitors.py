@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions import json_values as js
-from airledger.operators.integrity import absent_from
+from airledger.operators.copies import first_arrivals, with_row_ids
 from airledger.operators.messages import well_formed_packets
 from airledger.operators.traffic import merge_sessions
 from airledger.plans.message_log import MessageLog
-from airledger.scratch import checkpoint, checkpoint_measuring
+from airledger.scratch import Spool, by_size, checkpoint, checkpoint_measuring
 from airledger.sources.envelopes import MESSAGE_FILES
-from airledger.store import Store, append, partition_names, replace
+from airledger.store import Store, append, are_few, partition_names, replace
 from airledger.streaming.run import Run
 from airledger.tables import Table
 
@@ -115,14 +115,13 @@ def stream_drop_resent(store: Store, folder: str, run: Run) -> StreamingQuery:
     sample = ["node_name", "epoch_millis"]
 
     def apply(store: Store, batch: DataFrame) -> None:
-        firsts = (
-            batch.groupBy(*sample, "sensor_ts")
-            .agg(F.expr("min(struct(seq, received_at, body)) as first"))
-            .selectExpr(*sample, "sensor_ts", "first.*", "date(sensor_ts) as event_date")
-        )
-        firsts, found = checkpoint_measuring(firsts, days=partition_names("event_date"))
-        passed_on = store.read(SAMPLES, found["days"])
-        store.commit(append(SAMPLES, absent_from(firsts, passed_on, sample)))
+        with Spool(store.spark) as spool:
+            batch = with_row_ids(batch.withColumn("event_date", F.to_date("sensor_ts")))
+            batch, found = spool.add(batch, days=partition_names("event_date"))
+            keys = by_size(batch.select(*sample))
+            passed_on = store.read(SAMPLES, found["days"]).join(keys, sample, "left_semi")
+            firsts = first_arrivals(batch, sample, taken=passed_on)
+            store.commit(append(SAMPLES, firsts, in_bulk=are_few(found["days"])))
 
     packets = _packets(store, folder, run).select(*sample, "sensor_ts", "seq", "received_at", "body")
     return run.start(packets, store, apply)

@@ -12,6 +12,9 @@ from airledger.files import Folder
 from airledger.operators import registry, reports
 from airledger.plans import hourly
 from airledger.plans.setup import import_tables
+from airledger.sources.envelopes import MESSAGE_FILES
+from airledger.streaming import monitors
+from airledger.streaming.run import Run
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, SENSORS
 from tests import builders as made
 from tests.builders import at, message, packet_body, table, tables, tuples
@@ -75,3 +78,12 @@ def test_short_and_long_histories_reach_the_report_without_a_shuffle_for_writing
     assert not any({"_salt", "ts"} <= columns for columns in shuffled(plans))
     left = Folder(store.spark, scratch.shared_folder(store.spark)).names()
     assert not any(name.startswith("spool") for name in left)
+
+
+def test_resent_packets_are_dropped_by_their_keys_alone(store, plans, tmp_path):
+    for batch in ([(2, 0), (1, 0), (1, 0)], [(1, 0), (3, 0), (4, 1), (4, 1)]):
+        messages = [message(seq, "packet", packet_body(ts=at(hour))) for seq, hour in batch]
+        MESSAGE_FILES.land(table("node_messages", messages), f"{tmp_path}/in")
+        monitors.stream_drop_resent(store, f"{tmp_path}/in", Run(f"{tmp_path}/progress")).awaitTermination()
+    assert tuples(store.read(monitors.SAMPLES), "seq") == [(1,), (4,)]
+    assert shuffled(plans) and not any("body" in columns for columns in shuffled(plans))
