@@ -65,8 +65,11 @@ def number_text(value: Column) -> Column:
 
 
 def any_number(value: Column) -> Column:
-    """A number, quoted or not, as a double; null for any other value."""
-    return number_text(value).try_cast("double")
+    """A number, quoted or not, as a double; null for any other value.
+
+    Of all JSON texts only a bare number can be cast, so the far slower pattern is left for the others.
+    """
+    return F.coalesce(F.to_json(value).try_cast("double"), number_text(value).try_cast("double"))
 
 
 def within_limit(number: Column) -> Column:

@@ -10,6 +10,7 @@ from airledger.operators.messages import REGISTRY_KINDS
 from airledger.operators.registry import node_listing, sensor_listing
 from airledger.plans import ingest
 from airledger.queries.rehearsal import Rehearsal
+from airledger.scratch import by_size
 from airledger.sources.export import Export
 from airledger.store import Store
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
@@ -37,11 +38,13 @@ def ingest_packets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest all messages, and list each stored reading with the sensor that it was credited to."""
     store = _ingested(spark, sf_dir)
+    packets = store.read(PACKETS).join(by_size(store.read(NODES).select("node_id", "node_name")), "node_id")
+    sensors = by_size(store.read(SENSORS).select("sensor_id", "name", "opened_seq"))
+    # Readings far outnumber packets, so they look their packet up instead of being sorted.
     return (
         store.read(READINGS)
-        .join(store.read(PACKETS).select("packet_id", "node_id", "seq", "sensor_ts"), "packet_id")
-        .join(store.read(SENSORS).select("sensor_id", "name", "opened_seq"), "sensor_id")
-        .join(store.read(NODES).select("node_id", "node_name"), "node_id")
+        .join(packets.select("packet_id", "node_name", "seq", "sensor_ts").hint("shuffle_hash"), "packet_id")
+        .join(sensors, "sensor_id")
         .selectExpr(
             "seq",
             "node_name",

@@ -12,7 +12,9 @@ from airledger.files import Folder
 from airledger.operators import registry, reports
 from airledger.plans import hourly
 from airledger.plans.setup import import_tables
+from airledger.queries import ingestion
 from airledger.sources.envelopes import MESSAGE_FILES
+from airledger.sources.export import write_export
 from airledger.streaming import monitors
 from airledger.streaming.run import Run
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, SENSORS
@@ -87,3 +89,17 @@ def test_resent_packets_are_dropped_by_their_keys_alone(store, plans, tmp_path):
         monitors.stream_drop_resent(store, f"{tmp_path}/in", Run(f"{tmp_path}/progress")).awaitTermination()
     assert tuples(store.read(monitors.SAMPLES), "seq") == [(1,), (4,)]
     assert shuffled(plans) and not any("body" in columns for columns in shuffled(plans))
+
+
+def exported(folder, fleet, messages) -> str:
+    for name, rows in (fleet | tables(node_messages=messages)).items():
+        write_export(rows, str(folder), name)
+    return str(folder)
+
+
+def test_readings_of_bare_and_quoted_numbers_meet_their_packets_unsorted(spark, fleet, tmp_path):
+    values = [1.5, "2e1", True, None, " 3", "4d", "NaN", [5]]
+    messages = [message(seq, "packet", packet_body(S1_R1=value)) for seq, value in enumerate(values)]
+    readings = ingestion.ingest_readings(spark, exported(tmp_path, fleet, messages))
+    assert "ShuffledHashJoin" in explained(readings) and "Sort" not in explained(readings)
+    assert tuples(readings, "seq", "r1") == [(0, 1.5), (1, 20.0)]
