@@ -74,7 +74,8 @@ def renamed_rows(measurements: DataFrame) -> DataFrame:
         {"pollutant": formula(), "renamed_from": F.col("pollutant")}
     )
     rivals = measurements.where(F.col("pollutant").isin(*FORMULAS.values()))
-    return with_match(renamed, rivals, MEASUREMENT_KEY, "collides")
+    # A measurement takes about a byte on disk, which would tempt Spark to broadcast millions.
+    return with_match(renamed, rivals.hint("merge"), MEASUREMENT_KEY, "collides")
 
 
 def under_formulas(measurements: DataFrame, renamed: DataFrame | None = None) -> DataFrame:

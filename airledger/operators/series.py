@@ -16,7 +16,7 @@ from airledger.functions.pollutants import (
     is_usable,
     measure_date,
 )
-from airledger.functions.times import hours_between, is_whole_hour, month_start, plus_hours
+from airledger.functions.times import MICROS_PER_HOUR, hours_between, is_whole_hour, month_start, plus_hours
 from airledger.operators.merging import under_formulas
 from airledger.operators.ordered import scan
 
@@ -79,6 +79,8 @@ def latest_measurements(
 
 def daily_pollutant_stats(measurements: DataFrame) -> DataFrame:
     """Daily statistics and data capture per series, under formulas and without the markers."""
+    # Ranks a day's rows by value, then by earliness. Unlike a struct, a number is aggregated without a sort.
+    height = f"cast(usable as decimal(19, 0)) * {24 * MICROS_PER_HOUR} - unix_micros(ts)"
     return (
         under_formulas(measurements)
         .withColumn("usable", F.when(is_usable(), F.col("value")))
@@ -89,7 +91,7 @@ def daily_pollutant_stats(measurements: DataFrame) -> DataFrame:
             F.expr("avg(usable) as mean_value"),
             F.expr("min(usable) as min_value"),
             F.expr("max(usable) as max_value"),
-            F.expr("min(if(usable is null, null, struct(-usable, ts))).ts as peak_ts"),
+            F.expr(f"max_by(ts, {height}) as peak_ts"),
             F.expr(f"count(usable) >= {COMPLETE_DAY_HOURS} as is_complete"),
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from airledger import scratch
 from airledger.files import Folder
-from airledger.operators import registry, reports
+from airledger.operators import registry, reports, series
 from airledger.plans import hourly
 from airledger.plans.setup import import_tables
 from airledger.queries import ingestion
@@ -103,3 +103,11 @@ def test_readings_of_bare_and_quoted_numbers_meet_their_packets_unsorted(spark,
     readings = ingestion.ingest_readings(spark, exported(tmp_path, fleet, messages))
     assert "ShuffledHashJoin" in explained(readings) and "Sort" not in explained(readings)
     assert tuples(readings, "seq", "r1") == [(0, 1.5), (1, 20.0)]
+
+
+def test_daily_statistics_neither_broadcast_measurements_nor_sort_them_to_aggregate():
+    top = 2**63 - 1
+    rows = [("A", "O3", at(hour), value) for hour, value in [(1, top - 1), (23, top), (24, top), (25, -1)]]
+    stats = series.daily_pollutant_stats(table("measurements", [*rows, ("A", "Ozono", at(1), top)]))
+    assert "Broadcast" not in explained(stats) and "SortAggregate" not in explained(stats)
+    assert tuples(stats, "n_hours", "peak_ts") == [(0, None), (3, at(23))]
