@@ -15,7 +15,7 @@ from airledger.plans.message_log import MessageLog
 from airledger.plans.setup import fit_buckets, reserve_ids, stored_highest_ids
 from airledger.scratch import Spool, by_size, checkpoint, lookup_table, measuring
 from airledger.sources.envelopes import MESSAGE_FILES
-from airledger.store import Change, Note, Store, append, partitions_of, replace
+from airledger.store import Change, Note, Store, append, are_few, partition_names, partitions_of, replace
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS, Table
 
 # The note that holds the seq of the last registry message processed.
@@ -191,16 +191,17 @@ def _plan_packets(store: Store, spool: Spool, messages: DataFrame, registry: Reg
         registry,
         first_seq=F.min("seq"),
         last_seq=F.max("seq"),
-        n_accepted=F.count_if(F.isnull("reason")),
+        days=partition_names("sensor_ts", where=F.isnull("reason")),
     )
     changes, highest = [], stored_highest_ids(store)
     highest.update(node_id=registry.highest_node_id, sensor_id=registry.highest_sensor_id)
-    if found["n_accepted"]:
+    if found["days"]:
         id_offset = highest["packet_id"] + 1 - found["first_seq"]
         highest["packet_id"] = found["last_seq"] + id_offset
         packets = telemetry.accepted_packets(screened, id_offset)
         readings = telemetry.packet_readings(packets, registry.fittings)
-        changes += [append(PACKETS, PACKETS.padded(packets)), append(READINGS, readings)]
+        in_bulk = are_few(found["days"])
+        changes += [append(PACKETS, PACKETS.padded(packets), in_bulk), append(READINGS, readings, in_bulk)]
     return Ingestion([*changes, reserve_ids(store, highest)], registry, screened)
 
 

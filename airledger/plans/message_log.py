@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.scratch import checkpoint_measuring
+from airledger.scratch import by_size, checkpoint_measuring
 from airledger.store import Change, Store, append, partition_names
 from airledger.tables import Table
 
@@ -32,7 +32,8 @@ class MessageLog:
     def unseen(self, messages: DataFrame, extent: dict[str, Any]) -> DataFrame:
         """The messages that the log lacks."""
         seen = self._store.read(self._table, extent["received_dates"])
-        return messages.join(seen.where(F.col("seq") >= extent["lowest_seq"]), "seq", "left_anti")
+        seen = seen.where(F.col("seq") >= extent["lowest_seq"]).select("seq")
+        return messages.join(by_size(seen), "seq", "left_anti")
 
     def admit(self, messages: DataFrame) -> DataFrame:
         """Read a batch once, and return each of its unseen seqs once."""

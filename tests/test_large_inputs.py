@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from airledger import scratch
 from airledger.files import Folder
 from airledger.operators import registry, reports, series
-from airledger.plans import hourly
+from airledger.plans import hourly, ingest
 from airledger.plans.setup import import_tables
 from airledger.queries import ingestion
 from airledger.sources.envelopes import MESSAGE_FILES
@@ -111,3 +111,12 @@ def test_daily_statistics_neither_broadcast_measurements_nor_sort_them_to_aggreg
     stats = series.daily_pollutant_stats(table("measurements", [*rows, ("A", "Ozono", at(1), top)]))
     assert "Broadcast" not in explained(stats) and "SortAggregate" not in explained(stats)
     assert tuples(stats, "n_hours", "peak_ts") == [(0, None), (3, at(23))]
+
+
+def test_packets_and_readings_are_stored_once_by_the_tasks_that_hold_them(store, fleet, plans):
+    import_tables(store, fleet)
+    plans.clear()
+    for seqs in ([1, 2, 2], [2, 3]):
+        ingest.ingest(store, table("node_messages", [message(seq, "packet", packet_body()) for seq in seqs]))
+    assert tuples(store.read(READINGS).join(store.read(PACKETS), "packet_id"), "seq") == [(1,), (2,), (3,)]
+    assert not any("packet_id" in columns for columns in shuffled(plans))
