@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.concurrency import in_portions
 from airledger.operators import reports, telemetry
 from airledger.operators.messages import IS_REQUEST, REGISTRY_KINDS, parse_requests, skimmed
 from airledger.operators.registry import Registry
@@ -141,17 +142,22 @@ def ingest_to_hourly(report: Store, folder: str, nodes: DataFrame, sensors: Data
     `refused_messages` in `report` are replaced.
     """
     messages = MESSAGE_FILES.read(report.spark, folder)
-    requests = checkpoint(parse_requests(messages))
+    watched, observation = measuring(messages, has_damage=F.expr("bool_or(seq is null)"))
+    requests = checkpoint(parse_requests(watched))
     registry = Registry.from_export(nodes, sensors).after(requests)
-    packets = checkpoint(telemetry.without_spent_text(telemetry.screen_packets(messages, registry)))
-    totals = packet_totals(packets, registry)
-    refused = telemetry.refused_messages(
-        packets, telemetry.screen_requests(requests, registry), telemetry.damaged_envelopes(messages)
-    )
-    report.commit(
-        replace(HOURLY, reports.hourly_means(totals)),
-        replace(REFUSED_MESSAGES, refused),
-    )
+    others = [telemetry.screen_requests(requests, registry)]
+    if observation.get["has_damage"]:
+        others.append(telemetry.damaged_envelopes(messages))
+    with Spool(report.spark) as spool:
+        days = partition_names("sensor_ts", where=F.isnull("reason"))
+        packets, found = telemetry.spool_packets(spool, messages, registry, days=days)
+        # A node's sensors share their ambient sums, which compress well if they travel together.
+        totals = packet_totals(packets, registry)
+        means = reports.hourly_means(in_portions(totals, found["n_rows"], "node_name", "ts"))
+        report.commit(
+            replace(HOURLY, means, in_bulk=report.n_buckets == 1 and are_few(found["days"])),
+            replace(REFUSED_MESSAGES, telemetry.refused_messages(packets, *others)),
+        )
 
 
 def audit_messages(report: Store, node_messages: DataFrame, nodes: DataFrame, sensors: DataFrame) -> None:

@@ -17,7 +17,7 @@ from airledger.sources.envelopes import MESSAGE_FILES
 from airledger.sources.export import write_export
 from airledger.streaming import monitors
 from airledger.streaming.run import Run
-from airledger.tables import HOURLY, NODES, PACKETS, READINGS, SENSORS
+from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
 from tests import builders as made
 from tests.builders import at, message, packet_body, table, tables, tuples
 
@@ -120,3 +120,15 @@ def test_packets_and_readings_are_stored_once_by_the_tasks_that_hold_them(store,
         ingest.ingest(store, table("node_messages", [message(seq, "packet", packet_body()) for seq in seqs]))
     assert tuples(store.read(READINGS).join(store.read(PACKETS), "packet_id"), "seq") == [(1,), (2,), (3,)]
     assert not any("packet_id" in columns for columns in shuffled(plans))
+
+
+@pytest.mark.parametrize(("damaged", "n_scans"), [([], 2), ([{"body": "cut off"}], 3)])
+def test_a_report_searches_for_damaged_lines_only_if_it_met_one(
+    store, fleet, plans, tmp_path, damaged, n_scans
+):
+    messages = [message(seq, "packet", packet_body(S1_R2=seq)) for seq in (1, 3, 3)]
+    MESSAGE_FILES.land(table("node_messages", messages + damaged), f"{tmp_path}/in")
+    ingest.ingest_to_hourly(store, f"{tmp_path}/in", **fleet)
+    assert tuples(store.read(HOURLY), "heater_res") == [(2,)]
+    assert store.read(REFUSED_MESSAGES).count() == len(damaged)
+    assert sum("Scan json" in plan for plan in plans) == n_scans
