@@ -104,6 +104,23 @@ class Registry:
         )
 
 
+def by_layout(directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A directory as two lookup tables, which stay small because most nodes have the same slots.
+
+    The first gives a node its `layout`, and the `filled_seqs` at which messages filled its last slots.
+    The second gives a layout its `slots`, in order of filling.
+    """
+    nodes = directory.withColumns(
+        {
+            "filled_seqs": F.array_remove("slots.since", LOWEST),
+            "slots": F.transform("slots", lambda slot: slot.dropFields("since")),
+        }
+    )
+    layouts = lookup_table(nodes.groupBy("slots").agg(F.min("node_id").alias("layout")))
+    nodes = nodes.withColumnRenamed("slots", "own").join(layouts, F.expr("own <=> slots"))
+    return lookup_table(nodes.drop("own", "slots")), layouts
+
+
 def in_service(sensors: DataFrame) -> DataFrame:
     """The sensors that are active, or were until a message retired them."""
     return sensors.where("active or retired_seq is not null")

@@ -11,7 +11,7 @@ from airledger.functions.numbers import whole_number
 from airledger.functions.times import nearest_second
 from airledger.operators.copies import first_arrivals, with_row_ids
 from airledger.operators.messages import CHANNEL_SUFFIXES, MIN_CHANNEL_BYTES, packet_attrs, parse_packets
-from airledger.operators.registry import LISTED_SLOTS, Fittings, Registry
+from airledger.operators.registry import LISTED_SLOTS, Fittings, Registry, by_layout
 from airledger.operators.spans import LOWEST
 from airledger.scratch import Spool, lookup_table
 from airledger.tables import REFUSED_MESSAGES
@@ -51,8 +51,10 @@ def spool_packets(
 
 
 def _screened(messages: DataFrame, directory: DataFrame) -> DataFrame:
-    packets = parse_packets(messages).join(directory, "node_name", "left")
-    packets = packets.withColumn("slots", F.expr(f"slice(slots, 1, {DECIDING_SLOTS})"))
+    nodes, layouts = by_layout(directory)
+    packets = parse_packets(messages).join(nodes, "node_name", "left").join(layouts, "layout", "left")
+    n_filled = "size(slots) - size(filter(filled_seqs, since -> since > seq))"
+    packets = packets.withColumn("slots", F.expr(f"slice(slots, 1, least({n_filled}, {DECIDING_SLOTS}))"))
     # Read inside one expression, the map of fields is never copied into a row.
     packets = packets.select("*", F.inline(F.transform(F.array(js.fields()), _contents)))
     is_numeric = " and ".join(f"abs(channel.{name}) < {js.NUMBER_LIMIT}d" for name in CHANNEL_SUFFIXES)
@@ -63,7 +65,8 @@ def _screened(messages: DataFrame, directory: DataFrame) -> DataFrame:
             when exists(channels, channel -> ({is_numeric}) is not true) then 'bad_channel'
         end"""
     )
-    return packets.withColumn("reason", reason).drop("epoch_millis", "created_seq", "slots")
+    spent = "epoch_millis", "created_seq", "layout", "filled_seqs", "slots"
+    return packets.withColumn("reason", reason).drop(*spent)
 
 
 def screen_requests(requests: DataFrame, registry: Registry, settled_seq: int = LOWEST) -> DataFrame:
@@ -159,11 +162,11 @@ def _directory_for(messages: DataFrame, registry: Registry) -> DataFrame:
 
 
 def _contents(fields: Column) -> Column:
-    """A packet's `attrs`, and the `channels` of those of its node's `slots` that are filled by then."""
+    """A packet's `attrs`, and the `channels` of the `slots` that its node has filled by then."""
 
     def channel(slot: Column) -> Column:
         numbers = (js.any_number(fields[slot[name]]).alias(name) for name in CHANNEL_SUFFIXES)
         return F.struct(slot["name"].alias("name"), *numbers)
 
-    channels = F.transform(F.expr("filter(slots, slot -> slot.since <= seq)"), channel)
+    channels = F.transform("slots", channel)
     return F.struct(channels.alias("channels"), packet_attrs(fields).alias("attrs"))

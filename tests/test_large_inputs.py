@@ -132,3 +132,15 @@ def test_a_report_searches_for_damaged_lines_only_if_it_met_one(
     assert tuples(store.read(HOURLY), "heater_res") == [(2,)]
     assert store.read(REFUSED_MESSAGES).count() == len(damaged)
     assert sum("Scan json" in plan for plan in plans) == n_scans
+
+
+def test_a_fleet_whose_directory_is_too_large_to_broadcast_shares_its_layouts(store, plans, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 4000)
+    sensors = [made.sensor(10 * n + slot, n, slot) for n in range(1, 21) for slot in range(8)]
+    import_tables(store, tables(nodes=[made.node(n) for n in range(1, 22)], sensors=sensors))
+    bodies = [packet_body(channels=range(8)), packet_body(channels=range(7)), packet_body("node-21")]
+    messages = [message(seq, "packet", body) for seq, body in enumerate(bodies)]
+    ingest.ingest(store, table("node_messages", messages))
+    assert tuples(store.read(PACKETS), "seq") == [(0,), (2,)]
+    assert store.read(READINGS).count() == 8
+    assert not any("document" in columns for columns in shuffled(plans))
