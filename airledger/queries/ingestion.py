@@ -10,7 +10,7 @@ from airledger.operators.messages import REGISTRY_KINDS
 from airledger.operators.registry import node_listing, sensor_listing
 from airledger.plans import ingest
 from airledger.queries.rehearsal import Rehearsal
-from airledger.scratch import by_size
+from airledger.scratch import by_size, lookup_table
 from airledger.sources.export import Export
 from airledger.store import Store
 from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
@@ -95,7 +95,7 @@ def recover_early_packets(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _ingested(spark, sf_dir)
     refused = store.read(REFUSED_MESSAGES)
     ingest.recover_early_packets(store)
-    recovered = _stored_packets(store).join(refused, "seq", "left_semi")
+    recovered = _stored_packets(store, by_size(refused.select("seq")))
     return recovered.select("seq", "node_name", "created_seq", "sensor_ts", "n_readings")
 
 
@@ -146,11 +146,15 @@ def _ingested(spark: SparkSession, sf_dir: str, kinds: Collection[str] | None =
     return rehearsal.store
 
 
-def _stored_packets(store: Store) -> DataFrame:
-    counts = store.read(READINGS).groupBy("packet_id").agg(F.count("*").alias("n_readings"))
+def _stored_packets(store: Store, seqs: DataFrame | None = None) -> DataFrame:
+    """All packets or those with some `seqs`, each with its node and its number of stored readings."""
+    packets, readings = store.read(PACKETS), store.read(READINGS)
+    if seqs is not None:
+        packets = packets.join(seqs, "seq", "left_semi")
+        readings = readings.join(lookup_table(packets.select("packet_id")), "packet_id", "left_semi")
+    counts = readings.groupBy("packet_id").agg(F.count("*").alias("n_readings"))
     return (
-        store.read(PACKETS)
-        .join(counts, "packet_id", "left")
+        packets.join(counts, "packet_id", "left")
         .fillna({"n_readings": 0})
         .join(store.read(NODES).select("node_id", "node_name", "created_seq"), "node_id")
     )

@@ -144,3 +144,11 @@ def test_a_fleet_whose_directory_is_too_large_to_broadcast_shares_its_layouts(st
     assert tuples(store.read(PACKETS), "seq") == [(0,), (2,)]
     assert store.read(READINGS).count() == 8
     assert not any("document" in columns for columns in shuffled(plans))
+
+
+def test_only_the_readings_of_recovered_packets_are_counted(spark, fleet, tmp_path):
+    messages = [message(seq, "packet", packet_body("new")) for seq in (1, 3)]
+    messages.append(message(2, "register", made.registration_body("new", S1_ID="A")))
+    recovered = ingestion.recover_early_packets(spark, exported(tmp_path, fleet, messages))
+    assert re.search(r"Right keys \[1\]: \[packet_id#\w+\]\nJoin type: LeftSemi", explained(recovered))
+    assert tuples(recovered, "seq", "n_readings") == [(1, 1)]
