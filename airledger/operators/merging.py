@@ -38,8 +38,9 @@ def taken_keys(measurements: DataFrame) -> DataFrame:
 def fetch_outcomes(requests: DataFrame, pairs: DataFrame, offers: DataFrame, stored: DataFrame) -> DataFrame:
     """For each yearly request, what its parsed `pairs` held and what its winning `offers` do to `stored`."""
     request = observations.YEARLY_REQUEST
+    before = stored.selectExpr(*MEASUREMENT_KEY, "value as old").hint("merge")
     effects = (
-        offers.join(stored.selectExpr(*MEASUREMENT_KEY, "value as old"), MEASUREMENT_KEY, "left")
+        offers.join(before, MEASUREMENT_KEY, "left")
         .groupBy("seq")
         .agg(
             F.expr("count_if(old is null) as n_added"),

@@ -15,7 +15,7 @@ from http.client import HTTPException
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.files import Folder
@@ -33,6 +33,9 @@ BULLETIN_REQUEST = ["station_list", "date_from", "date_to"]
 # Unless told otherwise, a download lands what it has after about this many requests per connection.
 REQUESTS_PER_PART = 200
 
+# Landing has a fixed cost, so those parts are joined while they take less than this together.
+SECONDS_PER_LANDING = 60
+
 # Chains of requests are dealt to the parts by a hash of this many values.
 LOTS = 1 << 20
 
@@ -154,17 +157,17 @@ class Downloader:
             *(f"{kind}(null) as {name}" for name, kind in blanks.items() if name not in requests.columns),
             f"pmod(xxhash64({feed.chain}), {LOTS}) as lot",
         )
-        requests, planned = loop_state(requests, n=F.count("*"), highest_seq=F.max("seq"))
+        requests, planned = loop_state(requests.orderBy("lot"), n=F.count("*"), highest_seq=F.max("seq"))
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         n_parts = self.parts or math.ceil(planned["n"] / (tasks * REQUESTS_PER_PART))
-        part_of, parts = F.expr(f"lot * {n_parts} div {LOTS}"), range(n_parts)[: self.max_parts]
+        n_due = len(range(n_parts)[: self.max_parts])
         taken_seqs = self.seq_floor, planned["highest_seq"], landed.agg(F.max("seq")).first()[0]
         highest_seq, n_open = max(seq or 0 for seq in taken_seqs), 0
         answers = partial(replace(self, archive=None)._answers, kind=feed.request, chain=feed.chain)
-        for part in parts:
+        for first, end in _stretches(n_due, 0 if self.parts else SECONDS_PER_LANDING):
             new_seq = F.monotonically_increasing_id() + (highest_seq + 1)
             pages = (
-                requests.where(part_of == part)
+                requests.where(_from_part(first, n_parts) & ~_from_part(end, n_parts))
                 .repartition(tasks, feed.chain)
                 .sortWithinPartitions(feed.chain, F.desc(feed.end))
                 .mapInArrow(answers, requests.schema)
@@ -176,7 +179,7 @@ class Downloader:
             )
             feed.land(pages.where("body is not null"), self.folder)
             highest_seq, n_open = max(highest_seq, found["highest_seq"] or 0), n_open + found["n_failed"]
-        return n_open + (requests.where(part_of >= len(parts)).count() if len(parts) < n_parts else 0)
+        return n_open + (requests.where(_from_part(n_due, n_parts)).count() if n_due < n_parts else 0)
 
     def _answers(
         self, batches: Iterator[pa.RecordBatch], kind: type[Request], chain: str
@@ -216,6 +219,21 @@ class Downloader:
         return None
 
 
+def _from_part(part: int, n_parts: int) -> Column:
+    """Whether a request lies in this part or a later one, in a form that lets a scan skip the others."""
+    return F.col("lot") >= math.ceil(part * LOTS / n_parts)
+
+
+def _stretches(n_parts: int, seconds: float) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of parts, each as long as fits in `seconds` at the last pace, or double at most."""
+    first, length = 0, 1
+    while first < n_parts:
+        began, end = time.monotonic(), min(first + length, n_parts)
+        yield first, end
+        growth = min(2, seconds / max(time.monotonic() - began, 1e-9))
+        first, length = end, max(1, int(length * growth))
+
+
 def _runs(stations: DataFrame, job: str, today: date) -> DataFrame:
     """One run per group of neighbouring station ids. Its id follows from what it asks for."""
     return (

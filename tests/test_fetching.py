@@ -169,3 +169,12 @@ def test_a_stopped_download_from_an_archive_resumes_and_lands_each_page_once(spa
         *(("bulletins", *page) for page in [(1, 0), (1, 2), (2, 1)]),
         *(("observations", *page) for page in [(0, 0), (2, 1), (3, 3), (4, 4)]),
     ]
+
+
+def test_quick_parts_land_together_and_each_request_is_sent_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airledger.sources.fetching.REQUESTS_PER_PART", 1)
+    datastreams = table("datastreams", [(n, "A", "O3") for n in range(15)])
+    downloader = Downloader(lambda request: b"{}", str(tmp_path), connections=1)
+    assert downloader.observation_history(datastreams, last_year=2018) == 0
+    assert tuples(OBSERVATION_FILES.read(spark, str(tmp_path)), "datastream_id") == [(n,) for n in range(15)]
+    assert len(list(tmp_path.glob("delivery-*"))) == 4
