@@ -9,9 +9,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.concurrency import on_every_core
+from airledger.concurrency import in_portions, on_every_core
 from airledger.functions import geo
-from airledger.scratch import lookup_table
+from airledger.scratch import checkpoint, lookup_table
 
 POSITION = ["lat", "lon"]
 SITE = ["site_lat", "site_lon"]
@@ -103,10 +103,11 @@ def interpolate_at_nodes(
 ) -> DataFrame:
     """Each node's hourly `estimate` of a pollutant, weighting stations by inverse squared distance.
 
-    It is computed once per position of nodes and of stations, whatever number of them share it.
+    It is computed once per position of nodes and of stations, whatever number of them share it. A site's
+    values travel to a position day by day, and there are more tasks the more values are to be weighed.
     """
     placed = stations.dropna(subset=POSITION).groupBy("station", *POSITION).count()
-    values = lookup_table(
+    values = (
         measurements.where((F.col("pollutant") == pollutant) & F.expr("value >= 0"))
         .join(placed, "station")
         .groupBy(F.expr("lat as site_lat"), F.expr("lon as site_lon"), "ts")
@@ -116,10 +117,14 @@ def interpolate_at_nodes(
     weights = pairs_within(positions, sites, reach_m).selectExpr(
         *POSITION, *SITE, "pow(greatest(distance_m, 1), -2) as weight"
     )
+    hours = F.expr("collect_list(struct(ts, n, total)) as hours")
+    days = checkpoint(values.groupBy(*SITE, F.to_date("ts").alias("day")).agg(hours))
+    weights, sizes = checkpoint(weights), days.groupBy(*SITE).agg(F.expr("sum(size(hours)) as size"))
+    [n_terms] = weights.join(sizes, SITE).agg(F.sum("size")).first()
     estimates = (
-        on_every_core(weights, *POSITION)
-        .join(values, SITE)
-        .groupBy(*POSITION, "ts")
+        in_portions(weights.join(days.hint("merge"), SITE), n_terms or 0, *POSITION, "day")
+        .selectExpr(*POSITION, "day", "weight", "inline(hours)")
+        .groupBy(*POSITION, "day", "ts")
         .agg(F.expr("sum(n) as n_stations"), F.expr("sum(weight * total) / sum(weight * n) as estimate"))
     )
     at_nodes = on_every_core(nodes, "node_id").join(lookup_table(estimates), POSITION)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from airledger import scratch
 from airledger.files import Folder
-from airledger.operators import registry, reports, series
+from airledger.operators import registry, reports, series, spatial
 from airledger.plans import hourly, ingest
 from airledger.plans.setup import import_tables
 from airledger.queries import ingestion
@@ -152,3 +152,14 @@ def test_only_the_readings_of_recovered_packets_are_counted(spark, fleet, tmp_pa
     recovered = ingestion.recover_early_packets(spark, exported(tmp_path, fleet, messages))
     assert re.search(r"Right keys \[1\]: \[packet_id#\w+\]\nJoin type: LeftSemi", explained(recovered))
     assert tuples(recovered, "seq", "n_readings") == [(1, 1)]
+
+
+def test_interpolation_takes_more_tasks_for_more_values(spark, plans, monkeypatch):
+    monkeypatch.setattr("airledger.concurrency.ROWS_PER_TASK", 10, raising=False)
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    hours = range(10 * n_tasks)
+    measurements = [("station-1", "NO2", at(hour), hour) for hour in hours]
+    inputs = tables(nodes=[made.node(1)], stations=[made.station(1)], measurements=measurements)
+    estimates = spatial.interpolate_at_nodes(**inputs)
+    assert tuples(estimates, "ts", "estimate") == [(at(hour), hour) for hour in hours]
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plans[-1]
