@@ -31,8 +31,8 @@ def last_offers(candidates: DataFrame) -> DataFrame:
 
 def taken_keys(measurements: DataFrame) -> DataFrame:
     """The keys that stored rows hold: a renamed row also holds the one that it was loaded under."""
-    names = "explode(array_compact(array(pollutant, renamed_from))) as pollutant"
-    return measurements.selectExpr("station", names, "ts")
+    names = "explode(array(pollutant, renamed_from)) as pollutant"
+    return measurements.selectExpr("station", names, "ts").where("pollutant is not null")
 
 
 def fetch_outcomes(requests: DataFrame, pairs: DataFrame, offers: DataFrame, stored: DataFrame) -> DataFrame:

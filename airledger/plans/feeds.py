@@ -18,7 +18,7 @@ from airledger.functions.times import EPOCH, month_start
 from airledger.operators import bulletins, merging, observations
 from airledger.operators.bulletins import Conventions
 from airledger.operators.integrity import absent_from
-from airledger.scratch import checkpoint, checkpoint_measuring, lookup_table
+from airledger.scratch import checkpoint, checkpoint_measuring, fits_broadcast, lookup_table, total_bytes
 from airledger.sources.bulletin_files import list_deliveries, read_bulletins
 from airledger.sources.envelopes import OBSERVATION_FILES
 from airledger.sources.fetching import Downloader
@@ -46,11 +46,15 @@ NEXT_STAGE = "sync_next_stage"
 
 
 class _Parsed(NamedTuple):
-    """Checkpointed lines or pairs, the months that the well-formed ones lie in, and the lowest seq."""
+    """Checkpointed lines or pairs, the months that the well-formed ones lie in, and the lowest seq.
+
+    `is_small` tells whether their keys can be sent to the scan of the stored table, sparing it a shuffle.
+    """
 
     rows: DataFrame
     months: list[str]
     first_seq: int | None
+    is_small: bool
 
 
 def backfill_bulletins(
@@ -68,7 +72,7 @@ def backfill_bulletins(
     stops = bulletins.first_empty_pages(lines.rows, store.read(BULLETIN_STOPS))
     counted = bulletins.before_stops(lines.rows, stops) if stop_at_gap else lines.rows
     store.commit(
-        _insert_absent(store, conventions.candidates(counted), lines.months, "backfill_bulletins"),
+        _insert_absent(store, conventions.candidates(counted), lines, "backfill_bulletins"),
         _bad_lines(store, lines.rows, lines.first_seq),
         replace(BULLETIN_STOPS, stops),
         loaded,
@@ -90,7 +94,7 @@ def refresh_bulletins(
     lines, loaded = _parse_bulletins(store, folder, "refresh", conventions, again)
     candidates = bulletins.recent_lines(conventions.candidates(lines.rows), stations, days)
     store.commit(
-        _insert_absent(store, candidates, lines.months, "refresh_bulletins"),
+        _insert_absent(store, candidates, lines, "refresh_bulletins"),
         _bad_lines(store, lines.rows, lines.first_seq),
         loaded,
     )
@@ -141,7 +145,7 @@ def load_polls(store: Store, pages: DataFrame, datastreams: DataFrame) -> None:
     pairs = _parse_observations(pages, datastreams, "poll")
     candidates = observations.newest_of_each_page(pairs.rows.where("reason is null"))
     store.commit(
-        _insert_absent(store, candidates, pairs.months, "poll_observations"),
+        _insert_absent(store, candidates, pairs, "poll_observations"),
         _bad_pairs(store, pairs.rows, pairs.first_seq),
     )
 
@@ -253,6 +257,7 @@ def _parsed_once(rows: DataFrame, job: str) -> _Parsed:
         rows,
         first_seq=F.min("seq"),
         months=partition_names(month_start("ts"), where=F.isnull("reason")),
+        key_bytes=total_bytes(rows.select(*MEASUREMENT_KEY)),
         n_values=F.expr("count_if(reason is null)"),
         n_malformed=F.expr("count_if(reason is not null and position > 0)"),
         n_empty_pages=F.expr("count_if(position = 0)"),
@@ -261,7 +266,8 @@ def _parsed_once(rows: DataFrame, job: str) -> _Parsed:
         "%(job)s: %(n_values)d values, %(n_malformed)d malformed, %(n_empty_pages)d pages without data",
         {"job": job, **found},
     )
-    return _Parsed(rows, found["months"], found["first_seq"])
+    is_small = fits_broadcast(rows.sparkSession, found["key_bytes"])
+    return _Parsed(rows, found["months"], found["first_seq"], is_small)
 
 
 def _as_measurements(offers: DataFrame, source: str) -> DataFrame:
@@ -269,20 +275,27 @@ def _as_measurements(offers: DataFrame, source: str) -> DataFrame:
     return MEASUREMENTS.padded(rows)
 
 
-def _insert_absent(store: Store, candidates: DataFrame, months: list[str], source: str) -> Change:
-    taken = merging.taken_keys(store.read(MEASUREMENTS, months))
-    absent = absent_from(merging.first_offers(candidates), taken, MEASUREMENT_KEY)
+def _insert_absent(store: Store, candidates: DataFrame, parsed: _Parsed, source: str) -> Change:
+    offers = merging.first_offers(candidates)
+    taken = merging.taken_keys(store.read(MEASUREMENTS, parsed.months))
+    if parsed.is_small:
+        absent = absent_from(offers, taken, MEASUREMENT_KEY)
+    else:
+        absent = offers.join(taken.hint("merge"), MEASUREMENT_KEY, "left_anti")
     return append(MEASUREMENTS, _as_measurements(absent, source))
 
 
-def _overwrite(store: Store, offers: DataFrame, months: list[str], source: str) -> Change:
-    keys = lookup_table(offers.select(*MEASUREMENT_KEY))
+def _overwrite(
+    store: Store, offers: DataFrame, months: list[str], source: str, may_be_small: bool = True
+) -> Change:
+    keys = offers.select(*MEASUREMENT_KEY)
+    keys = lookup_table(keys) if may_be_small else keys.hint("merge")
     kept = store.read(MEASUREMENTS, months).join(keys, MEASUREMENT_KEY, "left_anti")
     return replace(MEASUREMENTS, kept.unionByName(_as_measurements(offers, source)), months)
 
 
 def _backfill(store: Store, pairs: _Parsed, offers: DataFrame) -> tuple[Change, Change]:
-    merged = _overwrite(store, offers, pairs.months, "backfill_observations")
+    merged = _overwrite(store, offers, pairs.months, "backfill_observations", pairs.is_small)
     return merged, _bad_pairs(store, pairs.rows, pairs.first_seq)
 
 

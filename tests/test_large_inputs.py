@@ -10,14 +10,14 @@ from pyspark.sql import DataFrameWriter
 from airledger import scratch
 from airledger.files import Folder
 from airledger.operators import registry, reports, series, spatial
-from airledger.plans import hourly, ingest
+from airledger.plans import feeds, hourly, ingest
 from airledger.plans.setup import import_tables
 from airledger.queries import ingestion
 from airledger.sources.envelopes import MESSAGE_FILES
 from airledger.sources.export import write_export
 from airledger.streaming import monitors
 from airledger.streaming.run import Run
-from airledger.tables import HOURLY, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
+from airledger.tables import HOURLY, MEASUREMENTS, NODES, PACKETS, READINGS, REFUSED_MESSAGES, SENSORS
 from tests import builders as made
 from tests.builders import at, message, packet_body, table, tables, tuples
 
@@ -163,3 +163,12 @@ def test_interpolation_takes_more_tasks_for_more_values(spark, plans, monkeypatc
     estimates = spatial.interpolate_at_nodes(**inputs)
     assert tuples(estimates, "ts", "estimate") == [(at(hour), hour) for hour in hours]
     assert f", {n_tasks}), REPARTITION_BY_NUM" in plans[-1]
+
+
+def test_a_large_load_meets_the_stored_measurements_in_one_join(store, plans, as_if_large):
+    import_tables(store, tables(measurements=[("A", "O3", at(1), 7)]))
+    plans.clear()
+    pages = table("observation_pages", [made.observation_page(1, made.pair(1, 8), made.pair(2, 9))])
+    feeds.load_polls(store, pages, table("datastreams", [(1, "A", "O3")]))
+    assert tuples(store.read(MEASUREMENTS), "ts", "value") == [(at(1), 7), (at(2), 9)]
+    assert not any("LeftSemi" in plan for plan in plans)
